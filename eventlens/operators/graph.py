@@ -82,29 +82,36 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     A walker follows a link with probability ``damping``, and otherwise, or at a dead end, jumps to any
     node. The scores sum to 1 and are refined until they change by less than ``tolerance`` in total.
     """
-    if not 0 <= damping < 1 or tolerance < 1e-14:
-        raise ValueError("damping must be at least 0 and below 1, and tolerance at least 1e-14")
-    links = materialize(links, "links")
-    totals = links.groupBy("origin").agg(F.expr("sum(weight) AS total"))
-    chances = lookup(links, totals, ["origin"]).selectExpr("origin", "target", f"{damping}D * weight / total AS chance")
-    chances = materialize(chances, "chances")
-    exits = lookup(nodes, totals.selectExpr("origin AS node", "total"), ["node"], "left")
-    scores = exits.selectExpr("node", "1D AS score", "0D AS old_score", f"IF(total IS NULL, 1, {1 - damping}D) AS jump_chance")
+    if not 0 <= damping < 1 or tolerance < 1e-12:
+        raise ValueError("damping must be at least 0 and below 1, and tolerance at least 1e-12")
+    chances = materialize(_transitions(nodes, links, damping), "transitions")
+    scores = chances.where("origin IS NULL").selectExpr("target AS node", "chance AS score")
+    is_origin, arriving = F.expr("struct(origin AS node) = struct(node)"), F.expr("sum(score * chance) AS score")
+
+    def step(before: DataFrame) -> DataFrame:
+        return chances.join(before, is_origin).groupBy("target").agg(arriving).withColumnRenamed("target", "node")
 
     while True:
-        scores = materialize(scores, "scores")
-        size, mass, jumping, change = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(score * jump_chance)", "sum(abs(score - old_score))"
-        ).first()
-        current = scores.select("node", (F.col("score") / (mass or 1.0)).alias("score"), "jump_chance")
-        if not size or change < tolerance:
-            return current.drop("jump_chance")
-
-        # The mass that jumps is held fixed between writes, so that several steps form one Spark job.
-        landing = current.select("node", F.lit(jumping / mass / size).alias("score"))
-        walked = current
         for _ in range(_RANK_STEPS_PER_WRITE):
-            followed = lookup(chances, walked.selectExpr("node AS origin", "score"), ["origin"])
-            arriving = landing.unionByName(followed.selectExpr("target AS node", "score * chance AS score"))
-            walked = arriving.groupBy("node").agg(F.expr("sum(score) AS score"))
-        scores = walked.join(current.withColumnRenamed("score", "old_score"), "node")
+            scores = step(scores)
+        scores = materialize(scores, "scores")
+        compared = scores.join(step(scores).toDF("same_node", "next_score"), F.expr("node <=> same_node"))
+        change, mass = compared.selectExpr("sum(abs(next_score - score))", "sum(IF(node IS NULL, 0, score))").first()
+        if not mass or change < tolerance * mass:
+            return scores.where("node IS NOT NULL").withColumn("score", F.col("score") / (mass or 1.0))
+
+
+def _transitions(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The walk as ``origin, target, chance``, with all jumps passing through one extra node, null.
+
+    That keeps the table linear in size and needs no global sum between steps. It does not change the other
+    nodes' relative scores. The walker rests there half the time, so that the walk cannot oscillate.
+    """
+    links = materialize(links, "links")
+    totals = links.groupBy("origin").agg(F.expr("sum(weight) AS total"))
+    followed = lookup(links, totals, ["origin"]).selectExpr("origin", "target", f"{damping}D * weight / total AS chance")
+    landing = 0.5 / max(nodes.count(), 1)
+    jumps = lookup(nodes.toDF("origin"), totals, ["origin"], "left").selectExpr(
+        f"stack(2, origin, NULL, IF(total IS NULL, 1, {1 - damping}D), NULL, origin, {landing}D)"
+    )
+    return followed.union(jumps).union(nodes.sparkSession.sql("SELECT NULL, NULL, 0.5D"))

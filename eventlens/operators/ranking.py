@@ -3,6 +3,7 @@
 Every ranking runs from 1 by score descending, then key ascending, so ties have one right answer.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,8 +13,8 @@ from eventlens.functions.times import Windows, utc_text
 from eventlens.operators.ordered import Ordered, count_before
 from eventlens.operators.windows import per_window, split_spans
 
-# Bounds the broadcast table of score floors. A block without a floor is simply ranked in full.
-_MAX_FLOORS = 1_000_000
+# The overlap, in windows per event, beyond which a second pruning pass saves more than its shuffle costs.
+_LONG_STRETCH = 32
 
 
 def rank_all(rows: DataFrame, groups: Sequence[str], score: str, key: str) -> DataFrame:
@@ -38,22 +39,17 @@ def top_n(rows: DataFrame, groups: Sequence[str], score: str, key: str, n: int)
 def top_per_window(stretches: DataFrame, windows: Windows, score: str, key: str, n: int) -> DataFrame:
     """The best ``n`` keys of each window, from stretches (see ``operators.windows``).
 
-    If ``n`` keys stay at or above some score through a whole block of windows, no lower score can
-    rank there. That floor removes the long tail before stretches are expanded to single windows.
+    Of all stretches that cover exactly the same windows, only the best ``n`` can rank in any of them.
+    That removes the long tail of keys before stretches are expanded to single windows.
     """
-    block_windows = max(1, windows.size // windows.step // 2)
-    pieces = split_spans(stretches, windows, block_windows)
-    lows = pieces.groupBy(key, "block").agg(
-        F.min(score).alias("floor"), F.expr(f"sum((last_end - first_end) div {windows.step} + 1) AS covered")
-    )
-    floors = (
-        top_n(lows.where(f"covered = {block_windows}"), ["block"], "floor", key, n)
-        .where(f"rank = {n}")
-        .select("block", "floor")
-        .limit(_MAX_FLOORS)
-    )
-    contenders = pieces.join(F.broadcast(floors), "block", "left").where(f"floor IS NULL OR `{score}` >= floor")
-    return top_n(per_window(contenders.drop("block", "floor"), windows), ["window_end"], score, key, n)
+    extent = ["first_end", "last_end"]
+    contenders = top_n(stretches, extent, score, key, n).drop("rank")
+    overlap = windows.size // windows.step
+    if overlap > _LONG_STRETCH:
+        # Long stretches seldom coincide, but their pieces within short blocks do.
+        pieces = split_spans(contenders, windows, math.isqrt(overlap)).drop("block")
+        contenders = top_n(pieces, extent, score, key, n).drop("rank")
+    return top_n(per_window(contenders, windows), ["window_end"], score, key, n)
 
 
 def leaderboards(ranking: DataFrame, key: str, label: str, rule_width: int) -> DataFrame:

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import Ordered, count_before
+from eventlens.operators.joins import lookup
+from eventlens.operators.ordered import Ordered, sum_before
+from eventlens.session import cached
+from eventlens.sinks.tables import AppendTable, batch_numbers
 
 
 def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,9 +25,16 @@ def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int
     )
 
 
-def number_lines(landed: DataFrame, first_seq: int) -> DataFrame:
-    """``seq, feed, line`` for one batch of landed lines, numbered by file age, file name and place in the file."""
-    # One task reads a block from start to end, so these ids rise with the lines of a block.
+def append_in_order(landed: DataFrame, lines: AppendTable, batch_id: int) -> None:
+    """Append one batch of landed lines, with a ``seq`` that rises with file age, file name and place in the file."""
+    earlier = reversed(batch_numbers(lines.folder, "batch=*", batch_id))
+    last_seqs = (lines.read_batch(number).selectExpr("max(seq)").first()[0] for number in earlier)
+    last_seq = next((seq for seq in last_seqs if seq is not None), 0)
+
+    # One task reads a block from start to end, so its lines get consecutive ids. Shifting those by an
+    # amount per block numbers all lines without sorting them.
     placed = landed.withColumn("place", F.monotonically_increasing_id())
-    numbered = Ordered.by(placed, [], ["block", "place"]).scan(seq=count_before()).rows
-    return numbered.selectExpr(f"seq + {first_seq} AS seq", "feed", "line")
+    with cached(placed.groupBy("block").agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS size"))) as blocks:
+        counted = Ordered.by(blocks, [], ["block"]).scan(earlier_lines=sum_before("size")).rows
+        shifts = counted.selectExpr("block", f"{last_seq + 1} + earlier_lines - first_place AS shift")
+        lines.write(lookup(placed, shifts, ["block"]).withColumn("seq", F.expr("place + shift")), batch_id)

@@ -34,10 +34,6 @@ class Tick:
     now: int
     has_late_events: bool
 
-    @property
-    def is_last(self) -> bool:
-        return self.now == _FINISHED
-
     def passed(self, time: str) -> Column:
         """True for the times that the clock passed in this batch."""
         return F.expr(f"({time}) >= {self.before} AND ({time}) < {self.now}")
@@ -52,14 +48,14 @@ class Tick:
 
     def resume(self, name: str, fresh: DataFrame) -> DataFrame:
         """``fresh`` together with the rows that the previous batch carried over under ``name``."""
-        if self.batch_id == 0:
+        if self.batch_id == 0 or self.before == _FINISHED:
             return fresh
         return fresh.unionByName(self.job.state(SnapshotTable, name, fresh.schema).read(before=self.batch_id))
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Keep ``rows`` for the next batch. Whatever is not carried is released."""
-        kept = rows.limit(0) if self.is_last else rows
-        self.job.state(SnapshotTable, name, rows.schema).write(kept, self.batch_id)
+        if self.now != _FINISHED:
+            self.job.state(SnapshotTable, name, rows.schema).write(rows, self.batch_id)
 
 
 def run_clocked(

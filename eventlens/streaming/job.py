@@ -13,21 +13,23 @@ from pyspark.sql.types import StructType
 from eventlens.files import Folder
 from eventlens.session import default_settings, scratch_path
 from eventlens.sinks.routing import Router
-from eventlens.sinks.tables import AppendTable, BatchTable, batch_numbers
+from eventlens.sinks.tables import AppendTable, BatchTable
 from eventlens.sources.feeds import REJECTED_SCHEMA, Feed, rejected_lines
-from eventlens.sources.landing import number_lines, stream_landed_lines
+from eventlens.sources.landing import append_in_order, stream_landed_lines
 from eventlens.sources.tables import LOG_LINES, Table
 
 # The time of the mark that ends the input. Spark's timestamps reach only a little further.
 END_OF_TIME = 9_000_000_000_000
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeping a count of state rows would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Small shuffles are often expanded a hundredfold into windows, so keep them spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Merge a busy user's events into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A backfill holds a sketch for each of thousands of windows; Spark would sort instead beyond 128.
@@ -181,13 +183,8 @@ class Job:
         return self._tables[path]
 
     def _line_collector(self, lines: AppendTable) -> DataStreamWriter:
-        def append(landed: DataFrame, batch_id: int) -> None:
-            earlier = reversed(batch_numbers(lines.folder, "batch=*", batch_id))
-            last_seqs = (lines.read_batch(number).selectExpr("max(seq)").first()[0] for number in earlier)
-            last_seq = next((seq for seq in last_seqs if seq is not None), 0)
-            lines.write(number_lines(landed, last_seq + 1), batch_id)
-
-        return stream_landed_lines(self.spark, self.source, self.files_per_batch).writeStream.foreachBatch(append)
+        landed = stream_landed_lines(self.spark, self.source, self.files_per_batch)
+        return landed.writeStream.foreachBatch(lambda batch, batch_id: append_in_order(batch, lines, batch_id))
 
     def _run_queries(self, writers: dict[str, DataStreamWriter]) -> None:
         self._check_checkpoint()
@@ -195,7 +192,7 @@ class Job:
         trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if live else {"availableNow": True}
         self._queries = []
         try:
-            with default_settings(self.spark, _STATE_SETTINGS):
+            with default_settings(self.spark, _STREAM_SETTINGS):
                 for name, writer in writers.items():
                     writer = writer.queryName(f"{self.output.path} {name}").trigger(**trigger)
                     self._queries.append(writer.start(checkpointLocation=self.checkpoint.child(f"queries/{name}")))
