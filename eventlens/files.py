@@ -33,6 +33,12 @@ class Folder:
         matches = self._fs.globStatus(self._locate(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def numbers(self, pattern: str, below: int | None = None) -> list[int]:
+        """The numbers that stand for ``*`` in the entries that match a pattern, ascending."""
+        prefix, suffix = pattern.split("*")
+        numbers = (int(name.removeprefix(prefix).removesuffix(suffix)) for name in self.names(pattern))
+        return sorted(number for number in numbers if below is None or number < below)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:
@@ -62,6 +68,7 @@ class Folder:
             self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._locate(staged), target):
             raise OSError(f"Could not publish {self.child(name)}")
+        self._made.discard(staged)
         self._made.add(name)
 
     def publish_text(self, name: str, text: str) -> None:

@@ -13,9 +13,14 @@ def as_column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL expressions."""
+    return [f"`{name}`" for name in names]
+
+
 def name_list(names: Iterable[str]) -> str:
-    """Column names as a quoted, comma-separated SQL list."""
-    return ", ".join(f"`{name}`" for name in names)
+    """Column names as a comma-separated SQL list."""
+    return ", ".join(quoted(names))
 
 
 def all_filled(names: Iterable[str]) -> Column:

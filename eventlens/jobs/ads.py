@@ -8,7 +8,7 @@ from eventlens.functions.times import DAY, SHOP_UTC_OFFSET, Windows
 from eventlens.operators.quota import DailyQuota
 from eventlens.plans.ads import AD_WINDOWS, CLICK_CAP, blacklist_message, click_quota
 from eventlens.session import cached
-from eventlens.sinks.tables import COMPACT_EVERY, AppendTable, DailyTable, UpsertTable
+from eventlens.sinks.tables import AppendTable, DailyTable, UpsertTable
 from eventlens.sources.feeds import AD_CLICK
 from eventlens.sources.tables import AD_CLICK_EVENTS
 from eventlens.streaming.clock import Tick, run_clocked
@@ -18,7 +18,8 @@ from eventlens.streaming.panes import close_windows, run_window_counts
 COUNTS_SCHEMA = "window_end BIGINT, province STRING, cnt BIGINT"
 _DAY_KEYS_SCHEMA = "user_id BIGINT, ad_id BIGINT, day_start BIGINT"
 BLACKLIST_SCHEMA = (
-    "user_id BIGINT, offences BIGINT, ad_count BIGINT, day_count BIGINT, first_ts BIGINT, last_ts BIGINT, dropped BIGINT"
+    "user_id BIGINT, offences BIGINT, ad_count BIGINT, day_count BIGINT,"
+    " first_ts BIGINT, last_ts BIGINT, dropped BIGINT"
 )
 
 
@@ -42,7 +43,7 @@ def count_clicks_within_cap(
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
     warnings = job.table(AppendTable, "warnings", "user_id BIGINT, ad_id BIGINT, ts BIGINT, message STRING")
     used = job.state(
-        UpsertTable, "used", f"{_DAY_KEYS_SCHEMA}, event_count BIGINT", keys=quota.day_keys, compact_every=COMPACT_EVERY
+        UpsertTable, "used", f"{_DAY_KEYS_SCHEMA}, event_count BIGINT", keys=quota.day_keys
     )
 
     def on_tick(fresh: DataFrame, tick: Tick) -> None:
@@ -73,9 +74,8 @@ def keep_blacklist(job: Job, *, cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC
         "offences",
         f"{_DAY_KEYS_SCHEMA}, ts BIGINT, dropped BIGINT",
         keys=quota.day_keys,
-        compact_every=COMPACT_EVERY,
     )
-    blacklist = job.table(UpsertTable, "blacklist", BLACKLIST_SCHEMA, keys=["user_id"], compact_every=COMPACT_EVERY)
+    blacklist = job.table(UpsertTable, "blacklist", BLACKLIST_SCHEMA, keys=["user_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         per_second = quota.with_day(batch).groupBy(*quota.day_keys, "ts").agg(F.expr("count(*) AS clicks"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import Windows
 from eventlens.operators.ranking import changes, net_rows, top_n
-from eventlens.plans.items import IS_VIEW, ITEM_COUNTS_QUERY, ITEM_RANKING_QUERY, ITEM_WINDOWS, TOP, item_leaderboards
+from eventlens.plans.items import ITEM_COUNTS_QUERY, ITEM_RANKING_QUERY, ITEM_WINDOWS, TOP, item_leaderboards
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, SnapshotTable
+from eventlens.sources.events import IS_VIEW
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.streaming.job import Job
 from eventlens.streaming.watermarks import count_in_windows, watermarked, with_window_end
@@ -15,7 +16,9 @@ from eventlens.streaming.watermarks import count_in_windows, watermarked, with_w
 RANKING_SCHEMA = "window_end BIGINT, rank BIGINT, item_id BIGINT, cnt BIGINT"
 
 
-def rank_items(job: Job, *, windows: Windows = ITEM_WINDOWS, top: int = TOP, wait: int = BEHAVIOR.disorder) -> DataFrame:
+def rank_items(
+    job: Job, *, windows: Windows = ITEM_WINDOWS, top: int = TOP, wait: int = BEHAVIOR.disorder
+) -> DataFrame:
     """Write each window's most viewed items to ``rankings``, and as text to ``leaderboards``, when it closes."""
     views = watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait)
     rankings = job.table(AppendTable, "rankings", RANKING_SCHEMA)
@@ -40,7 +43,7 @@ def rank_items_in_sql(
     ``item_ranking``: what remains of the adds after the retracts.
     """
     spark = job.spark
-    watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait, marks={"behavior": "pv"}).createOrReplaceTempView("item_events")
+    watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait).createOrReplaceTempView("item_events")
     counts = spark.sql(ITEM_COUNTS_QUERY.format(windows=windows))
     counts.createOrReplaceTempView("item_counts")
     changelog = job.table(AppendTable, "changelog", f"{RANKING_SCHEMA}, is_add BOOLEAN")

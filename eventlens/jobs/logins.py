@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import utc_text
 from eventlens.operators.joins import lookup
 from eventlens.plans import logins
-from eventlens.plans.logins import IS_FAILURE, QUICK_SECONDS, RUN_SECONDS
+from eventlens.plans.logins import QUICK_SECONDS, RUN_SECONDS
 from eventlens.session import cached
-from eventlens.sinks.tables import COMPACT_EVERY, AppendTable, UpsertTable
+from eventlens.sinks.tables import AppendTable, UpsertTable
+from eventlens.sources.events import IS_FAILURE
 from eventlens.sources.feeds import LOGIN
 from eventlens.streaming.job import Job
 from eventlens.streaming.rules import Rule, run_rule
@@ -60,7 +61,7 @@ def alert_on_arriving_pairs(job: Job, *, max_gap: int = QUICK_SECONDS) -> DataFr
     """Alert at once when two failures of a user arrive in a row, at most ``max_gap`` seconds apart."""
     events = job.events(LOGIN).drop("ip")
     alerts = _Alerts(job, PAIR_SCHEMA, fail_count="2", last_ts="second_ts")
-    last_events = job.state(UpsertTable, "last_events", events.schema, keys=["user_id"], compact_every=COMPACT_EVERY)
+    last_events = job.state(UpsertTable, "last_events", events.schema, keys=["user_id"])
 
     def detect(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -28,8 +28,7 @@ def count_channels_by_wall_clock(job: Job, *, windows: Windows = CHANNEL_WINDOWS
     # Spark records a micro-batch's timestamp in the checkpoint, so a retry stamps its rows the same.
     events = job.records(_UNTIMED_EVENTS).selectExpr("*", "unix_seconds(current_timestamp()) AS ts")
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
-    job.follow_wall_clock()
-    run_window_counts(job, events, CHANNEL_KEYS, windows, 0, counts.write)
+    run_window_counts(job, events, CHANNEL_KEYS, windows, 0, counts.write, wall_clock=True)
     return counts.read()
 
 
@@ -38,7 +37,7 @@ def count_distinct_channel_events(job: Job, *, wait: int = 2 * HOUR, origin: int
     origin -= origin % HOUR
     events = job.records(MARKET_EVENTS).where("ts_ms IS NOT NULL").select("*", whole_seconds("ts_ms"))
     # One state row per event for as long as its hour is open absorbs the repeats.
-    deliveries = count_in_windows(watermarked(job, events, wait, origin=origin), [*CHANNEL_KEYS, "user_id", "ts_ms"], HOURLY)
+    deliveries = count_in_windows(watermarked(job, events, wait, origin), [*CHANNEL_KEYS, "user_id", "ts_ms"], HOURLY)
     hours = deliveries.groupBy("window", *CHANNEL_KEYS).agg(F.expr("count(*) AS cnt"))
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
     job.run(hours.selectExpr(f"unix_seconds(window.end) + {origin} AS window_end", *CHANNEL_KEYS, "cnt"), counts.write)

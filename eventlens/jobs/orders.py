@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import all_filled
 from eventlens.operators.sequences import followed_by
-from eventlens.plans.orders import IS_CREATE, IS_PAY, ORDER_OUTCOMES, PAY_TIMEOUT, create_outcomes, order_outcomes
+from eventlens.plans.orders import ORDER_OUTCOMES, PAY_TIMEOUT, create_outcomes, order_outcomes
 from eventlens.session import scratch_path
 from eventlens.sinks.routing import Router
 from eventlens.sinks.tables import AppendTable, SnapshotTable, UpsertTable
+from eventlens.sources.events import IS_BUY, IS_CART, IS_CREATE, IS_PAY
 from eventlens.sources.feeds import BEHAVIOR, ORDER
 from eventlens.sources.tables import BEHAVIOR_EVENTS, ORDER_EVENTS
 from eventlens.streaming.job import Job
@@ -55,13 +56,13 @@ def watch_carts(job: Job, *, timeout: int = PAY_TIMEOUT, wait: int = BEHAVIOR.di
     """From typed events, write to ``abandoned`` each item put in a cart and not bought in under ``timeout`` seconds."""
 
     def abandoned_carts(events: DataFrame) -> DataFrame:
-        carts = followed_by(events, ["user_id", "item_id"], "behavior = 'cart'", "behavior = 'buy'", timeout)
+        carts = followed_by(events, ["user_id", "item_id"], IS_CART, IS_BUY, timeout)
         return carts.where("then_ts IS NULL").selectExpr("*", "ts AS cart_ts", f"ts + {timeout} AS deadline")
 
     events = job.records(BEHAVIOR_EVENTS).where(all_filled(["user_id", "item_id", "ts"]))
     rule = Rule(abandoned_carts, decided_at="greatest(deadline - 1, cart_ts)", memory=timeout)
     abandoned = job.table(AppendTable, "abandoned", CART_SCHEMA)
-    run_rule(job, events.where("behavior IN ('cart', 'buy')"), rule, wait, abandoned.write)
+    run_rule(job, events.where(f"{IS_CART} OR {IS_BUY}"), rule, wait, abandoned.write)
     return abandoned.read()
 
 
@@ -85,7 +86,7 @@ def keep_order_states(job: Job) -> DataFrame:
         "last_event.ts AS last_ts",
         "event_count",
     )
-    orders = job.table(UpsertTable, "orders", changed.schema, keys=["order_id"])
+    orders = job.table(UpsertTable, "orders", changed.schema, keys=["order_id"], compact_every=None)
     job.run(changed, orders.write, output_mode="update")
     return orders.read()
 

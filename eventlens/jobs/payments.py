@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.joins import Interval, both_sides, interval_join, match_one_to_one
-from eventlens.plans.payments import CASE_OUTCOME, CASE_OUTCOMES, PAIR_COLUMNS, RECEIPT_AFTER, RECEIPT_BEFORE, payments_of
+from eventlens.plans.payments import (
+    CASE_OUTCOME,
+    CASE_OUTCOMES,
+    PAIR_COLUMNS,
+    RECEIPT_AFTER,
+    RECEIPT_BEFORE,
+    payments_of,
+)
 from eventlens.sinks.tables import AppendTable
 from eventlens.sources.feeds import ORDER, RECEIPT
 from eventlens.streaming.job import Job
@@ -11,7 +18,8 @@ from eventlens.streaming.rules import Rule, run_rule
 from eventlens.streaming.watermarks import watermarked
 
 PAIR_SCHEMA = (
-    "tx_id STRING, pay_seq BIGINT, order_id BIGINT, pay_ts BIGINT, receipt_seq BIGINT, pay_channel STRING, receipt_ts BIGINT"
+    "tx_id STRING, pay_seq BIGINT, order_id BIGINT, pay_ts BIGINT,"
+    " receipt_seq BIGINT, pay_channel STRING, receipt_ts BIGINT"
 )
 
 
@@ -19,10 +27,11 @@ def join_receipts(
     job: Job, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER, wait: int = ORDER.disorder
 ) -> DataFrame:
     """Write every payment with every receipt of its transaction that is close enough in time to ``pairs``."""
-    payments, receipts = (
-        watermarked(job, events.where("tx_id IS NOT NULL"), wait)
-        for events in (payments_of(job.events(ORDER)), job.events(RECEIPT))
-    )
+    # After IS NOT NULL the column would be nullable only in batches with a time mark, and Spark
+    # refuses join state whose schema changes.
+    has_transaction = "coalesce(tx_id, '') != ''"
+    payments = watermarked(job, payments_of(job.events(ORDER)).where(has_transaction), wait)
+    receipts = watermarked(job, job.events(RECEIPT).where(has_transaction), wait)
     pairs = job.table(AppendTable, "pairs", PAIR_SCHEMA)
     job.run(interval_join(payments, receipts, "tx_id", Interval(before, after)).selectExpr(*PAIR_COLUMNS), pairs.write)
     return pairs.read()
@@ -33,7 +42,8 @@ def reconcile_receipts(
 ) -> DataFrame:
     """Pair payments and receipts one to one, into ``matched``, ``pay_without_receipt`` and ``receipt_without_pay``.
 
-    Time moves with the slower of the two feeds, so how they interleave makes no difference.
+    Time moves with the slower of the two feeds, so how they interleave makes no difference. An event later
+    than ``wait`` may miss its partner, but every event is reported exactly once.
     """
 
     def undecided(events: DataFrame, cases: DataFrame) -> DataFrame:
@@ -45,6 +55,7 @@ def reconcile_receipts(
         decided_at="decided_at",
         memory=max(before, after),
         unspent=undecided,
+        takes_late_events=True,
     )
     outputs = job.router(CASE_OUTCOMES, f"outcome STRING, {PAIR_SCHEMA}")
 

@@ -7,10 +7,10 @@ from eventlens.functions.columns import all_filled
 from eventlens.functions.hashing import bitmap_position, salt
 from eventlens.functions.times import DAY, HOUR, HOURLY, MINUTE, Windows, hour_end
 from eventlens.operators.distinct import bitmap_counts, distinct_sketch
-from eventlens.plans.items import IS_VIEW
 from eventlens.plans.traffic import PARTIAL_COUNTS
 from eventlens.session import cached
-from eventlens.sinks.tables import COMPACT_EVERY, AppendTable, UpsertTable
+from eventlens.sinks.tables import AppendTable, UpsertTable
+from eventlens.sources.events import IS_BUY, IS_VIEW
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.tables import BEHAVIOR_EVENTS
 from eventlens.streaming.job import Job
@@ -48,8 +48,8 @@ def count_visitors_in_bitmaps(job: Job, *, hashing: str = "digits", wait: int |
         changed = bitmap_counts(job.events(BEHAVIOR).where(IS_VIEW), [hour_end()], position)
     else:
         changed = with_window_end(bitmap_counts(_views(job, wait), [time_window(HOURLY)], position))
-    buckets = job.state(UpsertTable, "buckets", changed.schema, keys=["window_end", "bucket"], compact_every=COMPACT_EVERY)
-    visitors = job.table(UpsertTable, "visitors", COUNTS_SCHEMA, keys=["window_end"], compact_every=COMPACT_EVERY)
+    buckets = job.state(UpsertTable, "buckets", changed.schema, keys=["window_end", "bucket"])
+    visitors = job.table(UpsertTable, "visitors", COUNTS_SCHEMA, keys=["window_end"])
 
     def publish(changed_buckets: DataFrame, batch_id: int) -> None:
         with cached(changed_buckets):
@@ -71,7 +71,7 @@ def estimate_visitors(
         F.expr("count(*) AS views"), F.hll_sketch_estimate(distinct_sketch("user_id")).alias("visitors")
     )
     changed = estimates.selectExpr(f"unix_seconds(window.end) + {origin} AS window_end", "views", "visitors")
-    visitors = job.table(UpsertTable, "visitors", changed.schema, keys=["window_end"], compact_every=COMPACT_EVERY)
+    visitors = job.table(UpsertTable, "visitors", changed.schema, keys=["window_end"])
     job.run(changed, visitors.write, output_mode="update")
     return visitors.read()
 
@@ -79,13 +79,13 @@ def estimate_visitors(
 def cut_sessions(job: Job, *, gap: int = 30 * MINUTE, wait: int = BEHAVIOR.disorder, origin: int = 0) -> DataFrame:
     """From typed events, write each visit to ``sessions`` once its user has been away for over ``gap`` seconds."""
     events = job.records(BEHAVIOR_EVENTS).where(all_filled(["user_id", "ts"]))
-    visits = watermarked(job, events, wait, origin=origin).groupBy("user_id", F.session_window("event_time", f"{gap} seconds"))
+    visits = watermarked(job, events, wait, origin).groupBy("user_id", F.session_window("event_time", f"{gap} seconds"))
     closed = visits.agg(
         F.expr("min(ts) AS first_ts"),
         F.expr("max(ts) AS last_ts"),
         F.expr("count(*) AS event_count"),
         F.expr(f"count_if({IS_VIEW}) AS views"),
-        F.expr("count_if(behavior = 'buy') AS buys"),
+        F.expr(f"count_if({IS_BUY}) AS buys"),
     ).drop("session_window")
     sessions = job.table(AppendTable, "sessions", closed.schema)
     job.run(closed, sessions.write)

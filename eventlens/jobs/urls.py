@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.functions.times import MINUTE, Windows
 from eventlens.operators.ranking import top_per_window
 from eventlens.operators.windows import per_window
-from eventlens.plans.urls import IS_REQUEST, TOP, URL_WINDOWS, url_leaderboards
+from eventlens.plans.urls import TOP, URL_WINDOWS, url_leaderboards
 from eventlens.session import cached
 from eventlens.sinks.tables import UpsertTable
+from eventlens.sources.events import IS_REQUEST
 from eventlens.sources.feeds import ACCESS
 from eventlens.sources.tables import WEB_REQUESTS
 from eventlens.streaming.job import Job
@@ -26,11 +27,9 @@ def rank_urls(
 ) -> DataFrame:
     """Write each window's URL ``counts``, ``rankings`` and text ``leaderboards``, and replace them when revised."""
     requests = job.events(ACCESS).where(IS_REQUEST).select("seq", "ts", "url")
-    counts = job.table(UpsertTable, "counts", "window_end BIGINT, url STRING, cnt BIGINT", keys=["window_end", "url"])
-    rankings = job.table(
-        UpsertTable, "rankings", "window_end BIGINT, rank BIGINT, url STRING, cnt BIGINT", keys=["window_end", "rank"]
-    )
-    boards = job.table(UpsertTable, "leaderboards", "window_end BIGINT, report STRING", keys=["window_end"])
+    counts = _revisable(job, "counts", "url STRING, cnt BIGINT", "url")
+    rankings = _revisable(job, "rankings", "rank BIGINT, url STRING, cnt BIGINT", "rank")
+    boards = _revisable(job, "leaderboards", "report STRING")
 
     def publish(stretches: DataFrame, batch_id: int) -> None:
         with cached(stretches), cached(top_per_window(stretches, windows, "cnt", "url", top)) as ranking:
@@ -47,8 +46,8 @@ def track_revisions(
 ) -> DataFrame:
     """From typed requests, keep the table ``revised_counts``: each count as first published and as it is now."""
     requests = job.records(WEB_REQUESTS).where(IS_REQUEST).select("seq", "ts", "url")
-    schema = "window_end BIGINT, url STRING, first_cnt BIGINT, revisions BIGINT, cnt BIGINT"
-    revised_counts = job.table(UpsertTable, "revised_counts", schema, keys=["window_end", "url"])
+    schema = "url STRING, first_cnt BIGINT, revisions BIGINT, cnt BIGINT"
+    revised_counts = _revisable(job, "revised_counts", schema, "url")
 
     def publish(stretches: DataFrame, batch_id: int) -> None:
         revised = stretches.where("is_news AND revisions > 0").withColumnRenamed("on_time", "first_cnt")
@@ -58,6 +57,11 @@ def track_revisions(
     return revised_counts.read()
 
 
+def _revisable(job: Job, name: str, columns: str, *keys: str) -> UpsertTable:
+    """An output keyed by window. Most rows are written once and stay, so compaction would gain nothing."""
+    return job.table(UpsertTable, name, f"window_end BIGINT, {columns}", keys=["window_end", *keys], compact_every=None)
+
+
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live URL ranking, replayed over the stored lines."""
     return rank_urls(Job.replay(spark, data_dir))

@@ -7,9 +7,9 @@ from eventlens.functions.columns import all_filled
 from eventlens.functions.times import HOUR, SHOP_UTC_OFFSET, day_start, hour_end
 from eventlens.operators import bloom
 from eventlens.operators.distinct import distinct_sketch
-from eventlens.plans.items import IS_VIEW
 from eventlens.session import cached, materialize, scratch_path
-from eventlens.sinks.tables import COMPACT_EVERY, DailyTable, SnapshotTable, UpsertTable
+from eventlens.sinks.tables import DailyTable, SnapshotTable, UpsertTable
+from eventlens.sources.events import IS_VIEW
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.tables import BEHAVIOR_EVENTS
 
@@ -24,7 +24,7 @@ def merge_hourly_events(events: DataFrame, output: str, *, increment: str) -> Da
     spark = events.sparkSession
     visits = DailyTable(spark, f"{output}/visits", "day_start BIGINT, window_end BIGINT, user_id BIGINT, views BIGINT")
     hours = UpsertTable(
-        spark, f"{output}/hours", "window_end BIGINT, views BIGINT, visitors BIGINT", ["window_end"], COMPACT_EVERY
+        spark, f"{output}/hours", "window_end BIGINT, views BIGINT, visitors BIGINT", keys=["window_end"]
     )
     views = events.where(f"{IS_VIEW} AND ts IS NOT NULL")
     with cached(views.groupBy(day_start("ts", 0), hour_end(), "user_id").agg(F.expr("count(*) AS views"))) as new:
@@ -47,7 +47,7 @@ def sketch_visitors(events: DataFrame, output: str, *, utc_offset: int = SHOP_UT
     if utc_offset % HOUR:
         raise ValueError("Days can be made from hourly sketches only if the offset is whole hours")
     sketches = UpsertTable(
-        events.sparkSession, f"{output}/sketches", "window_end BIGINT, sketch BINARY", ["window_end"], COMPACT_EVERY
+        events.sparkSession, f"{output}/sketches", "window_end BIGINT, sketch BINARY", keys=["window_end"]
     )
     with cached(_views(events).groupBy(hour_end()).agg(distinct_sketch("user_id").alias("sketch"))) as new:
         both = new.unionByName(sketches.read(matching=new.select("window_end")))
@@ -57,7 +57,8 @@ def sketch_visitors(events: DataFrame, output: str, *, utc_offset: int = SHOP_UT
     periods = hours.select("*", day_start("hour_start", utc_offset)).selectExpr(
         "stack(3, 'hour', hour_start, 'day', day_start, 'all', 0L) AS (level, period_start)", "sketch"
     )
-    return periods.groupBy("level", "period_start").agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS visitors"))
+    visitors = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS visitors")
+    return periods.groupBy("level", "period_start").agg(visitors)
 
 
 def count_new_visitors(events: DataFrame, output: str, *, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
@@ -69,7 +70,7 @@ def count_new_visitors(events: DataFrame, output: str, *, utc_offset: int = SHOP
     spark = events.sparkSession
     seen = SnapshotTable(spark, f"{output}/seen", f"{bloom.FILTER_SCHEMA}, last_day BIGINT")
     days = UpsertTable(
-        spark, f"{output}/days", "day_start BIGINT, visitors BIGINT, new_visitors BIGINT", ["day_start"], COMPACT_EVERY
+        spark, f"{output}/days", "day_start BIGINT, visitors BIGINT, new_visitors BIGINT", keys=["day_start"]
     )
     stored = seen.read()
     visits = _views(events).select(day_start("ts", utc_offset), "user_id")
@@ -81,7 +82,8 @@ def count_new_visitors(events: DataFrame, output: str, *, utc_offset: int = SHOP
     if last_day is not None:
         tested, extended = bloom.first_sightings(visits, "user_id", "day_start", stored)
         # Counts go first: after a stop in between, the next run still has the filter that they came from.
-        days.write(tested.groupBy("day_start").agg(F.expr("count(*) AS visitors"), F.expr("count_if(is_new) AS new_visitors")))
+        counts = F.expr("count(*) AS visitors"), F.expr("count_if(is_new) AS new_visitors")
+        days.write(tested.groupBy("day_start").agg(*counts))
         seen.write(extended.selectExpr("*", f"{last_day}L AS last_day"))
     return days.read()
 

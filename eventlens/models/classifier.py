@@ -21,7 +21,7 @@ def with_chance(examples: DataFrame, cases: DataFrame, features: Sequence[str])
     if positives in (0, total):
         return cases.withColumn("score", F.lit((positives + 1) / (total + 2)))
 
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")).alias("features")
+    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")).alias("features")
     model = LogisticRegression(regParam=_RIDGE_PENALTY).fit(examples.select(vector, F.expr("double(label) AS label")))
     scored = model.transform(cases.select("*", vector))
     return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias("score"))

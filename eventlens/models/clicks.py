@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, SHOP_UTC_OFFSET
 from eventlens.models.classifier import with_chance
-from eventlens.plans.ads import CLICK_CAP, click_quota, read_clicks
+from eventlens.plans.ads import CLICK_CAP, click_quota
 from eventlens.session import materialize
+from eventlens.sources.events import read_clicks
 
 # The start of the shop's day of 8 March 2025.
 FIRST_SCORED_DAY = 1741363200

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, HOUR
 from eventlens.models import CUTOFF
-from eventlens.plans.items import read_views
+from eventlens.sources.events import read_views
 
 # A day counts this much less than the day after it.
 _DAILY_DECAY = 0.9
@@ -13,7 +13,9 @@ _DAILY_DECAY = 0.9
 _MIN_DAY_SHARE = 0.05
 
 
-def page_view_forecast(spark: SparkSession, data_dir: str, *, cutoff: int = CUTOFF, history_days: int = 28) -> DataFrame:
+def page_view_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: int = CUTOFF, history_days: int = 28
+) -> DataFrame:
     """The ``forecast`` page views of each of the 24 hours from ``cutoff``, beside the ``actual`` ones.
 
     An hour's forecast is the weighted mean of the same hour on the preceding days, or of all hours if the

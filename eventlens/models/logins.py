@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.functions.times import DAY
 from eventlens.operators.ordered import Ordered, previous, sum_before
-from eventlens.plans.logins import IS_FAILURE, IS_SUCCESS, read_logins
+from eventlens.sources.events import IS_FAILURE, IS_SUCCESS, read_logins
 
 _DAY_PARTS = 6
 
@@ -23,7 +23,8 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         f"int(({IS_FAILURE}) IS TRUE) AS failed",
         f"pmod(ts, {DAY}) div {DAY // _DAY_PARTS} AS day_part",
     )
-    by_address = Ordered.by(logins, ["user_id", "ip"]).scan(from_address=sum_before("IF(ip IS NULL, 0, succeeded)")).rows
+    from_address = sum_before("IF(ip IS NULL, 0, succeeded)")
+    by_address = Ordered.by(logins, ["user_id", "ip"]).scan(from_address=from_address).rows
     parts = {f"in_part_{part}": sum_before(f"IF(day_part = {part}, succeeded, 0)") for part in range(_DAY_PARTS)}
     habits = (
         Ordered.by(by_address, ["user_id"], sample_from=logins)
@@ -40,6 +41,7 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_type",
         "log2((successes + 1D) / (from_address + 0.5D)) AS address_bits",
         f"log2((successes + {_DAY_PARTS}D) / (in_part + 1D)) AS time_bits",
-        "(failures + failed - usual_failures) * log2((usual_failures + successes + 3D) / (usual_failures + 1D)) AS failure_bits",
+        "(failures + failed - usual_failures)"
+        " * log2((usual_failures + successes + 3D) / (usual_failures + 1D)) AS failure_bits",
     )
     return surprises.selectExpr("*", "address_bits + time_bits + failure_bits AS score")

@@ -7,8 +7,9 @@ from eventlens.models import CUTOFF
 from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import Ordered, count_before, following
 from eventlens.operators.ranking import rank_all, top_n
-from eventlens.plans.items import TOP, read_views
+from eventlens.plans.items import TOP
 from eventlens.session import materialize
+from eventlens.sources.events import read_views
 
 # Shelves are numbered by category. These two lie outside the range of category ids.
 _WHOLE_SITE = 1 << 32
@@ -26,7 +27,8 @@ def item_recommendations(spark: SparkSession, data_dir: str, *, cutoff: int = CU
     views = read_views(spark, data_dir, "user_id", "item_id").where(f"ts < {cutoff}")
     seen = materialize(views.groupBy("user_id", "item_id").agg(F.expr("min(category_id) AS category_id")), "seen")
     shelves = materialize(_shelves(seen), "shelves")
-    taken = lookup(seen, shelves.groupBy("item_id").agg(F.expr("collect_list(struct(shelf, rank)) AS places")), ["item_id"])
+    places = shelves.groupBy("item_id").agg(F.expr("collect_list(struct(shelf, rank)) AS places"))
+    taken = lookup(seen, places, ["item_id"])
     taken = materialize(taken.selectExpr("user_id", "inline(places)"), "taken")
 
     interests = taken.groupBy("user_id", "shelf").agg(F.expr("count(*) AS interest"))
@@ -52,6 +54,7 @@ def _shelves(seen: DataFrame) -> DataFrame:
 
 def _first_free_ranks(taken: DataFrame, count: int) -> DataFrame:
     """The lowest ``count`` ranks not taken for each user and shelf. Rank 0 must be among the taken ones."""
-    gaps = Ordered.by(taken, ["user_id", "shelf"], ["rank"]).scan(passed=count_before(), next_taken=following("rank")).rows
+    ordered = Ordered.by(taken, ["user_id", "shelf"], ["rank"])
+    gaps = ordered.scan(passed=count_before(), next_taken=following("rank")).rows
     bounded = gaps.withColumn("last_free", F.expr(f"least(next_taken - 1, passed + {count})")).where("rank < last_free")
     return bounded.selectExpr("user_id", "shelf", "explode(sequence(rank + 1, last_free)) AS rank")

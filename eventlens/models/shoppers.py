@@ -27,25 +27,29 @@ def purchase_propensity(spark: SparkSession, data_dir: str, *, cutoff: int = CUT
     measures = [*BEHAVIOR_COUNTS.values(), "active_hours"]
     early = ", ".join(f"sum({name}) FILTER (WHERE is_early) AS {name}" for name in measures)
     users = hours.groupBy("user_id").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in [*measures, "history_events"]), F.expr(f"struct({early}) AS early")
+        *(F.expr(f"sum({name}) AS {name}") for name in [*measures, "history_events"]),
+        F.expr(f"struct({early}) AS early"),
     )
     users = materialize(users, "shoppers")
 
     examples = users.where("early.active_hours > 0").selectExpr("early.*", "buys > early.buys AS label")
-    return with_chance(examples, users, [f"log1p({name})" for name in measures]).select("user_id", "history_events", "score")
+    scored = with_chance(examples, users, [f"log1p({name})" for name in measures])
+    return scored.select("user_id", "history_events", "score")
 
 
 def visitor_segments(spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each user's behaviour counts and ``segment``, found by k-means on the logarithms of the counts."""
     names = list(BEHAVIOR_COUNTS.values())
-    users = materialize(BEHAVIOR_EVENTS.read(spark, data_dir, "user_id").groupBy("user_id").agg(*_behavior_counts()), "users")
+    events = BEHAVIOR_EVENTS.read(spark, data_dir, "user_id")
+    users = materialize(events.groupBy("user_id").agg(*_behavior_counts()), "users")
     if users.isEmpty():
         return users.selectExpr("*", "0L AS segment")
 
     point = array_to_vector(F.array(*map(F.log1p, names))).alias("features")
     # Most users share their counts with many others, so each distinct point is clustered once, with a weight.
     points = users.groupBy(*names).count().select(point, "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3, solver="row").fit(points)
     return model.transform(users.select("*", point)).selectExpr(*users.columns, "bigint(prediction) AS segment")
 
 

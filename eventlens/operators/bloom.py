@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import materialize
+
 _WORDS = tuple(f"word_{number}" for number in range(8))
 FILTER_SCHEMA = ", ".join(f"{name} BIGINT" for name in ("blocks", "block", *_WORDS))
 
@@ -24,38 +26,37 @@ def first_sightings(sightings: DataFrame, member: str, period: str, stored: Data
 
     Returns the rows with ``is_new``, which is never true by mistake, and the filter with the members added.
     """
-    incoming = sightings.selectExpr(f"approx_count_distinct({member})").first()[0]
-    *full_layers, open_layer = _layers(stored, incoming)
-    merged = [F.expr(f"bit_or({word}) AS {word}") for word in _WORDS]
+    fills = dict(stored.groupBy("blocks").agg(F.expr("sum(bit_count(word_0)) / (64 * blocks)")).collect())
+    probes = _with_bits(sightings, member)
+    for layer in fills:
+        blocks = stored.where(f"blocks = {layer}").select("block", F.struct(*_WORDS).alias("known"))
+        probes = _test(_in_layer(probes, layer), blocks, ["block"])
+    if fills:
+        probes = materialize(probes, "probes")
 
-    probes = _in_layer(_with_bits(sightings, member), open_layer)
-    additions = probes.groupBy("block", period).agg(*merged)
-    # The stored bits get a null period, which sorts first.
-    history = additions.unionByName(stored.where(f"blocks = {open_layer}").select("block", *_WORDS), allowMissingColumns=True)
+    open_layer = _open_layer(fills, probes.where("is_new").selectExpr(f"approx_count_distinct({member})").first()[0])
+    probes = _in_layer(probes, open_layer)
+    merged = [F.expr(f"bit_or({word}) AS {word}") for word in _WORDS]
+    additions = probes.where("is_new").groupBy("block", period).agg(*merged)
     earlier = f"PARTITION BY block ORDER BY {period} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     known = ", ".join(f"bit_or({word}) OVER ({earlier}) AS {word}" for word in _WORDS)
-    tested = _test(probes, history.selectExpr("block", period, f"struct({known}) AS known"), ["block", period])
-    for layer in full_layers:
-        blocks = stored.where(f"blocks = {layer}").select("block", F.struct(*_WORDS).alias("known"))
-        tested = _test(_in_layer(tested, layer), blocks, ["block"])
+    tested = _test(probes, additions.selectExpr("block", period, f"struct({known}) AS known"), ["block", period])
 
-    grown = history.groupBy("block").agg(*merged).selectExpr(f"{open_layer}L AS blocks", "*")
-    extended = grown.unionByName(stored.where(f"blocks != {open_layer}").select(*grown.columns))
+    added = additions.selectExpr(f"{open_layer}L AS blocks", "block", *_WORDS)
+    extended = added.unionByName(stored.select(*added.columns)).groupBy("blocks", "block").agg(*merged)
     return tested.select(*sightings.columns, "is_new"), extended
 
 
-def _layers(stored: DataFrame, incoming: int) -> list[int]:
-    """The layers' sizes in ascending order, the last having room for ``incoming`` more members."""
-    fills = dict(stored.groupBy("blocks").agg(F.expr("sum(bit_count(word_0)) / (64 * blocks)")).collect())
+def _open_layer(fills: dict[int, float], incoming: int) -> int:
+    """A layer with room for ``incoming`` members. The share of set bits tells how many a layer holds."""
     largest = max(fills, default=0)
-    # The share of set bits tells how many members a layer holds.
     if fills and incoming - 64 * largest * math.log1p(-fills[largest]) <= largest * _MEMBERS_PER_BLOCK:
-        return sorted(fills)
-    return [*sorted(fills), max(2 * largest, incoming // _MEMBERS_PER_BLOCK + 1)]
+        return largest
+    return max(2 * largest, incoming // _MEMBERS_PER_BLOCK + 1)
 
 
 def _with_bits(rows: DataFrame, member: str) -> DataFrame:
-    bits = (f"shiftleft(1L, int(shiftright(pattern, {6 * number}) & 63)) AS {word}" for number, word in enumerate(_WORDS))
+    bits = (f"shiftleft(1L, int(shiftright(pattern, {6 * n}) & 63)) AS {word}" for n, word in enumerate(_WORDS))
     hashed = rows.selectExpr("*", f"xxhash64({member}) AS hash", f"xxhash64({member}, 1) AS pattern")
     return hashed.selectExpr("*", *bits, "true AS is_new")
 
@@ -66,4 +67,5 @@ def _in_layer(probes: DataFrame, blocks: int) -> DataFrame:
 
 def _test(probes: DataFrame, blocks: DataFrame, keys: list[str]) -> DataFrame:
     all_set = " AND ".join(f"({word} & known.{word}) != 0" for word in _WORDS)
-    return probes.join(blocks, keys, "left").withColumn("is_new", F.expr(f"is_new AND ({all_set}) IS NOT TRUE")).drop("known")
+    still_new = F.expr(f"is_new AND ({all_set}) IS NOT TRUE")
+    return probes.join(blocks, keys, "left").withColumn("is_new", still_new).drop("known")

@@ -49,7 +49,8 @@ def _component_labels(edges: DataFrame) -> DataFrame:
         names = first.groupBy("node").agg(F.expr(f"min_by(label, {order.format('label')}) AS label"))
         renamings.append(materialize(names, "names"))
 
-        renamed = lookup(lookup(edges, renamings[-1].toDF("a", "new_a"), ["a"]), renamings[-1].toDF("b", "new_b"), ["b"])
+        renamed = lookup(edges, renamings[-1].toDF("a", "new_a"), ["a"])
+        renamed = lookup(renamed, renamings[-1].toDF("b", "new_b"), ["b"])
         merged = renamed.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = materialize(merged.distinct(), "edges")
         if edges.isEmpty():
@@ -109,7 +110,8 @@ def _transitions(nodes: DataFrame, links: DataFrame, damping: float) -> DataFram
     """
     links = materialize(links, "links")
     totals = links.groupBy("origin").agg(F.expr("sum(weight) AS total"))
-    followed = lookup(links, totals, ["origin"]).selectExpr("origin", "target", f"{damping}D * weight / total AS chance")
+    chance = f"{damping}D * weight / total AS chance"
+    followed = lookup(links, totals, ["origin"]).selectExpr("origin", "target", chance)
     landing = 0.5 / max(nodes.count(), 1)
     jumps = lookup(nodes.toDF("origin"), totals, ["origin"], "left").selectExpr(
         f"stack(2, origin, NULL, IF(total IS NULL, 1, {1 - damping}D), NULL, origin, {landing}D)"

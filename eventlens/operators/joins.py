@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import all_filled
+from eventlens.functions.columns import all_filled, quoted
 from eventlens.operators.ordered import Ordered, count_before, following, previous
 
 # An interval join's time buckets are this many intervals wide: wider ones copy fewer left rows into
@@ -75,8 +75,8 @@ def asof_join(
     sides are sorted together and scanned once, so no pairs are formed however busy a key is.
     """
     left_side = 0 if forward else 2
-    probes = left.select(*keys, "ts", F.lit(left_side).alias("side"), "seq", F.struct("*").alias("probe"))
-    offers = right.where(all_filled(keys)).select(*keys, "ts", F.lit(1).alias("side"), "seq", F.struct("*").alias("offer"))
+    probes = left.selectExpr(*quoted(keys), "ts", f"{left_side} AS side", "seq", "struct(*) AS probe")
+    offers = right.where(all_filled(keys)).selectExpr(*quoted(keys), "ts", "1 AS side", "seq", "struct(*) AS offer")
     ordered = Ordered.by(probes.unionByName(offers, allowMissingColumns=True), keys, ["ts", "side", "seq"])
     scanned = ordered.scan(nearest=following("offer") if forward else previous("offer")).rows
     return scanned.where(f"side = {left_side}").selectExpr(

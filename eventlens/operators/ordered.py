@@ -148,7 +148,9 @@ class Ordered:
             .withColumns(_running(scans, self._window(self._keys, "_slice")))
             .select(F.struct(*self._slice_keys).alias("_of_slice"), F.struct(*scans).alias("_outside"))
         )
-        merged = {name: F.expr(scan.merge.format(inside=name, outside=f"_outside.{name}")) for name, scan in scans.items()}
+        merged = {
+            name: F.expr(scan.merge.format(inside=name, outside=f"_outside.{name}")) for name, scan in scans.items()
+        }
         joined = scanned.join(F.broadcast(outside), F.struct(*self._slice_keys) == F.col("_of_slice"), "left")
         return replace(self, _rows=joined.withColumns(merged).drop("_of_slice", "_outside"))
 

@@ -43,7 +43,8 @@ class DailyQuota:
         numbered = numbered.derive(event_no="event_no + 1").rows
         if used is not None:
             continued = lookup(numbered, used.select(*self.day_keys, "event_count"), self.day_keys, "left")
-            numbered = continued.withColumn("event_no", F.expr("event_no + coalesce(event_count, 0)")).drop("event_count")
+            event_no = F.expr("event_no + coalesce(event_count, 0)")
+            numbered = continued.withColumn("event_no", event_no).drop("event_count")
         return numbered.withColumn("passes", F.expr(f"event_no <= {self.allowed}"))
 
     def passing(self, events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import Expression, as_column, name_list
+from eventlens.functions.columns import Expression, as_column, name_list, quoted
 from eventlens.operators.ordered import EVENT_ORDER, Ordered, following, max_before, previous
 
 
@@ -31,7 +31,7 @@ def adjacent_pairs(
     tested = _tested(events, keys, is_first=first, is_second=second)
     pairs = Ordered.by(tested, keys, order).scan(before=previous("struct(is_first, seq, ts)")).rows
     return pairs.where(f"is_second AND before.is_first AND abs(ts - before.ts) < {within + inclusive}").selectExpr(
-        *_names(keys), "before.seq AS first_seq", "seq AS second_seq", "before.ts AS first_ts", "ts AS second_ts"
+        *quoted(keys), "before.seq AS first_seq", "seq AS second_seq", "before.ts AS first_ts", "ts AS second_ts"
     )
 
 
@@ -59,7 +59,7 @@ def consecutive(
         f" AND ts - get(earlier, 0).event.ts < {within + inclusive}"
     )
     return runs.selectExpr(
-        *_names(keys),
+        *quoted(keys),
         "get(earlier, 0).event.seq AS first_seq",
         "seq AS last_seq",
         "get(earlier, 0).event.ts AS first_ts",
@@ -79,10 +79,12 @@ def followed_by(
     tested = _tested(events.where(as_column(first) | as_column(then)), keys, is_first=first, is_then=then)
     scanned = Ordered.by(tested, keys).scan(then_ts=following("IF(is_then, ts, NULL)")).rows
     in_time = f"IF(then_ts - ts < {within + inclusive}, then_ts, NULL) AS then_ts"
-    return scanned.where("is_first").selectExpr(*_names(keys), "seq", "ts", in_time)
+    return scanned.where("is_first").selectExpr(*quoted(keys), "seq", "ts", in_time)
 
 
-def open_and_close(events: DataFrame, keys: Sequence[str], opens: Expression, closes: Expression, timeout: int) -> DataFrame:
+def open_and_close(
+    events: DataFrame, keys: Sequence[str], opens: Expression, closes: Expression, timeout: int
+) -> DataFrame:
     """Follow a wait that an ``opens`` event starts or restarts and a ``closes`` event ends.
 
     Returns ``keys..., seq, ts, is_open`` for both kinds of event, ignoring all others. A closing event
@@ -92,7 +94,7 @@ def open_and_close(events: DataFrame, keys: Sequence[str], opens: Expression, cl
     tested = _tested(events.where(as_column(opens) | as_column(closes)), keys, is_open=opens)
     scanned = Ordered.by(tested, keys).scan(before=previous("struct(is_open, ts)"), next_ts=following("ts")).rows
     return scanned.selectExpr(
-        *_names(keys),
+        *quoted(keys),
         "seq",
         "ts",
         "is_open",
@@ -128,7 +130,9 @@ def bursts(events: DataFrame, keys: Sequence[str], test: Expression, interval: i
         stop=following("IF(passes, NULL, struct(ts, seq))"),
     )
     in_company = scanned.derive(
-        after_gap=f"(before.passes AND ts - before.ts <= {interval}) IS NOT TRUE", stop_ts="stop.ts", stop_seq="stop.seq"
+        after_gap=f"(before.passes AND ts - before.ts <= {interval}) IS NOT TRUE",
+        stop_ts="stop.ts",
+        stop_seq="stop.seq",
     ).rows.where(f"passes AND (NOT after_gap OR (after.passes AND after.ts - ts <= {interval}))")
 
     run = [*keys, "stop_ts", "stop_seq"]
@@ -165,7 +169,7 @@ def funnel_depth(
 
 def moves(events: DataFrame, keys: Sequence[str], place: str, within: int) -> DataFrame:
     """``origin, target, cnt``: how often a key's next event, under ``within`` later, was at another ``place``."""
-    visits = events.selectExpr(*_names(keys), "ts", "seq", f"`{place}` AS target")
+    visits = events.selectExpr(*quoted(keys), "ts", "seq", f"`{place}` AS target")
     steps = Ordered.by(visits, keys).scan(before=previous("struct(target, ts)")).rows
     moved = steps.where(f"before.target != target AND ts - before.ts < {within}")
     return moved.groupBy(F.expr("before.target AS origin"), "target").agg(F.expr("count(*) AS cnt"))
@@ -175,7 +179,3 @@ def _tested(events: DataFrame, columns: Sequence[str], **tests: Expression) -> D
     """The events cut down to ``columns``, their position and one true-or-false column per test."""
     flags = [as_column(test).eqNullSafe(True).alias(name) for name, test in tests.items()]
     return events.select(*dict.fromkeys([*columns, "ts", "seq"]), *flags)
-
-
-def _names(columns: Sequence[str]) -> list[str]:
-    return [f"`{name}`" for name in columns]

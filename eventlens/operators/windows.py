@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import Expression, as_column, name_list
+from eventlens.functions.columns import Expression, as_column, name_list, quoted
 from eventlens.functions.times import Windows
 
 # Running sums restart after this many windows, so a key's history is never sorted in one task.
@@ -88,7 +88,7 @@ def add_up(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame
 
     in_order = f"PARTITION BY {name_list([*keys, 'block'])} ORDER BY edge"
     stretches = edges.selectExpr(
-        *(f"`{key}`" for key in keys),
+        *quoted(keys),
         "edge AS first_end",
         f"lead(edge) OVER ({in_order}) - {windows.step} AS last_end",
         *(f"sum({name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}" for name in counts),

@@ -9,6 +9,7 @@ from eventlens.operators.quota import DailyQuota
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import windowed_count
 from eventlens.session import materialize
+from eventlens.sources.events import IS_BUY, read_clicks
 from eventlens.sources.tables import AD_CLICK_EVENTS, BEHAVIOR_EVENTS
 
 # A user's hundredth click on one ad in one day is the first to be dropped.
@@ -16,10 +17,6 @@ CLICK_CAP = 100
 AD_WINDOWS = Windows(HOUR, 5)
 
 
-def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AD_CLICK_EVENTS.read(spark, data_dir, "user_id", "ad_id", "ts")
-
-
 def click_quota(cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC_OFFSET) -> DailyQuota:
     return DailyQuota(("user_id", "ad_id"), cap, utc_offset)
 
@@ -92,7 +89,7 @@ def ad_click_attribution(
     """Each purchase with the buyer's last billable ad click of the ``lookback`` seconds before it."""
     clicks = read_clicks(spark, data_dir).select("seq", "user_id", "ad_id", "ts")
     passed = materialize(click_quota(cap, utc_offset).passing(clicks), "passed-clicks")
-    purchases = BEHAVIOR_EVENTS.read(spark, data_dir, "user_id", "ts").where("behavior = 'buy'")
+    purchases = BEHAVIOR_EVENTS.read(spark, data_dir, "user_id", "ts").where(IS_BUY)
     credited = asof_join(purchases.select("seq", "user_id", "item_id", "ts"), passed, ["user_id"], lookback)
     return credited.selectExpr(
         "seq AS buy_seq",

@@ -8,9 +8,9 @@ from eventlens.operators import windows as sliding
 from eventlens.operators.ranking import changes, leaderboards, rank_all, top_n, top_per_window
 from eventlens.operators.sequences import funnel_depth, moves
 from eventlens.session import materialize
+from eventlens.sources.events import IS_BUY, IS_CART, IS_VIEW, read_views
 from eventlens.sources.tables import BEHAVIOR_EVENTS
 
-IS_VIEW = "behavior = 'pv'"
 ITEM_WINDOWS = Windows(HOUR, 5 * MINUTE)
 TOP = 5
 
@@ -28,11 +28,6 @@ ITEM_RANKING_QUERY = """
 """
 
 
-def read_views(spark: SparkSession, data_dir: str, *filled: str) -> DataFrame:
-    """The stored page views that have a time and a value in each of the ``filled`` columns."""
-    return BEHAVIOR_EVENTS.read(spark, data_dir, "ts", *filled).where(IS_VIEW)
-
-
 def item_leaderboards(ranking: DataFrame) -> DataFrame:
     return leaderboards(ranking, "item_id", label="ItemId", rule_width=16)
 
@@ -151,7 +146,7 @@ def frequent_items_approx(
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, how many users viewed it, then put it in the cart, then bought it."""
     events = BEHAVIOR_EVENTS.read(spark, data_dir, "user_id", "item_id", "ts")
-    depths = funnel_depth(events, ["user_id", "item_id"], [IS_VIEW, "behavior = 'cart'", "behavior = 'buy'"])
+    depths = funnel_depth(events, ["user_id", "item_id"], [IS_VIEW, IS_CART, IS_BUY])
     return depths.groupBy("item_id").agg(
         F.expr("count(*) AS viewed"), F.expr("count_if(depth >= 2) AS carted"), F.expr("count_if(depth >= 3) AS bought")
     )

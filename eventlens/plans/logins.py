@@ -10,20 +10,14 @@ from eventlens.operators import windows as sliding
 from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import ARRIVAL_ORDER, Ordered, count_before, previous
 from eventlens.operators.sequences import adjacent_pairs, bursts, consecutive
+from eventlens.sources.events import IS_FAILURE, IS_SUCCESS, read_logins
 from eventlens.sources.tables import LOGIN_EVENTS
 
-IS_FAILURE = "event_type = 'fail'"
-IS_SUCCESS = "event_type = 'success'"
-
 # Failures this many seconds apart are too quick for a person; a counted run gets a little longer.
 QUICK_SECONDS = 2
 RUN_SECONDS = 5
 
 
-def read_logins(spark: SparkSession, data_dir: str, *filled: str) -> DataFrame:
-    return LOGIN_EVENTS.read(spark, data_dir, "user_id", "ts", *filled)
-
-
 def failure_bursts(logins: DataFrame, interval: int = QUICK_SECONDS) -> DataFrame:
     return bursts(logins, ["user_id"], IS_FAILURE, interval).withColumnRenamed("event_count", "fail_count")
 

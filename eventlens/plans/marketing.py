@@ -29,5 +29,5 @@ def channel_install_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = events.select("channel", "user_id", F.struct("ts_ms", step).alias("moment")).distinct()
     numbers = range(1, len(INSTALL_STEPS) + 1)
     depths = funnel_depth(steps, ["channel", "user_id"], [f"moment.step = {number}" for number in numbers], ["moment"])
-    reached = [F.expr(f"count_if(depth >= {number}) AS {name}") for number, name in zip(numbers, INSTALL_STEPS.values())]
+    reached = [F.expr(f"count_if(depth > {taken}) AS {name}") for taken, name in enumerate(INSTALL_STEPS.values())]
     return depths.groupBy("channel").agg(*reached).selectExpr("*", "installed / clicked AS install_rate")

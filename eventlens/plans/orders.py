@@ -6,18 +6,12 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import MINUTE, SHOP_UTC_OFFSET, Windows, day_start, hour_end
 from eventlens.operators.sequences import followed_by, open_and_close
 from eventlens.operators.windows import add_up, per_window
-from eventlens.sources.tables import ORDER_EVENTS
+from eventlens.sources.events import IS_CREATE, IS_PAY, read_orders
 
-IS_CREATE = "event_type = 'create'"
-IS_PAY = "event_type = 'pay'"
 PAY_TIMEOUT = 15 * MINUTE
 ORDER_OUTCOMES = ("paid", "no_pay", "pay_without_open_order")
 
 
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ORDER_EVENTS.read(spark, data_dir, "order_id", "ts")
-
-
 def create_outcomes(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
     """Each create as ``paid``, if a pay follows in less than ``timeout`` seconds, or else as ``timeout``."""
     return followed_by(orders, ["order_id"], IS_CREATE, IS_PAY, timeout).selectExpr(
@@ -39,7 +33,7 @@ def order_outcomes(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
     return waits.where("ended_ts IS NULL").selectExpr(
         "seq",
         "order_id",
-        "CASE WHEN is_open THEN 'no_pay' WHEN opened_ts IS NULL THEN 'pay_without_open_order' ELSE 'paid' END AS outcome",
+        "IF(is_open, 'no_pay', IF(opened_ts IS NULL, 'pay_without_open_order', 'paid')) AS outcome",
         "IF(is_open, ts, opened_ts) AS create_ts",
         "IF(is_open, NULL, ts) AS pay_ts",
     )
@@ -99,4 +93,5 @@ def pay_delay_quantiles_approx(
     days = firsts.where("pay_ts >= create_ts").groupBy(day_start("create_ts", utc_offset))
     summaries = days.agg(F.expr("count(*) AS order_count"), delays.alias("delays"))
     quantiles = F.inline(F.arrays_zip(F.lit(list(percents)), "delays")).alias("pct", "delay_seconds")
-    return summaries.select("*", quantiles).selectExpr("day_start", "bigint(pct) AS pct", "order_count", "delay_seconds")
+    rows = summaries.select("*", quantiles)
+    return rows.selectExpr("day_start", "bigint(pct) AS pct", "order_count", "delay_seconds")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import SHOP_UTC_OFFSET, day_start
 from eventlens.operators.joins import Interval, asof_join, both_sides, interval_join, lookup, match_one_to_one
 from eventlens.operators.ordered import Ordered, following, sum_before
-from eventlens.plans.orders import IS_CREATE, IS_PAY, PAY_TIMEOUT, read_orders
+from eventlens.plans.orders import PAY_TIMEOUT
+from eventlens.sources.events import IS_CREATE, IS_PAY, read_orders
 from eventlens.sources.tables import ORDER_EVENTS, RECEIPT_EVENTS
 
 # A receipt may be dated from three seconds before its payment to five seconds after it.
@@ -106,8 +107,10 @@ def order_settlement(
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders paid under more than one transaction, and how many of those brought in money, for refunds."""
-    payments = payments_of(ORDER_EVENTS.read(spark, data_dir, "order_id", "tx_id", "ts"))
-    transactions = payments.groupBy("order_id", "tx_id").agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
+    payments = payments_of(read_orders(spark, data_dir, "tx_id"))
+    transactions = payments.groupBy("order_id", "tx_id").agg(
+        F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts")
+    )
     received = RECEIPT_EVENTS.read(spark, data_dir).selectExpr("tx_id", "true AS is_received").distinct()
     orders = lookup(transactions, received, ["tx_id"], "left").groupBy("order_id")
     return orders.agg(

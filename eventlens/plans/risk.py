@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import SHOP_UTC_OFFSET, day_start
 from eventlens.operators.graph import linked_groups, nearest_sources
-from eventlens.plans.ads import CLICK_CAP, click_quota, read_clicks
-from eventlens.plans.logins import IS_FAILURE, IS_SUCCESS, failure_pairs, read_logins
+from eventlens.plans.ads import CLICK_CAP, click_quota
+from eventlens.plans.logins import failure_pairs
+from eventlens.sources.events import IS_FAILURE, IS_SUCCESS, read_clicks, read_logins
 from eventlens.sources.tables import LOGIN_EVENTS
 
 

@@ -8,8 +8,8 @@ from eventlens.functions.times import DAY, HOUR, HOURLY, SHOP_UTC_OFFSET, Window
 from eventlens.operators import windows as sliding
 from eventlens.operators.distinct import bitmap_counts
 from eventlens.operators.ordered import Ordered, sum_before
-from eventlens.plans.ads import CLICK_CAP, click_quota, read_clicks
-from eventlens.plans.items import read_views
+from eventlens.plans.ads import CLICK_CAP, click_quota
+from eventlens.sources.events import read_clicks, read_views
 
 PARTIAL_COUNTS = 8
 

@@ -8,9 +8,9 @@ from eventlens.operators import windows as sliding
 from eventlens.operators.graph import page_rank
 from eventlens.operators.ranking import leaderboards, top_per_window
 from eventlens.operators.sequences import moves
+from eventlens.sources.events import read_requests
 from eventlens.sources.tables import WEB_REQUESTS
 
-IS_REQUEST = "method = 'GET' AND url IS NOT NULL AND ts IS NOT NULL"
 URL_WINDOWS = Windows(10 * MINUTE, 5)
 TOP = 5
 
@@ -21,12 +21,12 @@ def url_leaderboards(ranking: DataFrame) -> DataFrame:
 
 def url_counts(spark: SparkSession, data_dir: str, *, windows: Windows = URL_WINDOWS) -> DataFrame:
     """GET requests for every URL in every window. URLs compare exactly, and static assets count."""
-    return sliding.windowed_count(WEB_REQUESTS.read(spark, data_dir).where(IS_REQUEST), ["url"], windows)
+    return sliding.windowed_count(read_requests(spark, data_dir), ["url"], windows)
 
 
 def hot_urls(spark: SparkSession, data_dir: str, *, windows: Windows = URL_WINDOWS, top: int = TOP) -> DataFrame:
     """The most requested URLs of each window, including requests too late for the live ranking."""
-    spans = sliding.count_spans(WEB_REQUESTS.read(spark, data_dir).where(IS_REQUEST), ["url"], windows)
+    spans = sliding.count_spans(read_requests(spark, data_dir), ["url"], windows)
     return top_per_window(sliding.add_up(spans, ["url"], windows), windows, "cnt", "url", top)
 
 
@@ -48,7 +48,7 @@ def page_navigation_rank(
     spark: SparkSession, data_dir: str, *, within: int = 30 * MINUTE, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Pages scored by how visitors move between them: PageRank over each address's consecutive requests."""
-    visits = WEB_REQUESTS.read(spark, data_dir, "ip").where(f"{IS_REQUEST} AND NOT startswith(url, '/static/')")
+    visits = read_requests(spark, data_dir, "ip").where("NOT startswith(url, '/static/')")
     links = moves(visits, ["ip"], "url", within).withColumnRenamed("cnt", "weight")
     scores = page_rank(visits.selectExpr("url AS node").distinct(), links, damping, tolerance)
     return scores.withColumnRenamed("node", "url")

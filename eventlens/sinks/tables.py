@@ -5,40 +5,62 @@ and a batch that is written again after a restart is ignored. Published files ar
 table has one writer at a time, which removes superseded batches only if it wrote them itself.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.files import Folder
-from eventlens.functions.columns import Expression, as_column
+from eventlens.functions.columns import Expression, as_column, quoted
 
 # A fair balance between rewriting a table and merging many batches on every read.
 COMPACT_EVERY = 16
 
+_DESCRIPTION = "_table.json"
+
 
 class BatchTable:
-    """A folder of batches with one schema."""
+    """A folder of batches with one schema. With ``echo``, each batch is also shown on the console."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *, echo: bool = False):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.echo = echo
+
+    def _read_options(self) -> dict:
+        """What a reader needs to know besides the kind of table and its schema."""
+        return {}
 
     def _stage(self, rows: DataFrame, *partition_by: str) -> str:
-        # This runs for a repeated batch too: a stream commits its state only if the batch is computed.
+        if not self.folder.has(_DESCRIPTION):
+            description = {"kind": type(self).__name__, "schema": self.schema.jsonValue(), **self._read_options()}
+            self.folder.publish_text(_DESCRIPTION, json.dumps(description))
+        # A repeated batch is written too, as a stream commits its state only if the batch is computed.
         staged = self.folder.stage()
-        rows.select(*self.schema.names).write.partitionBy(*partition_by).parquet(self.folder.child(staged))
+        self._shaped(rows).write.partitionBy(*partition_by).parquet(self.folder.child(staged))
         return staged
 
     def _publish(self, staged: str, name: str) -> None:
         self.folder.publish(staged, name)
         self.folder.discard(staged)
+        if self.echo:
+            print(self.folder.child(name))
+            self._shaped(self._scan([name])).show(truncate=False)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(self.folder.child(name) for name in names))
+        if not names:
+            # The limit lets the optimizer see that there are no rows, and drop the joins and unions with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*(self.folder.child(name) for name in names))
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*quoted(self.schema.names))
 
 
 class AppendTable(BatchTable):
@@ -49,15 +71,18 @@ class AppendTable(BatchTable):
 
     def write_missing(self, rows: DataFrame, row_id: str) -> None:
         """Append the rows whose ``row_id`` is not stored yet, for loads that have no batch numbers."""
-        if self.folder.names("batch=*"):
-            rows = rows.join(self.read().select(row_id), row_id, "left_anti")
+        if self.folder.has(_DESCRIPTION):
+            # Ids rise over time, so the range lets Parquet statistics skip most of what is stored.
+            least, greatest = rows.agg(F.min(row_id), F.max(row_id)).first()
+            stored = self.read().select(row_id).where(F.col(row_id).between(F.lit(least), F.lit(greatest)))
+            rows = rows.join(stored, row_id, "left_anti")
         self.write(rows, f"load-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
-        return self._scan([""] if self.folder.has("") else []).select(*self.schema.names)
+        return self._shaped(self._scan([""] if self.folder.has(_DESCRIPTION) else []))
 
     def read_batch(self, batch_id: int | str) -> DataFrame:
-        return self._scan([f"batch={batch_id}"])
+        return self._shaped(self._scan([f"batch={batch_id}"]))
 
 
 class SnapshotTable(BatchTable):
@@ -65,7 +90,7 @@ class SnapshotTable(BatchTable):
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish a new version; without a ``batch_id`` it follows the latest one."""
-        earlier = self._versions(batch_id)
+        earlier = self.folder.numbers("version-*", batch_id)
         version = batch_id if batch_id is not None else max(earlier, default=-1) + 1
         self._publish(self._stage(rows), f"version-{version}")
         # The version before this one stays for readers in flight and for a retry of this batch.
@@ -74,10 +99,7 @@ class SnapshotTable(BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest before a batch."""
-        return self._scan([f"version-{version}" for version in self._versions(before)[-1:]])
-
-    def _versions(self, before: int | None) -> list[int]:
-        return batch_numbers(self.folder, "version-*", before)
+        return self._scan([f"version-{version}" for version in self.folder.numbers("version-*", before)[-1:]])
 
 
 class UpsertTable(BatchTable):
@@ -92,52 +114,54 @@ class UpsertTable(BatchTable):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        *,
         keys: Sequence[str],
-        compact_every: int | None = None,
+        compact_every: int | None = COMPACT_EVERY,
+        echo: bool = False,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, echo=echo)
         self.keys = list(keys)
         self.compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int | None = None, keep: Expression = "true") -> None:
         """Insert or replace ``rows``. Compaction leaves out the rows that fail ``keep``."""
+        current = self._current_batches(batch_id) if self.compact_every or batch_id is None else []
         if batch_id is None:
-            batch_id = max(batch_numbers(self.folder, "batch=*"), default=-1) + 1
-        current = self._current_batches(batch_id) if self.compact_every else []
-        if not current or len(current) < self.compact_every:
+            batch_id = max(current, default=-1) + 1
+        if not self.compact_every or len(current) < self.compact_every:
             self._publish(self._stage(rows), f"batch={batch_id}")
             return
 
-        changed = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        staged = self._stage(self._latest(changed.unionByName(self._history(current))).where(as_column(keep)))
+        history = self._shaped(rows).withColumn("batch", F.lit(batch_id)).unionByName(self._history(current))
+        staged = self._stage(self._latest(history).where(as_column(keep)))
         self.folder.write_text(f"{staged}/_COMPACTED", "")
         self._publish(staged, f"batch={batch_id}")
         # The batches just compacted stay for readers in flight and for a retry of this batch.
-        for superseded in batch_numbers(self.folder, "batch=*", current[0]):
+        for superseded in self.folder.numbers("batch=*", current[0]):
             self.folder.discard(f"batch={superseded}")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``matching`` holds the key columns to look for."""
+        """The current rows, or those before a batch. ``matching`` holds key columns to look for."""
         current = self._current_batches(before)
-        if not current:
-            return self._scan([]).limit(0)
         history = self._history(current)
-        if matching is not None:
+        if current and matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted")).distinct()
             history = history.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        return self._latest(history) if len(current) > 1 else history.drop("batch")
+        return self._shaped(self._latest(history) if len(current) > 1 else history)
+
+    def _read_options(self) -> dict:
+        return {"keys": self.keys}
 
     def _current_batches(self, before: int | None) -> list[int]:
-        since = max(batch_numbers(self.folder, "batch=*/_COMPACTED", before), default=0)
-        return [number for number in batch_numbers(self.folder, "batch=*", before) if number >= since]
+        since = max(self.folder.numbers("batch=*/_COMPACTED", before), default=0)
+        return [number for number in self.folder.numbers("batch=*", before) if number >= since]
 
     def _history(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.folder.child(f"batch={number}") for number in batches))
+        return self._scan([f"batch={number}" for number in batches])
 
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch").alias(name) for name in self.schema.names if name not in self.keys]
-        return history.groupBy(*self.keys).agg(*values).select(*self.schema.names)
+        return history.groupBy(*self.keys).agg(*values)
 
 
 class DailyTable(BatchTable):
@@ -148,14 +172,20 @@ class DailyTable(BatchTable):
         staged = self._stage(rows, "day_start")
         days = [name.rpartition("/")[2] for name in self.folder.names(f"{staged}/day_start=*")]
         for day in days:
-            self.folder.publish(f"{staged}/{day}", f"{day}/batch={batch_id}")
+            self.folder.publish(f"{staged}/{day}", f"{day}/batch={quote(str(batch_id), safe='')}")
         self.folder.discard(staged)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.folder.child(day) for day in days)).select(*self.schema.names)
+        return self._shaped(self._scan(days))
 
-
-def batch_numbers(folder: Folder, pattern: str, before: int | None = None) -> list[int]:
-    """The numbers that stand for ``*`` in the folder's entries, ascending."""
-    prefix, suffix = pattern.split("*")
-    numbers = (int(name.removeprefix(prefix).removesuffix(suffix)) for name in folder.names(pattern))
-    return sorted(number for number in numbers if before is None or number < before)
+    def read(self) -> DataFrame:
+        return self._shaped(self._scan(self.folder.names("day_start=*")))
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    folder = Folder(spark, path)
+    if not folder.has(_DESCRIPTION):
+        raise FileNotFoundError(f"No job has written a table at {path}")
+    description = json.loads(folder.read_text(_DESCRIPTION))
+    kinds = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, UpsertTable, DailyTable)}
+    kind, schema = kinds[description.pop("kind")], StructType.fromJson(description.pop("schema"))
+    return kind(spark, path, schema, **description).read()

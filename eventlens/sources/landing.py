@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import Ordered, sum_before
 from eventlens.session import cached
-from eventlens.sinks.tables import AppendTable, batch_numbers
+from eventlens.sinks.tables import AppendTable
 
 
 def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int
 
 def append_in_order(landed: DataFrame, lines: AppendTable, batch_id: int) -> None:
     """Append one batch of landed lines, with a ``seq`` that rises with file age, file name and place in the file."""
-    earlier = reversed(batch_numbers(lines.folder, "batch=*", batch_id))
+    earlier = reversed(lines.folder.numbers("batch=*", batch_id))
     last_seqs = (lines.read_batch(number).selectExpr("max(seq)").first()[0] for number in earlier)
     last_seq = next((seq for seq in last_seqs if seq is not None), 0)
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from eventlens.files import Folder
 from eventlens.session import cached
-from eventlens.sinks.tables import AppendTable, SnapshotTable, batch_numbers
-from eventlens.streaming.job import END_OF_TIME, Job
+from eventlens.sinks.tables import AppendTable, SnapshotTable
+from eventlens.streaming.job import Job
+from eventlens.streaming.marks import END_OF_TIME
 
 # The clock before the first event and after the last, with room left for arithmetic in a BIGINT.
 _NOT_STARTED, _FINISHED = -(2**62), 2**62
@@ -34,10 +35,6 @@ class Tick:
     now: int
     has_late_events: bool
 
-    def passed(self, time: str) -> Column:
-        """True for the times that the clock passed in this batch."""
-        return F.expr(f"({time}) >= {self.before} AND ({time}) < {self.now}")
-
     def on_time(self, events: DataFrame, useful_until: Column | None = None) -> DataFrame:
         """The events that can still affect a result. The others are written to the ``late`` output."""
         if not self.has_late_events:
@@ -59,12 +56,18 @@ class Tick:
 
 
 def run_clocked(
-    job: Job, events: DataFrame, wait: int, handle: Callable[[DataFrame, Tick], None], inputs: Sequence[str] = ("true",)
+    job: Job,
+    events: DataFrame,
+    wait: int,
+    handle: Callable[[DataFrame, Tick], None],
+    *,
+    inputs: Sequence[str] = ("true",),
+    wall_clock: bool = False,
 ) -> None:
     """Run ``handle`` on the new events of each micro-batch, with a clock ``wait`` seconds behind the latest.
 
     If the events come from several feeds, ``inputs`` holds one SQL test for each, and the clock
-    follows the slowest.
+    follows the slowest. With ``wall_clock`` it also moves with real time.
     """
     if wait < 0:
         raise ValueError(f"The wait must be zero or more, not {wait}")
@@ -82,7 +85,7 @@ def run_clocked(
             handle(batch.where("NOT is_mark").drop("is_mark"), tick)
         readings.save(batch_id, now, reached)
 
-    job.run(job.with_marks(events), on_batch)
+    job.run(job.with_marks(events, wall_clock=wall_clock), on_batch)
 
 
 class _Readings:
@@ -92,7 +95,7 @@ class _Readings:
         self._folder = folder
 
     def before(self, batch_id: int) -> tuple[int, list[int]] | None:
-        earlier = batch_numbers(self._folder, "after-*", batch_id)
+        earlier = self._folder.numbers("after-*", batch_id)
         if not earlier:
             return None
         reading = json.loads(self._folder.read_text(f"after-{earlier[-1]}"))

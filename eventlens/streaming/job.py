@@ -1,12 +1,11 @@
 """Where a streaming job reads and writes, and how it is run, stopped and resumed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import StrEnum
 from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -17,9 +16,7 @@ from eventlens.sinks.tables import AppendTable, BatchTable
 from eventlens.sources.feeds import REJECTED_SCHEMA, Feed, rejected_lines
 from eventlens.sources.landing import append_in_order, stream_landed_lines
 from eventlens.sources.tables import LOG_LINES, Table
-
-# The time of the mark that ends the input. Spark's timestamps reach only a little further.
-END_OF_TIME = 9_000_000_000_000
+from eventlens.streaming.marks import END_OF_TIME, mark_time, stream_marks, stream_wall_clock
 
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,6 +32,7 @@ _STREAM_SETTINGS = {
     # A backfill holds a sketch for each of thousands of windows; Spark would sort instead beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
+_RUN_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 BatchHandler = Callable[[DataFrame, int], None]
 AnyTable = TypeVar("AnyTable", bound=BatchTable)
@@ -56,8 +54,9 @@ class Job:
 
     ``source`` is a Parquet path or any streaming DataFrame with the columns that the job reads. With
     ``text_input`` it is a landing folder of text files instead. Each output is a subfolder of
-    ``output``. The checkpoint, by default ``<output>/_checkpoint``, belongs with that output: a run on
-    the same pair resumes where the last one stopped, with nothing lost or doubled.
+    ``output``, and with ``echo`` is also shown on the console. The checkpoint, by default
+    ``<output>/_checkpoint``, belongs with that output: a run on the same pair resumes where the last one
+    stopped, with nothing lost or doubled.
     """
 
     def __init__(
@@ -71,6 +70,7 @@ class Job:
         text_input: bool = False,
         files_per_batch: int | None = None,
         trigger_seconds: int = 5,
+        echo: bool = False,
     ):
         self.spark = spark
         self.source = source
@@ -80,10 +80,10 @@ class Job:
         self.text_input = text_input
         self.files_per_batch = files_per_batch
         self.trigger_seconds = trigger_seconds
+        self.echo = echo
         self._feeds: list[Feed] = []
-        self._wall_clock = False
         self._tables: dict[str, BatchTable] = {}
-        self._queries: list[StreamingQuery] = []
+        self._is_stopped = False
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, table: Table = LOG_LINES) -> "Job":
@@ -107,12 +107,17 @@ class Job:
         self._feeds.append(feed)
         return feed.events(self._lines)
 
-    def quarantined(self) -> DataFrame:
-        return self._quarantine.read()
+    def with_marks(self, events: DataFrame, *, wall_clock: bool = False) -> DataFrame:
+        """The events and the job's time marks as one stream. A mark has ``is_mark``, a ``ts`` and nothing else."""
+        marks = stream_marks(self.spark, self.checkpoint.path)
+        if wall_clock:
+            marks = marks.unionByName(stream_wall_clock(self.spark))
+        marks = marks.selectExpr("ts", "true AS is_mark")
+        return events.selectExpr("*", "false AS is_mark").unionByName(marks, allowMissingColumns=True)
 
     def table(self, kind: type[AnyTable], name: str, schema: StructType | str, **options) -> AnyTable:
         """A named output."""
-        return self._table(kind, self.output.child(name), schema, options)
+        return self._table(kind, self.output.child(name), schema, echo=self.echo, **options)
 
     def router(self, outcomes: Sequence[str], schema: str) -> Router:
         """One named output for each outcome."""
@@ -120,64 +125,44 @@ class Job:
 
     def state(self, kind: type[AnyTable], name: str, schema: StructType | str, **options) -> AnyTable:
         """A table that the job keeps for itself, beside its checkpoint."""
-        return self._table(kind, self.checkpoint.child(f"tables/{name}"), schema, options)
-
-    def mark_time(self, ts: int) -> None:
-        """Tell the job that its input has reached ``ts``, so that an idle feed does not hold back results."""
-        self.checkpoint.publish_text(f"marks/reached-{ts}", str(ts))
-
-    def follow_wall_clock(self) -> None:
-        """Mark the wall-clock time in every micro-batch, so that windows close while no input arrives."""
-        self._wall_clock = True
-
-    def with_marks(self, events: DataFrame, **values: object) -> DataFrame:
-        """The events and the time marks as one stream. A mark has ``is_mark``, a ``ts`` and the given values."""
-        marks = self.spark.readStream.text(self.checkpoint.child("marks/reached-*")).selectExpr("bigint(value) AS ts")
-        if self._wall_clock:
-            ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1)
-            marks = marks.unionByName(ticks.load().selectExpr("unix_seconds(current_timestamp()) AS ts"))
-        marks = marks.withColumns({name: F.lit(value) for name, value in {"is_mark": True, **values}.items()})
-        return events.withColumn("is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        return self._table(kind, self.checkpoint.child(f"tables/{name}"), schema, **options)
 
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Pass each micro-batch of ``stream`` to ``handle``, for as long as the mode says."""
         writers = {"main": stream.writeStream.outputMode(output_mode).foreachBatch(handle)}
         if self._feeds:
-            writers["quarantine"] = rejected_lines(self._lines, self._feeds).writeStream.foreachBatch(
-                self._quarantine.write
-            )
-        if self.text_input:
-            collector = {"landing": self._line_collector(self._landed_lines)}
-            if self.mode is Mode.LIVE:
-                writers |= collector
-            else:
-                self._run_queries(collector)
-        if self.mode is Mode.FINISH:
-            # The end mark may share a batch with the last input, but must not overtake any.
-            if self.files_per_batch or isinstance(self.source, DataFrame):
-                self._run_queries(writers)
-            self.mark_time(END_OF_TIME)
-        self._run_queries(writers)
+            quarantine = self.table(AppendTable, "quarantine", REJECTED_SCHEMA)
+            writers["quarantine"] = rejected_lines(self._lines, self._feeds).writeStream.foreachBatch(quarantine.write)
+        if self.text_input and self.mode is Mode.LIVE:
+            writers["landing"] = self._line_collector(self._landed_lines)
+        elif self.text_input:
+            self.collect_lines(self._landed_lines)
+
+        # In update mode a batch without input has nothing to write.
+        with default_settings(self.spark, {_RUN_EMPTY_BATCHES: str(output_mode != "update")}):
+            if self.mode is Mode.FINISH:
+                self._mark_end_of_input(writers)
+            self._run_queries(writers)
 
     def collect_lines(self, lines: AppendTable) -> None:
         """Append the lines of the landing folder ``source`` to a table, for as long as the mode says."""
         self._run_queries({"landing": self._line_collector(lines)})
 
+    def stop(self) -> None:
+        """Stop the run from another thread. The next run resumes from the checkpoint."""
+        self._is_stopped = True
+
     @cached_property
     def _lines(self) -> DataFrame:
         if self.text_input:
             return LOG_LINES.stream(self.spark, self._landed_lines.folder.child("batch=*"))
         return self.records(LOG_LINES)
 
-    @property
-    def _quarantine(self) -> AppendTable:
-        return self.table(AppendTable, "quarantine", REJECTED_SCHEMA)
-
     @property
     def _landed_lines(self) -> AppendTable:
         return self.state(AppendTable, "lines", LOG_LINES.schema)
 
-    def _table(self, kind: type[AnyTable], path: str, schema: StructType | str, options: dict) -> AnyTable:
+    def _table(self, kind: type[AnyTable], path: str, schema: StructType | str, **options) -> AnyTable:
         if path not in self._tables:
             self._tables[path] = kind(self.spark, path, schema, **options)
         return self._tables[path]
@@ -186,33 +171,28 @@ class Job:
         landed = stream_landed_lines(self.spark, self.source, self.files_per_batch)
         return landed.writeStream.foreachBatch(lambda batch, batch_id: append_in_order(batch, lines, batch_id))
 
-    def _run_queries(self, writers: dict[str, DataStreamWriter]) -> None:
-        self._check_checkpoint()
-        live = self.mode is Mode.LIVE
-        trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if live else {"availableNow": True}
-        self._queries = []
-        try:
-            with default_settings(self.spark, _STREAM_SETTINGS):
-                for name, writer in writers.items():
-                    writer = writer.queryName(f"{self.output.path} {name}").trigger(**trigger)
-                    self._queries.append(writer.start(checkpointLocation=self.checkpoint.child(f"queries/{name}")))
-            _await_all(self._queries)
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        """Stop the run, from any thread. The next run resumes from the checkpoint."""
-        for query in self._queries:
-            query.stop()
+    def _mark_end_of_input(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        # The mark may share a batch with the last input, but must not overtake any.
+        if self.files_per_batch or isinstance(self.source, DataFrame):
+            self._run_queries(writers)
+        if not self._is_stopped:
+            mark_time(self.spark, self.checkpoint.path, END_OF_TIME)
 
-    def _check_checkpoint(self) -> None:
+    def _run_queries(self, writers: Mapping[str, DataStreamWriter]) -> None:
         # A new checkpoint numbers its batches from 0, and the outputs would ignore them as repeats.
         if not self.checkpoint.has("queries") and self.output.names("*/batch=*"):
             raise ValueError(f"{self.output.path} holds results that {self.checkpoint.path} knows nothing of")
 
-
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all queries to end, and raise as soon as any one fails."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(1)]
+        is_live = self.mode is Mode.LIVE
+        trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if is_live else {"availableNow": True}
+        running: list[StreamingQuery] = []
+        try:
+            with default_settings(self.spark, _STREAM_SETTINGS):
+                for name, writer in writers.items():
+                    writer = writer.queryName(f"{self.output.path} {name}").trigger(**trigger)
+                    running.append(writer.start(checkpointLocation=self.checkpoint.child(f"queries/{name}")))
+            while running and not self._is_stopped:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()

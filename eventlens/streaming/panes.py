@@ -25,7 +25,14 @@ def close_windows(events: DataFrame, keys: Sequence[str], windows: Windows, tick
 
 
 def run_window_counts(
-    job: Job, events: DataFrame, keys: Sequence[str], windows: Windows, wait: int, publish: BatchHandler
+    job: Job,
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    wait: int,
+    publish: BatchHandler,
+    *,
+    wall_clock: bool = False,
 ) -> None:
     """Publish each window's counts once, when it closes. A late event counts in those of its windows still open."""
 
@@ -33,7 +40,7 @@ def run_window_counts(
         on_time = tick.on_time(fresh, useful_until=windows.last_end() - 1)
         publish(close_windows(on_time, keys, windows, tick), tick.batch_id)
 
-    run_clocked(job, events, wait, on_tick)
+    run_clocked(job, events, wait, on_tick, wall_clock=wall_clock)
 
 
 def run_revisable_counts(

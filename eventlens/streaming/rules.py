@@ -27,6 +27,8 @@ class Rule:
     """A result depends on no event more than this many seconds before ``decided_at``."""
     unspent: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     """For results that use their events up: given events and decided results, the events left over."""
+    takes_late_events: bool = False
+    """Decide late events against whatever is still open. For this, every decided event must be used up."""
 
 
 def run_rule(
@@ -35,11 +37,13 @@ def run_rule(
     """Publish each result of ``rule`` once, allowing events to arrive up to ``wait`` seconds out of order."""
 
     def on_tick(fresh: DataFrame, tick: Tick) -> None:
-        open_events = tick.resume("open_events", tick.on_time(fresh))
-        decided = rule.apply(open_events.where(f"ts < {tick.now}")).where(tick.passed(rule.decided_at))
+        open_events = tick.resume("open_events", fresh if rule.takes_late_events else tick.on_time(fresh))
+        decided = rule.apply(open_events.where(f"ts < {tick.now}")).where(f"({rule.decided_at}) < {tick.now}")
+        if not rule.takes_late_events:
+            decided = decided.where(f"({rule.decided_at}) >= {tick.before}")
         recent = open_events.where(f"ts >= {tick.now - rule.memory}")
         with cached(decided) if rule.unspent else nullcontext():
             publish(decided, tick.batch_id)
             tick.carry("open_events", rule.unspent(recent, decided) if rule.unspent else recent)
 
-    run_clocked(job, events, wait, on_tick, inputs)
+    run_clocked(job, events, wait, on_tick, inputs=inputs)

@@ -1,34 +1,35 @@
 """Event time for Spark's own stateful operators: aggregates, sessions and joins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, Windows
-from eventlens.streaming.job import END_OF_TIME, Job
+from eventlens.streaming.job import Job
+from eventlens.streaming.marks import END_OF_TIME
 
 # An ``origin`` for stored events, whose times were never checked and may lie before the epoch.
 BEFORE_HISTORY = -1_000_000 * DAY
 
 
-def watermarked(
-    job: Job, events: DataFrame, wait: int, *, origin: int = 0, marks: Mapping[str, object] | None = None
-) -> DataFrame:
+def watermarked(job: Job, events: DataFrame, wait: int, origin: int = 0) -> DataFrame:
     """Add ``event_time``, with a watermark ``wait`` seconds behind the latest event or time mark.
 
     Spark's watermark starts at the epoch, so ``event_time`` counts from ``origin``, and a time that no
-    timestamp after it can hold is moved to the nearest one that can. Spark pushes later filters below
-    the watermark; ``marks`` gives the time marks the column values that they need to pass those.
+    timestamp after it can hold is moved to the nearest one that can. Filter the events first: Spark
+    would push a later filter below the watermark, where it removes the marks.
     """
     if wait < 0:
         raise ValueError(f"The wait must be zero or more, not {wait}")
-    seconds = f"IF(is_mark AND ts = {END_OF_TIME}, ts, least(greatest(ts, {origin + 1}), {END_OF_TIME // 2}) - {origin})"
-    timed = job.with_marks(events, **(marks or {})).withColumn("event_time", F.expr(f"timestamp_seconds({seconds})"))
+    in_range = f"least(greatest(ts, {origin + 1}), {END_OF_TIME // 2})"
+    seconds = f"IF(is_mark AND ts = {END_OF_TIME}, {END_OF_TIME}, {in_range} - {origin})"
+    timed = job.with_marks(events).withColumn("event_time", F.expr(f"timestamp_seconds({seconds})"))
     # Joins drop rows that lie exactly at the watermark; the extra millisecond keeps equal times on time.
     delay = f"{wait * 1000 + 1} milliseconds"
-    # Naming event_time keeps this filter above the watermark, which the marks must reach.
-    return timed.withWatermark("event_time", delay).where("NOT is_mark OR event_time IS NULL").drop("is_mark")
+    # No event_time is negative, but naming it keeps this filter above the watermark, which the marks must reach.
+    is_event = "NOT is_mark OR unix_seconds(event_time) < 0"
+    return timed.withWatermark("event_time", delay).where(is_event).drop("is_mark")
 
 
 def time_window(windows: Windows) -> Column:
