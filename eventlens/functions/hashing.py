@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An hour's visitor bitmap has 2^30 positions; the digit hash multiplies by 32 per character.
+# An hour's visitor bitmap has 2^30 positions, and the digit hash works in base 32.
 BITMAP_BITS = 1 << 30
-DIGIT_MULTIPLIER = 32
+DIGIT_BASE = 32
 
 
 def salt(row_id: str, parts: int) -> Column:
@@ -16,11 +16,12 @@ def salt(row_id: str, parts: int) -> Column:
 
 
 def digit_position(member: str) -> Column:
-    """A bitmap position folded from the id's characters. Ids that share their last six collide."""
-    return F.expr(
-        f"aggregate(split(CAST({member} AS STRING), ''), 0L,"
-        f" (position, digit) -> (position * {DIGIT_MULTIPLIER} + ascii(digit)) % {BITMAP_BITS})"
-    )
+    """A bitmap position from the id's character codes, read as the digits of a number in base 32.
+
+    Only the last six characters reach into 30 bits, so ids that share those collide.
+    """
+    terms = (f"ascii(substr(string({member}), {-1 - place}, 1)) * {DIGIT_BASE**place}L" for place in range(6))
+    return F.expr(f"({' + '.join(terms)}) % {BITMAP_BITS}")
 
 
 def uniform_position(member: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import all_filled
 from eventlens.functions.times import DAY, SHOP_UTC_OFFSET, Windows
 from eventlens.operators.quota import DailyQuota
+from eventlens.operators.windows import per_window
 from eventlens.plans.ads import AD_WINDOWS, CLICK_CAP, blacklist_message, click_quota
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, DailyTable, UpsertTable
@@ -13,7 +14,7 @@ from eventlens.sources.feeds import AD_CLICK
 from eventlens.sources.tables import AD_CLICK_EVENTS
 from eventlens.streaming.clock import Tick, run_clocked
 from eventlens.streaming.job import Job
-from eventlens.streaming.panes import close_windows, run_window_counts
+from eventlens.streaming.panes import close_windows, run_window_counts, write_per_window
 
 COUNTS_SCHEMA = "window_end BIGINT, province STRING, cnt BIGINT"
 _DAY_KEYS_SCHEMA = "user_id BIGINT, ad_id BIGINT, day_start BIGINT"
@@ -26,7 +27,7 @@ BLACKLIST_SCHEMA = (
 def count_clicks(job: Job, *, windows: Windows = AD_WINDOWS, wait: int = AD_CLICK.disorder) -> DataFrame:
     """Write the clicks per province to ``counts`` as each window closes."""
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
-    run_window_counts(job, job.events(AD_CLICK), ["province"], windows, wait, counts.write)
+    run_window_counts(job, job.events(AD_CLICK), ["province"], windows, wait, write_per_window(counts, windows))
     return counts.read()
 
 
@@ -54,7 +55,8 @@ def count_clicks_within_cap(
         with cached(quota.number(settled, so_far)) as numbered:
             first_dropped = numbered.where(f"event_no = {quota.allowed + 1}")
             warnings.write(first_dropped.select("*", blacklist_message(cap)), tick.batch_id)
-            counts.write(close_windows(numbered.where("passes"), ["province"], windows, tick), tick.batch_id)
+            closed = close_windows(numbered.where("passes"), ["province"], windows, tick)
+            counts.write(per_window(closed, windows), tick.batch_id)
 
             is_today = f"day_start + {DAY} > {tick.now}"
             totals = numbered.where(is_today).groupBy(*quota.day_keys).agg(F.expr("max(event_no) AS event_count"))

@@ -47,15 +47,17 @@ def check_lines(lines: DataFrame, output: str, *, strict: bool = False) -> DataF
 
     A strict check instead fails on the first bad line, naming it, and publishes nothing.
     """
-    judged = verdicts(lines)
-    counts = judged.groupBy("feed", "verdict").agg(F.expr("count(*) AS line_count"), F.expr("min(seq) AS first_seq"))
-    if strict:
-        counts = materialize(counts, "verdicts")
-        if bad := counts.where("verdict != 'ok'").orderBy("first_seq").first():
-            line = lines.where(lines.seq == bad.first_seq).first().line
-            raise BadLineError(f"Line {bad.first_seq} of feed {bad.feed!r} is {bad.verdict}: {line!r}")
-    SnapshotTable(lines.sparkSession, f"{output}/bad_lines", REJECTED_SCHEMA).write(judged.where("verdict != 'ok'"))
-    return counts
+    # Good lines collapse into one row per feed and bad ones stay apart, so one pass serves both results.
+    bad_line = F.expr("IF(verdict = 'ok', NULL, struct(seq, line)) AS bad_line")
+    groups = verdicts(lines).groupBy("feed", "verdict", bad_line)
+    judged = materialize(groups.agg(F.expr("count(*) AS line_count"), F.expr("min(seq) AS first_seq")), "verdicts")
+
+    bad_lines = judged.where("verdict != 'ok'").select("feed", "verdict", "bad_line.*")
+    if strict and (bad := bad_lines.orderBy("seq").first()):
+        raise BadLineError(f"Line {bad.seq} of feed {bad.feed!r} is {bad.verdict}: {bad.line!r}")
+    SnapshotTable(lines.sparkSession, f"{output}/bad_lines", REJECTED_SCHEMA).write(bad_lines)
+    totals = F.expr("sum(line_count) AS line_count"), F.expr("min(first_seq) AS first_seq")
+    return judged.groupBy("feed", "verdict").agg(*totals)
 
 
 def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

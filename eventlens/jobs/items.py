@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import Windows
-from eventlens.operators.ranking import changes, net_rows, top_n
+from eventlens.operators.ranking import changes, net_rows, top_per_window
 from eventlens.plans.items import ITEM_COUNTS_QUERY, ITEM_RANKING_QUERY, ITEM_WINDOWS, TOP, item_leaderboards
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, SnapshotTable
 from eventlens.sources.events import IS_VIEW
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.streaming.job import Job
-from eventlens.streaming.watermarks import count_in_windows, watermarked, with_window_end
+from eventlens.streaming.panes import run_window_counts
+from eventlens.streaming.watermarks import watermarked
 
 RANKING_SCHEMA = "window_end BIGINT, rank BIGINT, item_id BIGINT, cnt BIGINT"
 
@@ -20,17 +21,15 @@ def rank_items(
     job: Job, *, windows: Windows = ITEM_WINDOWS, top: int = TOP, wait: int = BEHAVIOR.disorder
 ) -> DataFrame:
     """Write each window's most viewed items to ``rankings``, and as text to ``leaderboards``, when it closes."""
-    views = watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait)
     rankings = job.table(AppendTable, "rankings", RANKING_SCHEMA)
     boards = job.table(AppendTable, "leaderboards", "window_end BIGINT, report STRING")
 
-    def publish(closed_counts: DataFrame, batch_id: int) -> None:
-        # All counts of a window leave Spark's state in the same micro-batch.
-        with cached(top_n(closed_counts, ["window_end"], "cnt", "item_id", top)) as ranking:
+    def publish(stretches: DataFrame, batch_id: int) -> None:
+        with cached(top_per_window(stretches, windows, "cnt", "item_id", top)) as ranking:
             rankings.write(ranking, batch_id)
             boards.write(item_leaderboards(ranking), batch_id)
 
-    job.run(with_window_end(count_in_windows(views, ["item_id"], windows)), publish)
+    run_window_counts(job, job.events(BEHAVIOR).where(IS_VIEW), ["item_id"], windows, wait, publish)
     return rankings.read()
 
 

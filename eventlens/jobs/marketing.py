@@ -8,7 +8,7 @@ from eventlens.plans.marketing import CHANNEL_KEYS, CHANNEL_WINDOWS
 from eventlens.sinks.tables import AppendTable
 from eventlens.sources.tables import MARKET_EVENTS, Table
 from eventlens.streaming.job import Job
-from eventlens.streaming.panes import run_window_counts
+from eventlens.streaming.panes import run_window_counts, write_per_window
 from eventlens.streaming.watermarks import BEFORE_HISTORY, count_in_windows, watermarked
 
 COUNTS_SCHEMA = "window_end BIGINT, channel STRING, behavior STRING, cnt BIGINT"
@@ -19,7 +19,7 @@ def count_channels(job: Job, *, windows: Windows = CHANNEL_WINDOWS, wait: int =
     """Write events per channel and behaviour to ``counts`` as each window of recorded arrival time closes."""
     events = job.records(MARKET_EVENTS).select(*CHANNEL_KEYS, whole_seconds("arrived_ms"))
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
-    run_window_counts(job, events, CHANNEL_KEYS, windows, wait, counts.write)
+    run_window_counts(job, events, CHANNEL_KEYS, windows, wait, write_per_window(counts, windows))
     return counts.read()
 
 
@@ -28,7 +28,7 @@ def count_channels_by_wall_clock(job: Job, *, windows: Windows = CHANNEL_WINDOWS
     # Spark records a micro-batch's timestamp in the checkpoint, so a retry stamps its rows the same.
     events = job.records(_UNTIMED_EVENTS).selectExpr("*", "unix_seconds(current_timestamp()) AS ts")
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
-    run_window_counts(job, events, CHANNEL_KEYS, windows, 0, counts.write, wall_clock=True)
+    run_window_counts(job, events, CHANNEL_KEYS, windows, 0, write_per_window(counts, windows), wall_clock=True)
     return counts.read()
 
 

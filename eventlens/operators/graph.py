@@ -17,6 +17,8 @@ from eventlens.session import materialize
 # the expected number of iterations logarithmic on any graph.
 _ITERATIONS_PER_ORDER = 8
 _RANK_STEPS_PER_WRITE = 8
+# The id of the node through which the walker of ``page_rank`` jumps.
+_JUMP = -1
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
@@ -81,39 +83,45 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     """``node, score`` for distinct ``node`` rows and weighted ``origin, target, weight`` links.
 
     A walker follows a link with probability ``damping``, and otherwise, or at a dead end, jumps to any
-    node. The scores sum to 1 and are refined until they change by less than ``tolerance`` in total.
+    node. The scores sum to 1 and are refined until a step changes them by less than ``tolerance`` in total.
     """
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("damping must be at least 0 and below 1, and tolerance at least 1e-12")
-    chances = materialize(_transitions(nodes, links, damping), "transitions")
-    scores = chances.where("origin IS NULL").selectExpr("target AS node", "chance AS score")
-    is_origin, arriving = F.expr("struct(origin AS node) = struct(node)"), F.expr("sum(score * chance) AS score")
+    # Every step shuffles the nodes, so they travel as numbers, however long their names are.
+    names = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "nodes")
+    for end in ("origin", "target"):
+        links = lookup(links, names.toDF(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
+    chances = materialize(_transitions(names.select("id"), materialize(links, "links"), damping), "transitions")
+
+    # As in ``lookup``, a struct key lets Spark split the partition of a node with very many links.
+    is_origin, arriving = F.expr("struct(origin AS id) = struct(id)"), F.expr("sum(score * chance) AS score")
 
     def step(before: DataFrame) -> DataFrame:
-        return chances.join(before, is_origin).groupBy("target").agg(arriving).withColumnRenamed("target", "node")
+        return chances.join(before, is_origin).groupBy("target").agg(arriving).withColumnRenamed("target", "id")
 
+    scores = chances.where(f"origin = {_JUMP}").selectExpr("target AS id", "chance AS score")
     while True:
         for _ in range(_RANK_STEPS_PER_WRITE):
             scores = step(scores)
-        scores = materialize(scores, "scores")
-        compared = scores.join(step(scores).toDF("same_node", "next_score"), F.expr("node <=> same_node"))
-        change, mass = compared.selectExpr("sum(abs(next_score - score))", "sum(IF(node IS NULL, 0, score))").first()
-        if not mass or change < tolerance * mass:
-            return scores.where("node IS NOT NULL").withColumn("score", F.col("score") / (mass or 1.0))
+        older = materialize(scores, "scores")
+        scores = step(older)
+        compared = scores.join(older.toDF("id", "older_score"), "id")
+        change, mass = compared.selectExpr("sum(abs(score - older_score))", f"sum(IF(id = {_JUMP}, 0, score))").first()
+        if change <= tolerance * mass:
+            return names.join(scores, "id").select("node", (F.col("score") / (mass or 1.0)).alias("score"))
 
 
-def _transitions(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The walk as ``origin, target, chance``, with all jumps passing through one extra node, null.
+def _transitions(ids: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The walk as ``origin, target, chance``, with all jumps passing through one extra node.
 
     That keeps the table linear in size and needs no global sum between steps. It does not change the other
     nodes' relative scores. The walker rests there half the time, so that the walk cannot oscillate.
     """
-    links = materialize(links, "links")
     totals = links.groupBy("origin").agg(F.expr("sum(weight) AS total"))
     chance = f"{damping}D * weight / total AS chance"
     followed = lookup(links, totals, ["origin"]).selectExpr("origin", "target", chance)
-    landing = 0.5 / max(nodes.count(), 1)
-    jumps = lookup(nodes.toDF("origin"), totals, ["origin"], "left").selectExpr(
-        f"stack(2, origin, NULL, IF(total IS NULL, 1, {1 - damping}D), NULL, origin, {landing}D)"
+    landing = 0.5 / max(ids.count(), 1)
+    jumps = lookup(ids.toDF("origin"), totals, ["origin"], "left").selectExpr(
+        f"stack(2, origin, {_JUMP}L, IF(total IS NULL, 1, {1 - damping}D), {_JUMP}L, origin, {landing}D)"
     )
-    return followed.union(jumps).union(nodes.sparkSession.sql("SELECT NULL, NULL, 0.5D"))
+    return followed.union(jumps).union(ids.sparkSession.sql(f"SELECT {_JUMP}, {_JUMP}, 0.5D"))

@@ -1,7 +1,7 @@
 """Window functions over each key's rows that stay parallel when one key is huge.
 
 ``Window.partitionBy(key)`` sends a whole key through one task. ``Ordered`` first looks at a thin
-sample. A key with more rows than a task should sort is cut, at sampled positions of the sort order,
+sample. A key with more than one task's share of the rows is cut, at sampled positions of the sort order,
 into slices of about equal size. Windows then run per slice, and each slice is told what came before
 or after it by a table with one row per slice. The sample decides only where the cuts fall: any cuts
 give the same result, and data without a hot key gets the plain window.
@@ -102,8 +102,7 @@ class Ordered:
         if cuts is None:
             return cls(rows, tuple(keys), tuple(order))
         is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in cuts.hot_keys)})")
-        slice_number = F.when(is_hot, cuts.count_up_to(F.expr(position))).otherwise(0)
-        return cls(rows.withColumn("_slice", slice_number), tuple(keys), tuple(order), is_hot)
+        return cls(cuts.number_slices(rows, position, is_hot), tuple(keys), tuple(order), is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -175,30 +174,36 @@ class _Cuts:
     count: int
     hot_keys: list[int]
 
-    def count_up_to(self, position: Column) -> Column:
-        """The number of cuts at or before ``position``, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(self.positions, found + stride) <= position, found + stride).otherwise(found)
-
-        return F.aggregate(strides, F.lit(0), advance)
+    def number_slices(self, rows: DataFrame, position: str, is_hot: Column) -> DataFrame:
+        """Add ``_slice``: the number of cuts at or before the row's position, or null if its key has none."""
+        # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
+        searched = rows.withColumns({"_cuts": self.positions, "_at": F.expr(position), "_slice": F.when(is_hot, 0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = f"_slice + {1 << bit}"
+            searched = searched.withColumn("_slice", F.expr(f"IF(get(_cuts, {further} - 1) <= _at, {further}, _slice)"))
+        return searched.drop("_cuts", "_at")
 
 
 def _sample_cuts(rows: DataFrame, position: str, row_id: str) -> _Cuts | None:
+    def sample(one_in: int) -> DataFrame:
+        # Sampling by hash is repeatable, and Spark can push it below the steps that produce the rows.
+        return rows.where(f"pmod(xxhash64(`{row_id}`), {one_in}) = 0").selectExpr(f"{position} AS position")
+
     settings = rows.sparkSession.conf
-    one_in = max(1, int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))) // _SAMPLES_PER_SLICE)
-    # Sampling by hash is repeatable, and Spark can push it below the steps that produce the rows.
-    sample = rows.where(f"pmod(xxhash64(`{row_id}`), {one_in}) = 0").selectExpr(f"{position} AS position")
-    sample_size = sample.count()
-    if sample_size <= _SAMPLES_PER_SLICE:
+    min_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    weight = max(1, min_rows // _SAMPLES_PER_SLICE)
+    sizes = sample(weight).groupBy("position._key").count()
+    total, largest = sizes.selectExpr(f"sum(count) * {weight}", f"max(count) * {weight}").first()
+    if not total or largest < max(min_rows, total / partitions):
         return None
 
-    max_cuts = min(_MAX_CUTS, _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    stride = max(_SAMPLES_PER_SLICE, sample_size // max_cuts + 1)
+    slice_rows = max(min_rows, total // min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS // 2))
     cuts = (
-        sample.selectExpr("position", "row_number() OVER (PARTITION BY position._key ORDER BY position) AS place")
-        .where(f"place % {stride} = 0")
+        sample(max(1, slice_rows // _SAMPLES_PER_SLICE))
+        .selectExpr("position", "row_number() OVER (PARTITION BY position._key ORDER BY position) AS place")
+        .where(f"place % {_SAMPLES_PER_SLICE} = 0")
+        .limit(_MAX_CUTS)
         .selectExpr("sort_array(collect_list(position)) AS positions")
     )
     found = cuts.selectExpr("to_json(positions)", "size(positions)", "array_distinct(positions._key)").first()

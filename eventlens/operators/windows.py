@@ -59,6 +59,8 @@ def union_spans(*spans: DataFrame) -> DataFrame:
 
 def clip_spans(spans: DataFrame, first_end: int, last_end: int) -> DataFrame:
     """The part of each span that lies between two window ends, both included."""
+    if first_end > last_end:
+        return spans.limit(0)
     clipped = {"first_end": f"greatest(first_end, {first_end})", "last_end": f"least(last_end, {last_end})"}
     return spans.withColumns({name: F.expr(sql) for name, sql in clipped.items()}).where("first_end <= last_end")
 

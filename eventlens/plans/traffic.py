@@ -32,7 +32,8 @@ def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_visitors_bitmap(spark: SparkSession, data_dir: str, *, hashing: str = "digits") -> DataFrame:
     """Visitors per hour as marks in a bitmap of fixed size. Ids that collide make it count too few."""
-    buckets = bitmap_counts(read_views(spark, data_dir, "user_id"), [hour_end()], bitmap_position("user_id", hashing))
+    visits = read_views(spark, data_dir, "user_id").select(hour_end(), "user_id").distinct()
+    buckets = bitmap_counts(visits, ["window_end"], bitmap_position("user_id", hashing))
     return buckets.groupBy("window_end").agg(F.expr("sum(marked) AS cnt"))
 
 

@@ -5,9 +5,9 @@ written and empty text becomes null. Everything here works on tables and on stre
 ``(seq, feed, line)``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -23,128 +23,118 @@ _UTC_OFFSET = r"^[+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)\z"
 
 REJECTED_SCHEMA = "seq BIGINT, feed STRING, line STRING, verdict STRING"
 
-
-def _text(index: int) -> str:
-    return f"nullif(get(fields, {index}), '')"
-
-
-def _integer(index: int, sql_type: str = "BIGINT") -> str:
-    field = f"get(fields, {index})"
-    return f"CASE WHEN {field} RLIKE r'{_INTEGER}' THEN try_cast({field} AS {sql_type}) END"
-
-
-def _zoned_time(time_index: int, offset_index: int) -> str:
-    local, offset = f"get(fields, {time_index})", f"get(fields, {offset_index})"
-    return f"""
-        CASE WHEN {local} RLIKE r'{_LOCAL_TIME}' AND {offset} RLIKE r'{_UTC_OFFSET}'
-        THEN unix_seconds(try_make_timestamp(
-            int(substr({local}, 7, 4)), int(substr({local}, 4, 2)), int(substr({local}, 1, 2)),
-            int(substr({local}, 12, 2)), int(substr({local}, 15, 2)), int(substr({local}, 18, 2)), {offset}))
-        END"""
+_VERDICT = f"""
+    CASE WHEN fields_needed IS NULL THEN 'unknown_feed'
+         WHEN line IS NULL OR line = '' THEN 'blank'
+         WHEN fields_found < fields_needed THEN 'short'
+         WHEN has_bad_id THEN 'bad_id'
+         WHEN ts BETWEEN {FIRST_TIME} AND {LAST_TIME} THEN 'ok'
+         ELSE 'bad_time' END AS verdict"""
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A line format: ``columns`` holds the SQL that reads each event column from the split ``fields``."""
+    """A line format. A field fills the column of its name in ``table``, and must fit that column's type."""
 
     name: str
     table: tables.Table
-    field_count: int
-    columns: Mapping[str, str]
-    numeric_ids: tuple[str, ...] = ()
+    fields: tuple[str, ...]
     separator: str = ","
     disorder: int = 0
     """How many seconds the feed's live jobs wait by default for events that arrive out of order."""
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """This feed's lines with their event columns and the first ``verdict`` that applies.
-
-        The verdicts are ``blank``, ``short`` (too few fields), ``bad_id``, ``bad_time`` and ``ok``.
-        """
-        verdict = f"""
-            CASE WHEN line IS NULL OR line = '' THEN 'blank'
-                 WHEN field_count < {self.field_count} THEN 'short'
-                 WHEN {" OR ".join(f"{name} IS NULL" for name in self.numeric_ids) or "false"} THEN 'bad_id'
-                 WHEN ts BETWEEN {FIRST_TIME} AND {LAST_TIME} THEN 'ok'
-                 ELSE 'bad_time' END AS verdict"""
-        typed = [f"{sql} AS {name}" for name, sql in self.columns.items()]
-        return (
-            lines.where(f"feed = '{self.name}'")
-            .selectExpr("seq", "feed", "line", f"split(line, '{self.separator}', {self.field_count + 1}) AS fields")
-            .selectExpr("seq", "feed", "line", "size(fields) AS field_count", *typed)
-            # Filters stop at this one-row generator. Pushed further, they would split the line once per field.
-            .selectExpr("seq", "feed", "line", f"inline(array(struct({verdict}, {', '.join(self.columns)})))")
-        )
-
     def events(self, lines: DataFrame) -> DataFrame:
-        """The accepted lines, in the shape of the feed's table."""
-        return self.parse(lines).where("verdict = 'ok'").selectExpr(*self.table.columns)
-
-
-BEHAVIOR = Feed(
-    "behavior",
-    tables.BEHAVIOR_EVENTS,
-    field_count=5,
-    columns={
-        "user_id": _integer(0),
-        "item_id": _integer(1),
-        "category_id": _integer(2, "INT"),
-        "behavior": _text(3),
-        "ts": _integer(4),
-    },
-    numeric_ids=("user_id", "item_id", "category_id"),
-)
+        """The accepted lines of this feed, in the shape of its table."""
+        columns = {name: self.column_sql(name) for name in self.table.columns if name not in ("seq", "ts")}
+        parsed = _parse(lines.where(f"feed = '{self.name}'"), [self], columns)
+        return parsed.where("verdict = 'ok'").selectExpr(*self.table.columns)
+
+    def column_sql(self, name: str) -> str:
+        """SQL that reads a column from the array ``fields``, or null if the text does not fit."""
+        if name == "ts" and "local_time" in self.fields:
+            return _zoned_time(self._field("local_time"), self._field("utc_offset"))
+        field, sql_type = self._field(name), self.table.columns[name]
+        if sql_type == "STRING":
+            return f"nullif({field}, '')"
+        return f"CASE WHEN {field} RLIKE r'{_INTEGER}' THEN try_cast({field} AS {sql_type}) END"
+
+    def bad_id_sql(self, index: int) -> str:
+        """SQL that is true if the field at ``index`` should be a numeric id and is not."""
+        name = self.fields[index] if index < len(self.fields) else None
+        is_id = name != "ts" and self.table.columns.get(name, "STRING") != "STRING"
+        return f"{self.column_sql(name)} IS NULL" if is_id else "false"
+
+    def _field(self, name: str) -> str:
+        return f"get(fields, {self.fields.index(name)})"
+
+
+BEHAVIOR = Feed("behavior", tables.BEHAVIOR_EVENTS, ("user_id", "item_id", "category_id", "behavior", "ts"))
 ACCESS = Feed(
     "access",
     tables.WEB_REQUESTS,
-    field_count=7,
-    columns={"ip": _text(0), "user_id": _text(1), "ts": _zoned_time(3, 4), "method": _text(5), "url": _text(6)},
+    ("ip", "user_id", "unused", "local_time", "utc_offset", "method", "url"),
     separator=" ",
     disorder=2,
 )
-AD_CLICK = Feed(
-    "ad_click",
-    tables.AD_CLICK_EVENTS,
-    field_count=5,
-    columns={"user_id": _integer(0), "ad_id": _integer(1), "province": _text(2), "city": _text(3), "ts": _integer(4)},
-    numeric_ids=("user_id", "ad_id"),
-)
-LOGIN = Feed(
-    "login",
-    tables.LOGIN_EVENTS,
-    field_count=4,
-    columns={"user_id": _integer(0), "ip": _text(1), "event_type": _text(2), "ts": _integer(3)},
-    numeric_ids=("user_id",),
-    disorder=5,
-)
-ORDER = Feed(
-    "order",
-    tables.ORDER_EVENTS,
-    field_count=4,
-    columns={"order_id": _integer(0), "event_type": _text(1), "tx_id": _text(2), "ts": _integer(3)},
-    numeric_ids=("order_id",),
-)
-RECEIPT = Feed(
-    "receipt",
-    tables.RECEIPT_EVENTS,
-    field_count=3,
-    columns={"tx_id": _text(0), "pay_channel": _text(1), "ts": _integer(2)},
-)
+AD_CLICK = Feed("ad_click", tables.AD_CLICK_EVENTS, ("user_id", "ad_id", "province", "city", "ts"))
+LOGIN = Feed("login", tables.LOGIN_EVENTS, ("user_id", "ip", "event_type", "ts"), disorder=5)
+ORDER = Feed("order", tables.ORDER_EVENTS, ("order_id", "event_type", "tx_id", "ts"))
+RECEIPT = Feed("receipt", tables.RECEIPT_EVENTS, ("tx_id", "pay_channel", "ts"))
 
 FEEDS = {feed.name: feed for feed in (BEHAVIOR, ACCESS, AD_CLICK, LOGIN, ORDER, RECEIPT)}
 
 
-def verdicts(lines: DataFrame) -> DataFrame:
-    """Every line with its verdict; lines of no known feed are ``unknown_feed``."""
-    unknown = lines.where(~lines.feed.isin(*FEEDS)).selectExpr("seq", "feed", "line", "'unknown_feed' AS verdict")
-    return _verdicts(lines, FEEDS.values()).unionByName(unknown)
+def feed_named(name: str) -> Feed:
+    if name not in FEEDS:
+        raise ValueError(f"Unknown feed {name!r}; choose from {', '.join(FEEDS)}")
+    return FEEDS[name]
 
 
-def rejected_lines(lines: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
-    """The lines of ``feeds`` that give no event, unchanged and with the verdict as the reason."""
-    return _verdicts(lines, feeds).where("verdict != 'ok'")
+def verdicts(lines: DataFrame) -> DataFrame:
+    """Every line with the first ``verdict`` that applies.
+
+    The verdicts are ``unknown_feed``, ``blank``, ``short`` (too few fields), ``bad_id``, ``bad_time`` and ``ok``.
+    """
+    return _parse(lines, FEEDS.values(), {}).drop("ts")
 
 
-def _verdicts(lines: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
-    parsed = (feed.parse(lines).selectExpr("seq", "feed", "line", "verdict") for feed in feeds)
-    return reduce(DataFrame.unionByName, parsed)
+def rejected_lines(lines: DataFrame, feeds: Collection[Feed]) -> DataFrame:
+    """The lines of ``feeds`` that give no event, unchanged and with the verdict as the reason."""
+    own_lines = lines.where(lines.feed.isin([feed.name for feed in feeds]))
+    return _parse(own_lines, feeds, {}).where("verdict != 'ok'").drop("ts")
+
+
+def _parse(lines: DataFrame, feeds: Collection[Feed], columns: Mapping[str, str]) -> DataFrame:
+    """Add ``verdict``, ``ts`` and ``columns`` to the lines, in one pass however many feeds there are."""
+    width = max(len(feed.fields) for feed in feeds)
+    fields = _by_feed({feed: f"split(line, '{feed.separator}', {width + 1})" for feed in feeds})
+    bad_ids = (_by_feed({feed: feed.bad_id_sql(index) for feed in feeds}) for index in range(width))
+    raw = tuple(tables.LOG_LINES.columns)
+    typed = lines.selectExpr(*raw, f"{fields} AS fields").selectExpr(
+        *raw,
+        "size(fields) AS fields_found",
+        _by_feed({feed: str(len(feed.fields)) for feed in feeds}) + " AS fields_needed",
+        " OR ".join(bad_ids) + " AS has_bad_id",
+        _by_feed({feed: feed.column_sql("ts") for feed in feeds}) + " AS ts",
+        *(f"{sql} AS {name}" for name, sql in columns.items()),
+    )
+    # Filters stop at this one-row generator. Pushed further, they would split the line again for each field.
+    return typed.selectExpr(*raw, f"inline(array(struct({', '.join([_VERDICT, 'ts', *columns])})))")
+
+
+def _by_feed(sql_by_feed: Mapping[Feed, str]) -> str:
+    """A choice by the ``feed`` column. Equal branches are shared, so the generated code stays small."""
+    branches = defaultdict(list)
+    for feed, sql in sql_by_feed.items():
+        branches[sql].append(f"'{feed.name}'")
+    cases = (f"WHEN feed IN ({', '.join(names)}) THEN {sql}" for sql, names in branches.items())
+    return f"CASE {' '.join(cases)} END"
+
+
+def _zoned_time(local: str, offset: str) -> str:
+    return f"""
+        CASE WHEN {local} RLIKE r'{_LOCAL_TIME}' AND {offset} RLIKE r'{_UTC_OFFSET}'
+        THEN unix_seconds(try_make_timestamp(
+            int(substr({local}, 7, 4)), int(substr({local}, 4, 2)), int(substr({local}, 1, 2)),
+            int(substr({local}, 12, 2)), int(substr({local}, 15, 2)), int(substr({local}, 18, 2)), {offset}))
+        END"""

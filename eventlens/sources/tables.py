@@ -18,8 +18,9 @@ class Table:
     schema: str
 
     @property
-    def columns(self) -> list[str]:
-        return [column.split()[0] for column in self.schema.split(",")]
+    def columns(self) -> dict[str, str]:
+        """Each column's name and SQL type."""
+        return dict(column.split() for column in self.schema.split(","))
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"

@@ -1,4 +1,4 @@
-"""Streaming counts over windows that overlap hundreds of times.
+"""Streaming counts over windows that overlap many times.
 
 The open state is one span (see ``operators.windows``) per key and step, not one count per key and window.
 """
@@ -12,16 +12,17 @@ from eventlens.functions.times import Windows
 from eventlens.operators.lateness import lateness_spans, with_arrival_clock
 from eventlens.operators.windows import add_up, clip_spans, count_spans, per_window
 from eventlens.session import cached
+from eventlens.sinks.tables import AppendTable
 from eventlens.streaming.clock import Tick, run_clocked
 from eventlens.streaming.job import BatchHandler, Job
 
 
 def close_windows(events: DataFrame, keys: Sequence[str], windows: Windows, tick: Tick) -> DataFrame:
-    """Count new events into the open windows, and return ``window_end, keys..., cnt`` for those that just closed."""
+    """Count new events into the open windows, and return the stretches of ``cnt`` for those that just closed."""
     spans = tick.resume("open_spans", count_spans(events, keys, windows))
     tick.carry("open_spans", _merged(spans.where(f"last_end > {tick.now}"), keys, ["cnt"]))
     closed = clip_spans(spans, windows.last_closed(tick.before) + windows.step, windows.last_closed(tick.now))
-    return per_window(add_up(closed, keys, windows), windows)
+    return add_up(closed, keys, windows)
 
 
 def run_window_counts(
@@ -34,7 +35,7 @@ def run_window_counts(
     *,
     wall_clock: bool = False,
 ) -> None:
-    """Publish each window's counts once, when it closes. A late event counts in those of its windows still open."""
+    """Publish the stretches of windows as they close. A late event counts in those of its windows still open."""
 
     def on_tick(fresh: DataFrame, tick: Tick) -> None:
         on_time = tick.on_time(fresh, useful_until=windows.last_end() - 1)
@@ -43,6 +44,11 @@ def run_window_counts(
     run_clocked(job, events, wait, on_tick, wall_clock=wall_clock)
 
 
+def write_per_window(table: AppendTable, windows: Windows) -> BatchHandler:
+    """A ``publish`` function that writes one row for each window and key."""
+    return lambda stretches, batch_id: table.write(per_window(stretches, windows), batch_id)
+
+
 def run_revisable_counts(
     job: Job, events: DataFrame, keys: Sequence[str], windows: Windows, wait: int, lateness: int, publish: BatchHandler
 ) -> None:

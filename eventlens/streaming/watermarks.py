@@ -45,6 +45,6 @@ def with_window_end(aggregates: DataFrame) -> DataFrame:
 def count_in_windows(timed: DataFrame, keys: Sequence[Column | str], windows: Windows) -> DataFrame:
     """``window, keys..., cnt`` over a watermarked stream.
 
-    Spark keeps a count for every open window. Where hundreds overlap, use ``streaming.panes``.
+    Spark keeps a count for every open window. Where many overlap, use ``streaming.panes``.
     """
     return timed.groupBy(time_window(windows), *keys).agg(F.expr("count(*) AS cnt"))
