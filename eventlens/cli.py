@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import catalog
 from eventlens.functions.times import Windows
-from eventlens.session import build_session
+from eventlens.session import build_session, temporary_scratch
 from eventlens.sinks.tables import read_output
 from eventlens.streaming.job import Job, Mode
 from eventlens.streaming.marks import mark_time
@@ -18,7 +18,8 @@ from eventlens.streaming.marks import mark_time
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    arguments.command(build_session(), arguments)
+    with temporary_scratch():
+        arguments.command(build_session(), arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:

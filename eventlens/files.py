@@ -33,6 +33,10 @@ class Folder:
         matches = self._fs.globStatus(self._locate(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern; far cheaper than naming them."""
+        return len(self._fs.globStatus(self._locate(pattern)) or [])
+
     def numbers(self, pattern: str, below: int | None = None) -> list[int]:
         """The numbers that stand for ``*`` in the entries that match a pattern, ascending."""
         prefix, suffix = pattern.split("*")
@@ -53,12 +57,16 @@ class Folder:
         finally:
             stream.close()
 
-    def stage(self) -> str:
-        """A new name to write to, which Spark's readers skip until it is published."""
-        name = f"_staging/{uuid.uuid4().hex}"
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has yet, and that this object may therefore discard later."""
+        name = f"{prefix}{uuid.uuid4().hex}"
         self._made.add(name)
         return name
 
+    def stage(self) -> str:
+        """A new name to write to, which Spark's readers skip until it is published."""
+        return self.new_name("_staging/")
+
     def publish(self, staged: str, name: str) -> None:
         """Show staged work under ``name`` in one rename, unless an earlier attempt got there first."""
         target = self._locate(name)
@@ -79,7 +87,7 @@ class Folder:
         self.discard(staged)
 
     def discard(self, name: str) -> None:
-        """Remove an entry if this object staged or published it; anything else is left alone."""
+        """Remove an entry if this object named or published it; anything else is left alone."""
         if name in self._made:
             self._made.remove(name)
             self._fs.delete(self._locate(name), True)

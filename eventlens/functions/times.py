@@ -67,6 +67,11 @@ def whole_seconds(milliseconds: str) -> Column:
     return F.expr(f"({milliseconds} - pmod({milliseconds}, 1000)) div 1000").alias("ts")
 
 
+def utc_timestamp(time: str) -> Column:
+    """Epoch seconds as a timestamp without time zone, in UTC."""
+    return F.expr(f"timestampadd(SECOND, {time}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+
 def utc_text(time: str) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return F.expr(f"CAST(timestampadd(SECOND, {time}, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS STRING)")
+    return utc_timestamp(time).cast("string")

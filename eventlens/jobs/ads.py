@@ -62,7 +62,7 @@ def count_clicks_within_cap(
             totals = numbered.where(is_today).groupBy(*quota.day_keys).agg(F.expr("max(event_no) AS event_count"))
             used.write(totals, tick.batch_id, keep=is_today)
 
-    run_clocked(job, job.events(AD_CLICK), wait, on_tick)
+    run_clocked(job, job.events(AD_CLICK).drop("city"), wait, on_tick)
     return counts.read()
 
 

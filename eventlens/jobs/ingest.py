@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.session import materialize, scratch_path
 from eventlens.sinks.tables import AppendTable, SnapshotTable
 from eventlens.sources import feeds
-from eventlens.sources.feeds import FEEDS, REJECTED_SCHEMA, Feed, rejected_lines, verdicts
+from eventlens.sources.feeds import REJECTED_SCHEMA, Feed, feed_named, rejected_lines, verdicts
 from eventlens.sources.tables import LOG_LINES
 from eventlens.streaming.job import Job
 
@@ -24,8 +24,9 @@ def collect_lines(job: Job) -> DataFrame:
 
 def load_stream(job: Job, *, feed: str) -> DataFrame:
     """Load a stream of one feed's lines into the ``events`` output, and its bad lines into ``quarantine``."""
-    events = job.table(AppendTable, "events", FEEDS[feed].table.schema)
-    job.run(job.events(FEEDS[feed]), events.write)
+    line_format = feed_named(feed)
+    events = job.table(AppendTable, "events", line_format.table.schema)
+    job.run(job.events(line_format), events.write)
     return events.read()
 
 
@@ -34,7 +35,7 @@ def load_table(lines: DataFrame, output: str, *, feed: str) -> DataFrame:
 
     Lines whose ``seq`` is stored already are skipped, so loads may overlap or be repeated.
     """
-    spark, line_format = lines.sparkSession, FEEDS[feed]
+    spark, line_format = lines.sparkSession, feed_named(feed)
     events = AppendTable(spark, f"{output}/events", line_format.table.schema)
     events.write_missing(line_format.events(lines), "seq")
     quarantine = AppendTable(spark, f"{output}/quarantine", REJECTED_SCHEMA)

@@ -29,7 +29,8 @@ def rank_items(
             rankings.write(ranking, batch_id)
             boards.write(item_leaderboards(ranking), batch_id)
 
-    run_window_counts(job, job.events(BEHAVIOR).where(IS_VIEW), ["item_id"], windows, wait, publish)
+    views = job.events(BEHAVIOR).where(IS_VIEW).select("seq", "item_id", "ts")
+    run_window_counts(job, views, ["item_id"], windows, wait, publish)
     return rankings.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import utc_text
+from eventlens.functions.text import message
 from eventlens.operators.joins import lookup
 from eventlens.plans import logins
 from eventlens.plans.logins import QUICK_SECONDS, RUN_SECONDS
@@ -18,22 +18,19 @@ BURST_SCHEMA = "user_id BIGINT, first_ts BIGINT, last_ts BIGINT, fail_count BIGI
 PAIR_SCHEMA = "user_id BIGINT, first_seq BIGINT, second_seq BIGINT, first_ts BIGINT, second_ts BIGINT"
 RUN_SCHEMA = "user_id BIGINT, first_seq BIGINT, last_seq BIGINT, first_ts BIGINT, last_ts BIGINT, fail_count BIGINT"
 
+_PAIR_MESSAGE = "User {user_id} failed to log in at {first_ts} and again at {second_ts} UTC"
+_RUN_MESSAGE = "User {user_id} failed to log in {fail_count} times between {first_ts} and {last_ts} UTC"
+
 
 class _Alerts:
-    """A job's ``alerts`` output. ``fail_count`` and ``last_ts`` are the SQL for those parts of the message."""
+    """A job's ``alerts`` output, whose rows also get a message."""
 
-    def __init__(self, job: Job, schema: str, fail_count: str = "fail_count", last_ts: str = "last_ts"):
+    def __init__(self, job: Job, schema: str, template: str):
         self._table = job.table(AppendTable, "alerts", f"{schema}, message STRING")
-        self._message = F.format_string(
-            "User %d failed to log in %d times between %s and %s UTC",
-            "user_id",
-            F.expr(fail_count),
-            utc_text(f"least(first_ts, {last_ts})"),
-            utc_text(f"greatest(first_ts, {last_ts})"),
-        )
+        self._message = message(template)
 
     def write(self, alerts: DataFrame, batch_id: int) -> None:
-        self._table.write(alerts.withColumn("message", self._message), batch_id)
+        self._table.write(alerts.select("*", self._message), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("message")
@@ -52,7 +49,7 @@ def alert_on_bursts(job: Job, *, interval: int = QUICK_SECONDS, wait: int = LOGI
         memory=interval,
         unspent=after_burst,
     )
-    alerts = _Alerts(job, BURST_SCHEMA)
+    alerts = _Alerts(job, BURST_SCHEMA, _RUN_MESSAGE)
     run_rule(job, job.events(LOGIN), rule, wait, alerts.write)
     return alerts.read()
 
@@ -60,7 +57,7 @@ def alert_on_bursts(job: Job, *, interval: int = QUICK_SECONDS, wait: int = LOGI
 def alert_on_arriving_pairs(job: Job, *, max_gap: int = QUICK_SECONDS) -> DataFrame:
     """Alert at once when two failures of a user arrive in a row, at most ``max_gap`` seconds apart."""
     events = job.events(LOGIN).drop("ip")
-    alerts = _Alerts(job, PAIR_SCHEMA, fail_count="2", last_ts="second_ts")
+    alerts = _Alerts(job, PAIR_SCHEMA, _PAIR_MESSAGE)
     last_events = job.state(UpsertTable, "last_events", events.schema, keys=["user_id"])
 
     def detect(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +74,7 @@ def alert_on_arriving_pairs(job: Job, *, max_gap: int = QUICK_SECONDS) -> DataFr
 def alert_on_next_failure(job: Job, *, within: int = QUICK_SECONDS, wait: int = LOGIN.disorder) -> DataFrame:
     """Alert when a user's next event in event time after a failure is another, under ``within`` seconds later."""
     rule = Rule(lambda events: logins.failure_pairs(events, within), decided_at="second_ts", memory=within)
-    alerts = _Alerts(job, PAIR_SCHEMA, fail_count="2", last_ts="second_ts")
+    alerts = _Alerts(job, PAIR_SCHEMA, _PAIR_MESSAGE)
     run_rule(job, job.events(LOGIN), rule, wait, alerts.write)
     return alerts.read()
 
@@ -87,7 +84,7 @@ def alert_on_consecutive_failures(
 ) -> DataFrame:
     """Alert on a set number of consecutive failures in under ``within`` seconds."""
     rule = Rule(lambda events: logins.failure_runs(events, failures, within), decided_at="last_ts", memory=within)
-    alerts = _Alerts(job, RUN_SCHEMA)
+    alerts = _Alerts(job, RUN_SCHEMA, _RUN_MESSAGE)
     run_rule(job, job.events(LOGIN), rule, wait, alerts.write)
     return alerts.read()
 

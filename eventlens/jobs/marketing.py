@@ -9,7 +9,7 @@ from eventlens.sinks.tables import AppendTable
 from eventlens.sources.tables import MARKET_EVENTS, Table
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import run_window_counts, write_per_window
-from eventlens.streaming.watermarks import BEFORE_HISTORY, count_in_windows, watermarked
+from eventlens.streaming.watermarks import BEFORE_HISTORY, count_in_windows, watermarked, with_window_end
 
 COUNTS_SCHEMA = "window_end BIGINT, channel STRING, behavior STRING, cnt BIGINT"
 _UNTIMED_EVENTS = Table(MARKET_EVENTS.name, "channel STRING, behavior STRING")
@@ -34,13 +34,13 @@ def count_channels_by_wall_clock(job: Job, *, windows: Windows = CHANNEL_WINDOWS
 
 def count_distinct_channel_events(job: Job, *, wait: int = 2 * HOUR, origin: int = 0) -> DataFrame:
     """Write hourly ``counts`` per channel and behaviour in which an event delivered several times counts once."""
-    origin -= origin % HOUR
     events = job.records(MARKET_EVENTS).where("ts_ms IS NOT NULL").select("*", whole_seconds("ts_ms"))
     # One state row per event for as long as its hour is open absorbs the repeats.
-    deliveries = count_in_windows(watermarked(job, events, wait, origin), [*CHANNEL_KEYS, "user_id", "ts_ms"], HOURLY)
+    identity = [*CHANNEL_KEYS, "user_id", "ts_ms"]
+    deliveries = count_in_windows(watermarked(job, events, wait, origin), identity, HOURLY, origin)
     hours = deliveries.groupBy("window", *CHANNEL_KEYS).agg(F.expr("count(*) AS cnt"))
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
-    job.run(hours.selectExpr(f"unix_seconds(window.end) + {origin} AS window_end", *CHANNEL_KEYS, "cnt"), counts.write)
+    job.run(with_window_end(hours, origin), counts.write)
     return counts.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import all_filled
 from eventlens.operators.sequences import followed_by
-from eventlens.plans.orders import ORDER_OUTCOMES, PAY_TIMEOUT, create_outcomes, order_outcomes
+from eventlens.plans.orders import PAY_TIMEOUT, create_outcomes, order_outcomes
 from eventlens.session import scratch_path
 from eventlens.sinks.routing import Router
 from eventlens.sinks.tables import AppendTable, SnapshotTable, UpsertTable
@@ -19,6 +19,14 @@ CREATE_SCHEMA = "create_seq BIGINT, order_id BIGINT, outcome STRING, create_ts B
 STATUS_SCHEMA = "seq BIGINT, order_id BIGINT, outcome STRING, create_ts BIGINT, pay_ts BIGINT"
 CART_SCHEMA = "seq BIGINT, user_id BIGINT, item_id BIGINT, cart_ts BIGINT, deadline BIGINT"
 
+_PAID = "Order {order_id}, created at {create_ts}, was paid at {pay_ts} UTC"
+CREATE_OUTCOMES = {"paid": _PAID, "timeout": "Order {order_id}, created at {create_ts} UTC, timed out"}
+ORDER_OUTCOMES = {
+    "paid": _PAID,
+    "no_pay": "Order {order_id}, created at {create_ts} UTC, was not paid in time",
+    "pay_without_open_order": "Order {order_id} was paid at {pay_ts} UTC, but was not open then",
+}
+
 
 def watch_order_timeouts(job: Job, *, timeout: int = PAY_TIMEOUT, wait: int = ORDER.disorder) -> DataFrame:
     """Write each create to ``paid`` if a pay follows in under ``timeout`` seconds, and else to ``timeout``."""
@@ -27,8 +35,8 @@ def watch_order_timeouts(job: Job, *, timeout: int = PAY_TIMEOUT, wait: int = OR
         decided_at=f"coalesce(pay_ts, create_ts + {max(timeout - 1, 0)})",
         memory=timeout,
     )
-    outputs = job.router(("paid", "timeout"), CREATE_SCHEMA)
-    run_rule(job, job.events(ORDER), rule, wait, outputs.write)
+    outputs = job.router(CREATE_OUTCOMES, CREATE_SCHEMA)
+    run_rule(job, job.events(ORDER).drop("tx_id"), rule, wait, outputs.write)
     return outputs.read()
 
 
@@ -40,14 +48,17 @@ def watch_order_status(job: Job, *, timeout: int = PAY_TIMEOUT, wait: int = ORDE
         memory=timeout,
     )
     outputs = job.router(ORDER_OUTCOMES, STATUS_SCHEMA)
-    run_rule(job, job.events(ORDER), rule, wait, outputs.write)
+    run_rule(job, job.events(ORDER).drop("tx_id"), rule, wait, outputs.write)
     return outputs.read()
 
 
 def backfill_order_status(orders: DataFrame, output: str, *, timeout: int = PAY_TIMEOUT) -> DataFrame:
     """Replace the outputs ``paid``, ``no_pay`` and ``pay_without_open_order`` from a table of order events."""
-    spark = orders.sparkSession
-    outputs = Router({name: SnapshotTable(spark, f"{output}/{name}", STATUS_SCHEMA) for name in ORDER_OUTCOMES})
+
+    def open_table(name: str, schema: str) -> SnapshotTable:
+        return SnapshotTable(orders.sparkSession, f"{output}/{name}", schema)
+
+    outputs = Router(ORDER_OUTCOMES, STATUS_SCHEMA, open_table)
     outputs.write(order_outcomes(orders.where(all_filled(["order_id", "ts"])), timeout))
     return outputs.read()
 
@@ -59,7 +70,7 @@ def watch_carts(job: Job, *, timeout: int = PAY_TIMEOUT, wait: int = BEHAVIOR.di
         carts = followed_by(events, ["user_id", "item_id"], IS_CART, IS_BUY, timeout)
         return carts.where("then_ts IS NULL").selectExpr("*", "ts AS cart_ts", f"ts + {timeout} AS deadline")
 
-    events = job.records(BEHAVIOR_EVENTS).where(all_filled(["user_id", "item_id", "ts"]))
+    events = job.records(BEHAVIOR_EVENTS).where(all_filled(["user_id", "item_id", "ts"])).drop("category_id")
     rule = Rule(abandoned_carts, decided_at="greatest(deadline - 1, cart_ts)", memory=timeout)
     abandoned = job.table(AppendTable, "abandoned", CART_SCHEMA)
     run_rule(job, events.where(f"{IS_CART} OR {IS_BUY}"), rule, wait, abandoned.write)
@@ -72,12 +83,13 @@ def keep_order_states(job: Job) -> DataFrame:
     Every column is an aggregate that does not depend on arrival order, so no event is ever too late.
     """
     events = job.records(ORDER_EVENTS).where(all_filled(["order_id", "ts"]))
-    changed = events.groupBy("order_id").agg(
+    totals = events.groupBy("order_id").agg(
         F.expr(f"min(IF({IS_CREATE}, ts, NULL)) AS create_ts"),
         F.expr(f"min(IF({IS_PAY}, struct(ts, seq, tx_id), NULL)) AS first_pay"),
         F.expr("max(struct(ts, seq, event_type)) AS last_event"),
         F.expr("count(*) AS event_count"),
-    ).selectExpr(
+    )
+    changed = totals.selectExpr(
         "order_id",
         "create_ts",
         "first_pay.ts AS pay_ts",

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.joins import Interval, both_sides, interval_join, match_one_to_one
-from eventlens.plans.payments import (
-    CASE_OUTCOME,
-    CASE_OUTCOMES,
-    PAIR_COLUMNS,
-    RECEIPT_AFTER,
-    RECEIPT_BEFORE,
-    payments_of,
-)
+from eventlens.plans.payments import CASE_OUTCOME, PAIR_COLUMNS, RECEIPT_AFTER, RECEIPT_BEFORE, payments_of
 from eventlens.sinks.tables import AppendTable
 from eventlens.sources.feeds import ORDER, RECEIPT
 from eventlens.streaming.job import Job
@@ -21,6 +14,11 @@ PAIR_SCHEMA = (
     "tx_id STRING, pay_seq BIGINT, order_id BIGINT, pay_ts BIGINT,"
     " receipt_seq BIGINT, pay_channel STRING, receipt_ts BIGINT"
 )
+CASE_OUTCOMES = {
+    "matched": "Payment {tx_id} for order {order_id} was received by {pay_channel}",
+    "pay_without_receipt": "Payment {tx_id} for order {order_id} at {pay_ts} UTC has no receipt",
+    "receipt_without_pay": "Receipt {tx_id} at {receipt_ts} UTC has no payment",
+}
 
 
 def join_receipts(

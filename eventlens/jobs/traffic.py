@@ -16,7 +16,20 @@ from eventlens.sources.tables import BEHAVIOR_EVENTS
 from eventlens.streaming.job import Job
 from eventlens.streaming.watermarks import BEFORE_HISTORY, count_in_windows, time_window, watermarked, with_window_end
 
-COUNTS_SCHEMA = "window_end BIGINT, cnt BIGINT"
+LAST_HOUR = Windows(HOUR, 5 * MINUTE)
+
+
+def count_events(
+    job: Job,
+    *,
+    keys: tuple[str, ...] = ("behavior",),
+    windows: Windows = HOURLY,
+    wait: int = BEHAVIOR.disorder,
+    origin: int = 0,
+) -> DataFrame:
+    """From typed behaviour events, write ``counts`` per any keys and any window as each window closes."""
+    events = watermarked(job, job.records(BEHAVIOR_EVENTS).where("ts IS NOT NULL"), wait, origin)
+    return _write_closed(job, "counts", count_in_windows(events, keys, windows, origin), origin)
 
 
 def count_page_views(job: Job, *, windows: Windows = HOURLY, wait: int = BEHAVIOR.disorder) -> DataFrame:
@@ -49,7 +62,7 @@ def count_visitors_in_bitmaps(job: Job, *, hashing: str = "digits", wait: int |
     else:
         changed = with_window_end(bitmap_counts(_views(job, wait), [time_window(HOURLY)], position))
     buckets = job.state(UpsertTable, "buckets", changed.schema, keys=["window_end", "bucket"])
-    visitors = job.table(UpsertTable, "visitors", COUNTS_SCHEMA, keys=["window_end"])
+    visitors = job.table(UpsertTable, "visitors", "window_end BIGINT, cnt BIGINT", keys=["window_end"])
 
     def publish(changed_buckets: DataFrame, batch_id: int) -> None:
         with cached(changed_buckets):
@@ -61,16 +74,15 @@ def count_visitors_in_bitmaps(job: Job, *, hashing: str = "digits", wait: int |
     return visitors.read()
 
 
-def estimate_visitors(
-    job: Job, *, windows: Windows = Windows(HOUR, 5 * MINUTE), wait: int = DAY, origin: int = 0
-) -> DataFrame:
-    """From typed events, keep the table ``visitors`` current with each window's views and estimated visitors."""
-    origin -= origin % windows.step
+def estimate_visitors(job: Job, *, windows: Windows = LAST_HOUR, wait: int = DAY, origin: int = 0) -> DataFrame:
+    """From typed events, keep the table ``visitors`` current with each window's views and estimated visitors.
+
+    A window's state is one sketch of fixed size, which takes late events until ``wait`` after its end.
+    """
     views = job.records(BEHAVIOR_EVENTS).where(IS_VIEW).where(all_filled(["user_id", "ts"]))
-    estimates = watermarked(job, views, wait, origin=origin).groupBy(time_window(windows)).agg(
-        F.expr("count(*) AS views"), F.hll_sketch_estimate(distinct_sketch("user_id")).alias("visitors")
-    )
-    changed = estimates.selectExpr(f"unix_seconds(window.end) + {origin} AS window_end", "views", "visitors")
+    in_windows = watermarked(job, views, wait, origin).groupBy(time_window(windows, origin))
+    estimate = F.hll_sketch_estimate(distinct_sketch("user_id"))
+    changed = with_window_end(in_windows.agg(F.expr("count(*) AS views"), estimate.alias("visitors")), origin)
     visitors = job.table(UpsertTable, "visitors", changed.schema, keys=["window_end"])
     job.run(changed, visitors.write, output_mode="update")
     return visitors.read()
@@ -96,12 +108,23 @@ def _views(job: Job, wait: int) -> DataFrame:
     return watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait)
 
 
-def _write_closed(job: Job, name: str, counts: DataFrame) -> DataFrame:
-    table = job.table(AppendTable, name, COUNTS_SCHEMA)
-    job.run(with_window_end(counts), table.write)
+def _write_closed(job: Job, name: str, counts: DataFrame, origin: int = 0) -> DataFrame:
+    closed = with_window_end(counts, origin)
+    table = job.table(AppendTable, name, closed.schema)
+    job.run(closed, table.write)
     return table.read()
 
 
+def stream_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live hourly counts per behaviour, replayed over the stored events."""
+    return count_events(Job.replay(spark, data_dir, BEHAVIOR_EVENTS), origin=BEFORE_HISTORY)
+
+
+def stream_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live counts per behaviour over the last hour, every five minutes, replayed over the stored events."""
+    return count_events(Job.replay(spark, data_dir, BEHAVIOR_EVENTS), windows=LAST_HOUR, origin=BEFORE_HISTORY)
+
+
 def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly page views, replayed over the stored lines."""
     return count_page_views(Job.replay(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import message
 from eventlens.functions.times import HOUR, SHOP_UTC_OFFSET, Windows, hour_end
 from eventlens.operators.joins import asof_join
 from eventlens.operators.quota import DailyQuota
@@ -22,8 +23,7 @@ def click_quota(cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC_OFFSET) -> Dail
 
 
 def blacklist_message(cap: int) -> Column:
-    text = f"User %d reached {cap} clicks on ad %d and is blacklisted for the rest of the day"
-    return F.format_string(text, "user_id", "ad_id").alias("message")
+    return message(f"User {{user_id}} reached {cap} clicks on ad {{ad_id}} and is blacklisted for the rest of the day")
 
 
 def ad_clicks_by_province(spark: SparkSession, data_dir: str, *, windows: Windows = AD_WINDOWS) -> DataFrame:

@@ -9,7 +9,6 @@ from eventlens.operators.windows import add_up, per_window
 from eventlens.sources.events import IS_CREATE, IS_PAY, read_orders
 
 PAY_TIMEOUT = 15 * MINUTE
-ORDER_OUTCOMES = ("paid", "no_pay", "pay_without_open_order")
 
 
 def create_outcomes(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
@@ -24,7 +23,7 @@ def create_outcomes(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
 
 
 def order_outcomes(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
-    """One of ``ORDER_OUTCOMES`` for each pay, and for each create that nothing follows in time.
+    """Each pay as ``paid`` or ``pay_without_open_order``; each create that nothing follows in time as ``no_pay``.
 
     Unlike in ``create_outcomes``, a pay at exactly ``timeout`` is in time, a second create replaces the
     first, and a pay closes the order.

@@ -13,8 +13,6 @@ from eventlens.sources.tables import ORDER_EVENTS, RECEIPT_EVENTS
 # A receipt may be dated from three seconds before its payment to five seconds after it.
 RECEIPT_BEFORE, RECEIPT_AFTER = 3, 5
 
-CASE_OUTCOMES = ("matched", "pay_without_receipt", "receipt_without_pay")
-
 # The joins give a payment as ``left`` and a receipt as ``right``.
 CASE_OUTCOME = """
     CASE WHEN right IS NULL THEN 'pay_without_receipt' WHEN left IS NULL THEN 'receipt_without_pay'

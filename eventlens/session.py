@@ -1,12 +1,13 @@
 """The Spark session, and the shared scratch space that jobs use to cut lineage."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.files import Folder
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,22 +15,44 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_clean_ups: list[ExitStack] = []
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName("eventlens").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can read."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/eventlens-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    folder = Folder(spark, root)
+    name = folder.new_name(f"eventlens-{label}-")
+    if _clean_ups:
+        _clean_ups[-1].callback(folder.discard, name)
+    return folder.child(name)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Results must be used before that."""
+    with ExitStack() as clean_up:
+        _clean_ups.append(clean_up)
+        try:
+            yield
+        finally:
+            _clean_ups.remove(clean_up)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -45,7 +68,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all the actions inside the block."""
-    rows.persist()
+    # Otherwise a small result keeps one partition per shuffle partition, and is written as that many files.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

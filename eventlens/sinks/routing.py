@@ -1,27 +1,36 @@
 """Send the rows of one computation to several named outputs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import message
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, SnapshotTable
 
 
 class Router:
-    """Outputs of one schema, each of which takes the rows whose ``outcome`` is its name."""
+    """One output for each ``outcome``, whose rows also get a ``message`` for people to read.
 
-    def __init__(self, outputs: Mapping[str, AppendTable | SnapshotTable]):
-        self.outputs = outputs
+    ``messages`` maps each outcome to its template (see ``functions.text``), and ``open_table`` opens an
+    output given its name and schema.
+    """
+
+    def __init__(
+        self, messages: Mapping[str, str], schema: str, open_table: Callable[[str, str], AppendTable | SnapshotTable]
+    ):
+        self._messages = messages
+        self._outputs = {outcome: open_table(outcome, f"{schema}, message STRING") for outcome in messages}
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         with cached(rows):
-            for name, table in self.outputs.items():
-                table.write(rows.where(F.col("outcome") == name), batch_id)
+            for outcome, table in self._outputs.items():
+                own_rows = rows.where(F.col("outcome") == outcome)
+                table.write(own_rows.select("*", message(self._messages[outcome])), batch_id)
 
     def read(self) -> DataFrame:
-        """The rows of all outputs, with ``outcome`` naming the output that holds each."""
-        named = (table.read().withColumn("outcome", F.lit(name)) for name, table in self.outputs.items())
-        return reduce(DataFrame.unionByName, named)
+        """The rows of all outputs without their messages, ``outcome`` naming the output that holds each."""
+        named = (table.read().withColumn("outcome", F.lit(name)) for name, table in self._outputs.items())
+        return reduce(DataFrame.unionByName, named).drop("message")

@@ -21,6 +21,8 @@ from eventlens.functions.columns import Expression, as_column, quoted
 COMPACT_EVERY = 16
 
 _DESCRIPTION = "_table.json"
+_COMPACTED = "_COMPACTED"
+_COMPACTED_BATCHES = f"batch=*/{_COMPACTED}"
 
 
 class BatchTable:
@@ -59,6 +61,9 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*(self.folder.child(name) for name in names))
 
+    def _scan_all(self) -> DataFrame:
+        return self._scan([""] if self.folder.has(_DESCRIPTION) else [])
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*quoted(self.schema.names))
 
@@ -79,7 +84,7 @@ class AppendTable(BatchTable):
         self.write(rows, f"load-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
-        return self._shaped(self._scan([""] if self.folder.has(_DESCRIPTION) else []))
+        return self._shaped(self._scan_all())
 
     def read_batch(self, batch_id: int | str) -> DataFrame:
         return self._shaped(self._scan([f"batch={batch_id}"]))
@@ -134,7 +139,7 @@ class UpsertTable(BatchTable):
 
         history = self._shaped(rows).withColumn("batch", F.lit(batch_id)).unionByName(self._history(current))
         staged = self._stage(self._latest(history).where(as_column(keep)))
-        self.folder.write_text(f"{staged}/_COMPACTED", "")
+        self.folder.write_text(f"{staged}/{_COMPACTED}", "")
         self._publish(staged, f"batch={batch_id}")
         # The batches just compacted stay for readers in flight and for a retry of this batch.
         for superseded in self.folder.numbers("batch=*", current[0]):
@@ -142,18 +147,21 @@ class UpsertTable(BatchTable):
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch. ``matching`` holds key columns to look for."""
-        current = self._current_batches(before)
-        history = self._history(current)
-        if current and matching is not None:
+        if before is None and not self.folder.count(_COMPACTED_BATCHES):
+            batch_count, history = self.folder.count("batch=*"), self._scan_all()
+        else:
+            current = self._current_batches(before)
+            batch_count, history = len(current), self._history(current)
+        if batch_count and matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted")).distinct()
             history = history.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        return self._shaped(self._latest(history) if len(current) > 1 else history)
+        return self._shaped(self._latest(history) if batch_count > 1 else history)
 
     def _read_options(self) -> dict:
         return {"keys": self.keys}
 
     def _current_batches(self, before: int | None) -> list[int]:
-        since = max(self.folder.numbers("batch=*/_COMPACTED", before), default=0)
+        since = max(self.folder.numbers(_COMPACTED_BATCHES, before), default=0)
         return [number for number in self.folder.numbers("batch=*", before) if number >= since]
 
     def _history(self, batches: Sequence[int]) -> DataFrame:

@@ -55,3 +55,23 @@ MARKET_EVENTS = Table(
 LOGIN_EVENTS = Table("login_events", "seq BIGINT, user_id BIGINT, ip STRING, event_type STRING, ts BIGINT")
 ORDER_EVENTS = Table("order_events", "seq BIGINT, order_id BIGINT, event_type STRING, tx_id STRING, ts BIGINT")
 RECEIPT_EVENTS = Table("receipt_events", "seq BIGINT, tx_id STRING, pay_channel STRING, ts BIGINT")
+
+TABLES = {
+    table.name: table
+    for table in (
+        LOG_LINES,
+        BEHAVIOR_EVENTS,
+        WEB_REQUESTS,
+        AD_CLICK_EVENTS,
+        MARKET_EVENTS,
+        LOGIN_EVENTS,
+        ORDER_EVENTS,
+        RECEIPT_EVENTS,
+    )
+}
+
+
+def table_named(name: str) -> Table:
+    if name not in TABLES:
+        raise ValueError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
+    return TABLES[name]

@@ -1,8 +1,8 @@
 """Where a streaming job reads and writes, and how it is run, stopped and resumed."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,9 +119,9 @@ class Job:
         """A named output."""
         return self._table(kind, self.output.child(name), schema, echo=self.echo, **options)
 
-    def router(self, outcomes: Sequence[str], schema: str) -> Router:
-        """One named output for each outcome."""
-        return Router({outcome: self.table(AppendTable, outcome, schema) for outcome in outcomes})
+    def router(self, messages: Mapping[str, str], schema: str) -> Router:
+        """One named output for each outcome in ``messages``."""
+        return Router(messages, schema, partial(self.table, AppendTable))
 
     def state(self, kind: type[AnyTable], name: str, schema: StructType | str, **options) -> AnyTable:
         """A table that the job keeps for itself, beside its checkpoint."""
@@ -180,14 +180,18 @@ class Job:
 
     def _run_queries(self, writers: Mapping[str, DataStreamWriter]) -> None:
         # A new checkpoint numbers its batches from 0, and the outputs would ignore them as repeats.
-        if not self.checkpoint.has("queries") and self.output.names("*/batch=*"):
+        if not self.checkpoint.has("queries") and self.output.count("*/batch=*"):
             raise ValueError(f"{self.output.path} holds results that {self.checkpoint.path} knows nothing of")
 
         is_live = self.mode is Mode.LIVE
         trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if is_live else {"availableNow": True}
+        settings = dict(_STREAM_SETTINGS)
+        if is_local(self.spark):
+            # Stateful streams cannot merge small partitions, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         running: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, _STREAM_SETTINGS):
+            with default_settings(self.spark, settings):
                 for name, writer in writers.items():
                     writer = writer.queryName(f"{self.output.path} {name}").trigger(**trigger)
                     running.append(writer.start(checkpointLocation=self.checkpoint.child(f"queries/{name}")))

@@ -32,19 +32,20 @@ def watermarked(job: Job, events: DataFrame, wait: int, origin: int = 0) -> Data
     return timed.withWatermark("event_time", delay).where(is_event).drop("is_mark")
 
 
-def time_window(windows: Windows) -> Column:
-    """The grouping column ``window`` over ``event_time``."""
-    return F.window("event_time", f"{windows.size} seconds", f"{windows.step} seconds")
+def time_window(windows: Windows, origin: int = 0) -> Column:
+    """The grouping column ``window`` over an ``event_time`` that counts from ``origin``."""
+    size, step, start = (f"{seconds} seconds" for seconds in (windows.size, windows.step, -origin % windows.step))
+    return F.window("event_time", size, step, start)
 
 
-def with_window_end(aggregates: DataFrame) -> DataFrame:
+def with_window_end(aggregates: DataFrame, origin: int = 0) -> DataFrame:
     """Replace the ``window`` column by ``window_end`` in epoch seconds."""
-    return aggregates.selectExpr("unix_seconds(window.end) AS window_end", "*").drop("window")
+    return aggregates.selectExpr(f"unix_seconds(window.end) + {origin} AS window_end", "*").drop("window")
 
 
-def count_in_windows(timed: DataFrame, keys: Sequence[Column | str], windows: Windows) -> DataFrame:
+def count_in_windows(timed: DataFrame, keys: Sequence[Column | str], windows: Windows, origin: int = 0) -> DataFrame:
     """``window, keys..., cnt`` over a watermarked stream.
 
-    Spark keeps a count for every open window. Where many overlap, use ``streaming.panes``.
+    Spark keeps a count for every key and open window. Where those are many, use ``streaming.panes``.
     """
-    return timed.groupBy(time_window(windows), *keys).agg(F.expr("count(*) AS cnt"))
+    return timed.groupBy(time_window(windows, origin), *keys).agg(F.expr("count(*) AS cnt"))

@@ -10,9 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from eventlens.sources import tables
+from eventlens.sources.tables import LOG_LINES, TABLES, Table
 
-TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
 _ARROW_TYPES = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string(), "BOOLEAN": pa.bool_()}
 
 # Queries that state the same result as another one in a different way.
@@ -41,7 +40,7 @@ def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, rows: Sequence[tuple], table: tables.Table = tables.LOG_LINES) -> None:
+def deliver(folder: Path, rows: Sequence[tuple], table: Table = LOG_LINES) -> None:
     """Add one file to a stream's input folder, a second younger than the one before."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))

@@ -1,9 +1,12 @@
 """The command line, from arguments to written results."""
 
+from pathlib import Path
+
 import pytest
 
 from eventlens import catalog
 from eventlens.cli import build_parser, main
+from eventlens.session import materialize
 from tests.support import rows_of, write_tables
 
 
@@ -40,6 +43,18 @@ def test_a_job_from_text_files_to_the_console(spark, tmp_path, capsys):
     assert "34730" in shown and "34729" not in shown
 
 
+def test_a_run_removes_its_own_scratch_folders_and_no_others(spark, tmp_path):
+    data = write_tables(tmp_path, log_lines=[(1, "receipt", "a,card,5")])
+    earlier = materialize(spark.range(3), "earlier")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+
+    main(f"replay ingest_receipts --data {data} --save {tmp_path}/saved --format csv".split())
+
+    assert rows_of(spark.read.csv(f"{tmp_path}/saved", header=True)) == [("1", "a", "card", "5")]
+    assert set(scratch.iterdir()) == before and len(earlier.collect()) == 3
+
+
 def test_a_batch_job(spark, tmp_path):
     data = write_tables(tmp_path, log_lines=[(1, "receipt", "a,card,5")])
 
