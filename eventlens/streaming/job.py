@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventlens.files import Folder
-from eventlens.session import default_settings, scratch_path
+from eventlens.session import default_settings, is_local, scratch_path
 from eventlens.sinks.routing import Router
 from eventlens.sinks.tables import AppendTable, BatchTable
 from eventlens.sources.feeds import REJECTED_SCHEMA, Feed, rejected_lines
