@@ -89,9 +89,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
         raise ValueError("damping must be at least 0 and below 1, and tolerance at least 1e-12")
     # Every step shuffles the nodes, so they travel as numbers, however long their names are.
     names = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "nodes")
+    size = names.count()
+    if not size:
+        return names.selectExpr("node", "0D AS score")
     for end in ("origin", "target"):
         links = lookup(links, names.toDF(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
-    chances = materialize(_transitions(names.select("id"), materialize(links, "links"), damping), "transitions")
+    chances = materialize(_transitions(names.select("id"), size, materialize(links, "links"), damping), "transitions")
 
     # As in ``lookup``, a struct key lets Spark split the partition of a node with very many links.
     is_origin, arriving = F.expr("struct(origin AS id) = struct(id)"), F.expr("sum(score * chance) AS score")
@@ -108,10 +111,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
         compared = scores.join(older.toDF("id", "older_score"), "id")
         change, mass = compared.selectExpr("sum(abs(score - older_score))", f"sum(IF(id = {_JUMP}, 0, score))").first()
         if change <= tolerance * mass:
-            return names.join(scores, "id").select("node", (F.col("score") / (mass or 1.0)).alias("score"))
+            return names.join(scores, "id").select("node", (F.col("score") / mass).alias("score"))
 
 
-def _transitions(ids: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+def _transitions(ids: DataFrame, size: int, links: DataFrame, damping: float) -> DataFrame:
     """The walk as ``origin, target, chance``, with all jumps passing through one extra node.
 
     That keeps the table linear in size and needs no global sum between steps. It does not change the other
@@ -120,8 +123,7 @@ def _transitions(ids: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     totals = links.groupBy("origin").agg(F.expr("sum(weight) AS total"))
     chance = f"{damping}D * weight / total AS chance"
     followed = lookup(links, totals, ["origin"]).selectExpr("origin", "target", chance)
-    landing = 0.5 / max(ids.count(), 1)
     jumps = lookup(ids.toDF("origin"), totals, ["origin"], "left").selectExpr(
-        f"stack(2, origin, {_JUMP}L, IF(total IS NULL, 1, {1 - damping}D), {_JUMP}L, origin, {landing}D)"
+        f"stack(2, origin, {_JUMP}L, IF(total IS NULL, 1, {1 - damping}D), {_JUMP}L, origin, {0.5 / size}D)"
     )
     return followed.union(jumps).union(ids.sparkSession.sql(f"SELECT {_JUMP}, {_JUMP}, 0.5D"))

@@ -39,10 +39,14 @@ def test_a_backfill_replaces_its_outputs(spark, tmp_path):
     events = frame(spark, [(1, 7, "create", None, 10), (2, 7, "pay", "a", 20)], ORDER_EVENTS.schema)
 
     orders.backfill_order_status(events.where("seq = 1"), str(tmp_path))
-    assert rows_of(read_output(spark, f"{tmp_path}/no_pay")) == [(1, 7, "no_pay", 10, None)]
+    assert rows_of(read_output(spark, f"{tmp_path}/no_pay")) == [
+        (1, 7, "no_pay", 10, None, "Order 7, created at 1970-01-01 00:00:10 UTC, was not paid in time")
+    ]
 
     orders.backfill_order_status(events, str(tmp_path))
-    assert rows_of(read_output(spark, f"{tmp_path}/paid")) == [(2, 7, "paid", 10, 20)]
+    assert rows_of(read_output(spark, f"{tmp_path}/paid")) == [
+        (2, 7, "paid", 10, 20, "Order 7, created at 1970-01-01 00:00:10, was paid at 1970-01-01 00:00:20 UTC")
+    ]
     assert rows_of(read_output(spark, f"{tmp_path}/no_pay")) == []
     assert rows_of(read_output(spark, f"{tmp_path}/pay_without_open_order")) == []
 

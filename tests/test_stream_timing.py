@@ -123,11 +123,16 @@ def test_an_idle_order_feed_times_out_after_a_mark(spark, tmp_path):
     bench = Bench(spark, tmp_path, orders.watch_order_timeouts, "order")
 
     bench.run("1,create,,100", "2,create,,100", "2,pay,a,101", "3,create,,102")
-    assert (bench.output("paid"), bench.output("timeout")) == ([(2, 2, "paid", 100, 101)], [])
+    assert bench.output("paid") == [
+        (2, 2, "paid", 100, 101, "Order 2, created at 1970-01-01 00:01:40, was paid at 1970-01-01 00:01:41 UTC")
+    ]
+    assert bench.output("timeout") == []
 
     bench.mark(1000)
     bench.run()
-    assert bench.output("timeout") == [(1, 1, "timeout", 100, None)]
+    assert bench.output("timeout") == [
+        (1, 1, "timeout", 100, None, "Order 1, created at 1970-01-01 00:01:40 UTC, timed out")
+    ]
 
 
 def test_reconciliation_waits_for_the_slower_feed(spark, tmp_path):
