@@ -1,6 +1,7 @@
 """The Spark session, and the shared scratch space that jobs use to cut lineage."""
 
 import tempfile
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -16,6 +17,7 @@ _SETTINGS = {
 }
 
 _clean_ups: list[ExitStack] = []
+_settings_lock = threading.RLock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,12 +81,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of ``settings`` that the session has not chosen itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    """Apply, inside the block, those of ``settings`` that the session has not chosen itself.
+
+    Other threads wait their turn, so the block should only plan or start work.
+    """
+    with _settings_lock:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

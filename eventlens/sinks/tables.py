@@ -44,7 +44,8 @@ class BatchTable:
             self.folder.publish_text(_DESCRIPTION, json.dumps(description))
         # A repeated batch is written too, as a stream commits its state only if the batch is computed.
         staged = self.folder.stage()
-        self._shaped(rows).write.partitionBy(*partition_by).parquet(self.folder.child(staged))
+        writer = self._shaped(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(self.folder.child(staged))
         return staged
 
     def _publish(self, staged: str, name: str) -> None:

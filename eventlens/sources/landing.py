@@ -7,6 +7,7 @@ from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import Ordered, sum_before
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable
+from eventlens.sources.tables import file_stream
 
 
 def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -14,10 +15,8 @@ def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int
 
     Files must appear whole, by a rename from elsewhere or from a name that starts with ``_`` or ``.``.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(f"{landing}/*").selectExpr(
+    lines = file_stream(spark, files_per_batch).text(f"{landing}/*")
+    return lines.selectExpr(
         "element_at(split(_metadata.file_path, '/'), -2) AS feed",
         "value AS line",
         "struct(unix_millis(_metadata.file_modification_time) AS landed,"

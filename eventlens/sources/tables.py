@@ -7,6 +7,7 @@ seconds. Any other column may be null, and ``ts`` too.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from eventlens.files import Folder
 from eventlens.functions.columns import all_filled
@@ -35,10 +36,13 @@ class Table:
             # File streams take a plain path to be a folder, but accept a glob that names one file.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path).selectExpr(*self.columns)
+        return file_stream(spark, files_per_batch).schema(self.schema).parquet(path).selectExpr(*self.columns)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 LOG_LINES = Table("log_lines", "seq BIGINT, feed STRING, line STRING")

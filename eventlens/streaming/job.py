@@ -1,38 +1,24 @@
 """Where a streaming job reads and writes, and how it is run, stopped and resumed."""
 
+import threading
 from collections.abc import Callable, Mapping
 from enum import StrEnum
 from functools import cached_property, partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from eventlens.files import Folder
-from eventlens.session import default_settings, is_local, scratch_path
+from eventlens.session import scratch_path
 from eventlens.sinks.routing import Router
 from eventlens.sinks.tables import AppendTable, BatchTable
 from eventlens.sources.feeds import REJECTED_SCHEMA, Feed, rejected_lines
 from eventlens.sources.landing import append_in_order, stream_landed_lines
 from eventlens.sources.tables import LOG_LINES, Table
 from eventlens.streaming.marks import END_OF_TIME, mark_time, stream_marks, stream_wall_clock
-
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Keeping a count of state rows would cost a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Small shuffles are often expanded a hundredfold into windows, so keep them spread over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Merge a busy user's events into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A backfill holds a sketch for each of thousands of windows; Spark would sort instead beyond 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-}
-_RUN_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+from eventlens.streaming.queries import run_together
 
 BatchHandler = Callable[[DataFrame, int], None]
 AnyTable = TypeVar("AnyTable", bound=BatchTable)
@@ -83,7 +69,7 @@ class Job:
         self.echo = echo
         self._feeds: list[Feed] = []
         self._tables: dict[str, BatchTable] = {}
-        self._is_stopped = False
+        self._stop = threading.Event()
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, table: Table = LOG_LINES) -> "Job":
@@ -139,10 +125,14 @@ class Job:
             self.collect_lines(self._landed_lines)
 
         # In update mode a batch without input has nothing to write.
-        with default_settings(self.spark, {_RUN_EMPTY_BATCHES: str(output_mode != "update")}):
-            if self.mode is Mode.FINISH:
-                self._mark_end_of_input(writers)
-            self._run_queries(writers)
+        run_queries = partial(self._run_queries, writers, closes_windows=output_mode == "append")
+        if self.mode is Mode.FINISH:
+            # The end mark may share a batch with the last input, but must not overtake any.
+            if self.files_per_batch or isinstance(self.source, DataFrame):
+                run_queries()
+            if not self._stop.is_set():
+                mark_time(self.spark, self.checkpoint.path, END_OF_TIME)
+        run_queries()
 
     def collect_lines(self, lines: AppendTable) -> None:
         """Append the lines of the landing folder ``source`` to a table, for as long as the mode says."""
@@ -150,7 +140,7 @@ class Job:
 
     def stop(self) -> None:
         """Stop the run from another thread. The next run resumes from the checkpoint."""
-        self._is_stopped = True
+        self._stop.set()
 
     @cached_property
     def _lines(self) -> DataFrame:
@@ -171,32 +161,17 @@ class Job:
         landed = stream_landed_lines(self.spark, self.source, self.files_per_batch)
         return landed.writeStream.foreachBatch(lambda batch, batch_id: append_in_order(batch, lines, batch_id))
 
-    def _mark_end_of_input(self, writers: Mapping[str, DataStreamWriter]) -> None:
-        # The mark may share a batch with the last input, but must not overtake any.
-        if self.files_per_batch or isinstance(self.source, DataFrame):
-            self._run_queries(writers)
-        if not self._is_stopped:
-            mark_time(self.spark, self.checkpoint.path, END_OF_TIME)
-
-    def _run_queries(self, writers: Mapping[str, DataStreamWriter]) -> None:
+    def _run_queries(self, writers: Mapping[str, DataStreamWriter], closes_windows: bool = False) -> None:
         # A new checkpoint numbers its batches from 0, and the outputs would ignore them as repeats.
         if not self.checkpoint.has("queries") and self.output.count("*/batch=*"):
             raise ValueError(f"{self.output.path} holds results that {self.checkpoint.path} knows nothing of")
 
         is_live = self.mode is Mode.LIVE
         trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if is_live else {"availableNow": True}
-        settings = dict(_STREAM_SETTINGS)
-        if is_local(self.spark):
-            # Stateful streams cannot merge small partitions, and Spark's default of 200 swamps one machine.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        running: list[StreamingQuery] = []
-        try:
-            with default_settings(self.spark, settings):
-                for name, writer in writers.items():
-                    writer = writer.queryName(f"{self.output.path} {name}").trigger(**trigger)
-                    running.append(writer.start(checkpointLocation=self.checkpoint.child(f"queries/{name}")))
-            while running and not self._is_stopped:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in running:
-                query.stop()
+        prepared = [
+            writer.queryName(f"{self.output.path} {name}")
+            .option("checkpointLocation", self.checkpoint.child(f"queries/{name}"))
+            .trigger(**trigger)
+            for name, writer in writers.items()
+        ]
+        run_together(self.spark, prepared, self._stop, closes_windows)

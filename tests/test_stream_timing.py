@@ -1,5 +1,6 @@
 """When streaming jobs write what, and to which output. All lines are made up for the tests."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
@@ -170,6 +171,7 @@ def test_text_files_are_read_once_and_in_order(spark, tmp_path):
     (landing / "login" / "empty.log").touch()
     ingest.collect_lines(Job(spark, str(landing), output))
     (landing / "login" / "0.log").write_text("süd\n", encoding="utf-8")
+    os.utime(landing / "login" / "0.log", (1, 1))
     lines = ingest.collect_lines(Job(spark, str(landing), output))
 
     expected = [("login", line) for line in ("header", ' "x" ', "", "no line end")]
@@ -203,6 +205,7 @@ def test_a_live_job_closes_wall_clock_windows_without_further_input(spark, tmp_p
             while not (any(counts.glob("batch=*")) and read_output(spark, str(counts)).count() == 2):
                 assert time.time() < started + 120 and not run.done()
                 time.sleep(0.5)
+            assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", None) is None
         finally:
             job.stop()
 
