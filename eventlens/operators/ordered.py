@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import Expression, as_column, name_list
+from eventlens.functions.columns import Expression, as_column, name_list, quoted
 
 EVENT_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("seq",)
@@ -24,7 +24,7 @@ _DEFAULT_MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 # Bounds the list of cuts and the broadcast table of slices, whatever the size of the data.
-_MAX_CUTS = 50_000
+_MAX_CUTS = 20_000
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -177,11 +177,12 @@ class _Cuts:
     def number_slices(self, rows: DataFrame, position: str, is_hot: Column) -> DataFrame:
         """Add ``_slice``: the number of cuts at or before the row's position, or null if its key has none."""
         # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
-        searched = rows.withColumns({"_cuts": self.positions, "_at": F.expr(position), "_slice": F.when(is_hot, 0)})
+        search = rows.withColumns({"_cuts": self.positions, "_at": F.expr(position), "_found": F.when(is_hot, 0)})
         for bit in reversed(range(self.count.bit_length())):
-            further = f"_slice + {1 << bit}"
-            searched = searched.withColumn("_slice", F.expr(f"IF(get(_cuts, {further} - 1) <= _at, {further}, _slice)"))
-        return searched.drop("_cuts", "_at")
+            further = f"_found + {1 << bit}"
+            search = search.withColumn("_found", F.expr(f"IF(get(_cuts, {further} - 1) <= _at, {further}, _found)"))
+        # Without this one-row generator, the optimizer would expand the steps into one exponentially long join key.
+        return search.selectExpr(*quoted(rows.columns), "explode(array(_found)) AS _slice")
 
 
 def _sample_cuts(rows: DataFrame, position: str, row_id: str) -> _Cuts | None:

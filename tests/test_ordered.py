@@ -73,3 +73,19 @@ def test_copies_of_one_event_are_spread_over_all_tasks(spark):
 
     assert sum(task.right for task in tasks) == 1_000_000
     assert max(task.right for task in tasks) < 600_000
+
+
+def test_a_plan_with_thousands_of_cuts_stays_small(spark, sliced, capsys):
+    copies = spark.range(400_000).selectExpr("'hot' AS key", "5L AS ts", "id AS seq")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        ordered = Ordered.by(copies, ["key"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+    numbered = ordered.scan(place=count_before()).scan(last_place=previous("place")).rows
+    numbered.explain()
+
+    assert len(capsys.readouterr().out.splitlines()) < 200
+    assert numbered.where("place = seq AND coalesce(last_place, -1) = seq - 1").count() == 400_000
