@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,5 +23,6 @@ def with_chance(examples: DataFrame, cases: DataFrame, features: Sequence[str])
 
     vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")).alias("features")
     model = LogisticRegression(regParam=_RIDGE_PENALTY).fit(examples.select(vector, F.expr("double(label) AS label")))
-    scored = model.transform(cases.select("*", vector))
-    return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    # The last digits of the weights depend on the order of the rows; rounding makes the scores repeatable.
+    terms = (f"{weight:.6f}D * ({feature})" for weight, feature in zip(model.coefficients, features))
+    return cases.selectExpr("*", f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)}))) AS score")
