@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -8,31 +10,48 @@ from eventlens.session import build_session
 from tests import awkward
 from tests.support import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a ``concurrent`` test together, since tiny Spark jobs mostly wait.
+
+    The cases share the first one's fixtures, except that each gets a Spark session of its own.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        shared = {name: pyfuncitem.funcargs[name] for name in signature(pyfuncitem.function).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is pyfuncitem.function:
+                    arguments = shared | case.callspec.params | {"spark": shared["spark"].newSession()}
+                    case.stash[_OUTCOME] = pool.submit(case.function, **arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[8]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            # No result may depend on the session's time zone, so the tests run in an unusual one.
+            "spark.sql.session.timeZone": "America/St_Johns",
         }
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture(autouse=True)
-def foreign_time_zone(spark):
-    """No result may depend on the session's time zone, so the tests run in one with a half-hour offset."""
-    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-
-
 @pytest.fixture
 def sliced(spark):
-    """Treat every key of more than a few rows as hot."""
+    """Cut a key that has more than a task's share of the rows, however few those are."""
     spark.conf.set(MIN_SLICE_ROWS, "1")
     yield
     spark.conf.unset(MIN_SLICE_ROWS)

@@ -42,7 +42,7 @@ def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
 
 def deliver(folder: Path, rows: Sequence[tuple], table: Table = LOG_LINES) -> None:
     """Add one file to a stream's input folder, a second younger than the one before."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     hidden = folder / "_arriving"
     pq.write_table(arrow_table(rows, table.schema), hidden)

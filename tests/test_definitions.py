@@ -4,6 +4,7 @@ import pytest
 
 from eventlens import catalog
 from eventlens.definitions import sql_definition
+from eventlens.operators.ordered import MIN_SLICE_ROWS
 from tests.support import SAME_RESULT_AS, assert_matches_sql
 
 # Estimates, learned scores, graph searches and wall-clock counts have tests of their own.
@@ -32,16 +33,22 @@ def definition(name: str) -> str:
     return sql_definition(SAME_RESULT_AS.get(name, name))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_sample_tables(spark, sample_data, name):
     assert_matches_sql(QUERIES[name](spark, sample_data), definition(name), sample_data)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - WITHOUT_SQL))
-def test_awkward_tables_with_hot_keys_sliced(spark, sliced, awkward_data, name):
+def test_awkward_tables_with_hot_keys_sliced(spark, awkward_data, name):
+    spark.conf.set(MIN_SLICE_ROWS, "1")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+
     assert_matches_sql(REPORTS[name](spark, awkward_data), definition(name), awkward_data)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"page_view_forecast"}))
 def test_empty_tables_give_no_rows(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from inspect import signature
-from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,6 +37,7 @@ CASES = [
     Case(items.rank_items_in_sql, "hot_items_job", ("behavior",)),
     Case(urls.rank_urls, "hot_urls_job", ("access",)),
     Case(urls.track_revisions, "late_update_counts", table=tables.WEB_REQUESTS),
+    Case(traffic.count_events, "stream_tumbling_count", (), tables.BEHAVIOR_EVENTS, {"origin": BEFORE_HISTORY + 7}),
     Case(traffic.count_page_views, "page_views_job", ("behavior",)),
     Case(traffic.count_page_views_salted, "page_views_job", ("behavior",), parameters={"parts": 3}),
     Case(traffic.count_visitors, "unique_visitors_job", ("behavior",)),
@@ -83,25 +84,35 @@ def input_rows(case: Case, awkward_rows) -> list[tuple]:
     return [row for row in awkward_rows[case.table.name] if not case.feeds or row[1] in case.feeds]
 
 
+def folders(tmp_path: Path, case: Case) -> tuple[Path, str]:
+    own = tmp_path / case.function.__name__
+    return own / "in", str(own / "out")
+
+
 def split(rows: list[tuple], parts: int) -> list[list[tuple]]:
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 
 
-def crash_after_first_output(monkeypatch) -> None:
-    """Fail the run just after it publishes something of its main query, before Spark commits the batch."""
-    publish, calls = Folder.publish, count()
+@pytest.fixture
+def doomed(monkeypatch) -> set[str]:
+    """Output folders whose job will fail once: just after it publishes something, before Spark commits the batch."""
+    outputs, publish = set(), Folder.publish
 
     def publish_and_crash(folder: Folder, staged: str, name: str) -> None:
         publish(folder, staged, name)
-        if not folder.path.endswith("quarantine") and next(calls) == 0:
-            raise OSError("the machine is gone")
+        for output in outputs.copy():
+            if folder.path.startswith(output) and not folder.path.endswith("quarantine"):
+                outputs.remove(output)
+                raise OSError("the machine is gone")
 
     monkeypatch.setattr(Folder, "publish", publish_and_crash)
+    return outputs
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.function.__name__)
-def test_stop_crash_and_resume(spark, awkward_rows, awkward_data, tmp_path, monkeypatch, case):
-    source, output = tmp_path / "in", str(tmp_path / "out")
+def test_stop_crash_and_resume(spark, awkward_rows, awkward_data, tmp_path, doomed, case):
+    source, output = folders(tmp_path, case)
     waits = "wait" in signature(case.function).parameters and "lateness" not in signature(case.function).parameters
     parameters = ({"wait": LINE_DISORDER if case.feeds else RECORD_DISORDER} if waits else {}) | case.parameters
     first, second, third = split(input_rows(case, awkward_rows), 3)
@@ -109,7 +120,7 @@ def test_stop_crash_and_resume(spark, awkward_rows, awkward_data, tmp_path, monk
     deliver(source, first, case.table)
     case.function(Job(spark, str(source), output), **parameters)
     deliver(source, second, case.table)
-    crash_after_first_output(monkeypatch)
+    doomed.add(output)
     with pytest.raises(StreamingQueryException, match="the machine is gone"):
         case.function(Job(spark, str(source), output), **parameters)
     deliver(source, third, case.table)
@@ -121,16 +132,18 @@ def test_stop_crash_and_resume(spark, awkward_rows, awkward_data, tmp_path, monk
         assert_matches_sql(read_output(spark, f"{output}/quarantine"), rejected, awkward_data)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "case", [case for case in CASES if case.function in WITH_CARRIED_STATE], ids=lambda case: case.function.__name__
 )
 def test_ordered_input_needs_no_wait(spark, awkward_data, tmp_path, case):
     """Borders fall between equal times and inside open patterns."""
+    source, output = folders(tmp_path, case)
     in_time_order = f"SELECT seq, feed, line FROM ({judged_lines(case)}) WHERE verdict = 'ok' ORDER BY ts, seq"
     for part in split(run_sql(awkward_data, in_time_order), 7):
-        deliver(tmp_path / "in", part)
+        deliver(source, part)
 
-    job = Job(spark, str(tmp_path / "in"), str(tmp_path / "out"), mode=Mode.FINISH, files_per_batch=1)
+    job = Job(spark, str(source), output, mode=Mode.FINISH, files_per_batch=1)
 
     assert_matches_sql(case.function(job, wait=0), sql_definition(case.definition), awkward_data)
 

@@ -25,6 +25,7 @@ def ends(windows, ts):
     return [start + windows.size for start in range(ts - windows.size + 1, ts + 1) if start % windows.step == 0]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_counts(spark, windows):
     rows = events(windows, [1, 1, 2, None])
@@ -35,6 +36,7 @@ def test_counts(spark, windows):
     assert rows_of(counts) == ordered((*group, count) for group, count in expected.items())
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_distinct_counts(spark, windows):
     rows = events(windows, [1, 1, 2, None])
@@ -47,6 +49,7 @@ def test_distinct_counts(spark, windows):
     assert rows_of(counts) == ordered((*group, count) for group, count in expected.items())
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_pruned_ranking_loses_no_leader(spark, windows):
     rows = events(windows, range(-20, 20))
