@@ -39,13 +39,15 @@ def count_clicks_within_cap(
     utc_offset: int = SHOP_UTC_OFFSET,
     wait: int = AD_CLICK.disorder,
 ) -> DataFrame:
-    """Drop clicks from the daily cap on, write one of the ``warnings`` for the first, and the rest's ``counts``."""
+    """Blacklist a user for the day at their ``cap``-th click on one ad, and count only the clicks before that.
+
+    The click that reaches the cap is written to ``warnings``, and the clicks that pass to ``counts`` per
+    province as each window closes. Clicks are numbered in event order, once ``wait`` has passed.
+    """
     quota = click_quota(cap, utc_offset)
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
     warnings = job.table(AppendTable, "warnings", "user_id BIGINT, ad_id BIGINT, ts BIGINT, message STRING")
-    used = job.state(
-        UpsertTable, "used", f"{_DAY_KEYS_SCHEMA}, event_count BIGINT", keys=quota.day_keys
-    )
+    used = job.state(UpsertTable, "used", f"{_DAY_KEYS_SCHEMA}, event_count BIGINT", keys=quota.day_keys)
 
     def on_tick(fresh: DataFrame, tick: Tick) -> None:
         clicks = tick.resume("waiting_clicks", tick.on_time(fresh))
@@ -71,12 +73,7 @@ def keep_blacklist(job: Job, *, cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC
     quota = click_quota(cap, utc_offset)
     clicks = job.records(AD_CLICK_EVENTS).where(all_filled(["user_id", "ad_id", "ts"]))
     tallies = job.state(DailyTable, "tallies", f"{_DAY_KEYS_SCHEMA}, ts BIGINT, clicks BIGINT")
-    offences = job.state(
-        UpsertTable,
-        "offences",
-        f"{_DAY_KEYS_SCHEMA}, ts BIGINT, dropped BIGINT",
-        keys=quota.day_keys,
-    )
+    offences = job.state(UpsertTable, "offences", f"{_DAY_KEYS_SCHEMA}, ts BIGINT, dropped BIGINT", keys=quota.day_keys)
     blacklist = job.table(UpsertTable, "blacklist", BLACKLIST_SCHEMA, keys=["user_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -85,16 +82,7 @@ def keep_blacklist(job: Job, *, cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC
             touched = tallies.write(per_second, batch_id).join(per_second, quota.day_keys, "left_semi")
             with cached(_offences(touched, quota)) as changed:
                 offences.write(changed, batch_id)
-                users = offences.read(matching=changed.select("user_id")).groupBy("user_id")
-                records = users.agg(
-                    F.expr("count(*) AS offences"),
-                    F.expr("count(DISTINCT ad_id) AS ad_count"),
-                    F.expr("count(DISTINCT day_start) AS day_count"),
-                    F.expr("min(ts) AS first_ts"),
-                    F.expr("max(ts) AS last_ts"),
-                    F.expr("sum(dropped) AS dropped"),
-                )
-                blacklist.write(records, batch_id)
+                blacklist.write(_offenders(offences.read(matching=changed.select("user_id"))), batch_id)
 
     job.run(clicks.select("user_id", "ad_id", "ts"), merge)
     return blacklist.read()
@@ -107,6 +95,17 @@ def _offences(tallies: DataFrame, quota: DailyQuota) -> DataFrame:
     return over.agg(F.expr("min(ts) AS ts"), F.expr(f"max(reached) - {quota.allowed} AS dropped"))
 
 
+def _offenders(offences: DataFrame) -> DataFrame:
+    return offences.groupBy("user_id").agg(
+        F.expr("count(*) AS offences"),
+        F.expr("count(DISTINCT ad_id) AS ad_count"),
+        F.expr("count(DISTINCT day_start) AS day_count"),
+        F.expr("min(ts) AS first_ts"),
+        F.expr("max(ts) AS last_ts"),
+        F.expr("sum(dropped) AS dropped"),
+    )
+
+
 def ad_clicks_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live clicks per province, replayed over the stored lines."""
     return count_clicks(Job.replay(spark, data_dir))

@@ -28,7 +28,9 @@ def merge_hourly_events(events: DataFrame, output: str, *, increment: str) -> Da
     )
     views = events.where(f"{IS_VIEW} AND ts IS NOT NULL")
     with cached(views.groupBy(day_start("ts", 0), hour_end(), "user_id").agg(F.expr("count(*) AS views"))) as new:
-        touched = visits.write(new, increment).join(new.select("window_end").distinct(), "window_end", "left_semi")
+        # At most 24 rows for each day folder that the write has just listed.
+        new_hours = F.broadcast(new.select("window_end").distinct())
+        touched = visits.write(new, increment).join(new_hours, "window_end", "left_semi")
         totals = F.expr("sum(views) AS views"), F.expr("count(DISTINCT user_id) AS visitors")
         hours.write(touched.groupBy("window_end").agg(*totals))
     return hours.read()

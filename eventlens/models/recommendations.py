@@ -27,6 +27,7 @@ def item_recommendations(spark: SparkSession, data_dir: str, *, cutoff: int = CU
     views = read_views(spark, data_dir, "user_id", "item_id").where(f"ts < {cutoff}")
     seen = materialize(views.groupBy("user_id", "item_id").agg(F.expr("min(category_id) AS category_id")), "seen")
     shelves = materialize(_shelves(seen), "shelves")
+    # Every item has exactly two places.
     places = shelves.groupBy("item_id").agg(F.expr("collect_list(struct(shelf, rank)) AS places"))
     taken = lookup(seen, places, ["item_id"])
     taken = materialize(taken.selectExpr("user_id", "inline(places)"), "taken")

@@ -19,18 +19,22 @@ RUN_SECONDS = 5
 
 
 def failure_bursts(logins: DataFrame, interval: int = QUICK_SECONDS) -> DataFrame:
+    """Bursts of failures that last out a timer of ``interval`` seconds."""
     return bursts(logins, ["user_id"], IS_FAILURE, interval).withColumnRenamed("event_count", "fail_count")
 
 
 def arriving_failure_pairs(logins: DataFrame, max_gap: int = QUICK_SECONDS) -> DataFrame:
+    """Failures adjacent in arrival order; a gap of exactly ``max_gap`` counts."""
     return adjacent_pairs(logins, ["user_id"], IS_FAILURE, IS_FAILURE, max_gap, inclusive=True, order=ARRIVAL_ORDER)
 
 
 def failure_pairs(logins: DataFrame, within: int = QUICK_SECONDS) -> DataFrame:
+    """Failures adjacent in event time; a gap of exactly ``within`` does not count."""
     return adjacent_pairs(logins, ["user_id"], IS_FAILURE, IS_FAILURE, within)
 
 
 def failure_runs(logins: DataFrame, failures: int, within: int = RUN_SECONDS) -> DataFrame:
+    """Runs of exactly ``failures`` failures adjacent in event time; a longer run gives several."""
     runs = consecutive(logins, ["user_id"], IS_FAILURE, failures, within)
     return runs.drop("events").selectExpr("*", f"{failures}L AS fail_count")
 

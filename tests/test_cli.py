@@ -31,16 +31,16 @@ def test_a_report_takes_its_parameters_as_options(spark, tmp_path):
 
 def test_a_job_from_text_files_to_the_console(spark, tmp_path, capsys):
     (tmp_path / "in" / "order").mkdir(parents=True)
-    (tmp_path / "in" / "order" / "orders.csv").write_text("34729,create,,100\n34730,create,,101\n34729,pay,a,130")
+    (tmp_path / "in" / "order" / "orders.csv").write_text("7001,create,,100\n7002,create,,101\n7001,pay,a,130")
     run = f"stream watch_order_timeouts --input {tmp_path}/in --text-input --output {tmp_path}/out --timeout 60 --echo"
 
     main(f"mark --checkpoint {tmp_path}/out/_checkpoint --time 161".split())
     main(run.split())
-    assert "34729" in capsys.readouterr().out
+    assert "7001" in capsys.readouterr().out
 
     main(["read", f"{tmp_path}/out/timeout"])
     shown = capsys.readouterr().out
-    assert "34730" in shown and "34729" not in shown
+    assert "7002" in shown and "7001" not in shown
 
 
 def test_a_run_removes_its_own_scratch_folders_and_no_others(spark, tmp_path):

@@ -14,6 +14,11 @@ from tests.support import frame, rows_of, run_sql
 MEMBERSHIPS = "member BIGINT, hub STRING"
 
 
+@pytest.fixture(params=["awkward_data", "sample_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 def search(memberships, sources):
     """Each reachable member's ``(hops, least nearest source)``."""
     hubs, members = defaultdict(set), defaultdict(set)
@@ -66,8 +71,8 @@ def test_groups_of_a_long_chain_a_star_and_loners(spark):
     assert rows_of(linked_groups(frame(spark, memberships, MEMBERSHIPS))) == groups(memberships)
 
 
-def test_attack_rings(spark, sample_data):
-    assert rows_of(risk.login_attack_rings(spark, sample_data)) == groups(addresses(sample_data, "fail"))
+def test_attack_rings(spark, data):
+    assert rows_of(risk.login_attack_rings(spark, data)) == groups(addresses(data, "fail"))
 
 
 def test_the_least_source_wins_a_tie(spark):
@@ -81,11 +86,11 @@ def test_the_least_source_wins_a_tie(spark):
     assert (105, 5, 100) in rows_of(found)
 
 
-def test_neighbours_of_the_blacklist(spark, sample_data):
-    offenders = [row[0] for row in run_sql(sample_data, sql_definition("stream_blacklist_table"))]
-    expected = search(addresses(sample_data, "success"), offenders)
+def test_neighbours_of_the_blacklist(spark, data):
+    offenders = [row[0] for row in run_sql(data, sql_definition("stream_blacklist_table"))]
+    expected = search(addresses(data, "success"), offenders)
 
-    found = risk.blacklist_neighbour_hops(spark, sample_data)
+    found = risk.blacklist_neighbour_hops(spark, data)
 
     assert rows_of(found) == sorted((user, *rest) for user, rest in expected.items())
 
@@ -101,19 +106,19 @@ def test_page_rank_of_odd_graphs(spark, links):
     assert dict(rows_of(scores)) == pytest.approx(stationary("abcde", links), abs=1e-5)
 
 
-def test_page_navigation_rank(spark, sample_data):
+def test_page_navigation_rank(spark, data):
     visits = """(FROM web_requests WHERE method = 'GET' AND ip IS NOT NULL AND ts IS NOT NULL
         AND NOT starts_with(url, '/static/'))"""
-    pages = [row[0] for row in run_sql(sample_data, f"SELECT DISTINCT url FROM {visits}")]
+    pages = [row[0] for row in run_sql(data, f"SELECT DISTINCT url FROM {visits}")]
     moves = run_sql(
-        sample_data,
+        data,
         f"""SELECT url, target, count(*)
         FROM (SELECT url, lead(url) OVER w AS target, lead(ts) OVER w - ts AS gap FROM {visits}
               WINDOW w AS (PARTITION BY ip ORDER BY ts, seq))
         WHERE url <> target AND gap < 1800 GROUP BY ALL""",
     )
 
-    scores = dict(rows_of(urls.page_navigation_rank(spark, sample_data)))
+    scores = dict(rows_of(urls.page_navigation_rank(spark, data)))
 
     assert scores == pytest.approx(stationary(pages, moves), abs=1e-9)
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)

@@ -1,5 +1,7 @@
 """Learned results: accuracy on held-out data, and no look into the future."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -59,6 +61,7 @@ def test_early_warning_ignores_clicks_after_the_tenth(spark, sample_data, tmp_pa
 
 def test_without_examples_all_scores_are_equal(spark, awkward_data):
     assert {row.score for row in click_cap_early_warning(spark, awkward_data).collect()} == {0.5}
+    assert len({row.score for row in purchase_propensity(spark, awkward_data).collect()}) == 1
 
 
 def test_propensity_finds_the_next_buyers(spark, large_data):
@@ -157,6 +160,24 @@ def test_the_forecast_from_a_short_history_with_stray_times(spark, tmp_path, hou
     assert [hour[2] for hour in rows_of(page_view_forecast(spark, data))] == pytest.approx([forecast] * 24)
 
 
+def test_login_scores_match_a_plain_loop(spark, sliced, awkward_rows, awkward_data):
+    expected, histories = {}, defaultdict(list)
+    usable = [row for row in awkward_rows["login_events"] if row[1] is not None and row[4] is not None]
+    for seq, user, ip, kind, ts in sorted(usable, key=lambda row: (row[4], row[0])):
+        history, part = histories[user], ts % DAY // (4 * HOUR)
+        successes = [event for event in history if event[0] == "success"]
+        kinds = [event[0] for event in history]
+        habitual = len(kinds) - kinds[::-1].index("success") if successes else 0
+        usual_failures, streak = kinds[:habitual].count("fail"), [*kinds[habitual:], kind].count("fail")
+        address = (sum(ip is not None and event[1] == ip for event in successes) + 0.5) / (len(successes) + 1)
+        time_of_day = (sum(event[2] == part for event in successes) + 1) / (len(successes) + 6)
+        failure = (usual_failures + 1) / (usual_failures + len(successes) + 3)
+        expected[seq] = -np.log2(address * time_of_day * failure**streak)
+        history.append((kind, ip, part))
+
+    assert dict(rows_of(login_anomaly_scores(spark, awkward_data).select("seq", "score"))) == pytest.approx(expected)
+
+
 def test_a_slow_attack_outscores_every_usual_login(spark, sliced, tmp_path):
     # Made-up history: a month of morning logins with a typo now and then, and then hourly guesses at night.
     usual = [("192.0.2.1", "success", day * DAY + 9 * HOUR) for day in range(30)]
