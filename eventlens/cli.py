@@ -2,9 +2,12 @@
 
 import argparse
 import inspect
+import logging
+import signal
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,8 @@ from eventlens.streaming.marks import mark_time
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("eventlens").setLevel(logging.INFO)
     with temporary_scratch():
         arguments.command(build_session(), arguments)
 
@@ -121,7 +126,10 @@ def _run_streaming_job(spark: SparkSession, arguments: argparse.Namespace) -> No
         trigger_seconds=arguments.trigger_seconds,
         echo=arguments.echo,
     )
-    _call(arguments, job)
+    with ExitStack() as restore:
+        for request in (signal.SIGINT, signal.SIGTERM):
+            restore.callback(signal.signal, request, signal.signal(request, lambda *_: job.stop()))
+        _call(arguments, job)
 
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ and carry their undecided rows from one batch to the next in a table.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from eventlens.streaming.marks import END_OF_TIME
 # The clock before the first event and after the last, with room left for arithmetic in a BIGINT.
 _NOT_STARTED, _FINISHED = -(2**62), 2**62
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Tick:
@@ -44,13 +47,13 @@ class Tick:
         return events.where(~is_late)
 
     def resume(self, name: str, fresh: DataFrame) -> DataFrame:
-        """``fresh`` together with the rows that the previous batch carried over under ``name``."""
+        """``fresh`` together with the rows last carried over under ``name``."""
         if self.batch_id == 0 or self.before == _FINISHED:
             return fresh
         return fresh.unionByName(self.job.state(SnapshotTable, name, fresh.schema).read(before=self.batch_id))
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Keep ``rows`` for the next batch. Whatever is not carried is released."""
+        """Keep ``rows`` for later batches, and release whatever was kept under ``name`` before."""
         if self.now != _FINISHED:
             self.job.state(SnapshotTable, name, rows.schema).write(rows, self.batch_id)
 
@@ -84,6 +87,8 @@ def run_clocked(
             tick = Tick(job, batch_id, before, now, has_late_events=earliest is not None and earliest < before)
             handle(batch.where("NOT is_mark").drop("is_mark"), tick)
         readings.save(batch_id, now, reached)
+        clock = {_NOT_STARTED: "not started", _FINISHED: "end of input"}.get(now, now)
+        _log.info("%s: batch %d is written; event clock: %s", job.output.path, batch_id, clock)
 
     job.run(job.with_marks(events, wall_clock=wall_clock), on_batch)
 

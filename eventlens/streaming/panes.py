@@ -19,10 +19,17 @@ from eventlens.streaming.job import BatchHandler, Job
 
 def close_windows(events: DataFrame, keys: Sequence[str], windows: Windows, tick: Tick) -> DataFrame:
     """Count new events into the open windows, and return the stretches of ``cnt`` for those that just closed."""
-    spans = tick.resume("open_spans", count_spans(events, keys, windows))
+    first_due, last_due = windows.last_closed(tick.before) + windows.step, windows.last_closed(tick.now)
+    recent = tick.resume("recent_spans", count_spans(events, keys, windows))
+    if first_due > last_due:
+        # Until a window closes, only the few spans counted since the last one are rewritten.
+        tick.carry("recent_spans", _merged(recent, keys, ["cnt"]))
+        return recent.limit(0)
+
+    spans = tick.resume("open_spans", recent)
     tick.carry("open_spans", _merged(spans.where(f"last_end > {tick.now}"), keys, ["cnt"]))
-    closed = clip_spans(spans, windows.last_closed(tick.before) + windows.step, windows.last_closed(tick.now))
-    return add_up(closed, keys, windows)
+    tick.carry("recent_spans", recent.limit(0))
+    return add_up(clip_spans(spans, first_due, last_due), keys, windows)
 
 
 def run_window_counts(

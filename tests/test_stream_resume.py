@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from eventlens.definitions import sql_definition
 from eventlens.files import Folder
 from eventlens.jobs import ads, ingest, items, logins, marketing, orders, payments, traffic, urls
-from eventlens.sinks.tables import read_output
+from eventlens.sinks.tables import UpsertTable, read_output
 from eventlens.sources import tables
 from eventlens.streaming.job import Job, Mode
 from eventlens.streaming.watermarks import BEFORE_HISTORY
@@ -67,6 +67,7 @@ CASES = [
 
 # The jobs whose open state is cut off at the clock in every batch.
 WITH_CARRIED_STATE = {
+    items.rank_items,
     items.rank_items_in_sql,
     ads.count_clicks,
     ads.count_clicks_within_cap,
@@ -79,6 +80,14 @@ WITH_CARRIED_STATE = {
     payments.reconcile_receipts,
 }
 
+# The jobs that keep state in tables which are compacted now and then.
+WITH_COMPACTED_STATE = {
+    ads.count_clicks_within_cap,
+    ads.keep_blacklist,
+    logins.alert_on_arriving_pairs,
+    traffic.count_visitors_in_bitmaps,
+}
+
 
 def input_rows(case: Case, awkward_rows) -> list[tuple]:
     return [row for row in awkward_rows[case.table.name] if not case.feeds or row[1] in case.feeds]
@@ -93,6 +102,18 @@ def split(rows: list[tuple], parts: int) -> list[list[tuple]]:
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 
 
+def lossless(case: Case) -> dict:
+    """The case's parameters, with a wait that is long enough for all of its input."""
+    names = signature(case.function).parameters
+    wait = {"wait": LINE_DISORDER if case.feeds else RECORD_DISORDER}
+    return (wait if "wait" in names and "lateness" not in names else {}) | case.parameters
+
+
+@pytest.fixture
+def frequent_compaction(monkeypatch) -> None:
+    monkeypatch.setitem(UpsertTable.__init__.__kwdefaults__, "compact_every", 2)
+
+
 @pytest.fixture
 def doomed(monkeypatch) -> set[str]:
     """Output folders whose job will fail once: just after it publishes something, before Spark commits the batch."""
@@ -113,8 +134,7 @@ def doomed(monkeypatch) -> set[str]:
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.function.__name__)
 def test_stop_crash_and_resume(spark, awkward_rows, awkward_data, tmp_path, doomed, case):
     source, output = folders(tmp_path, case)
-    waits = "wait" in signature(case.function).parameters and "lateness" not in signature(case.function).parameters
-    parameters = ({"wait": LINE_DISORDER if case.feeds else RECORD_DISORDER} if waits else {}) | case.parameters
+    parameters = lossless(case)
     first, second, third = split(input_rows(case, awkward_rows), 3)
 
     deliver(source, first, case.table)
@@ -148,6 +168,21 @@ def test_ordered_input_needs_no_wait(spark, awkward_data, tmp_path, case):
     assert_matches_sql(case.function(job, wait=0), sql_definition(case.definition), awkward_data)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "case", [case for case in CASES if case.function in WITH_COMPACTED_STATE], ids=lambda case: case.function.__name__
+)
+def test_state_survives_compaction(spark, awkward_rows, awkward_data, tmp_path, frequent_compaction, case):
+    source, output = folders(tmp_path, case)
+    for part in split(input_rows(case, awkward_rows), 6):
+        deliver(source, part, case.table)
+
+    result = case.function(Job(spark, str(source), output, mode=Mode.FINISH, files_per_batch=1), **lossless(case))
+
+    assert_matches_sql(result, sql_definition(case.definition), awkward_data)
+    assert any(Path(output).rglob("_COMPACTED"))
+
+
 def judged_lines(case: Case) -> str:
     parsed = (sql_definition(f"{feed}_lines") for feed in case.feeds)
     return " UNION ALL ".join(f"SELECT seq, feed, line, ts, verdict FROM ({lines})" for lines in parsed)

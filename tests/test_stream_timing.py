@@ -41,7 +41,8 @@ class Bench:
 def test_a_ranking_is_written_once_when_its_window_closes(spark, tmp_path):
     bench = Bench(spark, tmp_path, items.rank_items, "behavior", windows=Windows(60, 60), top=1, wait=10)
 
-    assert bench.run("1,5,1,pv,10", "1,6,1,pv,69") == []
+    assert bench.run("1,5,1,pv,10") == []
+    assert bench.run("1,6,1,pv,69") == []
     assert bench.run("1,4,1,pv,59", "1,6,1,pv,71") == [(60, 1, 4, 1)]
     bench.mark(200)
     assert bench.run("1,5,1,pv,11") == [(60, 1, 4, 1), (120, 1, 6, 2)]
@@ -51,6 +52,15 @@ def test_a_ranking_is_written_once_when_its_window_closes(spark, tmp_path):
     ]
 
 
+def test_an_hour_is_written_once_when_the_watermark_or_a_mark_passes_it(spark, tmp_path):
+    bench = Bench(spark, tmp_path, traffic.count_page_views, "behavior", wait=10)
+
+    assert bench.run("1,5,1,pv,10", "1,5,1,pv,3609") == []
+    assert bench.run("1,5,1,pv,3599", "1,5,1,pv,3611") == [(3600, 2)]
+    bench.mark(8000)
+    assert bench.run("1,5,1,pv,11") == [(3600, 2), (7200, 2)]
+
+
 def test_the_changelog_retracts_exactly_what_it_added(spark, tmp_path):
     bench = Bench(spark, tmp_path, items.rank_items_in_sql, "behavior", windows=Windows(60, 60), top=1)
 
