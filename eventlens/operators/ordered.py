@@ -92,9 +92,10 @@ class Ordered:
     ) -> "Ordered":
         """Order ``rows`` within ``keys``, which may be empty. This runs the sampling job.
 
-        No two rows of a key may tie in ``order``. Rows are sampled by ``row_id``, by default the last
-        column of the order, so few rows of a key should share one. ``sample_from`` is a frame with about
-        the same keys and positions that is cheaper to compute than ``rows``.
+        ``rows`` must be the same each time it is computed, and no two rows of a key may tie in ``order``.
+        Rows are sampled by ``row_id``, by default the last column of the order, so few rows of a key
+        should share one. ``sample_from`` is a frame with about the same keys and positions that is
+        cheaper to compute than ``rows``.
         """
         key_hash = f"xxhash64({name_list(keys) or 0})"
         position = f"struct({key_hash} AS _key, {name_list(order)})"
@@ -192,7 +193,10 @@ def _sample_cuts(rows: DataFrame, position: str, row_id: str) -> _Cuts | None:
 
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(
+        settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or settings.get("spark.sql.shuffle.partitions")
+    )
     weight = max(1, min_rows // _SAMPLES_PER_SLICE)
     sizes = sample(weight).groupBy("position._key").count()
     total, largest = sizes.selectExpr(f"sum(count) * {weight}", f"max(count) * {weight}").first()

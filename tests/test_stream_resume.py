@@ -156,16 +156,18 @@ def test_stop_crash_and_resume(spark, awkward_rows, awkward_data, tmp_path, doom
 @pytest.mark.parametrize(
     "case", [case for case in CASES if case.function in WITH_CARRIED_STATE], ids=lambda case: case.function.__name__
 )
-def test_ordered_input_needs_no_wait(spark, awkward_data, tmp_path, case):
-    """Borders fall between equal times and inside open patterns."""
-    source, output = folders(tmp_path, case)
-    in_time_order = f"SELECT seq, feed, line FROM ({judged_lines(case)}) WHERE verdict = 'ok' ORDER BY ts, seq"
-    for part in split(run_sql(awkward_data, in_time_order), 7):
+@pytest.mark.parametrize("wait", [0, 6])
+def test_disorder_within_the_wait_changes_nothing(spark, awkward_data, tmp_path, case, wait):
+    """Borders fall between equal times and inside open patterns, while results are already being written."""
+    source, output = folders(tmp_path / str(wait), case)
+    arrival = f"ts + hash(seq) % {wait + 1}, seq"
+    arrivals = f"SELECT seq, feed, line FROM ({judged_lines(case)}) WHERE verdict = 'ok' ORDER BY {arrival}"
+    for part in split(run_sql(awkward_data, arrivals), 7):
         deliver(source, part)
 
     job = Job(spark, str(source), output, mode=Mode.FINISH, files_per_batch=1)
 
-    assert_matches_sql(case.function(job, wait=0), sql_definition(case.definition), awkward_data)
+    assert_matches_sql(case.function(job, wait=wait), sql_definition(case.definition), awkward_data)
 
 
 @pytest.mark.concurrent
