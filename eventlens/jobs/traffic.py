@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import all_filled
 from eventlens.functions.hashing import bitmap_position, salt
 from eventlens.functions.times import DAY, HOUR, HOURLY, MINUTE, Windows, hour_end
-from eventlens.operators.distinct import bitmap_counts, distinct_sketch
+from eventlens.operators.distinct import count_marked_by_bucket, distinct_sketch
 from eventlens.plans.traffic import PARTIAL_COUNTS
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, UpsertTable
@@ -58,9 +58,9 @@ def count_visitors_in_bitmaps(job: Job, *, hashing: str = "digits", wait: int |
     """
     position = bitmap_position("user_id", hashing)
     if wait is None:
-        changed = bitmap_counts(job.events(BEHAVIOR).where(IS_VIEW), [hour_end()], position)
+        changed = count_marked_by_bucket(job.events(BEHAVIOR).where(IS_VIEW), [hour_end()], position)
     else:
-        changed = with_window_end(bitmap_counts(_views(job, wait), [time_window(HOURLY)], position))
+        changed = with_window_end(count_marked_by_bucket(_views(job, wait), [time_window(HOURLY)], position))
     buckets = job.state(UpsertTable, "buckets", changed.schema, keys=["window_end", "bucket"])
     visitors = job.table(UpsertTable, "visitors", "window_end BIGINT, cnt BIGINT", keys=["window_end"])
 

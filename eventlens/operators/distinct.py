@@ -1,4 +1,4 @@
-"""Distinct counts in bounded memory. These aggregates work on tables and on streams."""
+"""Distinct counts in bounded memory."""
 
 from collections.abc import Sequence
 
@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 SKETCH_PRECISION = 14
 
 
-def bitmap_counts(rows: DataFrame, groups: Sequence[Column | str], position: Column) -> DataFrame:
+def count_marked(rows: DataFrame, groups: Sequence[str], position: Column) -> DataFrame:
+    """``groups..., cnt``: the marked positions of each group's bitmap, built as one row per 64-bit word in use."""
+    words = rows.withColumn("position", position).groupBy(*groups, F.expr("position div 64"))
+    bits = words.agg(F.expr("bit_or(shiftleft(1L, int(position % 64))) AS bits"))
+    return bits.groupBy(*groups).agg(F.expr("sum(bit_count(bits)) AS cnt"))
+
+
+def count_marked_by_bucket(rows: DataFrame, groups: Sequence[Column | str], position: Column) -> DataFrame:
     """``groups..., bucket, marked``: how many positions are marked in each 4 KiB part of a group's bitmap.
 
-    A group's distinct count is the sum over its buckets, so no task holds a whole bitmap.
+    A group's count is the sum over its buckets. This is a single aggregate with few rows per group, so a
+    stream can keep it up to date.
     """
     # Spark's bitmap functions number positions from 1.
     placed = rows.withColumn("position", position + 1)

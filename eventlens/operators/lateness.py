@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import quoted
 from eventlens.functions.times import Windows
-from eventlens.operators.ordered import ARRIVAL_ORDER, Ordered, max_before
+from eventlens.operators.joins import lookup
+from eventlens.operators.ordered import ARRIVAL_ORDER, Ordered, max_before, min_before
+from eventlens.operators.windows import add_up, per_window
+from eventlens.session import materialize
 
 
 def with_arrival_clock(events: DataFrame, keys: Sequence[str] = (), start: int | None = None) -> DataFrame:
@@ -16,27 +20,51 @@ def with_arrival_clock(events: DataFrame, keys: Sequence[str] = (), start: int |
 
 
 def lateness_spans(clocked: DataFrame, keys: Sequence[str], windows: Windows, wait: int, lateness: int) -> DataFrame:
-    """Spans (see ``operators.windows``) that count events as ``on_time``, ``revisions`` or ``dropped``.
+    """Spans (see ``operators.windows``) that count events as ``on_time`` or as ``revisions``.
 
     A window is published when the clock reaches its end plus ``wait``, and takes revisions for another
-    ``lateness`` seconds. One event can be too late for its first windows and on time for its last.
+    ``lateness`` seconds. One event can be too late for its first windows, revise the next ones and be on
+    time for its last.
     """
-    borders = {
-        "first_end": windows.first_end(),
-        "first_open": windows.first_end(f"greatest(ts, clock - {wait + lateness})"),
-        "first_unpublished": windows.first_end(f"greatest(ts, clock - {wait})"),
-    }
-    beyond = windows.last_end() + windows.step
-    borders = [F.least(border, beyond).alias(name) for name, border in borders.items()]
-    counted = clocked.groupBy(*keys, *borders, beyond.alias("beyond")).count()
-
-    def span(start: str, stop: str, kind: str) -> str:
-        counts = (f"{'count' if name == kind else '0L'} AS {name}" for name in ("on_time", "revisions", "dropped"))
-        return f"struct({start} AS first_end, {stop} - {windows.step} AS last_end, {', '.join(counts)})"
-
-    parts = (
-        span("first_end", "first_open", "dropped"),
-        span("first_open", "first_unpublished", "revisions"),
-        span("first_unpublished", "beyond", "on_time"),
+    first_open = windows.first_end(f"greatest(ts, clock - {wait + lateness})").alias("first_open")
+    first_unpublished = windows.first_end(f"greatest(ts, clock - {wait})").alias("first_unpublished")
+    counted = clocked.groupBy(*keys, first_open, first_unpublished, windows.last_end().alias("last_end")).count()
+    revising = f"first_open, least(first_unpublished - {windows.step}, last_end), 0L, count"
+    on_time = "first_unpublished, last_end, count, 0L"
+    spans = f"stack(2, {revising}, {on_time}) AS (first_end, last_end, on_time, revisions)"
+    return counted.selectExpr(*quoted(keys), spans).where("first_end <= last_end")
+
+
+def count_late_drops(events: DataFrame, windows: Windows, wait: int) -> DataFrame:
+    """``window_end, kept, dropped``: each window's events that arrive before and after it closes.
+
+    A window closes at the first arrival of an event ``wait`` or more past its end. That is one ``seq`` per
+    window, so the events need only be compared with a small table, and not be sorted.
+    """
+    ends = windows.first_end().alias("first_end"), windows.last_end().alias("last_end")
+    placed = events.select("seq", "ts", *ends)
+    closings = materialize(_closings(placed, windows, wait), "closings")
+
+    def too_late(rows: DataFrame) -> DataFrame:
+        return lookup(rows, closings.drop("cnt"), ["window_end"]).where("seq > closed_at").drop("closed_at")
+
+    # Windows close in order, so an event that is in time for its first window is in time for all.
+    stragglers = too_late(placed.withColumn("window_end", F.col("first_end")))
+    drops = too_late(per_window(stragglers.drop("window_end").where("first_end <= last_end"), windows))
+    return closings.join(drops.groupBy("window_end").count(), "window_end", "left").selectExpr(
+        "window_end", "cnt - coalesce(count, 0) AS kept", "coalesce(count, 0) AS dropped"
     )
-    return counted.select(*keys, F.expr(f"inline(array({', '.join(parts)}))")).where("first_end <= last_end")
+
+
+def _closings(placed: DataFrame, windows: Windows, wait: int) -> DataFrame:
+    """``window_end, cnt, closed_at`` for each window with events; ``closed_at`` is null if it stays open."""
+    closes = (windows.first_end(f"ts - {wait}") - windows.step).alias("window_end")
+    panes = placed.groupBy("first_end", "last_end", closes).agg(F.expr("min(seq) AS seq"), F.expr("count(*) AS cnt"))
+    panes = materialize(panes, "panes")
+
+    totals = per_window(add_up(panes.select("first_end", "last_end", "cnt"), [], windows), windows)
+    closers = panes.groupBy("window_end").agg(F.expr("min(seq) AS seq"))
+    timeline = totals.join(closers, "window_end", "full").selectExpr("*", "-window_end AS age")
+    # An event that closes one window also closes all earlier ones.
+    backwards = Ordered.by(timeline, [], ["age"]).scan(later_seq=min_before("seq")).rows
+    return backwards.where("cnt > 0").selectExpr("window_end", "cnt", "least(seq, later_seq) AS closed_at")

@@ -59,6 +59,11 @@ def max_before(value: Expression) -> Scan:
     return Scan(value, "max({value}) OVER ({window} " + _BEFORE + ")", "max({value})", "greatest({inside}, {outside})")
 
 
+def min_before(value: Expression) -> Scan:
+    """The least ``value`` of the earlier rows."""
+    return Scan(value, "min({value}) OVER ({window} " + _BEFORE + ")", "min({value})", "least({inside}, {outside})")
+
+
 def previous(value: Expression) -> Scan:
     """``value`` on the nearest earlier row where it is not null."""
     total = "max_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)"

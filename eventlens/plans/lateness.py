@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import Windows
-from eventlens.operators.lateness import lateness_spans, with_arrival_clock
-from eventlens.operators.windows import add_up, per_window
+from eventlens.operators.lateness import count_late_drops, with_arrival_clock
 from eventlens.plans.items import ITEM_WINDOWS
 from eventlens.sources.events import read_views
 from eventlens.sources.feeds import FEEDS
@@ -17,9 +16,7 @@ def late_drop_counts(
     spark: SparkSession, data_dir: str, *, windows: Windows = ITEM_WINDOWS, wait: int = 0
 ) -> DataFrame:
     """Per window, the page views that a live job would keep, and those that arrive after it has closed."""
-    clocked = with_arrival_clock(read_views(spark, data_dir).select("seq", "ts"))
-    spans = lateness_spans(clocked, [], windows, wait, lateness=0)
-    return per_window(add_up(spans, [], windows), windows).selectExpr("window_end", "on_time AS kept", "dropped")
+    return count_late_drops(read_views(spark, data_dir), windows, wait)
 
 
 def arrival_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.hashing import bitmap_position, salt
 from eventlens.functions.times import DAY, HOUR, HOURLY, SHOP_UTC_OFFSET, Windows, day_start, hour_end
 from eventlens.operators import windows as sliding
-from eventlens.operators.distinct import bitmap_counts
+from eventlens.operators.distinct import count_marked
 from eventlens.operators.ordered import Ordered, sum_before
 from eventlens.plans.ads import CLICK_CAP, click_quota
 from eventlens.sources.events import read_clicks, read_views
@@ -32,9 +32,8 @@ def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_visitors_bitmap(spark: SparkSession, data_dir: str, *, hashing: str = "digits") -> DataFrame:
     """Visitors per hour as marks in a bitmap of fixed size. Ids that collide make it count too few."""
-    visits = read_views(spark, data_dir, "user_id").select(hour_end(), "user_id").distinct()
-    buckets = bitmap_counts(visits, ["window_end"], bitmap_position("user_id", hashing))
-    return buckets.groupBy("window_end").agg(F.expr("sum(marked) AS cnt"))
+    views = read_views(spark, data_dir, "user_id").select(hour_end(), "user_id")
+    return count_marked(views, ["window_end"], bitmap_position("user_id", hashing))
 
 
 def running_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def run_revisable_counts(
 
     def on_tick(fresh: DataFrame, tick: Tick) -> None:
         judged = lateness_spans(with_arrival_clock(fresh, start=tick.before), keys, windows, wait, lateness)
-        arrivals = judged.where("dropped = 0").drop("dropped").withColumn("arrivals", F.lit(1).cast("long"))
+        arrivals = judged.selectExpr("*", "1L AS arrivals")
         with cached(tick.resume("open_spans", arrivals)) as spans:
             published = windows.last_closed(tick.before - wait)
             first_revisable = windows.last_closed(tick.before - wait - lateness) + windows.step
@@ -81,7 +81,7 @@ def run_revisable_counts(
             publish(stretches.withColumns(totals).drop("arrivals"), tick.batch_id)
 
             still_open = _merged(spans.where(f"last_end > {tick.now - wait - lateness}"), keys, counts)
-            tick.carry("open_spans", still_open.withColumn("arrivals", F.lit(0).cast("long")))
+            tick.carry("open_spans", still_open.selectExpr("*", "0L AS arrivals"))
 
     run_clocked(job, events, 0, on_tick)
 

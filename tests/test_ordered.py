@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import Ordered, count_before, following, max_before, previous, sum_before
+from eventlens.operators.ordered import Ordered, count_before, following, max_before, min_before, previous, sum_before
 from tests.support import frame
 
 SCHEMA = "key STRING, ts BIGINT, seq BIGINT, value BIGINT"
@@ -33,6 +33,7 @@ def brute_force(rows, key_of):
                 "place": place,
                 "total": sum(earlier),
                 "greatest": max(earlier, default=None),
+                "least": min(earlier, default=None),
                 "before": earlier[-1] if earlier else None,
                 "after": later[0] if later else None,
                 "places": place * (place - 1) // 2,
@@ -52,6 +53,7 @@ def test_scans_match_brute_force(spark, request, rows, keys, slicing):
             place=count_before(),
             total=sum_before("value"),
             greatest=max_before("value"),
+            least=min_before("value"),
             before=previous("value"),
             after=following(F.col("value")),
         )

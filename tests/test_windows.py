@@ -7,6 +7,7 @@ import pytest
 
 from eventlens.functions.times import Windows
 from eventlens.operators import windows as sliding
+from eventlens.operators.lateness import count_late_drops
 from eventlens.operators.ranking import changes, net_rows, top_n, top_per_window
 from tests.support import frame, ordered, rows_of
 
@@ -65,6 +66,23 @@ def test_pruned_ranking_loses_no_leader(spark, windows):
     assert rows_of(top_per_window(stretches, windows, "cnt", "key", 2)) == sorted(expected)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("windows", SHAPES, ids=str)
+@pytest.mark.parametrize("wait", [0, 7])
+def test_late_drops(spark, windows, wait):
+    draw = random.Random(wait)
+    arrivals = sorted((ts for _, _, ts in events(windows, [1])), key=lambda ts: ts + draw.choice([0, 0, 3, 30]))
+    totals, dropped = Counter(), Counter()
+    for seq, ts in enumerate(arrivals):
+        totals.update(ends(windows, ts))
+        dropped.update(end for end in ends(windows, ts) if max(arrivals[: seq + 1]) >= end + wait)
+
+    counts = count_late_drops(frame(spark, list(enumerate(arrivals)), "seq BIGINT, ts BIGINT"), windows, wait)
+
+    assert dropped
+    assert rows_of(counts) == sorted((end, total - dropped[end], dropped[end]) for end, total in totals.items())
+
+
 def test_long_rankings(spark, sliced):
     scores = spark.range(3000).selectExpr("0 AS board", "id AS key", "id % 2 AS score")
 
