@@ -27,11 +27,11 @@ def click_cap_early_warning(
     ten clicks and from whether that pace leaves enough of the day.
     """
     quota = click_quota(cap, utc_offset)
-    numbered = quota.number(read_clicks(spark, data_dir))
+    numbered = quota.earliest(read_clicks(spark, data_dir), max(cap, 10))
     days = numbered.groupBy(*quota.day_keys).agg(
         F.expr("min(ts) AS first_ts"),
         F.expr("min(ts) FILTER (WHERE event_no = 10) AS tenth_ts"),
-        F.expr("bool_or(NOT passes) AS label"),
+        F.expr(f"max(event_no) > {quota.allowed} AS label"),
     )
     cases = materialize(days.where("tenth_ts IS NOT NULL"), "click-cases")
 

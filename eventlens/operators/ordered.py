@@ -134,13 +134,13 @@ class Ordered:
             merge=newest.format("concat(coalesce({outside}, array()), {inside})"),
         )
         rows = self._rows.withColumn(name, scan.value)
-        backwards = self._window(self._slice_keys, ", ".join(f"`{column}` DESC" for column in self._order))
+        backwards = _window(self._slice_keys, ", ".join(f"`{column}` DESC" for column in self._order))
         tails = rows.selectExpr("*", f"row_number() OVER ({backwards}) AS _from_end").where(f"_from_end <= {length}")
         return self._gather(rows, tails, {name: scan})
 
     def _gather(self, rows: DataFrame, to_total: DataFrame, scans: Mapping[str, Scan]) -> "Ordered":
         """Replace each scan's value column by its result; ``to_total`` holds the rows a slice total needs."""
-        scanned = rows.withColumns(_running(scans, self._window(self._slice_keys, name_list(self._order))))
+        scanned = rows.withColumns(_running(scans, _window(self._slice_keys, name_list(self._order))))
         if self._is_hot is None:
             return replace(self, _rows=scanned)
 
@@ -150,7 +150,7 @@ class Ordered:
             to_total.where(self._is_hot)
             .groupBy(*self._slice_keys)
             .agg(*totals)
-            .withColumns(_running(scans, self._window(self._keys, "_slice")))
+            .withColumns(_running(scans, _window(self._keys, "_slice")))
             .select(F.struct(*self._slice_keys).alias("_of_slice"), F.struct(*scans).alias("_outside"))
         )
         merged = {
@@ -163,9 +163,25 @@ class Ordered:
     def _slice_keys(self) -> tuple[str, ...]:
         return self._keys if self._is_hot is None else (*self._keys, "_slice")
 
-    @staticmethod
-    def _window(partition: Sequence[str], order: str) -> str:
-        return f"PARTITION BY {name_list(partition)} ORDER BY {order}" if partition else f"ORDER BY {order}"
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1 in a new column."""
+    return Ordered.by(rows, keys, order).scan(**{name: count_before()}).derive(**{name: f"{name} + 1"}).rows
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, limit: int) -> DataFrame:
+    """Each key's first ``limit`` rows, numbered from 1 in a new column.
+
+    For a small limit no slices are needed, as Spark cuts every key down to it before the shuffle.
+    """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(rows, keys, order, name).where(f"{name} <= {limit}")
+    numbered = rows.selectExpr("*", f"row_number() OVER ({_window(keys, name_list(order))}) AS {name}")
+    return numbered.where(f"{name} <= {limit}").withColumn(name, F.expr(f"bigint({name})"))
+
+
+def _window(partition: Sequence[str], order: str) -> str:
+    return f"PARTITION BY {name_list(partition)} ORDER BY {order}" if partition else f"ORDER BY {order}"
 
 
 def _running(scans: Mapping[str, Scan], window: str) -> dict[str, Column]:

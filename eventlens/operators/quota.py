@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import SHOP_UTC_OFFSET, day_start
 from eventlens.operators.joins import lookup
-from eventlens.operators.ordered import Ordered, count_before
+from eventlens.operators.ordered import EVENT_ORDER, first_rows, number_rows
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,25 @@ class DailyQuota:
 
         ``used`` holds the ``event_count`` that each key and day had reached before these events.
         """
-        numbered = Ordered.by(self.with_day(events), self.day_keys).scan(event_no=count_before())
-        numbered = numbered.derive(event_no="event_no + 1").rows
+        numbered = number_rows(self.with_day(events), self.day_keys, EVENT_ORDER, "event_no")
         if used is not None:
             continued = lookup(numbered, used.select(*self.day_keys, "event_count"), self.day_keys, "left")
             event_no = F.expr("event_no + coalesce(event_count, 0)")
             numbered = continued.withColumn("event_no", event_no).drop("event_count")
         return numbered.withColumn("passes", F.expr(f"event_no <= {self.allowed}"))
 
+    def earliest(self, events: DataFrame, limit: int) -> DataFrame:
+        """The first ``limit`` events of each key and day, with ``day_start`` and ``event_no``."""
+        return first_rows(self.with_day(events), self.day_keys, EVENT_ORDER, "event_no", limit)
+
     def passing(self, events: DataFrame) -> DataFrame:
         """The events within the quota."""
-        return self.number(events).where("passes").select(*events.columns)
+        return self.earliest(events, self.allowed).select(*events.columns)
+
+    def breaches(self, events: DataFrame) -> DataFrame:
+        """``keys..., day_start, seq, ts`` of the first event over the quota."""
+        first_over = self.earliest(events, self.allowed + 1).where(f"event_no > {self.allowed}")
+        return first_over.select(*self.day_keys, "seq", "ts")
 
     def usage(self, events: DataFrame) -> DataFrame:
         """``keys..., day_start, passed, dropped``. Counting needs no order, so this is a plain aggregate."""
@@ -57,10 +65,3 @@ class DailyQuota:
             F.expr(f"least(count(*), {self.allowed}) AS passed"),
             F.expr(f"greatest(count(*) - {self.allowed}, 0) AS dropped"),
         )
-
-    def breaches(self, events: DataFrame) -> DataFrame:
-        """``keys..., day_start, seq, ts, dropped``: the first event over the quota and how many were."""
-        over = self.number(events).where("NOT passes")
-        return over.groupBy(*self.day_keys).agg(
-            F.expr("min_by(seq, event_no) AS seq"), F.expr("min(ts) AS ts"), F.expr("count(*) AS dropped")
-        )

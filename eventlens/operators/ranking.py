@@ -6,11 +6,11 @@ Every ranking runs from 1 by score descending, then key ascending, so ties have
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import Windows, utc_text
-from eventlens.operators.ordered import Ordered, count_before
+from eventlens.operators.ordered import first_rows, number_rows
 from eventlens.operators.windows import per_window, split_spans
 
 # The overlap, in windows per event, beyond which a second pruning pass saves more than its shuffle costs.
@@ -19,8 +19,7 @@ _LONG_STRETCH = 32
 
 def rank_all(rows: DataFrame, groups: Sequence[str], score: str, key: str) -> DataFrame:
     """Add ``rank`` to every row. A large group is ranked in parallel slices."""
-    ordered = Ordered.by(rows.withColumn("_descending", -F.col(score)), groups, ["_descending", key])
-    return ordered.scan(rank=count_before()).derive(rank="rank + 1").rows.drop("_descending")
+    return number_rows(_negated(rows, score), groups, ["_negated", key], "rank").drop("_negated")
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], score: str, key: str, n: int) -> DataFrame:
@@ -28,12 +27,8 @@ def top_n(rows: DataFrame, groups: Sequence[str], score: str, key: str, n: int)
 
     Spark cuts each input partition down to ``n`` rows per group before it shuffles them.
     """
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = rank_all(rows, groups, score, key)
-    else:
-        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc(score), key)))
     others = [name for name in rows.columns if name not in (*groups, key)]
-    return ranked.where(f"rank <= {n}").select(*groups, F.expr("bigint(rank) AS rank"), key, *others)
+    return first_rows(_negated(rows, score), groups, ["_negated", key], "rank", n).select(*groups, "rank", key, *others)
 
 
 def top_per_window(stretches: DataFrame, windows: Windows, score: str, key: str, n: int) -> DataFrame:
@@ -72,6 +67,10 @@ def net_rows(changelog: DataFrame) -> DataFrame:
     return _balances(changelog).where("balance > 0").drop("balance")
 
 
+def _negated(rows: DataFrame, score: str) -> DataFrame:
+    return rows.selectExpr("*", f"-`{score}` AS _negated")
+
+
 def _balances(changelog: DataFrame) -> DataFrame:
     columns = [name for name in changelog.columns if name != "is_add"]
     return changelog.groupBy(*columns).agg(F.expr("sum(IF(is_add, 1, -1)) AS balance"))

@@ -57,7 +57,9 @@ def click_blacklist_warnings(
     spark: SparkSession, data_dir: str, *, cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC_OFFSET
 ) -> DataFrame:
     """One warning for each user, ad and day that reached the cap, at the first dropped click."""
-    return click_quota(cap, utc_offset).breaches(read_clicks(spark, data_dir)).select("*", blacklist_message(cap))
+    quota, clicks = click_quota(cap, utc_offset), read_clicks(spark, data_dir)
+    losses = quota.usage(clicks).where("dropped > 0").drop("passed")
+    return quota.breaches(clicks).join(losses, quota.day_keys).select("*", blacklist_message(cap))
 
 
 def ad_fraud_impact(

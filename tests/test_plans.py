@@ -44,6 +44,11 @@ def test_sequence_rules_shuffle_once_and_stay_in_the_jvm(spark, sample_data, pla
     assert not re.search("Join|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(("name", "limit"), [("click_blacklist_warnings", 100), ("top_ads_by_province", 99)])
+def test_clicks_far_beyond_the_cap_are_not_shuffled(spark, sample_data, plan_of, name, limit):
+    assert f"row_number(), {limit}, Partial" in plan_of(REPORTS[name](spark, sample_data))
+
+
 def test_a_line_is_split_once(spark, sample_data, plan_of):
     events = BEHAVIOR.events(LOG_LINES.read(spark, sample_data)).where("behavior = 'pv'")
 
