@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from eventlens.functions.columns import Expression, as_column, name_list, quoted
 
@@ -192,14 +193,21 @@ def _running(scans: Mapping[str, Scan], window: str) -> dict[str, Column]:
 class _Cuts:
     """The sorted positions at which slices start, and the hashes of the keys that have any."""
 
-    positions: Column
+    positions_json: str
+    positions_type: ArrayType
     count: int
     hot_keys: list[int]
 
     def number_slices(self, rows: DataFrame, position: str, is_hot: Column) -> DataFrame:
         """Add ``_slice``: the number of cuts at or before the row's position, or null if its key has none."""
         # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
-        search = rows.withColumns({"_cuts": self.positions, "_at": F.expr(position), "_found": F.when(is_hot, 0)})
+        search = rows.withColumns(
+            {
+                "_cuts": F.from_json(F.lit(self.positions_json), self.positions_type),
+                "_at": F.expr(position).cast(self.positions_type.elementType),
+                "_found": F.when(is_hot, 0),
+            }
+        )
         for bit in reversed(range(self.count.bit_length())):
             further = f"_found + {1 << bit}"
             search = search.withColumn("_found", F.expr(f"IF(get(_cuts, {further} - 1) <= _at, {further}, _found)"))
@@ -234,4 +242,4 @@ def _sample_cuts(rows: DataFrame, position: str, row_id: str) -> _Cuts | None:
     )
     found = cuts.selectExpr("to_json(positions)", "size(positions)", "array_distinct(positions._key)").first()
     positions, count, hot_keys = found
-    return _Cuts(F.from_json(F.lit(positions), cuts.schema["positions"].dataType), count, hot_keys) if count else None
+    return _Cuts(positions, cuts.schema["positions"].dataType.toNullable(), count, hot_keys) if count else None
