@@ -201,17 +201,18 @@ class _Cuts:
     def number_slices(self, rows: DataFrame, position: str, is_hot: Column) -> DataFrame:
         """Add ``_slice``: the number of cuts at or before the row's position, or null if its key has none."""
         # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
+        # The two one-row generators fence it in: the optimizer would otherwise copy it into every branch of a
+        # union, and expand its steps into one exponentially long join key.
         search = rows.withColumns(
             {
                 "_cuts": F.from_json(F.lit(self.positions_json), self.positions_type),
-                "_at": F.expr(position).cast(self.positions_type.elementType),
+                "_at": F.explode(F.array(F.expr(position)).cast(self.positions_type)),
                 "_found": F.when(is_hot, 0),
             }
         )
         for bit in reversed(range(self.count.bit_length())):
             further = f"_found + {1 << bit}"
             search = search.withColumn("_found", F.expr(f"IF(get(_cuts, {further} - 1) <= _at, {further}, _found)"))
-        # Without this one-row generator, the optimizer would expand the steps into one exponentially long join key.
         return search.selectExpr(*quoted(rows.columns), "explode(array(_found)) AS _slice")
 
 
