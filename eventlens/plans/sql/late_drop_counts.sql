@@ -1,5 +1,6 @@
 WITH clocked AS (
-    SELECT ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock FROM ($stored_views)
+    SELECT ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM ($stored_views)
 )
 SELECT window_end, count(*) FILTER (clock IS NULL OR clock < window_end) AS kept,
     count(*) FILTER (clock >= window_end) AS dropped

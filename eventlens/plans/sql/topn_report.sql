@@ -1,5 +1,6 @@
 SELECT window_end,
-    repeat('-', 16) || strftime(make_timestamp(window_end * 1000000), '%Y-%m-%d %H:%M:%S.0') || repeat('-', 16) || chr(10)
+    repeat('-', 16) || strftime(make_timestamp(window_end * 1000000), '%Y-%m-%d %H:%M:%S.0') || repeat('-', 16)
+        || chr(10)
     || string_agg('Top' || rank || ' ItemId:' || item_id || ' Count:' || cnt || chr(10), '' ORDER BY rank) AS report
 FROM ($hot_items)
 GROUP BY window_end
