@@ -22,16 +22,20 @@ CASE_OUTCOMES = {
 
 
 def join_receipts(
-    job: Job, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER, wait: int = ORDER.disorder
+    job: Job, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER, wait: int = ORDER.disorder, parts: int = 1
 ) -> DataFrame:
-    """Write every payment with every receipt of its transaction that is close enough in time to ``pairs``."""
+    """Write every payment with every receipt of its transaction that is close enough in time to ``pairs``.
+
+    Raise ``parts``, before the first run, if one transaction has very many rows within seconds.
+    """
     # After IS NOT NULL the column would be nullable only in batches with a time mark, and Spark
     # refuses join state whose schema changes.
     has_transaction = "coalesce(tx_id, '') != ''"
     payments = watermarked(job, payments_of(job.events(ORDER)).where(has_transaction), wait)
     receipts = watermarked(job, job.events(RECEIPT).where(has_transaction), wait)
     pairs = job.table(AppendTable, "pairs", PAIR_SCHEMA)
-    job.run(interval_join(payments, receipts, "tx_id", Interval(before, after)).selectExpr(*PAIR_COLUMNS), pairs.write)
+    joined = interval_join(payments, receipts, "tx_id", Interval(before, after), parts)
+    job.run(joined.selectExpr(*PAIR_COLUMNS), pairs.write)
     return pairs.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import all_filled, quoted
+from eventlens.functions.hashing import salt
 from eventlens.operators.ordered import Ordered, count_before, following, previous
 
 # An interval join's time buckets are this many intervals wide: wider ones copy fewer left rows into
@@ -42,27 +43,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def interval_join(left: DataFrame, right: DataFrame, key: str, interval: Interval) -> DataFrame:
+def interval_join(left: DataFrame, right: DataFrame, key: str, interval: Interval, parts: int = 1) -> DataFrame:
     """Every left and right row of a key that lie within ``interval``, as the structs ``left`` and ``right``.
 
-    The join key includes a time bucket, which spreads a busy key over many tasks. Streams must have a
-    watermarked ``event_time`` column, so that Spark can let go of rows that can no longer match.
+    The join key includes a time bucket, which spreads a busy key over many tasks. For a key that is too
+    busy even within seconds, ``parts`` splits each bucket further, at the cost of that many copies of the
+    right side. Streams must have a watermarked ``event_time`` column, so that Spark can let go of rows that
+    can no longer match, and no null keys.
     """
     width = _INTERVALS_PER_BUCKET * (interval.before + interval.after + 1)
     earliest = f"ts - {interval.before}"
-    left_buckets = f"explode(sequence({earliest} - pmod({earliest}, {width}), ts + {interval.after}, {width}L))"
-    # Plain equality would imply a not-null filter, which Spark pushes below the watermarks of streams.
-    same_key = f"l.`{key}` <=> r.`{key}`" if left.isStreaming else f"l.`{key}` = r.`{key}`"
-    in_time = (
-        f"r.event_time >= l.event_time - INTERVAL {interval.before} SECONDS"
-        f" AND r.event_time <= l.event_time + INTERVAL {interval.after} SECONDS"
-        if left.isStreaming
-        else interval.holds("r.ts - l.ts")
-    )
-    pairs = left.selectExpr("*", f"{left_buckets} AS bucket").alias("l").join(
-        right.selectExpr("*", f"ts - pmod(ts, {width}) AS bucket").alias("r"),
-        F.expr(f"{same_key} AND l.bucket = r.bucket AND {in_time}"),
-    )
+    reach = f"sequence({earliest} - pmod({earliest}, {width}), ts + {interval.after}, {width}L)"
+    left = left.select("*", F.expr(f"explode({reach}) AS bucket"), salt("seq", parts))
+    right = right.selectExpr("*", f"ts - pmod(ts, {width}) AS bucket", f"explode(sequence(0L, {parts - 1}L)) AS salt")
+
+    if left.isStreaming:
+        # Plain equality would imply a not-null filter, which Spark pushes below the watermarks.
+        matches = (
+            f"l.`{key}` <=> r.`{key}` AND r.event_time >= l.event_time - INTERVAL {interval.before} SECONDS"
+            f" AND r.event_time <= l.event_time + INTERVAL {interval.after} SECONDS"
+        )
+    else:
+        matches = f"l.`{key}` = r.`{key}` AND {interval.holds('r.ts - l.ts')}"
+    pairs = left.alias("l").join(right.alias("r"), F.expr(f"l.bucket = r.bucket AND l.salt <=> r.salt AND {matches}"))
     return pairs.selectExpr("struct(l.*) AS left", "struct(r.*) AS right")
 
 

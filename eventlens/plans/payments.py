@@ -33,10 +33,14 @@ def payments_of(orders: DataFrame) -> DataFrame:
 
 
 def pay_receipt_interval_join(
-    spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
+    spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER, parts: int = 1
 ) -> DataFrame:
-    """Every payment with every receipt of its transaction that is close enough in time."""
-    return interval_join(*_read_both(spark, data_dir), "tx_id", Interval(before, after)).selectExpr(*PAIR_COLUMNS)
+    """Every payment with every receipt of its transaction that is close enough in time.
+
+    Raise ``parts`` if one transaction has very many rows within seconds.
+    """
+    pairs = interval_join(*_read_both(spark, data_dir), "tx_id", Interval(before, after), parts)
+    return pairs.selectExpr(*PAIR_COLUMNS)
 
 
 def reconcile_matched(

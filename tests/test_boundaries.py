@@ -55,7 +55,9 @@ def test_receipts_at_the_ends_of_the_interval_and_repeated(spark, tmp_path):
     receipts = [(str(gap), "card", 100 + gap) for gap in gaps] + [("twice", "card", 100)] * 2 + [(None, "card", 100)]
     data = write_tables(tmp_path, order_events=numbered(pays), receipt_events=numbered(receipts))
 
-    assert [row[0] for row in rows_of(payments.pay_receipt_interval_join(spark, data))] == ["-3", "5"] + ["twice"] * 4
+    for parts in (1, 4):
+        pairs = rows_of(payments.pay_receipt_interval_join(spark, data, parts=parts))
+        assert [pair[0] for pair in pairs] == ["-3", "5"] + ["twice"] * 4
     assert rows_of(payments.reconcile_matched(spark, data).select("pay_seq", "receipt_seq")) == [(2, 2), (3, 3), (6, 5)]
     unmatched = payments.pay_without_receipt(spark, data).select("tx_id", "nearest_gap")
     assert rows_of(unmatched) == [(None, None), ("-4", -4), ("6", 6), ("twice", 0)]

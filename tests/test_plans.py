@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -57,3 +58,10 @@ def test_a_line_is_split_once(spark, sample_data, plan_of):
 
 def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     assert scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "test")

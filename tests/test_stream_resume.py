@@ -61,7 +61,7 @@ CASES = [
     Case(orders.watch_order_status, "order_status_job", ("order",)),
     Case(orders.watch_carts, "stream_cart_abandonment", table=tables.BEHAVIOR_EVENTS),
     Case(orders.keep_order_states, "stream_order_state_table", table=tables.ORDER_EVENTS),
-    Case(payments.join_receipts, "pay_receipt_interval_join_job", ("order", "receipt")),
+    Case(payments.join_receipts, "pay_receipt_interval_join_job", ("order", "receipt"), parameters={"parts": 3}),
     Case(payments.reconcile_receipts, "pay_receipt_reconcile_job", ("order", "receipt")),
 ]
 

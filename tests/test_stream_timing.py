@@ -146,6 +146,19 @@ def test_an_idle_order_feed_times_out_after_a_mark(spark, tmp_path):
     ]
 
 
+def test_the_interval_join_releases_its_rows_at_the_end_of_input(spark, tmp_path):
+    bench = Bench(spark, tmp_path, payments.join_receipts, "order")
+
+    def waiting_payments():
+        reader = spark.read.format("statestore").option("joinSide", "left")
+        return reader.load(f"{tmp_path}/out/_checkpoint/queries/main").count()
+
+    assert bench.run("1,pay,a,10", "2,pay,b,10", "3,pay,,10") == []
+    assert waiting_payments() == 2
+    assert bench.run("a,card,12", ",card,10", feed="receipt", mode=Mode.FINISH) == [("a", 1, 1, 10, 4, "card", 12)]
+    assert waiting_payments() == 0
+
+
 def test_reconciliation_waits_for_the_slower_feed(spark, tmp_path):
     bench = Bench(spark, tmp_path, payments.reconcile_receipts, "order")
 
