@@ -28,7 +28,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     stars = materialize(lookup(pairs, anchors, ["hub"]).drop("hub"), "stars")
 
     members = stars.groupBy(F.expr("member AS node")).agg(F.expr("count_if(member = anchor) AS hubs"))
-    labelled = lookup(members, _component_labels(stars.toDF("a", "b")), ["node"], "left")
+    labelled = lookup(members, component_labels(stars.toDF("a", "b")), ["node"], "left")
     labelled = materialize(labelled.withColumn("label", F.expr("coalesce(label, node)")), "components")
     groups = labelled.groupBy("label").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS members"), F.expr("sum(hubs) AS hubs")
@@ -36,8 +36,8 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     return lookup(labelled.selectExpr("node AS member", "label"), groups, ["label"]).drop("label")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """``node, label``, with one label per component, by randomised contraction.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` for the ends of edges ``a, b``, with one label per component, by randomised contraction.
 
     Every node takes the name of the first node of its neighbourhood in a random order, and nodes of one
     name merge, until no edge is left (Bögeholz, Brand and Todor, "In-database connected component
