@@ -5,40 +5,57 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, HOUR
 from eventlens.models import CUTOFF
+from eventlens.session import materialize
 from eventlens.sources.events import read_views
 
 # A day counts this much less than the day after it.
 _DAILY_DECAY = 0.9
-# A day with less than this share of the busiest day's views is an outage or holds only stray times.
-_MIN_DAY_SHARE = 0.05
 
 
-def page_view_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: int = CUTOFF, history_days: int = 28
-) -> DataFrame:
+def page_view_forecast(spark: SparkSession, data_dir: str, *, cutoff: int = CUTOFF) -> DataFrame:
     """The ``forecast`` page views of each of the 24 hours from ``cutoff``, beside the ``actual`` ones.
 
-    An hour's forecast is the weighted mean of the same hour on the preceding days, or of all hours if the
-    history does not reach back a whole day.
+    An hour's forecast is the weighted median of the same hour on all earlier days with views. A day weighs more
+    the closer it is to the last such day, and the more of its hours were busy, so neither a burst nor a stray time
+    sways the result. An hour of which little is known gets the median of all hours.
     """
-    start, hour_count = cutoff - history_days * DAY, (history_days + 1) * 24
-    views = read_views(spark, data_dir).where(f"ts >= {start} AND ts < {cutoff + DAY}")
-    counts = views.groupBy(F.expr(f"(ts - {start}) div {HOUR} AS hour")).agg(F.expr("count(*) AS views"))
-
-    # From here on there is one row per hour of the history, however much traffic there was.
-    hours = (
-        spark.range(hour_count, numPartitions=1)
-        .toDF("hour")
-        .join(counts, "hour", "left")
-        .selectExpr("hour", f"{history_days} - hour div 24 AS days_ago", "coalesce(views, 0) AS views")
-        .selectExpr("*", "IF(days_ago > 0, sum(views) OVER (PARTITION BY days_ago), 0) AS day_views")
-        .selectExpr("*", f"day_views > {_MIN_DAY_SHARE} * max(day_views) OVER () AS is_usual")
-        .selectExpr("*", "min(IF(is_usual AND views > 0, hour, NULL)) OVER () AS first_hour")
-        .selectExpr("*", f"IF(is_usual AND hour >= first_hour, pow({_DAILY_DECAY}, days_ago), NULL) AS weight")
+    views = read_views(spark, data_dir).where(f"ts < {cutoff + DAY}")
+    placed = views.selectExpr("ts", f"pmod(pmod(ts, {DAY}) - {cutoff}, {DAY}) AS second")
+    hours = placed.groupBy(F.expr(f"(ts - second - {cutoff}) div {DAY} AS day"), F.expr(f"second div {HOUR} AS slot"))
+    # From here on there is one row per hour, however much traffic there was.
+    hours = materialize(hours.agg(F.expr("count(*) AS views")), "hourly-views")
+    observed = _observations(hours.where("day < 0"))
+
+    # Each median starts from a guess that weighs as much as a day with a single view.
+    nothing = spark.sql("SELECT 0L AS slot, 0L AS views, 1D AS weight")
+    overall = _medians(observed.withColumn("slot", F.lit(0)).unionByName(nothing))
+    guesses = overall.selectExpr("explode(sequence(0L, 23L)) AS slot", "views", "1D AS weight")
+    actual = hours.where("day = 0").selectExpr("slot", "views AS actual")
+    return _medians(observed.unionByName(guesses)).join(actual, "slot", "left").selectExpr(
+        f"{cutoff} + (slot + 1) * {HOUR} AS window_end", "coalesce(actual, 0) AS actual", "double(views) AS forecast"
     )
-    slots = hours.groupBy(F.expr("hour % 24 AS slot")).agg(
-        F.expr("sum(views) FILTER (WHERE days_ago = 0) AS actual"), F.expr("sum(weight * views) / sum(weight) AS usual")
+
+
+def _observations(hours: DataFrame) -> DataFrame:
+    """``slot, views, weight`` per hour. An hour without views counts as 0, unless it adjoins a day without any."""
+    days = hours.groupBy("day").agg(
+        F.expr("map_from_entries(collect_list(struct(slot, views))) AS by_slot"),
+        F.expr("min(slot) AS first_slot"),
+        F.expr("max(slot) AS last_slot"),
+        F.expr("sum(floor(log2(1.5D + views))) AS evidence"),
     )
-    return slots.selectExpr(
-        f"{cutoff} + (slot + 1) * {HOUR} AS window_end", "actual", "coalesce(usual, avg(usual) OVER (), 0) AS forecast"
+    spans = days.selectExpr(
+        "by_slot",
+        "IF(lag(day) OVER (ORDER BY day) = day - 1, 0, first_slot) AS first_slot",
+        "IF(lead(day, 1, 0) OVER (ORDER BY day) = day + 1, 23, last_slot) AS last_slot",
+        f"evidence * pow({_DAILY_DECAY}, max(day) OVER () - day) AS weight",
     )
+    slots = spans.selectExpr("explode(sequence(first_slot, last_slot)) AS slot", "by_slot", "weight")
+    return slots.selectExpr("slot", "coalesce(by_slot[slot], 0) AS views", "weight")
+
+
+def _medians(observed: DataFrame) -> DataFrame:
+    """Per ``slot``, the least ``views`` that half of the weight does not exceed."""
+    share = "sum(weight) OVER (PARTITION BY slot ORDER BY views, weight) / sum(weight) OVER (PARTITION BY slot)"
+    ranked = observed.selectExpr("slot", "views", f"{share} AS share")
+    return ranked.where("share >= 0.5").groupBy("slot").agg(F.expr("min(views) AS views"))

@@ -160,6 +160,15 @@ def test_the_forecast_from_a_short_history_with_stray_times(spark, tmp_path, hou
     assert [hour[2] for hour in rows_of(page_view_forecast(spark, data))] == pytest.approx([forecast] * 24)
 
 
+@pytest.mark.parametrize(("silent_days", "burst_days_ago"), [(29, None), (0, 20), (0, 1)])
+def test_the_forecast_after_a_long_silence_or_a_burst(spark, tmp_path, silent_days, burst_days_ago):
+    times = [CUTOFF - silent_days * DAY - 1 - hour * HOUR for hour in range(7 * 24)] * 10
+    times += [CUTOFF - burst_days_ago * DAY] * 5000 if burst_days_ago else []
+    data = write_tables(tmp_path, behavior_events=behavior((1, 1, 1, "pv", ts) for ts in times))
+
+    assert [hour[2] for hour in rows_of(page_view_forecast(spark, data))] == [10] * 24
+
+
 def test_login_scores_match_a_plain_loop(spark, sliced, awkward_rows, awkward_data):
     expected, histories = {}, defaultdict(list)
     usable = [row for row in awkward_rows["login_events"] if row[1] is not None and row[4] is not None]
