@@ -1,4 +1,4 @@
-"""Hashes that place a row in a partial count or a user in a bitmap."""
+"""Hashes that place a row in a partial count or a bucket, or a user in a bitmap."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # An hour's visitor bitmap has 2^30 positions, and the digit hash works in base 32.
 BITMAP_BITS = 1 << 30
 DIGIT_BASE = 32
+# How many buckets a job's state has unless it is told otherwise.
+STATE_BUCKETS = 8
 
 
 def salt(row_id: str, parts: int) -> Column:
@@ -35,3 +37,10 @@ def bitmap_position(member: str, method: str) -> Column:
     if method not in methods:
         raise ValueError(f"Unknown bitmap hash {method!r}; choose from {sorted(methods)}")
     return methods[method](member)
+
+
+def bucket_of(key: str, buckets: int) -> str:
+    """SQL for the hash bucket under which a job files its state for a key."""
+    if buckets < 1:
+        raise ValueError(f"There must be at least one bucket, not {buckets}")
+    return f"pmod(xxhash64({key}), {buckets})"

@@ -98,7 +98,7 @@ def keep_order_states(job: Job) -> DataFrame:
         "last_event.ts AS last_ts",
         "event_count",
     )
-    orders = job.table(UpsertTable, "orders", changed.schema, keys=["order_id"], compact_every=None)
+    orders = job.table(UpsertTable, "orders", changed.schema, keys=["order_id"], tiered=True)
     job.run(changed, orders.write, output_mode="update")
     return orders.read()
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.functions.times import MINUTE, Windows
+from eventlens.functions.times import DAY, MINUTE, Windows
 from eventlens.operators.ranking import top_per_window
 from eventlens.operators.windows import per_window
 from eventlens.plans.urls import TOP, URL_WINDOWS, url_leaderboards
@@ -58,8 +58,9 @@ def track_revisions(
 
 
 def _revisable(job: Job, name: str, columns: str, *keys: str) -> UpsertTable:
-    """An output keyed by window. Most rows are written once and stay, so compaction would gain nothing."""
-    return job.table(UpsertTable, name, f"window_end BIGINT, {columns}", keys=["window_end", *keys], compact_every=None)
+    """An output keyed by window and filed by day. Closed windows sink into folders that are seldom rewritten."""
+    layout = {"keys": ["window_end", *keys], "partitions": {"day": f"window_end div {DAY}"}, "tiered": True}
+    return job.table(UpsertTable, name, f"window_end BIGINT, {columns}", **layout)
 
 
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ table has one writer at a time, which removes superseded batches only if it wrot
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.files import Folder
 from eventlens.functions.columns import Expression, as_column, quoted
@@ -23,6 +23,8 @@ COMPACT_EVERY = 16
 _DESCRIPTION = "_table.json"
 _COMPACTED = "_COMPACTED"
 _COMPACTED_BATCHES = f"batch=*/{_COMPACTED}"
+# How Spark spells null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class BatchTable:
@@ -38,14 +40,19 @@ class BatchTable:
         """What a reader needs to know besides the kind of table and its schema."""
         return {}
 
-    def _stage(self, rows: DataFrame, *partition_by: str) -> str:
+    def _stage(self, rows: DataFrame, **partitions: str) -> str:
         if not self.folder.has(_DESCRIPTION):
             description = {"kind": type(self).__name__, "schema": self.schema.jsonValue(), **self._read_options()}
             self.folder.publish_text(_DESCRIPTION, json.dumps(description))
         # A repeated batch is written too, as a stream commits its state only if the batch is computed.
         staged = self.folder.stage()
-        writer = self._shaped(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).parquet(self.folder.child(staged))
+        rows = self._shaped(rows)
+        if partitions:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in partitions.items()})
+            rows = rows.hint("rebalance", *partitions)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partitions).parquet(self.folder.child(staged))
         return staged
 
     def _publish(self, staged: str, name: str) -> None:
@@ -55,16 +62,14 @@ class BatchTable:
             print(self.folder.child(name))
             self._shaped(self._scan([name])).show(truncate=False)
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, names: Sequence[str], *folder_columns: str) -> DataFrame:
+        schema = StructType([*self.schema, *(StructField(name, LongType()) for name in folder_columns)])
         if not names:
             # The limit lets the optimizer see that there are no rows, and drop the joins and unions with them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self.folder.child(name) for name in names))
 
-    def _scan_all(self) -> DataFrame:
-        return self._scan([""] if self.folder.has(_DESCRIPTION) else [])
-
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*quoted(self.schema.names))
 
@@ -85,10 +90,7 @@ class AppendTable(BatchTable):
         self.write(rows, f"load-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
-        return self._shaped(self._scan_all())
-
-    def read_batch(self, batch_id: int | str) -> DataFrame:
-        return self._shaped(self._scan([f"batch={batch_id}"]))
+        return self._shaped(self._scan([""] if self.folder.has(_DESCRIPTION) else []))
 
 
 class SnapshotTable(BatchTable):
@@ -97,7 +99,7 @@ class SnapshotTable(BatchTable):
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish a new version; without a ``batch_id`` it follows the latest one."""
         earlier = self.folder.numbers("version-*", batch_id)
-        version = batch_id if batch_id is not None else max(earlier, default=-1) + 1
+        version = self.next_version() if batch_id is None else batch_id
         self._publish(self._stage(rows), f"version-{version}")
         # The version before this one stays for readers in flight and for a retry of this batch.
         for superseded in earlier[:-1]:
@@ -107,12 +109,23 @@ class SnapshotTable(BatchTable):
         """The latest version, or the latest before a batch."""
         return self._scan([f"version-{version}" for version in self.folder.numbers("version-*", before)[-1:]])
 
+    def next_version(self) -> int:
+        return max(self.folder.numbers("version-*"), default=-1) + 1
+
+    def versions(self) -> Iterator[DataFrame]:
+        """The versions that are still stored, newest first."""
+        return (self._scan([f"version-{version}"]) for version in reversed(self.folder.numbers("version-*")))
+
 
 class UpsertTable(BatchTable):
     """One row per key: a batch holds the changed rows, and the latest batch of each key wins.
 
-    With ``compact_every``, every so many batches hold the whole table and supersede the ones before.
-    That suits tables whose rows are rewritten often or expire.
+    A read never takes more than ``compact_every`` batch folders, since the next batch then absorbs those before it.
+    By default it absorbs all of them, which suits small tables whose rows expire. A ``tiered`` table leaves out old
+    folders that already stand for many more batches, so that a row is rewritten only a few times in its life.
+
+    ``partitions`` names BIGINT expressions on the keys, such as a day or a hash bucket. Each batch is filed by
+    them, and a read for some keys opens only their partitions.
     """
 
     def __init__(
@@ -122,55 +135,79 @@ class UpsertTable(BatchTable):
         schema: StructType | str,
         *,
         keys: Sequence[str],
-        compact_every: int | None = COMPACT_EVERY,
+        partitions: Mapping[str, str] | None = None,
+        tiered: bool = False,
+        compact_every: int = COMPACT_EVERY,
         echo: bool = False,
     ):
         super().__init__(spark, path, schema, echo=echo)
         self.keys = list(keys)
+        self.partitions = dict(partitions or {})
+        self.tiered = tiered
         self.compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int | None = None, keep: Expression = "true") -> None:
-        """Insert or replace ``rows``. Compaction leaves out the rows that fail ``keep``."""
-        current = self._current_batches(batch_id) if self.compact_every or batch_id is None else []
+        """Insert or replace ``rows``. A batch that absorbs all others leaves out the rows that fail ``keep``."""
+        current = self._current_batches(batch_id)
         if batch_id is None:
             batch_id = max(current, default=-1) + 1
-        if not self.compact_every or len(current) < self.compact_every:
-            self._publish(self._stage(rows), f"batch={batch_id}")
+        if len(current) < self.compact_every:
+            self._publish(self._stage(rows, **self.partitions), f"batch={batch_id}")
             return
 
-        history = self._shaped(rows).withColumn("batch", F.lit(batch_id)).unionByName(self._history(current))
-        staged = self._stage(self._latest(history).where(as_column(keep)))
-        self.folder.write_text(f"{staged}/{_COMPACTED}", "")
+        absorbed = _newest_tier(current, batch_id) if self.tiered else current
+        history = self._history(absorbed).select(*self.schema.names, "batch")
+        merged = self._latest(self._shaped(rows).withColumn("batch", F.lit(batch_id)).unionByName(history))
+        staged = self._stage(merged.where(as_column(keep)) if absorbed == current else merged, **self.partitions)
+        untouched = current[: len(current) - len(absorbed)]
+        self.folder.write_text(f"{staged}/{_COMPACTED}", " ".join(map(str, untouched)))
         self._publish(staged, f"batch={batch_id}")
-        # The batches just compacted stay for readers in flight and for a retry of this batch.
-        for superseded in self.folder.numbers("batch=*", current[0]):
+        # The batches just absorbed stay for readers in flight and for a retry of this batch.
+        for superseded in set(self.folder.numbers("batch=*", batch_id)) - set(current):
             self.folder.discard(f"batch={superseded}")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``matching`` holds key columns to look for."""
-        if before is None and not self.folder.count(_COMPACTED_BATCHES):
-            batch_count, history = self.folder.count("batch=*"), self._scan_all()
-        else:
-            current = self._current_batches(before)
-            batch_count, history = len(current), self._history(current)
-        if batch_count and matching is not None:
+        """The current rows, or those before a batch.
+
+        ``matching`` holds key columns to look for, among them all that the partitions depend on.
+        """
+        current = self._current_batches(before)
+        history = self._history(current)
+        if current and matching is not None:
+            if self.partitions:
+                touched = matching.selectExpr(*(f"collect_set({sql})" for sql in self.partitions.values())).first()
+                for name, values in zip(self.partitions, touched):
+                    history = history.where(F.col(name).isin(values))
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted")).distinct()
             history = history.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        return self._shaped(self._latest(history) if batch_count > 1 else history)
+        return self._shaped(self._latest(history) if len(current) > 1 else history)
 
     def _read_options(self) -> dict:
         return {"keys": self.keys}
 
     def _current_batches(self, before: int | None) -> list[int]:
-        since = max(self.folder.numbers(_COMPACTED_BATCHES, before), default=0)
-        return [number for number in self.folder.numbers("batch=*", before) if number >= since]
+        """The last compacted batch and all after it, preceded by the older ones that its marker file lists."""
+        numbers = self.folder.numbers("batch=*", before)
+        for last in self.folder.numbers(_COMPACTED_BATCHES, before)[-1:]:
+            untouched = map(int, self.folder.read_text(f"batch={last}/{_COMPACTED}").split())
+            return [*untouched, last, *(number for number in numbers if number > last)]
+        return numbers
 
     def _history(self, batches: Sequence[int]) -> DataFrame:
-        return self._scan([f"batch={number}" for number in batches])
+        return self._scan([f"batch={number}" for number in batches], "batch", *self.partitions)
 
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch").alias(name) for name in self.schema.names if name not in self.keys]
-        return history.groupBy(*self.keys).agg(*values)
+        return history.groupBy(*self.keys).agg(F.max("batch").alias("batch"), *values)
+
+
+def _newest_tier(batches: list[int], batch_id: int) -> list[int]:
+    """The newest of ``batches``, back to one that stands for over twice as many batches as have followed it."""
+    for place in reversed(range(len(batches) - 1)):
+        stands_for = batches[place] - (batches[place - 1] if place else -1)
+        if stands_for > 2 * (batch_id - batches[place]):
+            return batches[place + 1 :]
+    return batches
 
 
 class DailyTable(BatchTable):
@@ -178,15 +215,48 @@ class DailyTable(BatchTable):
 
     def write(self, rows: DataFrame, batch_id: int | str) -> DataFrame:
         """Append a batch, and return all stored rows of the days that it touches."""
-        staged = self._stage(rows, "day_start")
-        days = [name.rpartition("/")[2] for name in self.folder.names(f"{staged}/day_start=*")]
-        for day in days:
+        staged = self._stage(rows, day_start="day_start")
+        days = self._days_in(f"{staged}/")
+        self._publish_days(staged, days, batch_id)
+        return self.read(days)
+
+    def read(self, days: Sequence[int | None] | None = None) -> DataFrame:
+        """All rows, or those of some days."""
+        return self._shaped(self._scan(self._current_batches(self.days() if days is None else days)))
+
+    def days(self) -> list[int | None]:
+        return self._days_in("")
+
+    def merge_files(self, days: Sequence[int | None], max_batches: int = 1) -> None:
+        """Rewrite each of the days that has more than ``max_batches`` as one batch, which lists those it replaces."""
+        crowded = [day for day in days if len(self._current_batches([day])) > max_batches]
+        if not crowded:
+            return
+        staged = self._stage(self.read(crowded), day_start="day_start")
+        for day in map(_day_folder, crowded):
+            self.folder.write_text(f"{staged}/{day}/{_COMPACTED}", " ".join(self.folder.names(f"{day}/batch=*")))
+        self._publish_days(staged, crowded, f"merged-{uuid.uuid4().hex}")
+
+    def _days_in(self, prefix: str) -> list[int | None]:
+        values = (name.rpartition("=")[2] for name in self.folder.names(f"{prefix}day_start=*"))
+        return [None if value == _NULL_PARTITION else int(value) for value in values]
+
+    def _current_batches(self, days: Sequence[int | None]) -> list[str]:
+        batches = []
+        for day in map(_day_folder, days):
+            markers = map(self.folder.read_text, self.folder.names(f"{day}/{_COMPACTED_BATCHES}"))
+            replaced = set(" ".join(markers).split())
+            batches += (name for name in self.folder.names(f"{day}/batch=*") if name not in replaced)
+        return batches
+
+    def _publish_days(self, staged: str, days: Sequence[int | None], batch_id: int | str) -> None:
+        for day in map(_day_folder, days):
             self.folder.publish(f"{staged}/{day}", f"{day}/batch={quote(str(batch_id), safe='')}")
         self.folder.discard(staged)
-        return self._shaped(self._scan(days))
 
-    def read(self) -> DataFrame:
-        return self._shaped(self._scan(self.folder.names("day_start=*")))
+
+def _day_folder(day: int | None) -> str:
+    return f"day_start={_NULL_PARTITION if day is None else day}"
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:

@@ -11,8 +11,9 @@ from eventlens.sources.tables import file_stream
 
 
 def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of each new file, exactly as written, with their ``feed`` and the file ``block`` they came from.
+    """The lines of each new file, with their ``feed`` and the file ``block`` they came from.
 
+    Lines are as written, except that a byte order mark at the very start of a file is not part of its first line.
     Files must appear whole, by a rename from elsewhere or from a name that starts with ``_`` or ``.``.
     """
     lines = file_stream(spark, files_per_batch).text(f"{landing}/*")
@@ -26,9 +27,11 @@ def stream_landed_lines(spark: SparkSession, landing: str, files_per_batch: int
 
 def append_in_order(landed: DataFrame, lines: AppendTable, batch_id: int) -> None:
     """Append one batch of landed lines, with a ``seq`` that rises with file age, file name and place in the file."""
-    earlier = reversed(lines.folder.numbers("batch=*", batch_id))
-    last_seqs = (lines.read_batch(number).selectExpr("max(seq)").first()[0] for number in earlier)
-    last_seq = next((seq for seq in last_seqs if seq is not None), 0)
+    note = f"_last_seq/{batch_id - 1}"
+    if lines.folder.has(note):
+        last_seq = int(lines.folder.read_text(note))
+    else:
+        last_seq = lines.read().selectExpr("max(seq)").first()[0] or 0
 
     # One task reads a block from start to end, so its lines get consecutive ids. Shifting those by an
     # amount per block numbers all lines without sorting them.
@@ -37,3 +40,6 @@ def append_in_order(landed: DataFrame, lines: AppendTable, batch_id: int) -> Non
         counted = Ordered.by(blocks, [], ["block"]).scan(earlier_lines=sum_before("size")).rows
         shifts = counted.selectExpr("block", f"{last_seq + 1} + earlier_lines - first_place AS shift")
         lines.write(lookup(placed, shifts, ["block"]).withColumn("seq", F.expr("place + shift")), batch_id)
+        last_seq += blocks.selectExpr("sum(size)").first()[0] or 0
+    lines.folder.publish_text(f"_last_seq/{batch_id}", str(last_seq))
+    lines.folder.discard(f"_last_seq/{batch_id - 2}")

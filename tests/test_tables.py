@@ -1,5 +1,6 @@
 """Outputs take each batch once, and survive a write that fails halfway."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -47,6 +48,33 @@ def test_compaction_keeps_the_current_rows_and_drops_expired_ones(spark, tmp_pat
     assert visible(tmp_path) == ["batch=2", "batch=3", "batch=4", "batch=5"]
 
 
+def test_a_tiered_table_reads_few_folders_and_seldom_rewrites_old_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, keys=["key"], tiered=True, compact_every=4)
+    written = 0
+
+    for batch_id in range(40):
+        table.write(frame(spark, [(batch_id, "once"), (-1, str(batch_id))], SCHEMA).coalesce(1), batch_id)
+        written += pq.read_table(tmp_path / f"batch={batch_id}").num_rows
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
+        assert len(visible(tmp_path)) <= 8
+
+    assert rows_of(read_output(spark, str(tmp_path))) == [(-1, "39"), *((key, "once") for key in range(40))]
+    assert written < 200
+
+
+def test_a_read_opens_only_the_partitions_of_its_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, keys=["key"], partitions={"bucket": "key % 4"})
+    for rows in ([(key, "old") for key in range(8)], [], [(1, "new")]):
+        table.write(frame(spark, rows, SCHEMA))
+    assert read_output(spark, str(tmp_path)).count() == 8
+
+    # The other partitions are corrupted for the test, so that opening one would fail.
+    for file in tmp_path.glob("batch=*/bucket=[023]/*.parquet"):
+        file.write_text("not Parquet")
+
+    assert rows_of(table.read(matching=frame(spark, [(1,), (5,)], "key BIGINT"))) == [(1, "new"), (5, "old")]
+
+
 def test_a_writer_removes_only_versions_of_its_own(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), SCHEMA).write(frame(spark, [(0, "earlier run")], SCHEMA))
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
