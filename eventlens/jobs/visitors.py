@@ -1,10 +1,12 @@
 """Stored visitor summaries that later loads continue, without reading earlier events again."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import all_filled
-from eventlens.functions.times import HOUR, SHOP_UTC_OFFSET, day_start, hour_end
+from eventlens.functions.times import DAY, HOUR, SHOP_UTC_OFFSET, day_start, hour_end
 from eventlens.operators import bloom
 from eventlens.operators.distinct import distinct_sketch
 from eventlens.session import cached, materialize, scratch_path
@@ -66,30 +68,49 @@ def sketch_visitors(events: DataFrame, output: str, *, utc_offset: int = SHOP_UT
 def count_new_visitors(events: DataFrame, output: str, *, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
     """Add each day's visitors and first-time visitors to ``days``, judged by ``seen``, a Bloom filter of earlier users.
 
-    Give it whole days. Those up to the last one recorded are skipped, so a rerun changes nothing. A new
-    user is now and then taken for a known one, never the reverse.
+    Loads may end in the middle of a day, come late, overlap or be repeated. Each day's visitors are kept in
+    ``visits``, and the days from a load's earliest on are counted again, against the filter as it stood before
+    them. A load of later days needs only the filter. A new user is now and then taken for a known one, never the
+    reverse.
     """
     spark = events.sparkSession
-    seen = SnapshotTable(spark, f"{output}/seen", f"{bloom.FILTER_SCHEMA}, last_day BIGINT")
+    visits = DailyTable(spark, f"{output}/visits", "day_start BIGINT, user_id BIGINT")
+    seen = SnapshotTable(spark, f"{output}/seen", f"{bloom.FILTER_SCHEMA}, before_day BIGINT, revised_from BIGINT")
     days = UpsertTable(
         spark, f"{output}/days", "day_start BIGINT, visitors BIGINT, new_visitors BIGINT", keys=["day_start"]
     )
-    stored = seen.read()
-    visits = _views(events).select(day_start("ts", utc_offset), "user_id")
-    if recorded := stored.select("last_day").first():
-        visits = visits.where(f"day_start > {recorded.last_day}")
-    visits = materialize(visits.distinct(), "visits")
-
-    last_day = visits.selectExpr("max(day_start)").first()[0]
-    if last_day is not None:
-        tested, extended = bloom.first_sightings(visits, "user_id", "day_start", stored)
-        # Counts go first: after a stop in between, the next run still has the filter that they came from.
-        counts = F.expr("count(*) AS visitors"), F.expr("count_if(is_new) AS new_visitors")
-        days.write(tested.groupBy("day_start").agg(*counts))
-        seen.write(extended.selectExpr("*", f"{last_day}L AS last_day"))
+    with cached(_views(events).select(day_start("ts", utc_offset), "user_id").distinct()) as loaded:
+        earliest, busiest, latest = loaded.selectExpr("min(day_start)", "mode(day_start)", "max(day_start)").first()
+        if earliest is None:
+            return days.read()
+        visits.write(loaded, f"load-{uuid.uuid4().hex}")
+
+    stored, since = _filter_before(seen, earliest)
+    recent = visits.read([day for day in visits.days() if since is None or day >= since])
+    recent = materialize(recent.distinct(), "visits")
+    tested, additions = bloom.first_sightings(recent, "user_id", "day_start", stored)
+    counts = F.expr("count(*) AS visitors"), F.expr("count_if(is_new) AS new_visitors")
+    days.write(tested.groupBy("day_start").agg(*counts))
+    # The next load most likely either goes on with this one's main day, or starts after all days.
+    for before_day in (busiest, latest + DAY):
+        extended = bloom.extended(stored, additions.where(f"day_start < {before_day}"))
+        seen.write(extended.selectExpr("*", f"{before_day}L AS before_day", f"{earliest}L AS revised_from"))
     return days.read()
 
 
+def _filter_before(seen: SnapshotTable, day: int) -> tuple[DataFrame, int | None]:
+    """The newest filter that holds just the users from before some day up to ``day``, and that day.
+
+    A filter is out of date once a later load has revised any of its days.
+    """
+    for version in seen.versions():
+        if stamp := version.select("before_day", "revised_from").first():
+            if stamp.before_day <= day:
+                return version, stamp.before_day
+            day = min(day, stamp.revised_from)
+    return seen.read().limit(0), None
+
+
 def _views(events: DataFrame) -> DataFrame:
     return events.where(IS_VIEW).where(all_filled(["user_id", "ts"]))
 

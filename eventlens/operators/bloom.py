@@ -9,7 +9,7 @@ Bloom filters", 2007). A layer is known by its number of ``blocks``.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.session import materialize
@@ -24,7 +24,7 @@ _MEMBERS_PER_BLOCK = 24
 def first_sightings(sightings: DataFrame, member: str, period: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Test distinct ``period, member`` rows against a stored filter and against their own earlier periods.
 
-    Returns the rows with ``is_new``, which is never true by mistake, and the filter with the members added.
+    Returns the rows with ``is_new``, which is never true by mistake, and what each period adds to the filter.
     """
     fills = dict(stored.groupBy("blocks").agg(F.expr("sum(bit_count(word_0)) / (64 * blocks)")).collect())
     probes = _with_bits(sightings, member)
@@ -36,15 +36,21 @@ def first_sightings(sightings: DataFrame, member: str, period: str, stored: Data
 
     open_layer = _open_layer(fills, probes.where("is_new").selectExpr(f"approx_count_distinct({member})").first()[0])
     probes = _in_layer(probes, open_layer)
-    merged = [F.expr(f"bit_or({word}) AS {word}") for word in _WORDS]
-    additions = probes.where("is_new").groupBy("block", period).agg(*merged)
+    additions = probes.where("is_new").groupBy("block", period).agg(*_merged_words())
     earlier = f"PARTITION BY block ORDER BY {period} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     known = ", ".join(f"bit_or({word}) OVER ({earlier}) AS {word}" for word in _WORDS)
     tested = _test(probes, additions.selectExpr("block", period, f"struct({known}) AS known"), ["block", period])
+    return tested.select(*sightings.columns, "is_new"), additions.selectExpr(f"{open_layer}L AS blocks", "*")
 
-    added = additions.selectExpr(f"{open_layer}L AS blocks", "block", *_WORDS)
-    extended = added.unionByName(stored.select(*added.columns)).groupBy("blocks", "block").agg(*merged)
-    return tested.select(*sightings.columns, "is_new"), extended
+
+def extended(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """A filter together with additions from ``first_sightings``."""
+    both = DataFrame.union(*(rows.select("blocks", "block", *_WORDS) for rows in (stored, additions)))
+    return both.groupBy("blocks", "block").agg(*_merged_words())
+
+
+def _merged_words() -> list[Column]:
+    return [F.expr(f"bit_or({word}) AS {word}") for word in _WORDS]
 
 
 def _open_layer(fills: dict[int, float], incoming: int) -> int:

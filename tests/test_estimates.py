@@ -1,8 +1,10 @@
 """Sketches against exact counts, within their stated bounds."""
 
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from eventlens.functions.times import DAY
 from eventlens.jobs import traffic, visitors
@@ -130,6 +132,20 @@ def test_the_record_of_seen_users_grows_with_them(spark, tmp_path):
     assert read_output(spark, f"{tmp_path}/seen").count() * 64 < 3.5 * 100_000
 
 
+def test_new_visitors_from_a_cut_day_a_late_day_and_a_time_in_milliseconds(spark, tmp_path):
+    far_day = 20_000_000
+    loads = [[(range(0, 5), 9), (range(0, 10), 10), (range(500, 501), far_day)], [(range(5, 110), 10)]]
+    loads += [[(range(100, 130), 8)], [(range(0, 140), 11)]]
+
+    for load in loads:
+        events = reduce(DataFrame.union, (visits(spark, users, day) for users, day in load))
+        days = rows_of(visitors.count_new_visitors(events, str(tmp_path), utc_offset=0))
+
+    exact = [(8, 30, 30), (9, 5, 5), (10, 110, 95), (11, 140, 10), (far_day, 1, 1)]
+    assert [(day // DAY, total) for day, total, _ in days] == [row[:2] for row in exact]
+    assert all(0 <= truth[2] - row[2] <= 2 for row, truth in zip(days, exact))
+
+
 def test_pay_delay_quantiles(spark, data):
     exact = run_sql(
         data,
