@@ -2,12 +2,13 @@
 
 ``Window.partitionBy(key)`` sends a whole key through one task. ``Ordered`` first looks at a thin
 sample. A key with more than one task's share of the rows is cut, at sampled positions of the sort order,
-into slices of about equal size. Windows then run per slice, and each slice is told what came before
-or after it by a table with one row per slice. The sample decides only where the cuts fall: any cuts
-give the same result, and data without a hot key gets the plain window.
+into slices of about equal size. The rows of such keys are written to the scratch space. Their windows run
+per slice, and each slice is told what came before or after it by a table with one row per slice. All other
+keys get the plain window, so the input is read twice however many scans follow. The sample decides only
+where the cuts fall: any cuts give the same result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from eventlens.functions.columns import Expression, as_column, name_list, quoted
+from eventlens.session import materialize
 
 EVENT_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("seq",)
@@ -81,10 +83,12 @@ def following(value: Expression) -> Scan:
 class Ordered:
     """Rows in order within their keys. Chained scans share one shuffle; ``rows`` ends the chain."""
 
-    _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _is_hot: Column | None = None
+    _cold: DataFrame
+    # The rows of hot keys with their ``_slice``, and whether a scan has run on them since they were written.
+    _hot: DataFrame | None = None
+    _is_scanned: bool = False
 
     @classmethod
     def by(
@@ -107,22 +111,24 @@ class Ordered:
         position = f"struct({key_hash} AS _key, {name_list(order)})"
         cuts = _sample_cuts(rows if sample_from is None else sample_from, position, row_id or order[-1])
         if cuts is None:
-            return cls(rows, tuple(keys), tuple(order))
+            return cls(tuple(keys), tuple(order), rows)
         is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in cuts.hot_keys)})")
-        return cls(cuts.number_slices(rows, position, is_hot), tuple(keys), tuple(order), is_hot)
+        hot = materialize(cuts.number_slices(rows.where(is_hot), position), "hot-rows")
+        return cls(tuple(keys), tuple(order), rows.where(~is_hot), hot)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice")
+        return self._cold if self._hot is None else self._cold.unionByName(self._hot.drop("_slice"))
 
     def derive(self, **columns: Expression) -> "Ordered":
         """Add columns computed from each row alone, for the next scan to use."""
-        return replace(self, _rows=self._rows.withColumns({name: as_column(sql) for name, sql in columns.items()}))
+        columns = {name: as_column(sql) for name, sql in columns.items()}
+        hot = None if self._hot is None else self._hot.withColumns(columns)
+        return replace(self, _cold=self._cold.withColumns(columns), _hot=hot)
 
     def scan(self, **scans: Scan) -> "Ordered":
         """Add one new column for each scan."""
-        rows = self.derive(**{name: scan.value for name, scan in scans.items()})._rows
-        return self._gather(rows, rows, scans)
+        return self._gather(scans, lambda hot: hot)
 
     def trail(self, name: str, value: Expression, length: int) -> "Ordered":
         """Add an array of the non-null ``value`` of up to ``length`` directly preceding rows, oldest first."""
@@ -134,21 +140,23 @@ class Ordered:
             total="flatten(sort_array(collect_list(struct({position}, {value} AS item))).item)",
             merge=newest.format("concat(coalesce({outside}, array()), {inside})"),
         )
-        rows = self._rows.withColumn(name, scan.value)
         backwards = _window(self._slice_keys, ", ".join(f"`{column}` DESC" for column in self._order))
-        tails = rows.selectExpr("*", f"row_number() OVER ({backwards}) AS _from_end").where(f"_from_end <= {length}")
-        return self._gather(rows, tails, {name: scan})
-
-    def _gather(self, rows: DataFrame, to_total: DataFrame, scans: Mapping[str, Scan]) -> "Ordered":
-        """Replace each scan's value column by its result; ``to_total`` holds the rows a slice total needs."""
-        scanned = rows.withColumns(_running(scans, _window(self._slice_keys, name_list(self._order))))
-        if self._is_hot is None:
-            return replace(self, _rows=scanned)
-
-        position = f"struct({name_list(self._order)})"
+        from_end = f"row_number() OVER ({backwards}) AS _from_end"
+        return self._gather({name: scan}, lambda hot: hot.selectExpr("*", from_end).where(f"_from_end <= {length}"))
+
+    def _gather(self, scans: Mapping[str, Scan], to_total: Callable[[DataFrame], DataFrame]) -> "Ordered":
+        """Add each scan's result; ``to_total`` picks the hot rows that a slice total needs."""
+        values, order = {name: as_column(scan.value) for name, scan in scans.items()}, name_list(self._order)
+        cold = self._cold.withColumns(values).withColumns(_running(scans, _window(self._keys, order)))
+        if self._hot is None:
+            return replace(self, _cold=cold)
+
+        # The hot rows feed both the windows and the totals, which would double the plan with every scan.
+        hot = (materialize(self._hot, "hot-rows") if self._is_scanned else self._hot).withColumns(values)
+        position = f"struct({order})"
         totals = [F.expr(scan.total.format(value=name, position=position)).alias(name) for name, scan in scans.items()]
         outside = (
-            to_total.where(self._is_hot)
+            to_total(hot)
             .groupBy(*self._slice_keys)
             .agg(*totals)
             .withColumns(_running(scans, _window(self._keys, "_slice")))
@@ -157,12 +165,14 @@ class Ordered:
         merged = {
             name: F.expr(scan.merge.format(inside=name, outside=f"_outside.{name}")) for name, scan in scans.items()
         }
-        joined = scanned.join(F.broadcast(outside), F.struct(*self._slice_keys) == F.col("_of_slice"), "left")
-        return replace(self, _rows=joined.withColumns(merged).drop("_of_slice", "_outside"))
+        inside = hot.withColumns(_running(scans, _window(self._slice_keys, order)))
+        joined = inside.join(F.broadcast(outside), F.struct(*self._slice_keys) == F.col("_of_slice"), "left")
+        hot = joined.withColumns(merged).drop("_of_slice", "_outside")
+        return replace(self, _cold=cold, _hot=hot, _is_scanned=True)
 
     @property
     def _slice_keys(self) -> tuple[str, ...]:
-        return self._keys if self._is_hot is None else (*self._keys, "_slice")
+        return (*self._keys, "_slice")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -198,8 +208,8 @@ class _Cuts:
     count: int
     hot_keys: list[int]
 
-    def number_slices(self, rows: DataFrame, position: str, is_hot: Column) -> DataFrame:
-        """Add ``_slice``: the number of cuts at or before the row's position, or null if its key has none."""
+    def number_slices(self, rows: DataFrame, position: str) -> DataFrame:
+        """Add ``_slice``: the number of cuts at or before the row's position."""
         # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
         # The two one-row generators fence it in: the optimizer would otherwise copy it into every branch of a
         # union, and expand its steps into one exponentially long join key.
@@ -207,7 +217,7 @@ class _Cuts:
             {
                 "_cuts": F.from_json(F.lit(self.positions_json), self.positions_type),
                 "_at": F.explode(F.array(F.expr(position)).cast(self.positions_type)),
-                "_found": F.when(is_hot, 0),
+                "_found": F.lit(0),
             }
         )
         for bit in reversed(range(self.count.bit_length())):

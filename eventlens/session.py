@@ -4,6 +4,7 @@ import tempfile
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_clean_ups: list[ExitStack] = []
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 _settings_lock = threading.RLock()
 
 
@@ -41,20 +42,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         root = context.getCheckpointDir()
     folder = Folder(spark, root)
     name = folder.new_name(f"eventlens-{label}-")
-    if _clean_ups:
-        _clean_ups[-1].callback(folder.discard, name)
+    if clean_up := _clean_up.get():
+        clean_up.callback(folder.discard, name)
     return folder.child(name)
 
 
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends. Results must be used before that."""
+    """Remove the scratch folders that this thread makes inside the block when it ends. Use results before that."""
     with ExitStack() as clean_up:
-        _clean_ups.append(clean_up)
-        try:
-            yield
-        finally:
-            _clean_ups.remove(clean_up)
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from eventlens.files import Folder
-from eventlens.session import scratch_path
+from eventlens.session import scratch_path, temporary_scratch
 from eventlens.sinks.routing import Router
 from eventlens.sinks.tables import AppendTable, BatchTable
 from eventlens.sources.feeds import REJECTED_SCHEMA, Feed, rejected_lines
@@ -68,6 +68,7 @@ class Job:
         self.trigger_seconds = trigger_seconds
         self.echo = echo
         self._feeds: list[Feed] = []
+        self._side_writers: dict[str, DataStreamWriter] = {}
         self._tables: dict[str, BatchTable] = {}
         self._stop = threading.Event()
 
@@ -113,9 +114,20 @@ class Job:
         """A table that the job keeps for itself, beside its checkpoint."""
         return self._table(kind, self.checkpoint.child(f"tables/{name}"), schema, **options)
 
+    def set_aside(self, stream: DataFrame, name: str) -> AppendTable:
+        """A table of the job's own that collects the rows of ``stream`` during the run."""
+        table = self.state(AppendTable, name, stream.schema)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if not batch.isEmpty():
+                table.write(batch, batch_id)
+
+        self._side_writers[name] = stream.writeStream.foreachBatch(write)
+        return table
+
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Pass each micro-batch of ``stream`` to ``handle``, for as long as the mode says."""
-        writers = {"main": stream.writeStream.outputMode(output_mode).foreachBatch(handle)}
+        writers = {"main": _for_each_batch(stream, handle).outputMode(output_mode), **self._side_writers}
         if self._feeds:
             quarantine = self.table(AppendTable, "quarantine", REJECTED_SCHEMA)
             writers["quarantine"] = rejected_lines(self._lines, self._feeds).writeStream.foreachBatch(quarantine.write)
@@ -142,6 +154,11 @@ class Job:
         """Stop the run from another thread. The next run resumes from the checkpoint."""
         self._stop.set()
 
+    @property
+    def has_ended(self) -> bool:
+        """Whether the run, once it has returned, reached the end of the input."""
+        return self.mode is Mode.FINISH and not self._stop.is_set()
+
     @cached_property
     def _lines(self) -> DataFrame:
         if self.text_input:
@@ -159,7 +176,7 @@ class Job:
 
     def _line_collector(self, lines: AppendTable) -> DataStreamWriter:
         landed = stream_landed_lines(self.spark, self.source, self.files_per_batch)
-        return landed.writeStream.foreachBatch(lambda batch, batch_id: append_in_order(batch, lines, batch_id))
+        return _for_each_batch(landed, lambda batch, batch_id: append_in_order(batch, lines, batch_id))
 
     def _run_queries(self, writers: Mapping[str, DataStreamWriter], closes_windows: bool = False) -> None:
         # A new checkpoint numbers its batches from 0, and the outputs would ignore them as repeats.
@@ -175,3 +192,11 @@ class Job:
             for name, writer in writers.items()
         ]
         run_together(self.spark, prepared, self._stop, closes_windows)
+
+
+def _for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch():
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_clean_up)
