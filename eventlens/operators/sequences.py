@@ -4,15 +4,17 @@ Events have ``ts`` and ``seq`` and are taken in that order unless stated otherwi
 null counts as false. Time bounds are in seconds.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import Expression, as_column, name_list, quoted
 from eventlens.operators.ordered import EVENT_ORDER, Ordered, following, max_before, previous
 
+# Bursts are found in blocks of this many seconds, or of the burst interval if that is longer.
+_BURST_BLOCK_SECONDS = 1024
+
 
 def adjacent_pairs(
     events: DataFrame,
@@ -108,49 +110,86 @@ def bursts(events: DataFrame, keys: Sequence[str], test: Expression, interval: i
 
     Such an event opens a burst if none is open, which lasts through its ``ts + interval``. Later ones
     join without extending it, and any other event in that time cancels it.
-
-    Where a burst starts depends on where the one before it did, which no window frame can express.
-    That one step runs in Python over a stream of per-second counts, so its work for a key is bounded
-    by elapsed time and not by the number of events.
     """
+    return bursts_among(in_company(events, keys, test, interval), keys, interval)
 
-    def add_burst_start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = 0
-        for batch in batches:
-            starts = []
-            for ts, after_gap in zip(batch["ts"].to_pylist(), batch["after_gap"].to_pylist()):
-                if after_gap or ts > start + interval:
-                    start = ts
-                starts.append(start)
-            yield batch.append_column("first_ts", pa.array(starts, pa.int64()))
 
+def in_company(events: DataFrame, keys: Sequence[str], test: Expression, within: int) -> DataFrame:
+    """The events that pass ``test`` and are adjacent to another such event at most ``within`` away.
+
+    Returns ``keys..., ts``, the ``gap`` since the event before if that passes too, and ``stop``, the ``ts`` and
+    ``seq`` of the next event that does not pass.
+    """
     scanned = Ordered.by(_tested(events, keys, passes=test), keys).scan(
         before=previous("struct(passes, ts)"),
         after=following("struct(passes, ts)"),
         stop=following("IF(passes, NULL, struct(ts, seq))"),
     )
-    in_company = scanned.derive(
-        after_gap=f"(before.passes AND ts - before.ts <= {interval}) IS NOT TRUE",
-        stop_ts="stop.ts",
-        stop_seq="stop.seq",
-    ).rows.where(f"passes AND (NOT after_gap OR (after.passes AND after.ts - ts <= {interval}))")
-
-    run = [*keys, "stop_ts", "stop_seq"]
-    seconds = (
-        in_company.groupBy(*run, "ts")
-        .agg(F.expr("count(*) AS event_count"), F.expr("bool_or(after_gap) AS after_gap"))
-        .repartition(*run)
-        .sortWithinPartitions(*run, "ts")
+    gapped = scanned.derive(gap="IF(before.passes, ts - before.ts, NULL)").rows
+    accompanied = gapped.where(f"passes AND (gap <= {within} OR after.passes AND after.ts - ts <= {within})")
+    return accompanied.select(*keys, "ts", "gap", "stop")
+
+
+def bursts_among(accompanied: DataFrame, keys: Sequence[str], interval: int) -> DataFrame:
+    """The ``bursts`` of events that ``in_company`` found within ``interval`` or more.
+
+    Where a burst starts depends on where the one before it did, which no window frame can express. So the
+    per-second counts of an unbroken run are folded in blocks of time, side by side. A block can be entered in only
+    a few ways. It is folded once for each, and only those outcomes are linked from block to block.
+    """
+    width, run = max(_BURST_BLOCK_SECONDS, interval + 1), [*keys, "stop"]
+    seconds = accompanied.groupBy(*run, "ts").count().selectExpr(
+        *quoted(run), f"ts - pmod(ts, {width}) AS block", "struct(ts, count) AS second"
     )
+    # The blocks are used twice. This shuffle is what both uses share, so the events are sorted only once.
+    blocks = seconds.repartition(*run, "block").groupBy(*run, "block")
+    blocks = blocks.agg(F.expr("sort_array(collect_list(second)) AS seconds"))
+
+    def start_after(start: str, ts: str) -> str:
+        return f"IF({ts} <= {start} + {interval}, {start}, {ts})"
+
+    def running_starts(items: str, first: str, following_start: str) -> str:
+        """The latest burst's start before each item and after the last; a step sees ``item`` and ``starts``."""
+        return f"aggregate({items}, array({first}), (starts, item) -> array_append(starts, {following_start}))"
+
+    latest = "element_at(starts, -1)"
+    last_start = f"aggregate(slice(seconds.ts, i + 1, {width}), t, (start, ts) -> {start_after('start', 'ts')})"
+    ways = f"transform(slice(seconds.ts, 1, {interval + 1}), (t, i) -> struct(t AS first, {last_start} AS last))"
+    at_border = f"seconds[0].ts - block < {interval} OR element_at(seconds, -1).ts - block >= {width - interval}"
+    outcomes = blocks.where(at_border).groupBy(*run)
+    outcomes = outcomes.agg(F.expr(f"sort_array(collect_list(struct(block, {ways} AS ways))) AS outcomes"))
+    way_taken = f"get(filter(item.ways, way -> (way.first <= {latest} + {interval}) IS NOT TRUE), 0)"
+    carried = running_starts("outcomes", "bigint(NULL)", f"coalesce({way_taken}.last, {latest})")
+    entries = outcomes.selectExpr(*quoted(run), f"inline(arrays_zip(outcomes.block, {carried})) AS (block, carried)")
+
+    of_block = F.struct(*run, "block")
+    entered = blocks.join(entries.select(of_block.alias("of_block"), "carried"), of_block == F.col("of_block"), "left")
+    starts = f"slice({running_starts('seconds', 'carried', start_after(latest, 'item.ts'))}, 2, {width})"
     return (
-        seconds.mapInArrow(add_burst_start, f"{seconds.schema.toDDL()}, first_ts BIGINT")
-        .where(f"stop_ts IS NULL OR stop_ts > first_ts + {interval}")
+        entered.selectExpr(*quoted(run), f"inline(arrays_zip(seconds, {starts})) AS (second, first_ts)")
+        .where(f"stop IS NULL OR stop.ts > first_ts + {interval}")
         .groupBy(*keys, "first_ts")
-        .agg(F.expr("max(ts) AS last_ts"), F.expr("sum(event_count) AS event_count"))
+        .agg(F.expr("max(second.ts) AS last_ts"), F.expr("sum(second.count) AS event_count"))
         .where("event_count >= 2")
     )
 
 
+def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Join up those disjoint pieces ``keys..., first_ts, last_ts`` that are at most ``gap`` apart.
+
+    All other columns are added up.
+    """
+    counts = [name for name in pieces.columns if name not in (*keys, "first_ts", "last_ts")]
+    started = (
+        Ordered.by(pieces, keys, ["first_ts"])
+        .scan(last_seen=previous("last_ts"))
+        .derive(own_start=f"IF(try_subtract(first_ts, last_seen) <= {gap}, NULL, first_ts)")
+        .scan(earlier_start=previous("own_start"))
+    )
+    sessions = started.rows.groupBy(*keys, F.expr("coalesce(own_start, earlier_start) AS first_ts"))
+    return sessions.agg(F.expr("max(last_ts) AS last_ts"), *(F.sum(name).alias(name) for name in counts))
+
+
 def funnel_depth(
     events: DataFrame, keys: Sequence[str], steps: Sequence[Expression], order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:

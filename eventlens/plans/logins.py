@@ -9,7 +9,8 @@ from eventlens.functions.times import MINUTE, Windows
 from eventlens.operators import windows as sliding
 from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import ARRIVAL_ORDER, Ordered, count_before, previous
-from eventlens.operators.sequences import adjacent_pairs, bursts, consecutive
+from eventlens.operators.sequences import adjacent_pairs, bursts, bursts_among, consecutive, in_company
+from eventlens.session import materialize
 from eventlens.sources.events import IS_FAILURE, IS_SUCCESS, read_logins
 from eventlens.sources.tables import LOGIN_EVENTS
 
@@ -85,12 +86,13 @@ def login_fail_triples(
 def login_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how often each of the four failure rules alerts."""
     logins = read_logins(spark, data_dir)
-    # The pairs of the wider bound include those of the narrower one, so one search serves both rules.
-    is_quick = f"int(second_ts - first_ts < {QUICK_SECONDS})"
+    # Three of the rules look at neighbours in event time, so one search with the widest bound serves them all.
+    failures = materialize(in_company(logins, ["user_id"], IS_FAILURE, RUN_SECONDS), "failures")
+    pairs = f"int(gap < {QUICK_SECONDS}) AS next_pairs", "1 AS loop_pairs"
     alerts = [
-        failure_bursts(logins).selectExpr("user_id", "1 AS bursts"),
+        bursts_among(failures, ["user_id"], QUICK_SECONDS).selectExpr("user_id", "1 AS bursts"),
         arriving_failure_pairs(logins).selectExpr("user_id", "1 AS arrival_pairs"),
-        failure_pairs(logins, RUN_SECONDS).selectExpr("user_id", f"{is_quick} AS next_pairs", "1 AS loop_pairs"),
+        failures.where(f"gap < {RUN_SECONDS}").selectExpr("user_id", *pairs),
     ]
     every_alert = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), alerts)
     totals = [F.expr(f"coalesce(sum({rule}), 0) AS {rule}") for rule in every_alert.columns[1:]]

@@ -1,11 +1,15 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens import catalog
+from eventlens.operators.joins import lookup
+from eventlens.operators.ordered import MIN_SLICE_ROWS
 from eventlens.session import scratch_path
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.tables import LOG_LINES
@@ -50,6 +54,49 @@ def test_clicks_far_beyond_the_cap_are_not_shuffled(spark, sample_data, plan_of,
     assert f"row_number(), {limit}, Partial" in plan_of(REPORTS[name](spark, sample_data))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("reconciliation_summary", {"order_events": 1, "receipt_events": 1}),
+        ("login_anomaly_scores", {"login_events": 1}),
+        ("login_detector_comparison", {"login_events": 1}),
+        # The second scan is for the known addresses, which need no order.
+        ("login_takeover_alerts", {"login_events": 2}),
+    ],
+)
+def test_chained_scans_of_hot_keys_do_not_read_a_table_again(spark, awkward_data, plan_of, name, scans):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS, "1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+
+    plan = plan_of(REPORTS[name](session, awkward_data), "simple")
+
+    assert "hot-rows" in plan and Counter(re.findall(r"(\w+_events)\.parquet", plan)) == scans
+
+
+def test_bursts_sort_the_logins_once_and_stay_in_the_jvm(spark, sample_data, plan_of):
+    bursts = REPORTS["login_fail_bursts"](spark, sample_data)
+    bursts.collect()
+
+    plan = plan_of(bursts, "simple").partition("Initial Plan")[0]
+
+    assert plan.count("FileScan") == 1 and not re.search("Python|Arrow", plan)
+
+
+def test_a_lookup_splits_a_hot_key(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "64k")
+    rows = session.range(300_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
+
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left").withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("task").agg(F.expr("count_if(count > 1 AND id >= 0) AS hot_rows"))
+
+    assert max(task.hot_rows for task in tasks.collect()) < 100_000
+    assert "skew=true" in plan_of(tasks, "simple")
+
+
 def test_a_line_is_split_once(spark, sample_data, plan_of):
     events = BEHAVIOR.events(LOG_LINES.read(spark, sample_data)).where("behavior = 'pv'")
 
