@@ -1,6 +1,6 @@
 """Live counts of app promotion events, which arrive as typed records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR, HOURLY, Windows, whole_seconds
@@ -9,7 +9,7 @@ from eventlens.sinks.tables import AppendTable
 from eventlens.sources.tables import MARKET_EVENTS, Table
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import run_window_counts, write_per_window
-from eventlens.streaming.watermarks import BEFORE_HISTORY, count_in_windows, watermarked, with_window_end
+from eventlens.streaming.watermarks import run_windows
 
 COUNTS_SCHEMA = "window_end BIGINT, channel STRING, behavior STRING, cnt BIGINT"
 _UNTIMED_EVENTS = Table(MARKET_EVENTS.name, "channel STRING, behavior STRING")
@@ -32,15 +32,17 @@ def count_channels_by_wall_clock(job: Job, *, windows: Windows = CHANNEL_WINDOWS
     return counts.read()
 
 
-def count_distinct_channel_events(job: Job, *, wait: int = 2 * HOUR, origin: int = 0) -> DataFrame:
+def count_distinct_channel_events(job: Job, *, wait: int = 2 * HOUR) -> DataFrame:
     """Write hourly ``counts`` per channel and behaviour in which an event delivered several times counts once."""
+
+    def count_once(deliveries: DataFrame, window: Column) -> DataFrame:
+        # One state row per event for as long as its hour is open absorbs the repeats.
+        distinct = deliveries.groupBy(window, *CHANNEL_KEYS, "user_id", "ts_ms").count()
+        return distinct.groupBy("window", *CHANNEL_KEYS).agg(F.expr("count(*) AS cnt"))
+
     events = job.records(MARKET_EVENTS).where("ts_ms IS NOT NULL").select("*", whole_seconds("ts_ms"))
-    # One state row per event for as long as its hour is open absorbs the repeats.
-    identity = [*CHANNEL_KEYS, "user_id", "ts_ms"]
-    deliveries = count_in_windows(watermarked(job, events, wait, origin), identity, HOURLY, origin)
-    hours = deliveries.groupBy("window", *CHANNEL_KEYS).agg(F.expr("count(*) AS cnt"))
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
-    job.run(with_window_end(hours, origin), counts.write)
+    run_windows(job, events, HOURLY, wait, count_once, counts)
     return counts.read()
 
 
@@ -56,4 +58,4 @@ def processing_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly counts without repeats, replayed over the stored events."""
-    return count_distinct_channel_events(Job.replay(spark, data_dir, MARKET_EVENTS), origin=BEFORE_HISTORY)
+    return count_distinct_channel_events(Job.replay(spark, data_dir, MARKET_EVENTS))

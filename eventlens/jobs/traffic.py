@@ -1,6 +1,6 @@
 """Live page views, visitors and visits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import all_filled
@@ -14,22 +14,32 @@ from eventlens.sources.events import IS_BUY, IS_VIEW
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.tables import BEHAVIOR_EVENTS
 from eventlens.streaming.job import Job
-from eventlens.streaming.watermarks import BEFORE_HISTORY, count_in_windows, time_window, watermarked, with_window_end
+from eventlens.streaming.watermarks import (
+    count_in_windows,
+    run_sessions,
+    run_windows,
+    time_window,
+    watermarked,
+    with_window_end,
+)
 
 LAST_HOUR = Windows(HOUR, 5 * MINUTE)
+VISITORS_SCHEMA = "window_end BIGINT, views BIGINT, visitors BIGINT"
+SESSION_SCHEMA = "user_id BIGINT, first_ts BIGINT, last_ts BIGINT, event_count BIGINT, views BIGINT, buys BIGINT"
 
 
 def count_events(
-    job: Job,
-    *,
-    keys: tuple[str, ...] = ("behavior",),
-    windows: Windows = HOURLY,
-    wait: int = BEHAVIOR.disorder,
-    origin: int = 0,
+    job: Job, *, keys: tuple[str, ...] = ("behavior",), windows: Windows = HOURLY, wait: int = BEHAVIOR.disorder
 ) -> DataFrame:
     """From typed behaviour events, write ``counts`` per any keys and any window as each window closes."""
-    events = watermarked(job, job.records(BEHAVIOR_EVENTS).where("ts IS NOT NULL"), wait, origin)
-    return _write_closed(job, "counts", count_in_windows(events, keys, windows, origin), origin)
+
+    def count(events: DataFrame, window: Column) -> DataFrame:
+        return events.groupBy(window, *keys).agg(F.expr("count(*) AS cnt"))
+
+    columns = ["window_end BIGINT", *(f"{key} {BEHAVIOR_EVENTS.columns[key]}" for key in keys), "cnt BIGINT"]
+    counts = job.table(AppendTable, "counts", ", ".join(columns))
+    run_windows(job, job.records(BEHAVIOR_EVENTS).where("ts IS NOT NULL"), windows, wait, count, counts)
+    return counts.read()
 
 
 def count_page_views(job: Job, *, windows: Windows = HOURLY, wait: int = BEHAVIOR.disorder) -> DataFrame:
@@ -74,33 +84,28 @@ def count_visitors_in_bitmaps(job: Job, *, hashing: str = "digits", wait: int |
     return visitors.read()
 
 
-def estimate_visitors(job: Job, *, windows: Windows = LAST_HOUR, wait: int = DAY, origin: int = 0) -> DataFrame:
+def estimate_visitors(job: Job, *, windows: Windows = LAST_HOUR, wait: int = DAY) -> DataFrame:
     """From typed events, keep the table ``visitors`` current with each window's views and estimated visitors.
 
     A window's state is one sketch of fixed size, which takes late events until ``wait`` after its end.
     """
+
+    def estimate(views: DataFrame, window: Column) -> DataFrame:
+        distinct_users = F.hll_sketch_estimate(distinct_sketch("user_id"))
+        return views.groupBy(window).agg(F.expr("count(*) AS views"), distinct_users.alias("visitors"))
+
     views = job.records(BEHAVIOR_EVENTS).where(IS_VIEW).where(all_filled(["user_id", "ts"]))
-    in_windows = watermarked(job, views, wait, origin).groupBy(time_window(windows, origin))
-    estimate = F.hll_sketch_estimate(distinct_sketch("user_id"))
-    changed = with_window_end(in_windows.agg(F.expr("count(*) AS views"), estimate.alias("visitors")), origin)
-    visitors = job.table(UpsertTable, "visitors", changed.schema, keys=["window_end"])
-    job.run(changed, visitors.write, output_mode="update")
+    visitors = job.table(UpsertTable, "visitors", VISITORS_SCHEMA, keys=["window_end"])
+    run_windows(job, views.select("user_id", "ts"), windows, wait, estimate, visitors)
     return visitors.read()
 
 
-def cut_sessions(job: Job, *, gap: int = 30 * MINUTE, wait: int = BEHAVIOR.disorder, origin: int = 0) -> DataFrame:
+def cut_sessions(job: Job, *, gap: int = 30 * MINUTE, wait: int = BEHAVIOR.disorder) -> DataFrame:
     """From typed events, write each visit to ``sessions`` once its user has been away for over ``gap`` seconds."""
-    events = job.records(BEHAVIOR_EVENTS).where(all_filled(["user_id", "ts"]))
-    visits = watermarked(job, events, wait, origin).groupBy("user_id", F.session_window("event_time", f"{gap} seconds"))
-    closed = visits.agg(
-        F.expr("min(ts) AS first_ts"),
-        F.expr("max(ts) AS last_ts"),
-        F.expr("count(*) AS event_count"),
-        F.expr(f"count_if({IS_VIEW}) AS views"),
-        F.expr(f"count_if({IS_BUY}) AS buys"),
-    ).drop("session_window")
-    sessions = job.table(AppendTable, "sessions", closed.schema)
-    job.run(closed, sessions.write)
+    events = job.records(BEHAVIOR_EVENTS).where(all_filled(["user_id", "ts"])).select("user_id", "behavior", "ts")
+    counts = ["count(*) AS event_count", f"count_if({IS_VIEW}) AS views", f"count_if({IS_BUY}) AS buys"]
+    sessions = job.table(AppendTable, "sessions", SESSION_SCHEMA)
+    run_sessions(job, events, ["user_id"], gap, wait, counts, sessions)
     return sessions.read()
 
 
@@ -108,8 +113,8 @@ def _views(job: Job, wait: int) -> DataFrame:
     return watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait)
 
 
-def _write_closed(job: Job, name: str, counts: DataFrame, origin: int = 0) -> DataFrame:
-    closed = with_window_end(counts, origin)
+def _write_closed(job: Job, name: str, counts: DataFrame) -> DataFrame:
+    closed = with_window_end(counts)
     table = job.table(AppendTable, name, closed.schema)
     job.run(closed, table.write)
     return table.read()
@@ -117,12 +122,12 @@ def _write_closed(job: Job, name: str, counts: DataFrame, origin: int = 0) -> Da
 
 def stream_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly counts per behaviour, replayed over the stored events."""
-    return count_events(Job.replay(spark, data_dir, BEHAVIOR_EVENTS), origin=BEFORE_HISTORY)
+    return count_events(Job.replay(spark, data_dir, BEHAVIOR_EVENTS))
 
 
 def stream_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counts per behaviour over the last hour, every five minutes, replayed over the stored events."""
-    return count_events(Job.replay(spark, data_dir, BEHAVIOR_EVENTS), windows=LAST_HOUR, origin=BEFORE_HISTORY)
+    return count_events(Job.replay(spark, data_dir, BEHAVIOR_EVENTS), windows=LAST_HOUR)
 
 
 def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +152,9 @@ def unique_visitors_bitmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live visitor estimates, replayed over the stored events."""
-    return estimate_visitors(Job.replay(spark, data_dir, BEHAVIOR_EVENTS), origin=BEFORE_HISTORY)
+    return estimate_visitors(Job.replay(spark, data_dir, BEHAVIOR_EVENTS))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sessions, replayed over the stored events."""
-    return cut_sessions(Job.replay(spark, data_dir, BEHAVIOR_EVENTS), origin=BEFORE_HISTORY)
+    return cut_sessions(Job.replay(spark, data_dir, BEHAVIOR_EVENTS))

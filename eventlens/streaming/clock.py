@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.files import Folder
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, SnapshotTable
+from eventlens.sources.feeds import LAST_TIME
 from eventlens.streaming.job import Job
 from eventlens.streaming.marks import END_OF_TIME
 
@@ -76,7 +77,8 @@ def run_clocked(
         raise ValueError(f"The wait must be zero or more, not {wait}")
     readings = _Readings(Folder(job.spark, job.checkpoint.child("clock")))
     extremes = ["min(ts) FILTER (WHERE NOT is_mark)", f"bool_or(is_mark AND ts = {END_OF_TIME})"]
-    extremes += [f"max(ts) FILTER (WHERE is_mark OR {test})" for test in inputs]
+    # A time in the wrong unit must not make all other events late; its own results wait for the end of the input.
+    extremes += [f"max(ts) FILTER (WHERE is_mark OR ({test}) AND ts <= {LAST_TIME})" for test in inputs]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         before, reached = readings.before(batch_id) or (_NOT_STARTED, [_NOT_STARTED] * len(inputs))

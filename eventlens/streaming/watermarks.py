@@ -1,35 +1,36 @@
-"""Event time for Spark's own stateful operators: aggregates, sessions and joins."""
+"""Event time for Spark's own stateful operators: aggregates, sessions and joins.
 
-from collections.abc import Sequence
+The parser checks the times of raw lines, so their events go straight to ``watermarked``. Typed records may hold any
+time. Those of more than ten digits are *strays*: a timestamp may not hold them, and they would make all other
+events late. They are kept in a table instead, and aggregated by their plain seconds when the input ends.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, Windows
+from eventlens.operators.sequences import merge_sessions
+from eventlens.operators.windows import per_window
+from eventlens.session import cached
+from eventlens.sinks.tables import AppendTable, UpsertTable
+from eventlens.sources.feeds import LAST_TIME
 from eventlens.streaming.job import Job
 from eventlens.streaming.marks import END_OF_TIME
 
-# An ``origin`` for stored events, whose times were never checked and may lie before the epoch.
-BEFORE_HISTORY = -1_000_000 * DAY
+# Spark's watermark starts at the epoch, so the timestamps of typed records count from long before it.
+_ORIGIN = -1_000_000 * DAY
+# The results for strays are written as this batch, which follows all others.
+_LAST_BATCH = 2**31 - 1
 
 
-def watermarked(job: Job, events: DataFrame, wait: int, origin: int = 0) -> DataFrame:
-    """Add ``event_time``, with a watermark ``wait`` seconds behind the latest event or time mark.
+def watermarked(job: Job, events: DataFrame, wait: int) -> DataFrame:
+    """Add ``event_time`` to the events of a feed, with a watermark ``wait`` seconds behind the latest event or mark.
 
-    Spark's watermark starts at the epoch, so ``event_time`` counts from ``origin``, and a time that no
-    timestamp after it can hold is moved to the nearest one that can. Filter the events first: Spark
-    would push a later filter below the watermark, where it removes the marks.
+    Filter the events first: Spark would push a later filter below the watermark, where it removes the marks.
     """
-    if wait < 0:
-        raise ValueError(f"The wait must be zero or more, not {wait}")
-    in_range = f"least(greatest(ts, {origin + 1}), {END_OF_TIME // 2})"
-    seconds = f"IF(is_mark AND ts = {END_OF_TIME}, {END_OF_TIME}, {in_range} - {origin})"
-    timed = job.with_marks(events).withColumn("event_time", F.expr(f"timestamp_seconds({seconds})"))
-    # Joins drop rows that lie exactly at the watermark; the extra millisecond keeps equal times on time.
-    delay = f"{wait * 1000 + 1} milliseconds"
-    # No event_time is negative, but naming it keeps this filter above the watermark, which the marks must reach.
-    is_event = "NOT is_mark OR unix_seconds(event_time) < 0"
-    return timed.withWatermark("event_time", delay).where(is_event).drop("is_mark")
+    return _watermarked(job, events, wait, origin=0)
 
 
 def time_window(windows: Windows, origin: int = 0) -> Column:
@@ -43,9 +44,79 @@ def with_window_end(aggregates: DataFrame, origin: int = 0) -> DataFrame:
     return aggregates.selectExpr(f"unix_seconds(window.end) + {origin} AS window_end", "*").drop("window")
 
 
-def count_in_windows(timed: DataFrame, keys: Sequence[Column | str], windows: Windows, origin: int = 0) -> DataFrame:
+def count_in_windows(timed: DataFrame, keys: Sequence[Column | str], windows: Windows) -> DataFrame:
     """``window, keys..., cnt`` over a watermarked stream.
 
     Spark keeps a count for every key and open window. Where those are many, use ``streaming.panes``.
     """
-    return timed.groupBy(time_window(windows, origin), *keys).agg(F.expr("count(*) AS cnt"))
+    return timed.groupBy(time_window(windows), *keys).agg(F.expr("count(*) AS cnt"))
+
+
+def run_windows(
+    job: Job,
+    records: DataFrame,
+    windows: Windows,
+    wait: int,
+    aggregate: Callable[[DataFrame, Column], DataFrame],
+    output: AppendTable | UpsertTable,
+) -> None:
+    """Aggregate typed records per window, whatever their times.
+
+    ``aggregate`` groups rows by the column that it is given, which is named ``window``. An append table gets
+    each window when it closes, an upsert table whenever it changes.
+    """
+    # A window may straddle the limit of ten digits. Both sides get all its records, and its end says which writes it.
+    strays = job.set_aside(records.where(f"NOT {_is_usual('ts', -windows.size)}"), "strays")
+    timed = _watermarked(job, records.where(_is_usual("ts", windows.size)), wait, _ORIGIN)
+    job.run(
+        with_window_end(aggregate(timed, time_window(windows, _ORIGIN)), _ORIGIN),
+        lambda results, batch_id: output.write(results.where(_is_usual("window_end")), batch_id),
+        output_mode="update" if isinstance(output, UpsertTable) else "append",
+    )
+    if job.has_ended and not strays.read().isEmpty():
+        spans = strays.read().withColumns({"first_end": windows.first_end(), "last_end": windows.last_end()})
+        results = aggregate(per_window(spans.where("first_end <= last_end"), windows), F.expr("window_end AS window"))
+        results = results.withColumnRenamed("window", "window_end")
+        output.write(results.where(f"NOT {_is_usual('window_end')}"), _LAST_BATCH)
+
+
+def run_sessions(
+    job: Job, records: DataFrame, keys: Sequence[str], gap: int, wait: int, counts: Sequence[str], output: AppendTable
+) -> None:
+    """Write ``keys..., first_ts, last_ts`` and the additive SQL ``counts`` of each session, whatever its times."""
+    aggregates = [F.expr(sql) for sql in ("min(ts) AS first_ts", "max(ts) AS last_ts", *counts)]
+    strays = job.set_aside(records.where(f"NOT {_is_usual('ts')}"), "strays")
+    timed = _watermarked(job, records.where(_is_usual("ts")), wait, _ORIGIN)
+    closed = timed.groupBy(*keys, F.session_window("event_time", f"{gap} seconds")).agg(*aggregates)
+
+    # A session that comes close to the limit of ten digits may go on among the strays.
+    unfinished = job.state(AppendTable, "unfinished", output.schema)
+    is_finished = F.expr(f"{_is_usual('first_ts', -gap)} AND {_is_usual('last_ts', -gap)}")
+
+    def publish(sessions: DataFrame, batch_id: int) -> None:
+        with cached(sessions):
+            output.write(sessions.where(is_finished), batch_id)
+            if not sessions.where(~is_finished).isEmpty():
+                unfinished.write(sessions.where(~is_finished), batch_id)
+
+    job.run(closed, publish)
+    if job.has_ended:
+        pieces = strays.read().groupBy(*keys, "ts").agg(*aggregates).drop("ts").unionByName(unfinished.read())
+        if not pieces.isEmpty():
+            output.write(merge_sessions(pieces, keys, gap), _LAST_BATCH)
+
+
+def _is_usual(time: str, margin: int = 0) -> str:
+    return f"({time} BETWEEN {-LAST_TIME - margin} AND {LAST_TIME + margin})"
+
+
+def _watermarked(job: Job, events: DataFrame, wait: int, origin: int) -> DataFrame:
+    if wait < 0:
+        raise ValueError(f"The wait must be zero or more, not {wait}")
+    seconds = f"IF(is_mark, least(greatest(ts, {origin}), {END_OF_TIME}), ts) - {origin}"
+    timed = job.with_marks(events).withColumn("event_time", F.expr(f"timestamp_seconds({seconds})"))
+    # Joins drop rows that lie exactly at the watermark; the extra millisecond keeps equal times on time.
+    delay = f"{wait * 1000 + 1} milliseconds"
+    # No event_time is negative, but naming it keeps this filter above the watermark, which the marks must reach.
+    is_event = "NOT is_mark OR unix_seconds(event_time) < 0"
+    return timed.withWatermark("event_time", delay).where(is_event).drop("is_mark")
