@@ -15,6 +15,9 @@ DAY = 86400
 # The shop's calendar day is UTC+8, so it starts at 16:00 UTC.
 SHOP_UTC_OFFSET = 8 * HOUR
 
+# The first second of the year 1 and the last of the year 9999.
+_FIRST_DATED, _LAST_DATED = -62_135_596_800, 253_402_300_799
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -68,10 +71,11 @@ def whole_seconds(milliseconds: str) -> Column:
 
 
 def utc_timestamp(time: str) -> Column:
-    """Epoch seconds as a timestamp without time zone, in UTC."""
-    return F.expr(f"timestampadd(SECOND, {time}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    """Epoch seconds as a timestamp without time zone, in UTC; null outside the years 1 to 9999."""
+    seconds = f"IF({time} BETWEEN {_FIRST_DATED} AND {_LAST_DATED}, {time}, NULL)"
+    return F.expr(f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 
 def utc_text(time: str) -> Column:
-    """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return utc_timestamp(time).cast("string")
+    """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, or as a plain number if no such date holds them."""
+    return F.coalesce(utc_timestamp(time).cast("string"), F.expr(time).cast("string"))

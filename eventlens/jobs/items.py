@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import Windows
 from eventlens.operators.ranking import changes, net_rows, top_per_window
-from eventlens.plans.items import ITEM_COUNTS_QUERY, ITEM_RANKING_QUERY, ITEM_WINDOWS, TOP, item_leaderboards
+from eventlens.plans.items import ITEM_RANKING_QUERY, ITEM_WINDOWS, TOP, item_leaderboards
 from eventlens.session import cached
-from eventlens.sinks.tables import AppendTable, SnapshotTable
+from eventlens.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from eventlens.sources.events import IS_VIEW
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.streaming.job import Job
@@ -16,6 +16,14 @@ from eventlens.streaming.watermarks import watermarked
 
 RANKING_SCHEMA = "window_end BIGINT, rank BIGINT, item_id BIGINT, cnt BIGINT"
 
+# On a stream the counts are grouped by Spark's own windows, which its watermark can release.
+_LIVE_COUNTS_QUERY = """
+    SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
+    FROM item_events
+    WHERE behavior = 'pv'
+    GROUP BY window(event_time, '{windows.size} seconds', '{windows.step} seconds'), item_id
+"""
+
 
 def rank_items(
     job: Job, *, windows: Windows = ITEM_WINDOWS, top: int = TOP, wait: int = BEHAVIOR.disorder
@@ -39,15 +47,17 @@ def rank_items_in_sql(
 ) -> DataFrame:
     """Rank items in SQL while their windows are still open, and write adds and retracts to ``changelog``.
 
-    The session gets the streaming views ``item_events`` and ``item_counts`` and, when the run ends,
-    ``item_ranking``: what remains of the adds after the retracts.
+    The session gets the streaming views ``item_events`` and ``item_counts``, and ``item_ranking``, which shows
+    every window's ranking as of the latest batch. Returns what remains of the adds after the retracts.
     """
     spark = job.spark
     watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait).createOrReplaceTempView("item_events")
-    counts = spark.sql(ITEM_COUNTS_QUERY.format(windows=windows))
+    counts = spark.sql(_LIVE_COUNTS_QUERY.format(windows=windows))
     counts.createOrReplaceTempView("item_counts")
     changelog = job.table(AppendTable, "changelog", f"{RANKING_SCHEMA}, is_add BOOLEAN")
     open_rankings = job.state(SnapshotTable, "open_rankings", RANKING_SCHEMA)
+    rankings = job.state(UpsertTable, "rankings", RANKING_SCHEMA, keys=["window_end", "rank"], tiered=True)
+    rankings.read().createOrReplaceTempView("item_ranking")
 
     def publish(changed_counts: DataFrame, batch_id: int) -> None:
         old = open_rankings.read(before=batch_id)
@@ -56,13 +66,14 @@ def rank_items_in_sql(
         candidates.agg(F.expr("max(cnt) AS cnt")).createOrReplaceTempView("item_counts")
         with cached(changed_counts.sparkSession.sql(ITEM_RANKING_QUERY.format(top=top))) as new:
             changelog.write(changes(old, new), batch_id)
+            rankings.write(new, batch_id)
             # Spark closes a window one batch after the watermark passes it, so go by the previous batch.
             latest_end = old.selectExpr("coalesce(max(window_end), 0)").first()[0]
             open_rankings.write(new.where(f"window_end >= {latest_end - windows.size - wait}"), batch_id)
+        rankings.read().createOrReplaceTempView("item_ranking")
 
     job.run(counts, publish, output_mode="update")
-    net_rows(changelog.read()).createOrReplaceTempView("item_ranking")
-    return spark.table("item_ranking")
+    return net_rows(changelog.read())
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import HOUR, MINUTE, SHOP_UTC_OFFSET, Windows, day_start, hour_end
+from eventlens.functions.times import HOUR, MINUTE, SHOP_UTC_OFFSET, Windows, day_start, hour_end, utc_timestamp
 from eventlens.operators import windows as sliding
 from eventlens.operators.ranking import changes, leaderboards, rank_all, top_n, top_per_window
 from eventlens.operators.sequences import funnel_depth, moves
@@ -16,10 +16,10 @@ TOP = 5
 
 # The hot-item ranking as two SQL steps, each over the named view that the step before it gives.
 ITEM_COUNTS_QUERY = """
-    SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
-    FROM item_events
-    WHERE behavior = 'pv'
-    GROUP BY window(event_time, '{windows.size} seconds', '{windows.step} seconds'), item_id
+    SELECT ts - pmod(ts, {windows.step}) + ahead AS window_end, item_id, count(*) AS cnt
+    FROM item_events LATERAL VIEW explode(sequence({windows.size}, 1, -{windows.step})) AS ahead
+    WHERE behavior = 'pv' AND ahead > pmod(ts, {windows.step})
+    GROUP BY ALL
 """
 ITEM_RANKING_QUERY = """
     SELECT window_end, bigint(place) AS rank, item_id, cnt
@@ -63,7 +63,7 @@ def hot_items(spark: SparkSession, data_dir: str, *, windows: Windows = ITEM_WIN
 def hot_items_sql(spark: SparkSession, data_dir: str, *, windows: Windows = ITEM_WINDOWS, top: int = TOP) -> DataFrame:
     """The hot items in SQL, leaving the views ``item_events``, ``item_counts`` and ``item_ranking`` in the session."""
     events = BEHAVIOR_EVENTS.read(spark, data_dir, "item_id", "ts")
-    events.withColumn("event_time", F.timestamp_seconds("ts")).createOrReplaceTempView("item_events")
+    events.withColumn("event_time", utc_timestamp("ts")).createOrReplaceTempView("item_events")
     spark.sql(ITEM_COUNTS_QUERY.format(windows=windows)).createOrReplaceTempView("item_counts")
     spark.sql(ITEM_RANKING_QUERY.format(top=top)).createOrReplaceTempView("item_ranking")
     return spark.table("item_ranking")
