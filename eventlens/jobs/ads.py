@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import all_filled
+from eventlens.functions.hashing import STATE_BUCKETS, bucket_of
 from eventlens.functions.times import DAY, SHOP_UTC_OFFSET, Windows
 from eventlens.operators.quota import DailyQuota
 from eventlens.operators.windows import per_window
 from eventlens.plans.ads import AD_WINDOWS, CLICK_CAP, blacklist_message, click_quota
 from eventlens.session import cached
-from eventlens.sinks.tables import AppendTable, DailyTable, UpsertTable
+from eventlens.sinks.tables import AppendTable, UpsertTable
 from eventlens.sources.feeds import AD_CLICK
 from eventlens.sources.tables import AD_CLICK_EVENTS
 from eventlens.streaming.clock import Tick, run_clocked
@@ -42,7 +43,8 @@ def count_clicks_within_cap(
     """Blacklist a user for the day at their ``cap``-th click on one ad, and count only the clicks before that.
 
     The click that reaches the cap is written to ``warnings``, and the clicks that pass to ``counts`` per
-    province as each window closes. Clicks are numbered in event order, once ``wait`` has passed.
+    province as each window closes. Clicks are numbered in event order, once ``wait`` has passed. A later click
+    is numbered after those, and counts in its windows that are still open.
     """
     quota = click_quota(cap, utc_offset)
     counts = job.table(AppendTable, "counts", COUNTS_SCHEMA)
@@ -50,7 +52,8 @@ def count_clicks_within_cap(
     used = job.state(UpsertTable, "used", f"{_DAY_KEYS_SCHEMA}, event_count BIGINT", keys=quota.day_keys)
 
     def on_tick(fresh: DataFrame, tick: Tick) -> None:
-        clicks = tick.resume("waiting_clicks", tick.on_time(fresh))
+        in_open_windows = tick.on_time(fresh, useful_until=F.greatest("ts", windows.last_end() - 1))
+        clicks = tick.resume("waiting_clicks", in_open_windows)
         tick.carry("waiting_clicks", clicks.where(f"ts >= {tick.now}"))
         settled = clicks.where(f"ts < {tick.now}")
         so_far = used.read(before=tick.batch_id, matching=quota.with_day(settled).select(*quota.day_keys))
@@ -60,39 +63,54 @@ def count_clicks_within_cap(
             closed = close_windows(numbered.where("passes"), ["province"], windows, tick)
             counts.write(per_window(closed, windows), tick.batch_id)
 
-            is_today = f"day_start + {DAY} > {tick.now}"
-            totals = numbered.where(is_today).groupBy(*quota.day_keys).agg(F.expr("max(event_no) AS event_count"))
-            used.write(totals, tick.batch_id, keep=is_today)
+            is_open = f"day_start + {DAY + windows.size} > {tick.now}"
+            totals = numbered.where(is_open).groupBy(*quota.day_keys).agg(F.expr("max(event_no) AS event_count"))
+            used.write(totals, tick.batch_id, keep=is_open)
 
     run_clocked(job, job.events(AD_CLICK).drop("city"), wait, on_tick)
     return counts.read()
 
 
-def keep_blacklist(job: Job, *, cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
-    """From typed clicks, however late, keep the table ``blacklist`` of users who have reached the daily cap."""
+def keep_blacklist(
+    job: Job, *, cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC_OFFSET, buckets: int = STATE_BUCKETS
+) -> DataFrame:
+    """From typed clicks, however late, keep the table ``blacklist`` of users who have reached the daily cap.
+
+    The state is one row per user, ad and day. It is filed by day and in ``buckets`` by user, and a batch reads
+    only the days and buckets of its clicks.
+    """
     quota = click_quota(cap, utc_offset)
     clicks = job.records(AD_CLICK_EVENTS).where(all_filled(["user_id", "ad_id", "ts"]))
-    tallies = job.state(DailyTable, "tallies", f"{_DAY_KEYS_SCHEMA}, ts BIGINT, clicks BIGINT")
-    offences = job.state(UpsertTable, "offences", f"{_DAY_KEYS_SCHEMA}, ts BIGINT, dropped BIGINT", keys=quota.day_keys)
-    blacklist = job.table(UpsertTable, "blacklist", BLACKLIST_SCHEMA, keys=["user_id"])
+
+    def daily_state(name: str, columns: str, **partitions: str) -> UpsertTable:
+        layout = {"keys": quota.day_keys, "partitions": {**partitions, "bucket": bucket_of("user_id", buckets)}}
+        return job.state(UpsertTable, name, f"{_DAY_KEYS_SCHEMA}, {columns}", tiered=True, **layout)
+
+    tallies = daily_state("daily_clicks", "clicks BIGINT, earliest ARRAY<BIGINT>", day="day_start")
+    offences = daily_state("offences", "ts BIGINT, dropped BIGINT")
+    blacklist = job.table(UpsertTable, "blacklist", BLACKLIST_SCHEMA, keys=["user_id"], tiered=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         per_second = quota.with_day(batch).groupBy(*quota.day_keys, "ts").agg(F.expr("count(*) AS clicks"))
         with cached(per_second):
-            touched = tallies.write(per_second, batch_id).join(per_second, quota.day_keys, "left_semi")
-            with cached(_offences(touched, quota)) as changed:
-                offences.write(changed, batch_id)
-                blacklist.write(_offenders(offences.read(matching=changed.select("user_id"))), batch_id)
+            so_far = tallies.read(before=batch_id, matching=per_second.select(*quota.day_keys))
+            with cached(_add_to_tallies(so_far, per_second, quota)) as changed:
+                tallies.write(changed, batch_id)
+                over = changed.where(f"clicks > {quota.allowed}")
+                offence = f"earliest[{quota.allowed}] AS ts", f"clicks - {quota.allowed} AS dropped"
+                offences.write(over.selectExpr(*quota.day_keys, *offence), batch_id)
+                blacklist.write(_offenders(offences.read(matching=over.select("user_id"))), batch_id)
 
     job.run(clicks.select("user_id", "ad_id", "ts"), merge)
     return blacklist.read()
 
 
-def _offences(tallies: DataFrame, quota: DailyQuota) -> DataFrame:
-    """The keys over the quota, from their clicks per second. A key's day has few of those however busy it is."""
-    running = f"sum(clicks) OVER (PARTITION BY {', '.join(quota.day_keys)} ORDER BY ts) AS reached"
-    over = tallies.selectExpr("*", running).where(f"reached > {quota.allowed}").groupBy(*quota.day_keys)
-    return over.agg(F.expr("min(ts) AS ts"), F.expr(f"max(reached) - {quota.allowed} AS dropped"))
+def _add_to_tallies(tallies: DataFrame, per_second: DataFrame, quota: DailyQuota) -> DataFrame:
+    """Per key and day, all ``clicks`` and the ``earliest`` times up to the first over the quota. Both merge exactly."""
+    kept = quota.allowed + 1
+    new = per_second.selectExpr(*quota.day_keys, "clicks", f"array_repeat(ts, int(least(clicks, {kept}))) AS earliest")
+    earliest = f"slice(sort_array(flatten(collect_list(earliest))), 1, {kept}) AS earliest"
+    return new.unionByName(tallies).groupBy(*quota.day_keys).agg(F.expr("sum(clicks) AS clicks"), F.expr(earliest))
 
 
 def _offenders(offences: DataFrame) -> DataFrame:

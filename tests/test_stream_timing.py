@@ -2,6 +2,7 @@
 
 import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
@@ -72,6 +73,23 @@ def test_the_changelog_retracts_exactly_what_it_added(spark, tmp_path):
     assert spark.sql("SELECT item_id FROM item_ranking").first().item_id == 6
 
 
+def test_the_ranking_can_be_queried_while_the_job_runs(spark, tmp_path):
+    session, deadline = spark.newSession(), time.time() + 120
+    deliver(tmp_path / "in", [(1, "behavior", "1,5,1,pv,10")])
+    job = Job(session, str(tmp_path / "in"), str(tmp_path / "out"), mode=Mode.LIVE, trigger_seconds=1)
+
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(items.rank_items_in_sql, job, windows=Windows(60, 60))
+        try:
+            while not (session.catalog.tableExists("item_ranking") and (ranking := rows_of(session.table("item_ranking")))):
+                assert time.time() < deadline and not run.done()
+                time.sleep(0.5)
+        finally:
+            job.stop()
+
+    assert ranking == [(60, 1, 5, 1)]
+
+
 def test_a_late_request_revises_a_ranking_for_one_minute(spark, tmp_path):
     def request(url, second):
         return f"192.0.2.1 - - 01/01/1970:00:{second // 60:02}:{second % 60:02} +0000 GET {url}"
@@ -108,6 +126,18 @@ def test_the_blacklist_warns_once_a_day_at_the_cap_in_event_order(spark, tmp_pat
     assert [warning[:3] for warning in bench.output("warnings")] == [(1, 7, 20), (1, 7, 86402)]
 
 
+def test_a_late_click_within_the_cap_counts_in_its_open_windows(spark, tmp_path):
+    bench = Bench(spark, tmp_path, ads.count_clicks_within_cap, "ad_click", cap=3, utc_offset=0)
+
+    bench.run("1,7,first,,86402")
+    bench.run("1,7,late,,86401", "2,7,next day,,172801")
+    counts = bench.run("1,7,over,,172799", "1,7,over,,172798", "3,7,closed,,5", mode=Mode.FINISH)
+
+    assert Counter(province for _, province, _ in counts) == {"first": 720, "late": 720, "next day": 720}
+    assert [warning[:3] for warning in bench.output("warnings")] == [(1, 7, 172798)]
+    assert [click[3] for click in bench.output("late")] == ["closed"]
+
+
 def test_a_burst_waits_for_its_timer_and_is_not_reopened(spark, tmp_path):
     bench = Bench(spark, tmp_path, logins.alert_on_bursts, "login", wait=0)
 
@@ -193,12 +223,13 @@ def test_text_files_are_read_once_and_in_order(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     (landing / "login" / "empty.log").touch()
     ingest.collect_lines(Job(spark, str(landing), output))
-    (landing / "login" / "0.log").write_text("süd\n", encoding="utf-8")
+    (landing / "login" / "0.log").write_text("\N{BYTE ORDER MARK}süd\n\N{BYTE ORDER MARK}\n", encoding="utf-8")
     os.utime(landing / "login" / "0.log", (1, 1))
     lines = ingest.collect_lines(Job(spark, str(landing), output))
 
     expected = [("login", line) for line in ("header", ' "x" ', "", "no line end")]
-    expected += [("order", str(number)) for number in range(3000)] + [("login", "süd")]
+    expected += [("order", str(number)) for number in range(3000)]
+    expected += [("login", "süd"), ("login", "\N{BYTE ORDER MARK}")]
     assert rows_of(lines) == [(seq, *line) for seq, line in enumerate(expected, 1)]
 
 
