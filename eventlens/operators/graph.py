@@ -10,8 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.files import Folder
 from eventlens.operators.joins import lookup
-from eventlens.session import materialize
+from eventlens.session import materialize, scratch_path
 
 # One random order of the nodes lets a star collapse at once; drawing a new one now and then keeps
 # the expected number of iterations logarithmic on any graph.
@@ -66,17 +67,35 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """``member, hops, source`` for all members that some source reaches: the least of the nearest sources."""
-    pairs = materialize(memberships.distinct(), "memberships")
-    levels = [materialize(sources.distinct().selectExpr("member", "member AS source"), "level")]
-    while not levels[-1].isEmpty():
-        hubs = lookup(pairs, levels[-1], ["member"]).groupBy("hub").agg(F.expr("min(source) AS source"))
-        reached = lookup(pairs, hubs, ["hub"]).groupBy("member").agg(F.expr("min(source) AS source"))
-        # Links run both ways, so a neighbour that is not new lies in one of the last two levels.
-        known = reduce(DataFrame.unionByName, levels[-2:])
-        levels.append(materialize(reached.join(known, "member", "left_anti"), "level"))
-    numbered = (level.selectExpr("member", f"{hops}L AS hops", "source") for hops, level in enumerate(levels))
-    return reduce(DataFrame.unionByName, numbered)
+    """``member, hops, source`` for all members that some source reaches: the least of the nearest sources.
+
+    Hubs with one member link nobody, and a hub has nothing new to give once it is reached. So each hop joins only
+    the shared hubs that are still unvisited, and adds its members to one table.
+    """
+    spark = memberships.sparkSession
+    levels, work = scratch_path(spark, "levels"), Folder(spark, scratch_path(spark, "unvisited"))
+
+    def write(rows: DataFrame, path: str) -> DataFrame:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    shared = memberships.groupBy("hub").agg(F.expr("min(member) < max(member) AS is_shared")).where("is_shared")
+    latest = work.new_name("hop-")
+    unvisited = write(lookup(memberships.distinct(), shared, ["hub"]).drop("is_shared"), work.child(latest))
+    level = write(sources.distinct().selectExpr("member", "member AS source"), f"{levels}/hops=0")
+    for hops in count(1):
+        if level.isEmpty():
+            found = spark.read.schema(f"{level.schema.toDDL()}, hops BIGINT").parquet(levels)
+            return found.select("member", "hops", "source")
+        hubs = lookup(unvisited, level, ["member"]).groupBy("hub").agg(F.expr("min(source) AS source"))
+        superseded, latest = latest, work.new_name("hop-")
+        marked = write(lookup(unvisited, hubs, ["hub"], "left"), work.child(latest))
+        work.discard(superseded)
+
+        unvisited = marked.where("source IS NULL").drop("source")
+        reached = marked.where("source IS NOT NULL").groupBy("member").agg(F.expr("min(source) AS source"))
+        # The hubs of all earlier levels are gone, so only members of this one can be reached again.
+        level = write(reached.join(level, "member", "left_anti"), f"{levels}/hops={hops}")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -86,6 +87,21 @@ def test_the_least_source_wins_a_tie(spark):
     assert (105, 5, 100) in rows_of(found)
 
 
+def test_a_deep_chain_beside_a_huge_gateway(spark, capsys):
+    gateway = spark.range(1, 200_000).selectExpr("-id AS member", "explode(array('gateway', 'own' || id)) AS hub")
+    memberships = frame(spark, [*chain(range(16)), (0, "gateway")], MEMBERSHIPS).union(gateway)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*unvisited*/*"))
+
+    found = nearest_sources(memberships, frame(spark, [(0,)], "member BIGINT"))
+
+    assert rows_of(found.groupBy("hops").count()) == [(hops, 200_000 if hops == 1 else 1) for hops in range(16)]
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    (last_hop,) = set(scratch.glob("*unvisited*/*")) - before
+    assert spark.read.parquet(str(last_hop)).count() == 0
+
+
 def test_neighbours_of_the_blacklist(spark, data):
     offenders = [row[0] for row in run_sql(data, sql_definition("stream_blacklist_table"))]
     expected = search(addresses(data, "success"), offenders)
