@@ -5,11 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import Windows
+from eventlens.functions.times import Windows, whole_seconds
 from eventlens.operators.lateness import count_late_drops, with_arrival_clock
+from eventlens.operators.ordered import Ordered, max_before
+from eventlens.operators.quantiles import exact_quantiles
 from eventlens.plans.items import ITEM_WINDOWS
+from eventlens.session import materialize
 from eventlens.sources.events import read_views
 from eventlens.sources.feeds import FEEDS
+from eventlens.sources.tables import MARKET_EVENTS
 
 
 def late_drop_counts(
@@ -38,3 +42,21 @@ def arrival_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     source = F.lit([feed.table.name for feed in FEEDS.values()])[F.col("log")]
     return profile.select(source.alias("source"), "*").drop("log")
+
+
+def recommended_waits(
+    spark: SparkSession, data_dir: str, *, per_mille: tuple[int, ...] = (900, 950, 990, 999, 1000)
+) -> DataFrame:
+    """Per table, the least wait that would keep each given share of its events on time."""
+    tables = [feed.table for feed in FEEDS.values()]
+    logs = [table.read(spark, data_dir, "ts").selectExpr("seq", "ts", "1L AS count") for table in tables]
+    # Promotion events have an arrival time but no order within it. Taking those by ``ts`` makes none late for another.
+    promotions = MARKET_EVENTS.read(spark, data_dir, "ts_ms")
+    logs.append(promotions.groupBy(F.expr("arrived_ms AS seq"), whole_seconds("ts_ms")).count())
+    events = reduce(DataFrame.unionByName, (log.withColumn("log", F.lit(number)) for number, log in enumerate(logs)))
+
+    clocked = Ordered.by(events, ["log"], ["seq", "ts"], row_id="seq").scan(clock=max_before("ts")).rows
+    lags = clocked.groupBy("log", F.expr("greatest(clock, ts) - ts AS lag")).agg(F.expr("sum(count) AS cnt"))
+    waits = exact_quantiles(materialize(lags, "lags"), ["log"], "lag", per_mille)
+    source = F.lit([table.name for table in (*tables, MARKET_EVENTS)])[F.col("log")]
+    return waits.withColumn("log", source).toDF("source", "per_mille", "event_count", "wait_seconds", "on_time")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import SHOP_UTC_OFFSET, day_start
 from eventlens.operators.joins import Interval, asof_join, both_sides, interval_join, lookup, match_one_to_one
-from eventlens.operators.ordered import Ordered, following, sum_before
+from eventlens.operators.ordered import Ordered, following, previous, sum_before
+from eventlens.operators.quantiles import exact_quantiles
 from eventlens.plans.orders import PAY_TIMEOUT
+from eventlens.session import materialize
 from eventlens.sources.events import IS_CREATE, IS_PAY, read_orders
 from eventlens.sources.tables import ORDER_EVENTS, RECEIPT_EVENTS
 
@@ -32,6 +34,13 @@ def payments_of(orders: DataFrame) -> DataFrame:
     return orders.where(IS_PAY).drop("event_type")
 
 
+def stored_cases(
+    spark: SparkSession, data_dir: str, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
+) -> DataFrame:
+    """The stored payments and receipts as ``match_one_to_one`` pairs them off."""
+    return match_one_to_one(both_sides(*_read_both(spark, data_dir)), "tx_id", Interval(before, after))
+
+
 def pay_receipt_interval_join(
     spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER, parts: int = 1
 ) -> DataFrame:
@@ -47,7 +56,7 @@ def reconcile_matched(
     spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
 ) -> DataFrame:
     """The payments and receipts that pair off one to one."""
-    cases = _reconcile(spark, data_dir, before, after)
+    cases = stored_cases(spark, data_dir, before, after)
     return cases.where("left IS NOT NULL AND right IS NOT NULL").selectExpr(*PAIR_COLUMNS)
 
 
@@ -55,7 +64,7 @@ def pay_without_receipt(
     spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
 ) -> DataFrame:
     """The payments left without a receipt, with the distance to the nearest one for follow-up."""
-    unmatched = _reconcile(spark, data_dir, before, after).where("right IS NULL")
+    unmatched = stored_cases(spark, data_dir, before, after).where("right IS NULL")
     return unmatched.select("left.seq", "left.order_id", "tx_id", "left.ts", "nearest_gap")
 
 
@@ -63,7 +72,7 @@ def receipt_without_pay(
     spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
 ) -> DataFrame:
     """The receipts left without a payment, with the distance to the nearest one for follow-up."""
-    unmatched = _reconcile(spark, data_dir, before, after).where("left IS NULL")
+    unmatched = stored_cases(spark, data_dir, before, after).where("left IS NULL")
     return unmatched.select("right.seq", "tx_id", "right.pay_channel", "right.ts", "nearest_gap")
 
 
@@ -77,10 +86,37 @@ def reconciliation_summary(
 ) -> DataFrame:
     """The daily finance report: matches and both kinds of leftovers per payment channel."""
     day = day_start("coalesce(left.ts, right.ts)", utc_offset)
-    cases = _reconcile(spark, data_dir, before, after).select(day, "right.pay_channel", F.expr(CASE_OUTCOME))
+    cases = stored_cases(spark, data_dir, before, after).select(day, "right.pay_channel", F.expr(CASE_OUTCOME))
     return cases.groupBy(*cases.columns).agg(F.expr("count(*) AS cnt"))
 
 
+def receipt_gap_profile(
+    spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
+) -> DataFrame:
+    """Per channel, how far receipts lie from the nearest payment of their transaction, to judge the bounds."""
+    rows = both_sides(*_read_both(spark, data_dir)).drop("order_id")
+    pay_ts = "IF(is_right OR tx_id IS NULL, NULL, ts)"
+    scanned = Ordered.by(rows, ["tx_id"], ["ts", "is_right", "seq"]).scan(earlier=previous(pay_ts), later=following(pay_ts))
+    gap = F.expr("ts - IF(later - ts < ts - earlier, later, coalesce(earlier, later)) AS gap")
+    gaps = materialize(scanned.rows.where("is_right").groupBy("pay_channel", gap).agg(F.expr("count(*) AS cnt")), "gaps")
+
+    kinds = {
+        "receipts": "true",
+        "no_payment": "gap IS NULL",
+        "early": f"gap < {-before}",
+        "in_bounds": Interval(before, after).holds("gap"),
+        "late": f"gap > {after}",
+    }
+    shares = {f"gap_p{percent:02}": 10 * percent for percent in (1, 5, 50, 95, 99)}
+    quantiles = exact_quantiles(gaps.where("gap IS NOT NULL"), ["pay_channel"], "gap", list(shares.values()))
+    return gaps.unionByName(quantiles, allowMissingColumns=True).groupBy("pay_channel").agg(
+        *(F.expr(f"coalesce(sum(cnt) FILTER (WHERE {test}), 0) AS {name}") for name, test in kinds.items()),
+        F.expr("min(gap) AS min_gap"),
+        *(F.expr(f"min(gap) FILTER (WHERE per_mille = {share}) AS {name}") for name, share in shares.items()),
+        F.expr("max(gap) AS max_gap"),
+    )
+
+
 def order_settlement(
     spark: SparkSession,
     data_dir: str,
@@ -125,7 +161,3 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return payments_of(ORDER_EVENTS.read(spark, data_dir, "ts")), RECEIPT_EVENTS.read(spark, data_dir, "ts")
-
-
-def _reconcile(spark: SparkSession, data_dir: str, before: int, after: int) -> DataFrame:
-    return match_one_to_one(both_sides(*_read_both(spark, data_dir)), "tx_id", Interval(before, after))

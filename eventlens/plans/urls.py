@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import MINUTE, Windows
 from eventlens.operators import windows as sliding
 from eventlens.operators.graph import page_rank
+from eventlens.operators.ordered import Ordered, following, previous
 from eventlens.operators.ranking import leaderboards, top_per_window
 from eventlens.operators.sequences import moves
 from eventlens.sources.events import read_requests
@@ -48,7 +49,39 @@ def page_navigation_rank(
     spark: SparkSession, data_dir: str, *, within: int = 30 * MINUTE, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Pages scored by how visitors move between them: PageRank over each address's consecutive requests."""
-    visits = read_requests(spark, data_dir, "ip").where("NOT startswith(url, '/static/')")
+    visits = _page_views(spark, data_dir)
     links = moves(visits, ["ip"], "url", within).withColumnRenamed("cnt", "weight")
     scores = page_rank(visits.selectExpr("url AS node").distinct(), links, damping, tolerance)
     return scores.withColumnRenamed("node", "url")
+
+
+def page_engagement(spark: SparkSession, data_dir: str, *, gap: int = 30 * MINUTE) -> DataFrame:
+    """Per page, the visits that hold it, start on it, end on it or see nothing else, and the mean stay on it.
+
+    A visit is an address's views up to a pause of more than ``gap`` seconds. Its last view has no stay.
+    """
+    traced = (
+        Ordered.by(_page_views(spark, data_dir).select("ip", "url", "ts", "seq"), ["ip"])
+        .scan(last_ts=previous("ts"), next=following("struct(url, ts)"))
+        .derive(is_entry=f"(ts - last_ts <= {gap}) IS NOT TRUE", stay=f"IF(next.ts - ts <= {gap}, next.ts - ts, NULL)")
+        .scan(entry_seq=previous("IF(is_entry, seq, NULL)"))
+    )
+    in_visits = traced.rows.groupBy("ip", F.expr("IF(is_entry, seq, entry_seq) AS visit"), "url").agg(
+        F.expr("count(*) AS views"),
+        F.expr("bool_or(is_entry) AS is_entry"),
+        F.expr("bool_or(stay IS NOT NULL AND next.url != url) AS leads_on"),
+        F.expr("count(stay) AS stays"),
+        F.expr("sum(stay) AS seconds"),
+    )
+    return in_visits.groupBy("url").agg(
+        F.expr("sum(views) AS views"),
+        F.expr("count(*) AS visits"),
+        F.expr("count_if(is_entry) AS entries"),
+        F.expr("sum(views - stays) AS exits"),
+        F.expr("count_if(is_entry AND NOT leads_on) AS bounces"),
+        F.expr("try_divide(sum(seconds), sum(stays)) AS mean_stay_seconds"),
+    )
+
+
+def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_requests(spark, data_dir, "ip").where("NOT startswith(url, '/static/')")
