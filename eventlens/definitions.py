@@ -7,7 +7,7 @@ what the tests compare Spark's results with. ``$name`` in a file stands for the
 from importlib.resources import files
 from string import Template
 
-_PACKAGES = ("eventlens.sources", "eventlens.plans", "eventlens.jobs")
+_PACKAGES = ("eventlens.sources", "eventlens.plans", "eventlens.jobs", "eventlens.models")
 
 
 def sql_definition(name: str) -> str:
