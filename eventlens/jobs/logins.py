@@ -1,23 +1,29 @@
-"""Live alerts on repeated login failures. Each job writes its alerts, with a message, to ``alerts``."""
+"""Live alerts on repeated login failures and new addresses. Each job writes them, with a message, to ``alerts``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.hashing import STATE_BUCKETS, bucket_of
 from eventlens.functions.text import message
 from eventlens.operators.joins import lookup
+from eventlens.operators.ordered import EVENT_ORDER, number_rows
 from eventlens.plans import logins
 from eventlens.plans.logins import QUICK_SECONDS, RUN_SECONDS
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, UpsertTable
-from eventlens.sources.events import IS_FAILURE
+from eventlens.sources.events import IS_FAILURE, IS_SUCCESS
 from eventlens.sources.feeds import LOGIN
+from eventlens.sources.tables import LOGIN_EVENTS
+from eventlens.streaming.clock import Tick, run_clocked
 from eventlens.streaming.job import Job
 from eventlens.streaming.rules import Rule, run_rule
 
 BURST_SCHEMA = "user_id BIGINT, first_ts BIGINT, last_ts BIGINT, fail_count BIGINT"
 PAIR_SCHEMA = "user_id BIGINT, first_seq BIGINT, second_seq BIGINT, first_ts BIGINT, second_ts BIGINT"
 RUN_SCHEMA = "user_id BIGINT, first_seq BIGINT, last_seq BIGINT, first_ts BIGINT, last_ts BIGINT, fail_count BIGINT"
+NEW_ADDRESS_SCHEMA = "seq BIGINT, user_id BIGINT, ip STRING, ts BIGINT, known_ips BIGINT"
 
+_NEW_ADDRESS_MESSAGE = "User {user_id} signed in from {ip} for the first time; addresses known before: {known_ips}"
 _PAIR_MESSAGE = "User {user_id} failed to log in at {first_ts} and again at {second_ts} UTC"
 _RUN_MESSAGE = "User {user_id} failed to log in {fail_count} times between {first_ts} and {last_ts} UTC"
 
@@ -54,11 +60,15 @@ def alert_on_bursts(job: Job, *, interval: int = QUICK_SECONDS, wait: int = LOGI
     return alerts.read()
 
 
-def alert_on_arriving_pairs(job: Job, *, max_gap: int = QUICK_SECONDS) -> DataFrame:
-    """Alert at once when two failures of a user arrive in a row, at most ``max_gap`` seconds apart."""
+def alert_on_arriving_pairs(job: Job, *, max_gap: int = QUICK_SECONDS, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Alert at once when two failures of a user arrive in a row, at most ``max_gap`` seconds apart.
+
+    Each user's last event is filed in one of ``buckets``, and a batch reads only those of its users.
+    """
     events = job.events(LOGIN).drop("ip")
     alerts = _Alerts(job, PAIR_SCHEMA, _PAIR_MESSAGE)
-    last_events = job.state(UpsertTable, "last_events", events.schema, keys=["user_id"])
+    by_user = {"keys": ["user_id"], "partitions": {"bucket": bucket_of("user_id", buckets)}, "tiered": True}
+    last_events = job.state(UpsertTable, "last_events", events.schema, **by_user)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -89,6 +99,39 @@ def alert_on_consecutive_failures(
     return alerts.read()
 
 
+def alert_on_new_addresses(
+    job: Job, *, history: str | None = None, wait: int = LOGIN.disorder, buckets: int = STATE_BUCKETS
+) -> DataFrame:
+    """Alert when a user who has signed in before first does so from another address.
+
+    The first run learns the addresses in ``history``, a folder with the stored logins. Sign-ins are taken in event
+    order once ``wait`` has passed, and a later one after those. Addresses are filed in ``buckets`` by user.
+    """
+    address = ["user_id", "ip"]
+    alerts = _Alerts(job, NEW_ADDRESS_SCHEMA, _NEW_ADDRESS_MESSAGE)
+    by_user = {"keys": address, "partitions": {"bucket": bucket_of("user_id", buckets)}, "tiered": True}
+    addresses = job.state(UpsertTable, "addresses", "user_id BIGINT, ip STRING", **by_user)
+    if history and not addresses.folder.count("batch=*"):
+        stored = LOGIN_EVENTS.read(job.spark, history, *address).where(IS_SUCCESS)
+        addresses.write(stored.select(*address).distinct(), batch_id=-1)
+
+    def on_tick(fresh: DataFrame, tick: Tick) -> None:
+        sign_ins = tick.resume("waiting_sign_ins", fresh)
+        tick.carry("waiting_sign_ins", sign_ins.where(f"ts >= {tick.now}"))
+        settled = sign_ins.where(f"ts < {tick.now}")
+        known = addresses.read(before=tick.batch_id, matching=settled.select("user_id"))
+        firsts = settled.groupBy(*address).agg(F.expr("min(struct(ts, seq)) AS first")).select(*address, "first.*")
+        with cached(firsts.join(known, address, "left_anti")) as new:
+            numbered = number_rows(new, ["user_id"], EVENT_ORDER, "place")
+            counted = lookup(numbered, known.groupBy("user_id").count(), ["user_id"], "left")
+            counted = counted.withColumn("known_ips", F.expr("coalesce(count, 0) + place - 1"))
+            alerts.write(counted.where("known_ips > 0"), tick.batch_id)
+            addresses.write(new, tick.batch_id)
+
+    run_clocked(job, job.events(LOGIN).where(f"{IS_SUCCESS} AND ip IS NOT NULL").drop("event_type"), wait, on_tick)
+    return alerts.read()
+
+
 def login_fail_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live burst alerts, replayed over the stored lines."""
     return alert_on_bursts(Job.replay(spark, data_dir))
@@ -107,3 +150,8 @@ def login_fail_next_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_fail_consecutive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts on consecutive failures, replayed over the stored lines."""
     return alert_on_consecutive_failures(Job.replay(spark, data_dir))
+
+
+def login_new_address_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live alerts on new addresses, replayed over the stored lines after the stored logins."""
+    return alert_on_new_addresses(Job.replay(spark, data_dir), history=data_dir)

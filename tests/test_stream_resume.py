@@ -14,8 +14,7 @@ from eventlens.jobs import ads, ingest, items, logins, marketing, orders, paymen
 from eventlens.sinks.tables import UpsertTable, read_output
 from eventlens.sources import tables
 from eventlens.streaming.job import Job, Mode
-from eventlens.streaming.watermarks import BEFORE_HISTORY
-from tests.support import assert_matches_sql, deliver, run_sql
+from tests.support import assert_matches_sql, deliver, run_sql, write_tables
 
 # No line of the awkward tables is delayed by more than this; their typed rows hold times from reset clocks.
 LINE_DISORDER = 4000
@@ -37,19 +36,14 @@ CASES = [
     Case(items.rank_items_in_sql, "hot_items_job", ("behavior",)),
     Case(urls.rank_urls, "hot_urls_job", ("access",)),
     Case(urls.track_revisions, "late_update_counts", table=tables.WEB_REQUESTS),
-    Case(traffic.count_events, "stream_tumbling_count", (), tables.BEHAVIOR_EVENTS, {"origin": BEFORE_HISTORY + 7}),
+    Case(traffic.count_events, "stream_tumbling_count", table=tables.BEHAVIOR_EVENTS),
     Case(traffic.count_page_views, "page_views_job", ("behavior",)),
     Case(traffic.count_page_views_salted, "page_views_job", ("behavior",), parameters={"parts": 3}),
     Case(traffic.count_visitors, "unique_visitors_job", ("behavior",)),
     Case(traffic.count_visitors_in_bitmaps, "unique_visitors_bitmap_job", ("behavior",)),
-    Case(traffic.cut_sessions, "stream_user_sessions", (), tables.BEHAVIOR_EVENTS, {"origin": BEFORE_HISTORY}),
+    Case(traffic.cut_sessions, "stream_user_sessions", table=tables.BEHAVIOR_EVENTS),
     Case(marketing.count_channels, "channel_counts_job", (), tables.MARKET_EVENTS, {"wait": 0}),
-    Case(
-        marketing.count_distinct_channel_events,
-        "stream_dedup_channel_counts",
-        table=tables.MARKET_EVENTS,
-        parameters={"origin": BEFORE_HISTORY},
-    ),
+    Case(marketing.count_distinct_channel_events, "stream_dedup_channel_counts", table=tables.MARKET_EVENTS),
     Case(ads.count_clicks, "ad_clicks_by_province_job", ("ad_click",)),
     Case(ads.count_clicks_within_cap, "ad_click_blacklist_job", ("ad_click",)),
     Case(ads.keep_blacklist, "stream_blacklist_table", table=tables.AD_CLICK_EVENTS),
@@ -185,6 +179,27 @@ def test_state_survives_compaction(spark, awkward_rows, awkward_data, tmp_path,
     assert any(Path(output).rglob("_COMPACTED"))
 
 
+def test_known_addresses_survive_a_crash_and_compaction(spark, awkward_rows, tmp_path, frequent_compaction, doomed):
+    history = [(1, 1, "192.0.2.1", "success", None), (2, 2, "192.0.2.9", "success", 5), (3, 3, "192.0.2.9", "fail", 5)]
+    data = write_tables(tmp_path / "tables", login_events=history, log_lines=awkward_rows["log_lines"])
+    lines = f"SELECT seq, feed, line FROM ({sql_definition('login_lines')}) ORDER BY ts + hash(seq) % 6, seq"
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    first, *others = split(run_sql(data, lines), 5)
+
+    def run(mode: Mode):
+        return logins.alert_on_new_addresses(Job(spark, str(source), output, mode=mode, files_per_batch=1), history=data)
+
+    deliver(source, first)
+    run(Mode.CATCH_UP)
+    for part in others:
+        deliver(source, part)
+    doomed.add(output)
+    with pytest.raises(StreamingQueryException, match="the machine is gone"):
+        run(Mode.CATCH_UP)
+
+    assert_matches_sql(run(Mode.FINISH), sql_definition("login_new_address_job"), data)
+
+
 def judged_lines(case: Case) -> str:
     parsed = (sql_definition(f"{feed}_lines") for feed in case.feeds)
     return " UNION ALL ".join(f"SELECT seq, feed, line, ts, verdict FROM ({lines})" for lines in parsed)
