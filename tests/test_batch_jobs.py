@@ -3,9 +3,10 @@
 import pytest
 
 from eventlens.definitions import sql_definition
-from eventlens.jobs import ingest, orders, visitors
-from eventlens.sinks.tables import UpsertTable, read_output
-from eventlens.sources.tables import BEHAVIOR_EVENTS, LOG_LINES, ORDER_EVENTS
+from eventlens.files import Folder
+from eventlens.jobs import archive, ingest, ledger, orders, visitors
+from eventlens.sinks.tables import AppendTable, UpsertTable, read_output
+from eventlens.sources.tables import BEHAVIOR_EVENTS, LOG_LINES, ORDER_EVENTS, RECEIPT_EVENTS
 from tests.support import assert_matches_sql, frame, rows_of
 
 
@@ -71,3 +72,61 @@ def test_merging_into_the_hourly_table(spark, tmp_path, monkeypatch):
         hours = visitors.merge_hourly_lines(late, output, increment="late")
         assert rows_of(hours) == [(3600, 4, 2), (7200, 1, 1), (93600, 1, 1)]
     assert spark.read.parquet(f"{output}/hours").where("window_end = 7200").count() == 1
+
+
+def test_posting_day_by_day_equals_posting_at_once(spark, tmp_path, monkeypatch):
+    days = [
+        [("pay", 1, "a", 10), ("pay", 2, "a", 10), ("pay", 3, None, 20), ("receipt", 1, "b", 30)],
+        [("receipt", 2, "a", 90_000), ("receipt", 3, None, 90_000), ("pay", 4, "b", 90_030)],
+        [("pay", 5, "a", 180_000), ("receipt", 4, "a", 180_010)],
+    ]
+
+    def post(items, folder):
+        items = frame(spark, items, "side STRING, seq BIGINT, tx_id STRING, ts BIGINT")
+        return rows_of(ledger.post_to_ledger(items, str(tmp_path / folder)))
+
+    def stop(*arguments):
+        raise OSError("the machine is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AppendTable, "write", stop)
+        post(days[0] + days[1], "daily")
+    post(days[2], "daily")
+
+    assert post(days[1], "daily") == post(sum(days, []), "at once") == [
+        ("pay", 1, "a", 10, "cleared", 2, 89_990),
+        ("pay", 2, "a", 10, "cleared", 4, 180_000),
+        ("pay", 3, None, 20, "open", None, 179_990),
+        ("pay", 4, "b", 90_030, "cleared", 1, 0),
+        ("pay", 5, "a", 180_000, "open", None, 10),
+        ("receipt", 1, "b", 30, "cleared", 4, 90_000),
+        ("receipt", 2, "a", 90_000, "cleared", 1, 0),
+        ("receipt", 3, None, 90_000, "open", None, 90_010),
+        ("receipt", 4, "a", 180_010, "cleared", 2, 0),
+    ]
+    assert read_output(spark, f"{tmp_path}/daily/cleared").count() == 3
+
+
+def test_the_archive_files_late_events_marks_repeats_and_merges_days(spark, tmp_path, monkeypatch):
+    output, publish = str(tmp_path), Folder.publish
+    stored = [(1, "a", "card", 10), (2, "a", "card", 10), (3, None, "card", None), (4, "b", None, 200_000)]
+    # The last line is corrupted for the test.
+    lines = [(seq, "receipt", line) for seq, line in enumerate(["a,card,10", "c,,90000", "c,,90000", "x"], 1)]
+    archive.archive_events(frame(spark, stored, RECEIPT_EVENTS.schema), output, feed="receipt", utc_offset=0)
+    untouched = sorted((tmp_path / "receipt" / "day_start=172800").rglob("*"))
+
+    def stop_after_one_day(folder, staged, name):
+        publish(folder, staged, name)
+        if name.startswith("day_start="):
+            raise OSError("the machine is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish", stop_after_one_day)
+        archive.archive_lines(frame(spark, lines, LOG_LINES.schema), output, utc_offset=0)
+    for _ in range(2):
+        days = archive.archive_lines(frame(spark, lines, LOG_LINES.schema), output, utc_offset=0, max_loads=1)
+        assert rows_of(days.drop("feed")) == [(None, 1, 0, 0), (0, 3, 1, 2), (86400, 2, 2, 1), (172800, 1, 0, 0)]
+
+    assert len(read_output(spark, f"{output}/receipt").inputFiles()) == 4
+    assert sorted((tmp_path / "receipt" / "day_start=172800").rglob("*")) == untouched
+    assert rows_of(read_output(spark, f"{output}/quarantine")) == [(4, "receipt", "x", "short")]
