@@ -126,21 +126,32 @@ def learn_languages(labelled: DataFrame, *, language_chars: int = 50_000, total_
     A language's reference is a sample of distinct passages from anywhere in its texts, of at most
     ``language_chars`` characters. When languages are many they share ``total_chars``, which bounds the model.
     """
-    labelled = labelled.where("lang IS NOT NULL")
-    languages = labelled.select("lang").distinct().count()
-    passages = min(language_chars, total_chars // max(languages, 1)) // _PASSAGE_CHARS
-    if not passages:
-        raise ValueError(f"Each of {languages} languages needs at least {_PASSAGE_CHARS} characters")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int")
-    drawn = labelled.select("lang", F.make_valid_utf8(F.substring("text", start + 1, _PASSAGE_CHARS)).alias("passage"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-    sample = drawn.distinct().where(F.col("passage").rlike(_LETTER)).withColumn("place", place)
-    sample = sample.where(F.col("place") <= passages).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    most_languages = total_chars // _PASSAGE_CHARS
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(most_languages + 1).collect())
+    if len(counts) > most_languages:
+        raise ValueError(f"{total_chars} characters are too few for more than {most_languages} languages")
+    if not counts:
+        return LanguageModel({})
+    sample = _passages(labelled, counts, min(language_chars, total_chars // len(counts))).toArrow().sort_by("place")
 
     references: dict[str, bytes] = {}
     for lang, passage in zip(sample["lang"].to_pylist(), _plain(sample["passage"].combine_chunks())):
         references[lang] = references.get(lang, b" ") + passage[1:]
-    return LanguageModel({lang: PhraseCounter(reference) for lang, reference in references.items()})
+    return LanguageModel({lang: PhraseCounter(reference) for lang, reference in sorted(references.items())})
+
+
+def _passages(labelled: DataFrame, counts: dict[str, int], chars: int) -> DataFrame:
+    """``lang, passage, place``: up to ``chars`` per language, in passages that are longer if it has few texts."""
+    texts = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    length = f"int(greatest({min(_PASSAGE_CHARS, chars)}, {chars} div texts))"
+    start = f"int(pmod(xxhash64(text), greatest(length(text) - {length} + 1, 1))) + 1"
+    passage, wanted = f"make_valid_utf8(substr(text, {start}, {length})) AS passage", f"{chars} div {length} AS wanted"
+    drawn = labelled.select("lang", "text", texts.alias("texts")).selectExpr("lang", passage, wanted, "texts")
+    # Only a multiple of the wanted passages is shuffled, however large the corpus is.
+    offered = drawn.where("pmod(xxhash64(1, passage), texts) < 32 * wanted").where(F.col("passage").rlike(_LETTER))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
+    return offered.distinct().withColumn("place", place).where("place <= wanted").select("lang", "passage", "place")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
