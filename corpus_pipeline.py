@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences: identify, deduplicate, pseudonymise and pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.llm import stages
-from eventlens.llm.frames import store
 from eventlens.llm.queries import read_table
+from eventlens.session import build_session, temporary_scratch
 
 STAGES = [
     ("language_id", stages.keep_identified),
@@ -15,9 +17,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the packing plan.
+
+    Each stage's result is written as Parquet to its own subfolder of ``output``, by default in the shared scratch
+    space, and read from there by the next. The plan refers to the documents in ``pii``.
+    """
+    docs, output = read_table(spark, sf_dir), output or scratch_path(spark, "pipeline")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, which gets one subfolder per stage")
+    arguments = parser.parse_args()
+    with temporary_scratch():
+        run(build_session(), arguments.data, arguments.output)
