@@ -218,7 +218,7 @@ def _search(tables: HashTables, vectors: DataFrame, queries: DataFrame, k: int,
 
 
 def _hot_buckets(tables: HashTables, vectors: DataFrame, most_rows: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of the buckets with over ``most_rows`` rows, a few per part at most, and their numbers of parts."""
+    """The buckets with over ``most_rows`` rows, a few per part at most: their sorted keys and numbers of parts."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, _BLOCK_ROWS):

@@ -117,7 +117,8 @@ FORMATS = (
     ),
     _in_place(
         "card",
-        rf"{_START}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})(?![0-9])",
+        rf"{_START}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}"
+        r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
         is_secret="place BETWEEN 1 AND length(value) - 2",
         finish=_let("body", "left(draft, length(draft) - 1)", f"body || pmod(-{_luhn_sum('body || 0')}, 10)"),
         is_valid=f"{_luhn_sum('value')} % 10 = 0",
@@ -129,7 +130,8 @@ FORMATS = (
         digits=_let(
             "n",
             "cast(split(value, '-') AS ARRAY<INT>)",
-            f"array({_digit('n[0] - IF(n[0] > 666, 2, 1)', 898)}, {_digit('n[1] - 1', 99)}, {_digit('n[2] - 1', 9999)})",
+            f"array({_digit('n[0] - IF(n[0] > 666, 2, 1)', 898)},"
+            f" {_digit('n[1] - 1', 99)}, {_digit('n[2] - 1', 9999)})",
         ),
         written="format_string('%03d-%02d-%04d',"
         " permuted[0] + IF(permuted[0] < 665, 1, 2), permuted[1] + 1, permuted[2] + 1)",
@@ -167,7 +169,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     tests = (f"WHEN value RLIKE r'^(?:{each.pattern})$' THEN {kind}" for kind, each in enumerate(formats))
     permuted = _let("digits", by_kind(lambda each: each.digits), feistel("digits", key_text))
     written = _let("permuted", permuted, by_kind(lambda each: each.written))
-    pseudonym = _let("kind", f"CASE {' '.join(tests)} END", f"IF({by_kind(lambda each: each.is_valid)}, {written}, value)")
+    is_valid = by_kind(lambda each: each.is_valid)
+    pseudonym = _let("kind", f"CASE {' '.join(tests)} END", f"IF({is_valid}, {written}, value)")
 
     pattern = "|".join(f"(?:{each.pattern})" for each in formats)
     values = f"transform(regexp_extract_all(text, r'{pattern}', 0), value -> {pseudonym})"

@@ -127,7 +127,7 @@ def _norms(features: Ragged, ratios: np.ndarray) -> np.ndarray:
 
 
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
-    """A positive code for each word's case, rough length and first and last character, letters and digits as classes."""
+    """A positive code for each word's case, rough length and outer characters, letters and digits as classes."""
     classes = np.array([ord("0" if c.isdigit() else "a" if c.isalpha() else c) for c in map(chr, range(128))])
     classes = np.append(classes, np.full(128, ord("a")))
     raw = unpacked(vocabulary)

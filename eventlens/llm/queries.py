@@ -54,7 +54,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat or nearly repeat an earlier one, and what it lost."""
     docs = read_table(spark, data_dir).selectExpr("doc_id", "text", "length(text) AS chars_before")
-    return remove_repeated_lines(docs).selectExpr("doc_id", "text", "bigint(chars_before - length(text)) AS chars_removed")
+    cleaned = remove_repeated_lines(docs)
+    return cleaned.selectExpr("doc_id", "text", "bigint(chars_before - length(text)) AS chars_removed")
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:

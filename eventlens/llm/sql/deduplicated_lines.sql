@@ -10,7 +10,8 @@ WITH lines AS MATERIALIZED (
 ), removed AS (
     SELECT later.place
     FROM tokens later JOIN tokens earlier USING (word)
-    WHERE earlier.place < later.place AND 100 * least(later.size, earlier.size) >= 80 * greatest(later.size, earlier.size)
+    WHERE earlier.place < later.place
+        AND 100 * least(later.size, earlier.size) >= 80 * greatest(later.size, earlier.size)
     GROUP BY later.place, later.size, earlier.place, earlier.size
     HAVING 100 * count(*) >= 80 * (later.size + earlier.size - count(*))
 ), cleaned AS (

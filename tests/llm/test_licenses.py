@@ -78,4 +78,5 @@ def test_places_equal_a_sliding_comparison(spark, sample_data, tmp_path):
     scans = rows_of(license_notices(spark, str(tmp_path)))
 
     assert [scan[1:6] for scan in scans] == list(map(by_sliding, texts))
-    assert all(set(base.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1 for *_, base, labels, score in scans)
+    for *_, base_labels, labels, score in scans:
+        assert set(base_labels.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1

@@ -5,7 +5,14 @@ import pytest
 from eventlens.llm.definitions import DEDUPLICATED_LINES_SQL
 from eventlens.llm.line_dedup import remove_repeated_lines, repeated_lines
 from eventlens.llm.queries import deduplicated_lines
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, assert_matches_sql, documents, random_words, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    ODD_TEXTS,
+    assert_matches_sql,
+    documents,
+    random_words,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 
@@ -23,7 +30,7 @@ def by_all_pairs(texts: list[str], percent: int) -> list[tuple[int, int]]:
 def drifting_texts(seed: int, percent: int) -> list[str]:
     """Short and long lines, many of them edits of others that land on either side of the threshold."""
     chance = random.Random(seed)
-    lines = [random_words(chance, size, 3 * size + 5) for size in (0, 1, 2, 4, 5, 9, 20, 70, 150, 400) for _ in range(12)]
+    lines = [random_words(chance, size, 3 * size + 5) for size in (0, 1, 2, 4, 5, 9, 20, 70, 150, 400) * 12]
     for _ in range(600):
         source = chance.choice(lines)
         edits = chance.randint(0, 1 + int(1.6 * len(source) * (100 - percent) / 100))
@@ -33,9 +40,7 @@ def drifting_texts(seed: int, percent: int) -> list[str]:
     return ["\n".join(map(" ".join, lines[start : start + 6])) for start in range(0, len(lines), 6)]
 
 
-@pytest.mark.parametrize(
-    ("percent", "options"), [(80, {}), (50, {"hot_lines": 8}), (95, {"rarity_buckets": 1})], ids=["plain", "hot", "unranked"]
-)
+@pytest.mark.parametrize(("percent", "options"), [(80, {}), (50, {"hot_lines": 8}), (95, {"rarity_buckets": 1})])
 def test_the_join_equals_comparing_all_pairs(spark, never_broadcast, percent, options):
     texts = drifting_texts(percent, percent)
 

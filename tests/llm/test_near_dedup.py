@@ -8,7 +8,14 @@ import pytest
 from eventlens.llm.definitions import NEAR_DUPLICATES_SQL
 from eventlens.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups, signatures
 from eventlens.llm.queries import near_duplicates
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, assert_matches_sql, documents, random_words, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    ODD_TEXTS,
+    assert_matches_sql,
+    documents,
+    random_words,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 
@@ -24,7 +31,7 @@ def by_all_pairs(texts: list[str | None], similarity: Similarity) -> list[tuple]
     return [(doc_id, len(sets[doc_id]), name, doc_id == name) for doc_id, name in enumerate(names)]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, percent=90)], ids=["default", "pairs"])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, percent=90)])
 def test_groups_equal_comparing_all_pairs(spark, never_broadcast, similarity):
     """Copies of copies drift apart, so groups are chains with many pairs close to the threshold."""
     chance = random.Random(5)
@@ -43,7 +50,8 @@ def test_groups_equal_comparing_all_pairs(spark, never_broadcast, similarity):
 def test_pairs_at_the_threshold_share_bands_and_sketch_bits_as_predicted():
     chance, similarity = random.Random(6), Similarity(shingle_words=1)
     words = [random_words(chance, 100, 10**12) for _ in range(1500)]
-    left, right = (signatures(pa.array(" ".join(w[cut]) for w in words), similarity) for cut in (slice(90), slice(10, 100)))
+    left = signatures(pa.array(" ".join(hundred[:90]) for hundred in words), similarity)
+    right = signatures(pa.array(" ".join(hundred[10:]) for hundred in words), similarity)
 
     shared = (left.field("buckets").values.to_numpy() == right.field("buckets").values.to_numpy()).reshape(1500, -1)
     sketches = [field.name for field in left.type if field.name.startswith("sketch")]

@@ -93,4 +93,5 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_data, tmp
     assert scores == rows_of(quality_scores(spark, str(tmp_path)))
     assert all(held == is_held_out(doc_id) and guess == (score >= 0.7) for doc_id, held, score, guess in scores)
     for label in (0, 1):
-        assert np.mean([guess == label for doc_id, held, _, guess in scores if held and truth.get(doc_id) == label]) >= 0.9
+        guesses = [guess for doc_id, held, _, guess in scores if held and truth.get(doc_id) == label]
+        assert guesses.count(label) >= 0.9 * len(guesses) > 0
