@@ -32,8 +32,12 @@ def archive_lines(
     files are merged once it has had more than ``max_loads`` loads.
     """
     spark = lines.sparkSession
+
+    def add_feed(feed: Feed) -> None:
+        _add(feed.events(lines), output, feed, "lines", utc_offset, max_loads)
+
     with ThreadPoolExecutor(len(FEEDS)) as pool:
-        list(pool.map(lambda feed: _add(feed.events(lines), output, feed, "lines", utc_offset, max_loads), FEEDS.values()))
+        list(pool.map(add_feed, FEEDS.values()))
     quarantine = AppendTable(spark, f"{output}/quarantine", REJECTED_SCHEMA)
     quarantine.write_missing(verdicts(lines).where("verdict != 'ok'"), "seq")
     return _summary(spark, output)

@@ -9,7 +9,9 @@ from eventlens.session import materialize, scratch_path
 from eventlens.sinks.tables import AppendTable, SnapshotTable
 
 _ITEM = ("side", "seq", "tx_id", "ts")
-_POSTING_SCHEMA = "side STRING, seq BIGINT, tx_id STRING, ts BIGINT, posting BIGINT, partner STRUCT<seq BIGINT, ts BIGINT>"
+_POSTING_SCHEMA = (
+    "side STRING, seq BIGINT, tx_id STRING, ts BIGINT, posting BIGINT, partner STRUCT<seq BIGINT, ts BIGINT>"
+)
 _PAIR_SCHEMA = "tx_id STRING, pay_seq BIGINT, pay_ts BIGINT, receipt_seq BIGINT, receipt_ts BIGINT"
 
 

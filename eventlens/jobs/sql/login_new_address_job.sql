@@ -1,5 +1,5 @@
 WITH sign_ins AS (
-    FROM (SELECT false AS is_live, * FROM login_events UNION ALL BY NAME SELECT true AS is_live, * FROM ($ingest_logins))
+    FROM (SELECT false AS is_live, * FROM login_events UNION ALL SELECT true, * FROM ($ingest_logins))
     WHERE event_type = 'success' AND user_id IS NOT NULL AND ip IS NOT NULL
 ),
 firsts AS (FROM sign_ins QUALIFY row_number() OVER (PARTITION BY user_id, ip ORDER BY is_live, ts, seq) = 1)

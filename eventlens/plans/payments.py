@@ -96,9 +96,10 @@ def receipt_gap_profile(
     """Per channel, how far receipts lie from the nearest payment of their transaction, to judge the bounds."""
     rows = both_sides(*_read_both(spark, data_dir)).drop("order_id")
     pay_ts = "IF(is_right OR tx_id IS NULL, NULL, ts)"
-    scanned = Ordered.by(rows, ["tx_id"], ["ts", "is_right", "seq"]).scan(earlier=previous(pay_ts), later=following(pay_ts))
+    ordered = Ordered.by(rows, ["tx_id"], ["ts", "is_right", "seq"])
+    receipts = ordered.scan(earlier=previous(pay_ts), later=following(pay_ts)).rows.where("is_right")
     gap = F.expr("ts - IF(later - ts < ts - earlier, later, coalesce(earlier, later)) AS gap")
-    gaps = materialize(scanned.rows.where("is_right").groupBy("pay_channel", gap).agg(F.expr("count(*) AS cnt")), "gaps")
+    gaps = materialize(receipts.groupBy("pay_channel", gap).agg(F.expr("count(*) AS cnt")), "gaps")
 
     kinds = {
         "receipts": "true",

@@ -26,7 +26,8 @@ def test_runs_that_cross_many_blocks(spark, interval):
     draw = random.Random(interval)
     gaps = draw.choices([0, 1, interval // 2, interval, interval + 1, 5000], [100, 400, 300, 300, 3, 1], k=12_000)
     events = [(ts, draw.random() > 0.001) for ts in accumulate(gaps, initial=-9000)]
-    rows = frame(spark, [(1, seq, *event) for seq, event in enumerate(events)], "key INT, seq BIGINT, ts BIGINT, ok BOOLEAN")
+    numbered = [(1, seq, *event) for seq, event in enumerate(events)]
+    rows = frame(spark, numbered, "key INT, seq BIGINT, ts BIGINT, ok BOOLEAN")
 
     assert rows_of(bursts(rows, ["key"], "ok", interval).drop("key")) == by_loop(events, interval)
 

@@ -187,7 +187,8 @@ def test_known_addresses_survive_a_crash_and_compaction(spark, awkward_rows, tmp
     first, *others = split(run_sql(data, lines), 5)
 
     def run(mode: Mode):
-        return logins.alert_on_new_addresses(Job(spark, str(source), output, mode=mode, files_per_batch=1), history=data)
+        job = Job(spark, str(source), output, mode=mode, files_per_batch=1)
+        return logins.alert_on_new_addresses(job, history=data)
 
     deliver(source, first)
     run(Mode.CATCH_UP)

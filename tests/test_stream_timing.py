@@ -81,14 +81,13 @@ def test_the_ranking_can_be_queried_while_the_job_runs(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         run = pool.submit(items.rank_items_in_sql, job, windows=Windows(60, 60))
         try:
-            while not (session.catalog.tableExists("item_ranking") and (ranking := rows_of(session.table("item_ranking")))):
+            while not (session.catalog.tableExists("item_ranking") and session.table("item_ranking").count()):
                 assert time.time() < deadline and not run.done()
                 time.sleep(0.5)
+            assert rows_of(session.sql("SELECT * FROM item_ranking")) == [(60, 1, 5, 1)]
         finally:
             job.stop()
 
-    assert ranking == [(60, 1, 5, 1)]
-
 
 def test_a_late_request_revises_a_ranking_for_one_minute(spark, tmp_path):
     def request(url, second):
