@@ -1,5 +1,6 @@
 """The Spark session, and the shared scratch space that jobs use to cut lineage."""
 
+import atexit
 import tempfile
 import threading
 from collections.abc import Iterator, Mapping
@@ -32,13 +33,18 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can read."""
+    """A new path under ``spark.checkpoint.dir``, which every executor can read.
+
+    Only on a single machine may that setting be missing; a temporary folder then serves until the program ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+        temporary = tempfile.TemporaryDirectory(prefix="eventlens-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
         root = context.getCheckpointDir()
     folder = Folder(spark, root)
     name = folder.new_name(f"eventlens-{label}-")
