@@ -81,6 +81,7 @@ def test_bursts_sort_the_logins_once_and_stay_in_the_jvm(spark, sample_data, pla
     plan = plan_of(bursts, "simple").partition("Initial Plan")[0]
 
     assert plan.count("FileScan") == 1 and not re.search("Python|Arrow", plan)
+    assert re.search(r"hashpartitioning\(user_id\S+ stop\S+ block", plan)
 
 
 def test_a_lookup_splits_a_hot_key(spark, plan_of):
