@@ -6,7 +6,8 @@ positions (Xiao et al., "Efficient similarity joins for near duplicate detection
 (Sandes et al., "Bitmap filter", 2020). No test rejects a true match. The few pairs left are verified on their words.
 
 A line only needs one earlier match to go, so pairs are never listed within a large group of similar lines:
-identical lines are grouped by digest, and the others are first tried against the earliest line of their bucket.
+identical lines are grouped by digest, and the others are first tried against the earliest line of a crowded
+bucket, then against the next few. Only those still without a match meet the whole bucket.
 """
 
 from dataclasses import dataclass
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.frames import join_by_id, let, one_row_per_id, store, unused_name
 from eventlens.operators.joins import lookup
+from eventlens.operators.ordered import first_rows
 
 _LINE = ["doc_id", "line_no"]
 # A line's prefix has one more token, and must share one more, for every so many tokens that it has.
 _TOKENS_PER_EXTRA = 64
 # Token counts are kept on a logarithmic scale with this many levels per doubling.
 _LEVELS_PER_DOUBLING = 3
+# In a bucket with more lines than this, so many of the earliest are tried before the rest.
+_LEADERS = 16
 
 
 def remove_repeated_lines(docs: DataFrame, *, drop_emptied: bool = False, **options) -> DataFrame:
@@ -70,12 +74,14 @@ def _repeated_lines(
     wanted = join_by_id(docs, _by_document(entries, "numbers"), "inner")
     texts = store(_lines(wanted, lambda _: F.col("numbers")), "candidate-lines")
 
-    details = [name for name in entries.columns if name not in ("token", "size")]
-    earliest = entries.groupBy("token", "size").agg(F.min(F.struct(*details)).alias("entry"))
-    earliest = earliest.select("token", "size", "entry.*")
-    matched = store(_matches(entries, earliest, ["token", "size"], texts, jaccard), "matched-lines")
-    others = _matches(entries.join(matched, _LINE, "left_anti"), entries, ["token"], texts, jaccard)
-    return copies.select("doc_id", F.explode("numbers").alias("line_no")).union(matched).union(others)
+    removed = copies.select("doc_id", F.explode("numbers").alias("line_no"))
+    crowded = lookup(entries, entries.groupBy("token").count().where(f"count > {_LEADERS}"), ["token"])
+    leaders = store(first_rows(crowded, ["token"], _LINE, "place", _LEADERS), "bucket-leaders")
+    undecided = entries
+    for places in () if leaders.isEmpty() else ("place = 1", "place > 1"):
+        matched = store(_matches(undecided, leaders.where(places), texts, jaccard), "matched-lines")
+        removed, undecided = removed.union(matched), undecided.join(matched, _LINE, "left_anti")
+    return removed.union(_matches(undecided, entries, texts, jaccard))
 
 
 @dataclass(frozen=True)
@@ -180,11 +186,10 @@ def _with_possible_partner(prefixes: DataFrame, jaccard: _Jaccard, hot_lines: in
     return salted.alias("a").join(salted.hint("merge").alias("b"), passes, "left_semi").drop("salt")
 
 
-def _matches(later: DataFrame, earlier: DataFrame, keys: list[str], texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The lines of ``later`` entries that match an earlier line whose entries in ``earlier`` have the same keys."""
-    same_keys = F.struct(*(f"a.{key}" for key in keys)) == F.struct(*(f"b.{key}" for key in keys))
+def _matches(later: DataFrame, earlier: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The lines of ``later`` entries that match an earlier line with entries in ``earlier``."""
     in_order = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
-    met = later.alias("a").join(earlier.alias("b"), same_keys & F.expr(f"{in_order} AND {jaccard.could_match}"))
+    met = later.alias("a").join(earlier.alias("b"), F.expr(f"a.token = b.token AND {in_order} AND {jaccard.could_match}"))
     pairs = met.selectExpr(
         "a.doc_id",
         "a.line_no",
