@@ -22,6 +22,8 @@ from eventlens.operators.ordered import first_rows
 _LINE = ["doc_id", "line_no"]
 # A line's prefix has one more token, and must share one more, for every so many tokens that it has.
 _TOKENS_PER_EXTRA = 64
+# From this many tokens on, 64 parity bits fill up, and a line gets 64 more for one half of the token space.
+_WIDE_BITMAP_TOKENS = 40
 # Token counts are kept on a logarithmic scale with this many levels per doubling.
 _LEVELS_PER_DOUBLING = 3
 # In a bucket with more lines than this, so many of the earliest are tried before the rest.
@@ -64,12 +66,13 @@ def _repeated_lines(
         raise ValueError(f"The similarity must be from 10 to 100 percent, not {percent}")
     docs, jaccard = docs.select("doc_id", "text").where("doc_id IS NOT NULL"), _Jaccard(percent)
 
-    digests = store(_lines(docs).select(*_LINE, F.unhex(F.md5("line")).alias("digest")), "line-digests")
+    digests = _lines(docs).selectExpr(*_LINE, "xxhash64(line) AS high", "xxhash64(1, line) AS low")
+    digests = store(digests, "line-digests")
     copies = _by_document(_later_copies(digests), "numbers")
     originals = _lines(join_by_id(docs, copies, "left"), lambda lines: _other_numbers(lines, F.col("numbers")))
 
     buckets = min(rarity_buckets, 16 * digests.count() + 1)
-    prefixes = _prefixes(originals, _rarity_levels(originals, buckets), buckets, jaccard)
+    prefixes = _prefixes(originals, _rarity_levels(docs, buckets), buckets, jaccard)
     entries = store(_with_possible_partner(prefixes, jaccard, hot_lines), "prefix-entries")
     wanted = join_by_id(docs, _by_document(entries, "numbers"), "inner")
     texts = store(_lines(wanted, lambda _: F.col("numbers")), "candidate-lines")
@@ -99,7 +102,8 @@ class _Jaccard:
         overlap = f"(((a.size + b.size) * {self.percent}L + {99 + self.percent}) div {100 + self.percent})"
         lengths = f"a.size * 100L >= b.size * {self.percent}L AND b.size * 100L >= a.size * {self.percent}L"
         # Each token that only one side has flips at most one bit.
-        differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+        in_half = "coalesce(a.half_bits ^ b.half_bits, 0)"
+        differing = f"bit_count({in_half}) + bit_count(a.bits ^ b.bits ^ {in_half})"
         bitmaps = f"({differing}) * {100 + self.percent}L <= (a.size + b.size) * {100 - self.percent}L"
         extra = f"least(a.size, b.size) div {_TOKENS_PER_EXTRA}"
         positions = f"least(a.size - a.position, b.size - b.position) + {extra} >= {overlap}"
@@ -117,9 +121,14 @@ def _has_token(name: str) -> Column:
     return F.col(name).rlike(r"[^ \t\r\n]")
 
 
-def _words(name: str) -> Column:
-    """Splitting at one fixed character needs no regular expression, which makes it several times faster."""
-    return F.expr(rf"array_remove(split(lower(replace(replace({name}, '\t', ' '), '\r', ' ')), ' '), '')")
+def _parts(text: str) -> Column:
+    """The words of a SQL text, and an empty one between adjacent separators.
+
+    Splitting at one fixed character needs no regular expression, which makes it several times faster.
+    """
+    has_other_blanks = rf"contains({text}, '\t') OR contains({text}, '\r')"
+    spaced = rf"IF({has_other_blanks}, replace(replace({text}, '\t', ' '), '\r', ' '), {text})"
+    return F.split(F.lower(F.expr(spaced)), " ")
 
 
 def _other_numbers(lines: Column, numbers: Column) -> Column:
@@ -141,17 +150,18 @@ def _by_document(lines: DataFrame, name: str) -> DataFrame:
 
 
 def _later_copies(digests: DataFrame) -> DataFrame:
-    groups = digests.groupBy("digest").agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
-    return lookup(digests, groups.where("copies > 1"), ["digest"]).where(F.struct(*_LINE) != F.col("first"))
+    groups = digests.groupBy("high", "low").agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
+    return lookup(digests, groups.where("copies > 1"), ["high", "low"]).where(F.struct(*_LINE) != F.col("first"))
 
 
-def _rarity_levels(lines: DataFrame, buckets: int) -> Column:
-    """An array with the frequency level of each hash bucket of tokens, counted over all lines.
+def _rarity_levels(docs: DataFrame, buckets: int) -> Column:
+    """An array with the frequency level of each hash bucket of tokens, counted over all texts.
 
     The join is exact under any one order of the tokens, so counters of a fixed size serve in place of a vocabulary.
     """
-    tokens = lines.select(F.explode(_words("line")).alias("word")).selectExpr(f"pmod(xxhash64(word), {buckets}) AS id")
-    counts = tokens.union(lines.sparkSession.range(buckets)).groupBy("id").count()
+    words = docs.selectExpr(r"replace(text, '\n', ' ') AS text").select(F.explode(_parts("text")).alias("word"))
+    tokens = words.selectExpr(f"pmod(xxhash64(word), {buckets}) AS id")
+    counts = tokens.union(docs.sparkSession.range(buckets)).groupBy("id").count()
     cells = counts.selectExpr(f"id * 128 + least(127, int({_LEVELS_PER_DOUBLING} * log2(count))) AS cell")
     levels = cells.selectExpr("transform(sort_array(collect_list(cell)), cell -> tinyint(cell % 128)) AS levels")
     return store(levels, "rarity").scalar()
@@ -159,19 +169,18 @@ def _rarity_levels(lines: DataFrame, buckets: int) -> Column:
 
 def _prefixes(lines: DataFrame, levels: Column, buckets: int, jaccard: _Jaccard) -> DataFrame:
     """One entry per token of each line's prefix. A token is its frequency level followed by 56 bits of its hash."""
-
-    def ranked(word_hash: Column) -> Column:
-        level = F.col("levels")[F.pmod(word_hash, F.lit(buckets))].cast("long")
-        return F.coalesce(F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
-
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    tokens = lines.withColumn("levels", levels).select(*_LINE, F.transform(hashes, ranked).alias("tokens"))
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(shiftright({}token, 6) & 1, int(token & 63)))"
-    described = tokens.selectExpr(
-        *_LINE, "tokens", "size(tokens) AS size", f"{parity.format('~')} AS low_bits", f"{parity.format('')} AS high_bits"
-    )
+    # Lambdas are interpreted, so they do as little as they can, and the set operations follow them in compiled code.
+    token = f"coalesce(shiftleft(bigint(levels[pmod(hash, {buckets})]), 56) | shiftrightunsigned(hash, 8), 0)"
+    ranked = f"transform(hashes, hash -> IF(hash = xxhash64(''), -1, {token}))"
+    hashed = lines.withColumns({"levels": levels, "hashes": F.transform(_parts("line"), lambda word: F.xxhash64(word))})
+    tokens = hashed.selectExpr(*_LINE, f"array_remove(array_distinct({ranked}), -1) AS tokens")
+
+    parity = "aggregate({}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
+    half = parity.format("filter(tokens, token -> token & 64 = 0)")
+    bitmaps = f"{parity.format('tokens')} AS bits", f"IF(size(tokens) < {_WIDE_BITMAP_TOKENS}, NULL, {half}) AS half_bits"
+    described = tokens.selectExpr(*_LINE, "tokens", "size(tokens) AS size", *bitmaps)
     prefix = f"posexplode(slice(sort_array(tokens), 1, {jaccard.prefix_length})) AS (position, token)"
-    return described.selectExpr(*_LINE, "size", "low_bits", "high_bits", prefix)
+    return described.selectExpr(*_LINE, "size", "bits", "half_bits", prefix)
 
 
 def _with_possible_partner(prefixes: DataFrame, jaccard: _Jaccard, hot_lines: int) -> DataFrame:
@@ -200,5 +209,6 @@ def _matches(later: DataFrame, earlier: DataFrame, texts: DataFrame, jaccard: _J
     )
     pairs = pairs.groupBy(*pairs.columns).count().where("count > extra")
     pairs = lookup(pairs, texts.toDF("other_id", "other_no", "other_line"), ["other_id", "other_no"]).join(texts, _LINE)
-    shared = pairs.withColumn("shared", F.size(F.array_intersect(_words("line"), _words("other_line"))))
+    common = F.array_remove(F.array_intersect(_parts("line"), _parts("other_line")), "")
+    shared = pairs.withColumn("shared", F.size(common))
     return shared.where(jaccard.holds("shared", "sizes")).select(*_LINE).distinct()
