@@ -54,13 +54,13 @@ def repeated_lines(docs: DataFrame, **options) -> DataFrame:
     spaces, tabs and carriage returns. Blank lines, null texts and rows without an id match nothing.
 
     Two options affect only the cost. Tokens are counted in at most ``rarity_buckets`` hashed counters, and those
-    in ``hot_lines`` lines or more are spread over all tasks.
+    whose counter stands out by ``hot_lines`` or more are spread over all tasks.
     """
     return _repeated_lines(one_row_per_id(docs), **options)
 
 
 def _repeated_lines(
-    docs: DataFrame, *, percent: int = 80, rarity_buckets: int = 1 << 20, hot_lines: int = 1 << 17
+    docs: DataFrame, *, percent: int = 80, rarity_buckets: int = 1 << 20, hot_lines: int = 2048
 ) -> DataFrame:
     if not 10 <= percent <= 100:
         raise ValueError(f"The similarity must be from 10 to 100 percent, not {percent}")
@@ -72,8 +72,9 @@ def _repeated_lines(
     originals = _lines(join_by_id(docs, copies, "left"), lambda lines: _other_numbers(lines, F.col("numbers")))
 
     buckets = min(rarity_buckets, 16 * digests.count() + 1)
-    prefixes = _prefixes(originals, _rarity_levels(docs, buckets), buckets, jaccard)
-    entries = store(_with_possible_partner(prefixes, jaccard, hot_lines), "prefix-entries")
+    rarity = _rarity_levels(docs, buckets, hot_lines)
+    prefixes = _prefixes(originals, rarity.select("levels").scalar(), buckets, jaccard)
+    entries = store(_with_possible_partner(prefixes, jaccard, rarity.select("hot_level").first()[0]), "prefix-entries")
     wanted = join_by_id(docs, _by_document(entries, "numbers"), "inner")
     texts = store(_lines(wanted, lambda _: F.col("numbers")), "candidate-lines")
 
@@ -154,17 +155,18 @@ def _later_copies(digests: DataFrame) -> DataFrame:
     return lookup(digests, groups.where("copies > 1"), ["high", "low"]).where(F.struct(*_LINE) != F.col("first"))
 
 
-def _rarity_levels(docs: DataFrame, buckets: int) -> Column:
-    """An array with the frequency level of each hash bucket of tokens, counted over all texts.
+def _rarity_levels(docs: DataFrame, buckets: int, hot_lines: int) -> DataFrame:
+    """One row: the frequency ``levels`` of the tokens' hash buckets, counted over all texts, and the ``hot_level``.
 
     The join is exact under any one order of the tokens, so counters of a fixed size serve in place of a vocabulary.
     """
     words = docs.selectExpr(r"replace(text, '\n', ' ') AS text").select(F.explode(_parts("text")).alias("word"))
     tokens = words.selectExpr(f"pmod(xxhash64(word), {buckets}) AS id")
     counts = tokens.union(docs.sparkSession.range(buckets)).groupBy("id").count()
-    cells = counts.selectExpr(f"id * 128 + least(127, int({_LEVELS_PER_DOUBLING} * log2(count))) AS cell")
-    levels = cells.selectExpr("transform(sort_array(collect_list(cell)), cell -> tinyint(cell % 128)) AS levels")
-    return store(levels, "rarity").scalar()
+    level = f"least(127, int({_LEVELS_PER_DOUBLING} * log2({{}})))"
+    levels = f"transform(sort_array(collect_list(id * 128 + {level.format('count')})), cell -> tinyint(cell % 128))"
+    hot_level = level.format(f"{hot_lines} + 2 * avg(count)")
+    return store(counts.selectExpr(f"{levels} AS levels", f"{hot_level} AS hot_level"), "rarity")
 
 
 def _prefixes(lines: DataFrame, levels: Column, buckets: int, jaccard: _Jaccard) -> DataFrame:
@@ -183,12 +185,12 @@ def _prefixes(lines: DataFrame, levels: Column, buckets: int, jaccard: _Jaccard)
     return described.selectExpr(*_LINE, "size", "bits", "half_bits", prefix)
 
 
-def _with_possible_partner(prefixes: DataFrame, jaccard: _Jaccard, hot_lines: int) -> DataFrame:
+def _with_possible_partner(prefixes: DataFrame, jaccard: _Jaccard, hot_level: int) -> DataFrame:
     """The entries that pass the filters with any other line, which are few. A semi join stops at the first.
 
     Entries of a very common token are not gathered for this: each is salted by its line, meets itself and passes.
     """
-    is_hot = f"shiftright(token, 56) >= int({_LEVELS_PER_DOUBLING} * log2({hot_lines}))"
+    is_hot = f"shiftright(token, 56) >= {hot_level}"
     salted = prefixes.withColumn("salt", F.expr(f"IF({is_hot}, hash(doc_id, line_no) | 1, 0)"))
     is_partner = f"{jaccard.could_match} AND (a.doc_id != b.doc_id OR a.line_no != b.line_no)"
     passes = F.expr(f"a.token = b.token AND a.salt = b.salt AND (a.salt != 0 OR {is_partner})")
