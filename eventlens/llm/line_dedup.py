@@ -10,6 +10,7 @@ identical lines are grouped by digest, and the others are first tried against th
 bucket, then against the next few. Only those still without a match meet the whole bucket.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -136,14 +137,14 @@ def _other_numbers(lines: Column, numbers: Column) -> Column:
     return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce(numbers, F.array()))
 
 
-def _lines(docs: DataFrame, choose=None) -> DataFrame:
+def _lines(docs: DataFrame, choose: Callable[[Column], Column] | None = None) -> DataFrame:
     """``doc_id, line_no, line`` of the lines with a token; ``choose`` picks their numbers from a text's lines."""
-    if choose is None:
-        lines = docs.select("doc_id", F.posexplode(_split_lines()).alias("line_no", "line"))
-    else:
-        chosen = let(_split_lines(), lambda all: F.transform(choose(all), lambda place: F.struct(place, all[place])))
-        lines = docs.select("doc_id", F.inline(chosen).alias("line_no", "line"))
-    return lines.where(_has_token("line"))
+
+    def chosen(lines: Column) -> Column:
+        return F.transform(choose(lines), lambda place: F.struct(place, lines[place]))
+
+    numbered = F.inline(let(_split_lines(), chosen)) if choose else F.posexplode(_split_lines())
+    return docs.select("doc_id", numbered.alias("line_no", "line")).where(_has_token("line"))
 
 
 def _by_document(lines: DataFrame, name: str) -> DataFrame:
@@ -179,8 +180,12 @@ def _prefixes(lines: DataFrame, levels: Column, buckets: int, jaccard: _Jaccard)
 
     parity = "aggregate({}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
     half = parity.format("filter(tokens, token -> token & 64 = 0)")
-    bitmaps = f"{parity.format('tokens')} AS bits", f"IF(size(tokens) < {_WIDE_BITMAP_TOKENS}, NULL, {half}) AS half_bits"
-    described = tokens.selectExpr(*_LINE, "tokens", "size(tokens) AS size", *bitmaps)
+    described = tokens.selectExpr(
+        "*",
+        "size(tokens) AS size",
+        f"{parity.format('tokens')} AS bits",
+        f"IF(size(tokens) < {_WIDE_BITMAP_TOKENS}, NULL, {half}) AS half_bits",
+    )
     prefix = f"posexplode(slice(sort_array(tokens), 1, {jaccard.prefix_length})) AS (position, token)"
     return described.selectExpr(*_LINE, "size", "bits", "half_bits", prefix)
 
@@ -200,8 +205,8 @@ def _with_possible_partner(prefixes: DataFrame, jaccard: _Jaccard, hot_level: in
 def _matches(later: DataFrame, earlier: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The lines of ``later`` entries that match an earlier line with entries in ``earlier``."""
     in_order = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
-    met = later.alias("a").join(earlier.alias("b"), F.expr(f"a.token = b.token AND {in_order} AND {jaccard.could_match}"))
-    pairs = met.selectExpr(
+    meets = F.expr(f"a.token = b.token AND {in_order} AND {jaccard.could_match}")
+    pairs = later.alias("a").join(earlier.alias("b"), meets).selectExpr(
         "a.doc_id",
         "a.line_no",
         "b.doc_id AS other_id",
