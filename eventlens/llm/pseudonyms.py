@@ -18,7 +18,7 @@ ROUNDS = 10
 
 @dataclass(frozen=True)
 class Format:
-    """How one kind of value is found, read and written. All but ``pattern`` is SQL on the found ``value``."""
+    """How one kind of value is found, read and written. The three parts in SQL see the found ``value``."""
 
     name: str
     pattern: str
@@ -27,6 +27,8 @@ class Format:
     # The pseudonym, from the array ``permuted`` of new digits.
     written: str
     is_valid: str = "true"
+    # A simple pattern that every value holds. A text without any format's hint is spared the full patterns.
+    hint: str = "[0-9]"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -38,7 +40,7 @@ def _digit(digit: str, base: str | int) -> str:
     return f"struct(int({digit}) AS digit, int({base}) AS base)"
 
 
-def _in_place(name: str, pattern: str, is_secret: str, finish: str = "draft", is_valid: str = "true") -> Format:
+def _in_place(name: str, pattern: str, is_secret: str, finish: str = "draft", **others: str) -> Format:
     """A format that changes each digit to a digit and each ASCII letter to one of its case.
 
     ``is_secret`` says whether the character at ``place``, from 0, is changed; ``finish`` mends the ``draft``.
@@ -52,7 +54,7 @@ def _in_place(name: str, pattern: str, is_secret: str, finish: str = "draft", is
     changed = "IF(cell.first IS NULL, cell.c, char(cell.first + permuted[array_position(places, cell.place) - 1]))"
     draft = _let("places", f"{secret.format('cells')}.place", f"array_join(transform(cells, cell -> {changed}), '')")
     written = _let("draft", _let("cells", cells, draft), finish)
-    return Format(name, pattern, f"transform({secret.format(cells)}, cell -> {digit})", written, is_valid)
+    return Format(name, pattern, f"transform({secret.format(cells)}, cell -> {digit})", written, **others)
 
 
 def _luhn_sum(number: str) -> str:
@@ -82,6 +84,7 @@ _YEAR, _MONTH, _DAY = r"(?:19|20)[0-9]{2}", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[1
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # An octet keeps its number of digits: the least value with one, two and three, and how many values have that many.
 _OCTET_FLOOR, _OCTET_BASE = "array(0, 10, 100)[length(octet) - 1]", "array(10, 90, 156)[length(octet) - 1]"
+_HEX_GROUP = r"[0-9A-Fa-f]{1,4}"
 _SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]?[ ]?[=:][ ]?[\x22\x27]?"
 _DIGITS_FROM_HERE = "regexp_count(substr(value, place + 1), '[0-9]')"
 
@@ -91,13 +94,19 @@ FORMATS = (
         "email",
         r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,256}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,63}",
         is_secret="place < length(value) - length(substring_index(value, '.', -1))",
+        hint="@",
     ),
     _in_place(
         "secret",
         rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]{{0,1024}}[0-9])[0-9A-Za-z_+/-]{{8,}}+",
         is_secret=f"place >= length(regexp_substr(value, r'{_SECRET_LABEL}'))",
     ),
-    _in_place("access_key", rf"{_START}(?:A[KS]IA[0-9A-Z]{{16}}|gh[opsu]_[0-9A-Za-z]{{36}})", is_secret="place >= 4"),
+    _in_place(
+        "access_key",
+        rf"{_START}(?:A[KS]IA[0-9A-Z]{{16}}|gh[opsu]_[0-9A-Za-z]{{36}})",
+        is_secret="place >= 4",
+        hint="A[KS]IA|gh._",
+    ),
     _in_place(
         "iban",
         rf"{_START}[A-Z]{{2}}[0-9]{{2}}(?:[0-9A-Z]{{11,30}}|(?: [0-9A-Z]{{4}}){{2,7}}(?: [0-9]{{1,3}})?)(?![0-9A-Z])",
@@ -142,6 +151,15 @@ FORMATS = (
         digits=f"transform(split(value, '[.]'), octet -> {_digit(f'int(octet) - {_OCTET_FLOOR}', _OCTET_BASE)})",
         written=f"array_join(zip_with(split(value, '[.]'), permuted, (octet, n) -> string(n + {_OCTET_FLOOR})), '.')",
     ),
+    Format(
+        "ipv6_address",
+        rf"(?<![0-9A-Za-z:])(?=[A-Fa-f:]{{0,38}}[0-9])"
+        rf"(?:(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{1,6}}(?::{_HEX_GROUP}){{1,6}})(?![0-9A-Za-z:])",
+        digits=f"transform(split(value, ':'), g -> {_digit('conv(0 || g, 16, 10)', 'pow(16, length(g))')})",
+        written="array_join(zip_with(split(value, ':'), permuted, (g, n) -> lpad(lower(hex(n)), length(g), '0')), ':')",
+        # Slices in code, such as [1::2], have no group of four digits.
+        is_valid="value RLIKE '[^:]{4}'",
+    ),
     _date("iso_date", rf"{_YEAR}-{_MONTH}-{_DAY}", 1, 6, 9, "%1$d-%2$02d-%3$02d"),
     _date("dotted_date", rf"{_DAY}\.{_MONTH}\.{_YEAR}", 7, 4, 1, "%3$02d.%2$02d.%1$d"),
     _date("month_first_date", rf"{_MONTH}/{_DAY}/{_YEAR}", 7, 1, 4, "%2$02d/%3$02d/%1$d"),
@@ -175,8 +193,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     pattern = "|".join(f"(?:{each.pattern})" for each in formats)
     values = f"transform(regexp_extract_all(text, r'{pattern}', 0), value -> {pseudonym})"
     pieces = f"zip_with(split(text, r'{pattern}'), {values}, (gap, found) -> gap || coalesce(found, ''))"
-    # Every value has a digit or an at sign, which spares most texts the full pattern.
-    return docs.withColumn("text", F.expr(f"IF(text RLIKE '[0-9@]', array_join({pieces}, ''), text)"))
+    hints = "|".join(sorted({each.hint for each in formats}))
+    return docs.withColumn("text", F.expr(f"IF(text RLIKE r'{hints}', array_join({pieces}, ''), text)"))
 
 
 def feistel(digits: str, key: str) -> str:
