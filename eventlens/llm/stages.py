@@ -1,6 +1,7 @@
 """The operators as stages of a corpus pipeline, with the settings used in production.
 
-Each takes ``(spark, docs, data_dir)``. All but ``pack_documents`` return documents with the columns of ``docs``.
+Each takes ``(spark, docs, data_dir)``. All but ``pack_documents`` return documents with the columns of ``docs``,
+whatever those are named. No documents give no rows.
 """
 
 import logging
@@ -30,23 +31,32 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the documents that are not clearly in one of them."""
+    """Learn the languages that ``lang`` names, and drop the documents that are not clearly in one of them.
+
+    Null texts and those without a letter go. A null ``lang`` or id is no reason to go, and repeated rows fare alike.
+    """
     return keep_languages(docs, learn_languages(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that repeat or nearly repeat an earlier one, and the documents that this empties."""
+    """Remove lines that repeat or nearly repeat an earlier one, and the documents that this empties.
+
+    Texts that were null or blank already stay, and so do rows without an id. Of rows with one id, one remains.
+    """
     cleaned = remove_repeated_lines(docs, drop_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the document with the least id of each group that five-word shingles link at a similarity of 0.8.
+
+    Null and blank texts stay, and so do rows without an id. Of rows with one id, one remains.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same length, under the session's key."""
+    """Replace personal data by pseudonyms of the same length, under the session's key. Every row stays."""
     key = spark.conf.get(PSEUDONYM_SECRET, None)
     if not key:
         _log.warning("%s is not set, so a public trial key is used: anyone can undo the pseudonyms", PSEUDONYM_SECRET)
@@ -54,6 +64,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Plan the training sequences: one row per piece of a document, with its place and a checksum of its ids."""
+    """Plan the training sequences: one row per piece of a document, with its place and a checksum of its ids.
+
+    Every row is packed, repeated ones and those without an id too. A null or blank text is just its end mark.
+    """
     pieces = cut_pieces(encode_texts(docs, tokenizer_file()), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
