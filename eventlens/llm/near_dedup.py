@@ -7,7 +7,9 @@ similarities using odd sketches", 2014). Only candidates that pass this test hav
 
 No bucket is capped, and a group of near copies is not expanded into pairs. Equal shingle sets are collapsed
 first. Each document is then compared with one central document of its buckets, and after that only with the
-bucket mates that did not join the same centre.
+bucket mates that did not join the same centre. A document just too far from a large group is close enough to all
+its members to pass any sampled test. So these comparisons also use an odd sketch of all shingles, whose population
+count never exceeds the true number of differing shingles.
 """
 
 import math
@@ -23,12 +25,20 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.blocks import by_blocks, hashes_of, list_of, split_words, struct_of, whole_text
 from eventlens.llm.frames import join_by_id, one_row_per_id, store
-from eventlens.llm.ragged import Ragged
+from eventlens.llm.ragged import Ragged, offsets_of
 from eventlens.operators.graph import component_labels
 from eventlens.operators.joins import lookup
 
 SKETCH_BITS = 512
 _SKETCH = [f"sketch{word}" for word in range(SKETCH_BITS // 64)]
+_SIGNATURE = "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>, full_sketch ARRAY<BIGINT>, " + ", ".join(
+    f"{word} BIGINT" for word in _SKETCH
+)
+# The bits in which the full sketches of ``a`` and ``b`` differ. One of twice the other's size is folded in half.
+_FULL_DISTANCE = """aggregate(
+    sequence(0, least(size(a.full_sketch), size(b.full_sketch)) - 1), 0L, (total, i) -> total + bit_count(
+        a.full_sketch[i] ^ b.full_sketch[i]
+        ^ coalesce(get(a.full_sketch, i + size(b.full_sketch)), get(b.full_sketch, i + size(a.full_sketch)), 0)))"""
 # Shingles are hashed in runs of about this many, which stay in the processor's cache across all samples.
 _SHINGLES_PER_RUN = 1 << 16
 
@@ -86,8 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    fields = f"n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>, {', '.join(f'{w} BIGINT' for w in _SKETCH)}"
-    signature = by_blocks(lambda texts: signatures(texts, similarity), fields, whole_text())
+    signature = by_blocks(lambda texts: signatures(texts, similarity), _SIGNATURE, whole_text())
     signed = store(docs.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"), "signatures")
 
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -116,7 +125,7 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
     texts = join_by_id(docs, members.select("doc_id"), "left_semi").select("doc_id", whole_text().alias("text"))
     texts = store(texts, "candidate-texts")
 
-    entries = postings.drop("count").join(members, "doc_id")
+    entries = postings.drop("count").join(members.drop("full_sketch"), "doc_id")
     centres = entries.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id", "n_shingles", *_SKETCH)).alias("b"))
     entries = store(lookup(entries, centres, ["bucket"]), "bucket-entries")
 
@@ -129,11 +138,12 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
     offers = entries.alias("a").where(f"a.doc_id != b.doc_id AND {plausible}").groupBy(F.col("doc_id").alias("a"))
     spokes = _confirmed(offers.agg(F.expr(f"max({preference}).doc_id AS b")), texts, similarity)
 
+    stars = members.join(spokes.toDF("doc_id", "star"), "doc_id", "left").withColumn("star", F.coalesce("star", "doc_id"))
+    starred = entries.selectExpr("bucket", "doc_id", "b.doc_id AS centre").join(stars, "doc_id")
+    most_differing = f"(a.n_shingles + b.n_shingles) * {100 - similarity.percent} div {100 + similarity.percent}"
+    possible = f"{plausible} AND {_FULL_DISTANCE} <= {most_differing}"
     # Two documents that joined the bucket's centre are connected already, so one side can be limited to the rest.
-    starred = entries.join(spokes.toDF("doc_id", "star"), "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "n_shingles", *_SKETCH, "coalesce(star, doc_id) AS star", "b.doc_id AS centre"
-    )
-    apart = F.expr(f"a.bucket = b.bucket AND (a.star < b.star OR b.star = b.centre) AND {plausible}")
+    apart = F.expr(f"a.bucket = b.bucket AND (a.star < b.star OR b.star = b.centre) AND {possible}")
     pairs = starred.where("star != centre").alias("a").join(starred.alias("b"), apart)
     pairs = pairs.selectExpr("least(a.doc_id, b.doc_id) AS a", "greatest(a.doc_id, b.doc_id) AS b").distinct()
     return spokes.union(_confirmed(pairs, texts, similarity))
@@ -171,16 +181,29 @@ def signatures(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
         return Ragged(numbered.ravel(), np.arange(0, numbered.size + 1, run)).ngrams(run).values.view(np.int64)
 
     bits = (hashed(1).reshape(numbered.shape) >> 32) % SKETCH_BITS + np.arange(len(texts))[:, None] * SKETCH_BITS
-    parities = np.bincount(bits.ravel(), minlength=len(texts) * SKETCH_BITS) & 1
-    sketches = np.packbits(parities).view(np.int64).reshape(len(texts), len(_SKETCH))
+    sketches = _parities(bits.ravel(), len(texts) * SKETCH_BITS).reshape(len(texts), len(_SKETCH))
     return struct_of(
         n_shingles=shingles.lengths,
         digest=pa.array(map(xxhash.xxh3_128_digest, shingles), pa.binary()),
         buckets=list_of(Ragged(hashed(similarity.band_samples), np.arange(len(texts) + 1) * similarity.bands)),
+        full_sketch=list_of(_full_sketches(shingles)),
         **dict(zip(_SKETCH, np.ascontiguousarray(sketches.T))),
     )
 
 
+def _full_sketches(shingles: Ragged) -> Ragged:
+    """Each row's shingles folded into a power of two of bits: two to four per shingle, and at least 1024."""
+    sizes = 1 << np.ceil(np.log2(np.maximum(2 * shingles.lengths, 1024))).astype(np.int64)
+    offsets, rows = offsets_of(sizes), shingles.rows
+    bits = offsets[rows] + (shingles.values.view(np.int64) & sizes[rows] - 1)
+    return Ragged(_parities(bits, offsets[-1]), offsets // 64)
+
+
+def _parities(bits: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap, as 64-bit words, of the places that occur an odd number of times in ``bits``."""
+    return np.packbits(np.bincount(bits, minlength=size) & 1).view(np.int64)
+
+
 def _min_hashes(shingles: Ragged, samples: int) -> np.ndarray:
     """Per row, the least of its shingles under each of ``samples`` permutations of the 32-bit numbers."""
     factors, shifts = np.random.default_rng(0).integers(1 << 32, size=(2, samples), dtype=np.uint32)
