@@ -11,10 +11,16 @@ from eventlens.session import default_settings, materialize
 BROADCAST_BYTES = "spark.eventlens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared scratch space, and free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
         return materialize(rows, label)
 
 
