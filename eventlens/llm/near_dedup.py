@@ -108,9 +108,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     labels = store(component_labels(copies.union(_links(distinct, docs, similarity))), "components")
     least = labels.groupBy("label").agg(F.min("node").alias("least_id"))
     components = lookup(labels, least, ["label"]).selectExpr("node AS doc_id", "least_id")
-    return lookup(signed.select("doc_id", "n_shingles"), components, ["doc_id"], "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(least_id, doc_id) AS component_id", "coalesce(least_id = doc_id, true) AS kept"
-    )
+    named = lookup(signed.select("doc_id", "n_shingles"), components, ["doc_id"], "left")
+    named = named.selectExpr("doc_id", "n_shingles", "coalesce(least_id, doc_id) AS component_id")
+    return named.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def _links(signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,7 +138,8 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
     offers = entries.alias("a").where(f"a.doc_id != b.doc_id AND {plausible}").groupBy(F.col("doc_id").alias("a"))
     spokes = _confirmed(offers.agg(F.expr(f"max({preference}).doc_id AS b")), texts, similarity)
 
-    stars = members.join(spokes.toDF("doc_id", "star"), "doc_id", "left").withColumn("star", F.coalesce("star", "doc_id"))
+    stars = members.join(spokes.toDF("doc_id", "star"), "doc_id", "left")
+    stars = stars.withColumn("star", F.coalesce("star", "doc_id"))
     starred = entries.selectExpr("bucket", "doc_id", "b.doc_id AS centre").join(stars, "doc_id")
     most_differing = f"(a.n_shingles + b.n_shingles) * {100 - similarity.percent} div {100 + similarity.percent}"
     possible = f"{plausible} AND {_FULL_DISTANCE} <= {most_differing}"
