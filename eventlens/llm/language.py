@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.blocks import by_blocks, struct_of, unpacked, whole_text
@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _PASSAGE_CHARS = 200
+# More passages are drawn than a reference holds, since how many a draw gives is a matter of chance.
+_OVERSAMPLING = 2
 # Texts are parsed in segments side by side, so a long one takes no more steps than a short one.
 SEGMENT_BYTES = 256
 # Fills up a text's last segment; UTF-8 never holds this byte.
@@ -133,25 +135,26 @@ def learn_languages(labelled: DataFrame, *, language_chars: int = 50_000, total_
         raise ValueError(f"{total_chars} characters are too few for more than {most_languages} languages")
     if not counts:
         return LanguageModel({})
-    sample = _passages(labelled, counts, min(language_chars, total_chars // len(counts))).toArrow().sort_by("place")
+    chars = min(language_chars, total_chars // len(counts))
+    sample = _passages(labelled, counts, chars).limit(2 * _OVERSAMPLING * most_languages).collect()
 
-    references: dict[str, bytes] = {}
-    for lang, passage in zip(sample["lang"].to_pylist(), _plain(sample["passage"].combine_chunks())):
-        references[lang] = references.get(lang, b" ") + passage[1:]
-    return LanguageModel({lang: PhraseCounter(reference) for lang, reference in sorted(references.items())})
+    references = dict.fromkeys(sorted({lang for lang, _ in sample}), "")
+    for lang, passage in sample:
+        if len(references[lang]) < chars:
+            references[lang] += f"{passage} "
+    plain = _plain(pa.array([reference[:chars] for reference in references.values()], pa.string()))
+    return LanguageModel(dict(zip(references, map(PhraseCounter, plain))))
 
 
 def _passages(labelled: DataFrame, counts: dict[str, int], chars: int) -> DataFrame:
-    """``lang, passage, place``: up to ``chars`` per language, in passages that are longer if it has few texts."""
+    """``lang, passage`` in random order, over ``chars`` per language. One with few texts gets longer passages."""
     texts = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
     length = f"int(greatest({min(_PASSAGE_CHARS, chars)}, {chars} div texts))"
     start = f"int(pmod(xxhash64(text), greatest(length(text) - {length} + 1, 1))) + 1"
-    passage, wanted = f"make_valid_utf8(substr(text, {start}, {length})) AS passage", f"{chars} div {length} AS wanted"
-    drawn = labelled.select("lang", "text", texts.alias("texts")).selectExpr("lang", passage, wanted, "texts")
-    # Only a multiple of the wanted passages is shuffled, however large the corpus is.
-    offered = drawn.where("pmod(xxhash64(1, passage), texts) < 32 * wanted").where(F.col("passage").rlike(_LETTER))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-    return offered.distinct().withColumn("place", place).where("place <= wanted").select("lang", "passage", "place")
+    is_drawn = f"pmod(xxhash64(1, text), texts) < {_OVERSAMPLING * chars} div {length}"
+    drawn = labelled.select("lang", "text", texts.alias("texts")).where(is_drawn)
+    passages = drawn.selectExpr("lang", f"make_valid_utf8(substr(text, {start}, {length})) AS passage")
+    return passages.distinct().orderBy(F.xxhash64("passage"), "passage", "lang")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
