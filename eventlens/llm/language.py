@@ -1,8 +1,9 @@
 """Language identification by cross-parsing.
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. The fewer phrases
-that takes, the lower the cross entropy (Ziv and Merhav, "A measure of relative entropy between individual
-sequences", 1993). A suffix automaton of the reference finds each longest match in one step per byte.
+A text is cut greedily into the longest phrases that occur in a language's exemplar, a sample of its
+labelled text. The fewer phrases that takes, the lower the cross entropy (Ziv and Merhav, "A measure of relative
+entropy between individual sequences", 1993). A suffix automaton of the exemplar finds each longest match in one
+step per byte.
 """
 
 import math
@@ -22,7 +23,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _PASSAGE_CHARS = 200
-# More passages are drawn than a reference holds, since how many a draw gives is a matter of chance.
+# More passages are drawn than an exemplar holds, since how many a draw gives is a matter of chance.
 _OVERSAMPLING = 2
 # Texts are parsed in segments side by side, so a long one takes no more steps than a short one.
 SEGMENT_BYTES = 256
@@ -33,19 +34,19 @@ _BITS_PER_HALVING = 8
 
 
 class PhraseCounter:
-    """The suffix automaton of a reference text as one table, in which a failed match starts the next phrase."""
+    """The suffix automaton of an exemplar as one table, in which a failed match starts the next phrase."""
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
+    def __init__(self, exemplar: bytes):
+        alphabet = sorted(set(exemplar))
         unknown, padding = len(alphabet), len(alphabet) + 1
         self._width = width = padding + 1
         self._columns = np.full(256, unknown, np.uint8)
         self._columns[[*alphabet, _PADDING]] = [*range(unknown), padding]
-        # A phrase costs its place in the reference and its length.
-        self.phrase_bits = math.log2(len(reference)) + math.log2(SEGMENT_BYTES)
+        # A phrase costs its place in the exemplar and its length.
+        self.phrase_bits = math.log2(len(exemplar)) + math.log2(SEGMENT_BYTES)
 
         # Row c < width stands for "a phrase has just begun with symbol c". The root follows, then all other states.
-        edges = _suffix_automaton(self._columns[np.frombuffer(reference, np.uint8)].tolist())
+        edges = _suffix_automaton(self._columns[np.frombuffer(exemplar, np.uint8)].tolist())
         table = np.tile(np.arange(width, dtype=np.int32), (width + len(edges), 1))
         table[:, padding] = width
         for state, leaving in enumerate(edges[1:], width + 1):
@@ -125,7 +126,7 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, *, language_chars: int = 50_000, total_chars: int = 400_000) -> LanguageModel:
     """Build the automata from rows of ``text, lang``; those without a language or a letter teach nothing.
 
-    A language's reference is a sample of distinct passages from anywhere in its texts, of at most
+    A language's exemplar is a sample of distinct passages from anywhere in its texts, of at most
     ``language_chars`` characters. When languages are many they share ``total_chars``, which bounds the model.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -138,12 +139,12 @@ def learn_languages(labelled: DataFrame, *, language_chars: int = 50_000, total_
     chars = min(language_chars, total_chars // len(counts))
     sample = _passages(labelled, counts, chars).limit(2 * _OVERSAMPLING * most_languages).collect()
 
-    references = dict.fromkeys(sorted({lang for lang, _ in sample}), "")
+    exemplars = dict.fromkeys(sorted({lang for lang, _ in sample}), "")
     for lang, passage in sample:
-        if len(references[lang]) < chars:
-            references[lang] += f"{passage} "
-    plain = _plain(pa.array([reference[:chars] for reference in references.values()], pa.string()))
-    return LanguageModel(dict(zip(references, map(PhraseCounter, plain))))
+        if len(exemplars[lang]) < chars:
+            exemplars[lang] += f"{passage} "
+    plain = _plain(pa.array([exemplar[:chars] for exemplar in exemplars.values()], pa.string()))
+    return LanguageModel(dict(zip(exemplars, map(PhraseCounter, plain))))
 
 
 def _passages(labelled: DataFrame, counts: dict[str, int], chars: int) -> DataFrame:

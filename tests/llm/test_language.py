@@ -26,15 +26,15 @@ def model(spark):
 
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_phrases_are_the_greedy_longest_matches(reference, text):
+def test_phrases_are_the_greedy_longest_matches(exemplar, text):
     expected, rest = 0, text
     while rest:
-        longest = max(size for size in range(len(rest) + 1) if rest[:size] in reference)
+        longest = max(size for size in range(len(rest) + 1) if rest[:size] in exemplar)
         expected, rest = expected + 1, rest[max(longest, 1) :]
 
     steps = np.frombuffer(text.encode() + b"\xff\xff", np.uint8)[:, None]
 
-    assert PhraseCounter(reference.encode())(steps).tolist() == [expected]
+    assert PhraseCounter(exemplar.encode())(steps).tolist() == [expected]
 
 
 def test_the_whole_text_decides_whatever_its_neighbours_are(model):
