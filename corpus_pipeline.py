@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.llm import stages
 from eventlens.llm.queries import read_table
-from eventlens.session import build_session, temporary_scratch
+from eventlens.session import build_session, scratch_path, temporary_scratch
 
 STAGES = [
     ("language_id", stages.keep_identified),
