@@ -93,7 +93,7 @@ def reconciliation_summary(
 def receipt_gap_profile(
     spark: SparkSession, data_dir: str, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
 ) -> DataFrame:
-    """Per channel, how far receipts lie from the nearest payment of their transaction, to judge the bounds."""
+    """Per channel, how far receipts lie from the nearest payment of their transaction, to check the bounds."""
     rows = both_sides(*_read_both(spark, data_dir)).drop("order_id")
     pay_ts = "IF(is_right OR tx_id IS NULL, NULL, ts)"
     ordered = Ordered.by(rows, ["tx_id"], ["ts", "is_right", "seq"])

@@ -7,6 +7,7 @@ table has one writer at a time, which removes superseded batches only if it wrot
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import quote
 
@@ -229,7 +230,8 @@ class DailyTable(BatchTable):
 
     def merge_files(self, days: Sequence[int | None], max_batches: int = 1) -> None:
         """Rewrite each of the days that has more than ``max_batches`` as one batch, which lists those it replaces."""
-        crowded = [day for day in days if len(self._current_batches([day])) > max_batches]
+        batches = Counter(name.partition("/")[0] for name in self._current_batches(days))
+        crowded = [day for day in days if batches[_day_folder(day)] > max_batches]
         if not crowded:
             return
         staged = self._stage(self.read(crowded), day_start="day_start")
@@ -242,12 +244,12 @@ class DailyTable(BatchTable):
         return [None if value == _NULL_PARTITION else int(value) for value in values]
 
     def _current_batches(self, days: Sequence[int | None]) -> list[str]:
-        batches = []
-        for day in map(_day_folder, days):
-            markers = map(self.folder.read_text, self.folder.names(f"{day}/{_COMPACTED_BATCHES}"))
-            replaced = set(" ".join(markers).split())
-            batches += (name for name in self.folder.names(f"{day}/batch=*") if name not in replaced)
-        return batches
+        if not days:
+            return []
+        any_day = f"{{{','.join(map(_day_folder, days))}}}"
+        markers = map(self.folder.read_text, self.folder.names(f"{any_day}/{_COMPACTED_BATCHES}"))
+        replaced = set(" ".join(markers).split())
+        return [name for name in self.folder.names(f"{any_day}/batch=*") if name not in replaced]
 
     def _publish_days(self, staged: str, days: Sequence[int | None], batch_id: int | str) -> None:
         for day in map(_day_folder, days):
