@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.ragged import Ragged, offsets_of
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_BYTES = 2 << 20
 # What a row counts for besides its text, so that a block of tiny texts is bounded too.
 _ROW_BYTES = 256
@@ -22,15 +23,24 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(name, F.lit("")))
 
 
-def by_blocks(compute: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
-    """Apply ``compute`` to blocks of a string or binary column without nulls. A value is never split."""
+def by_blocks(rows: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
+    """Apply ``compute`` to blocks of a string or binary column of ``rows`` without nulls. A value is never split.
+
+    A batch on its way to Python is held several times over, outside the heap. So unless the session has chosen a
+    size for those batches, this sets a small one, which stays since the column is computed later.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * _BLOCK_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch).to_numpy() + _ROW_BYTES)
-            cuts = np.flatnonzero(np.diff(ends // _BLOCK_BYTES)) + 1
+            blocks = max(round(ends[-1] / _BLOCK_BYTES), 1)
+            cuts = np.flatnonzero(np.diff((ends - 1) * blocks // ends[-1])) + 1
             for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
                 yield compute(batch[start:stop])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(values)
 

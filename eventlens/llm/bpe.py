@@ -34,14 +34,14 @@ _REMEMBERED_CHUNKS = 400_000
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids`` for every row, repeated ones too. A null or blank text has no ids; none are added or cut."""
     encoder = Encoder(tokenizer_file)
-    ids = by_blocks(lambda texts: binary_of(encoder(texts)), "BINARY", whole_text())
+    ids = by_blocks(docs, lambda texts: binary_of(encoder(texts)), "BINARY", whole_text())
     return docs.select("doc_id", ids.alias("ids"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """The rows with ``decoded``, the tokens of ``ids`` joined by spaces. Null is empty; unknown ids are skipped."""
     decoder = Decoder(tokenizer_file)
-    text = by_blocks(lambda ids: decoder(unpacked(ids, ID_TYPE)), "STRING", F.coalesce("ids", F.lit(b"")))
+    text = by_blocks(encoded, lambda ids: decoder(unpacked(ids, ID_TYPE)), "STRING", F.coalesce("ids", F.lit(b"")))
     return encoded.withColumn("decoded", text)
 
 
@@ -53,7 +53,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         ids = encoder(texts)
         return struct_of(ids=binary_of(ids), decoded=decoder(ids))
 
-    tokens = by_blocks(both, "ids BINARY, decoded STRING", whole_text())
+    tokens = by_blocks(docs, both, "ids BINARY, decoded STRING", whole_text())
     return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 

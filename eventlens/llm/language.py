@@ -165,7 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the first language in alphabetical order. A text that is null or has no letter is ``und`` with score 0, and so
     is every text if the model has learned nothing.
     """
-    return docs.select("doc_id", _language(model).alias("language")).select("doc_id", "language.*")
+    return docs.select("doc_id", _language(docs, model).alias("language")).select("doc_id", "language.*")
 
 
 def keep_languages(
@@ -180,12 +180,12 @@ def keep_languages(
     name = unused_name(docs, "language")
     found = F.col(name)
     is_wanted = found["lang_pred"].isin(list(model.counters if wanted is None else wanted))
-    return docs.withColumn(name, _language(model)).where(is_wanted & (found["score"] >= min_score)).drop(name)
+    return docs.withColumn(name, _language(docs, model)).where(is_wanted & (found["score"] >= min_score)).drop(name)
 
 
-def _language(model: LanguageModel) -> Column:
+def _language(docs: DataFrame, model: LanguageModel) -> Column:
     undetermined = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
     if not model.counters:
         return undetermined
-    found = by_blocks(model, "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE", whole_text())
+    found = by_blocks(docs, model, "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE", whole_text())
     return F.when(F.col("text").rlike(_LETTER), found).otherwise(undetermined)

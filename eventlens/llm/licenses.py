@@ -58,7 +58,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = NOTICE_PHRASES)
     words counted from 0. A tag gives one notice per family in its expression, each with the restriction of the
     whole expression. ``labels`` are distinct and sorted. ``score`` is the greatest restriction, 0 without a notice.
     """
-    scanned = docs.select("doc_id", by_blocks(_Scanner(phrases), _SCAN, whole_text()).alias("scan"))
+    scanned = docs.select("doc_id", by_blocks(docs, _Scanner(phrases), _SCAN, whole_text()).alias("scan"))
     return scanned.selectExpr(
         "doc_id",
         "scan.*",

@@ -96,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    signature = by_blocks(lambda texts: signatures(texts, similarity), _SIGNATURE, whole_text())
+    signature = by_blocks(docs, lambda texts: signatures(texts, similarity), _SIGNATURE, whole_text())
     signed = store(docs.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"), "signatures")
 
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")

@@ -52,7 +52,7 @@ def learn_quality(
     """
     labels = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)").distinct()
     examples = join_by_id(docs.select("doc_id", "text"), labels, "inner")
-    features = by_blocks(lambda texts: binary_of(ngram_features(texts)), "BINARY", whole_text())
+    features = by_blocks(examples, lambda texts: binary_of(ngram_features(texts)), "BINARY", whole_text())
     examples = examples.select("label", features.alias("features"), F.xxhash64("doc_id", "text").alias("draw"))
     examples = store(examples.withColumn("size", F.expr("octet_length(features) div 4")), "examples")
 
@@ -74,7 +74,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A model learned from no rows gives 0.5, and one learned from a single class leans to it for every text.
     """
-    return docs.select("doc_id", by_blocks(model, "DOUBLE", whole_text()).alias("score"))
+    return docs.select("doc_id", by_blocks(docs, model, "DOUBLE", whole_text()).alias("score"))
 
 
 def ngram_features(texts: pa.Array) -> Ragged:
