@@ -8,6 +8,7 @@ step per byte.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +105,13 @@ def _plain(texts: pa.Array) -> list[bytes]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    counters: dict[str, PhraseCounter]
+    """Each language's exemplar. The automata are a few hundred times as large, so every task builds its own."""
+
+    exemplars: dict[str, bytes]
+
+    @cached_property
+    def counters(self) -> dict[str, PhraseCounter]:
+        return {lang: PhraseCounter(exemplar) for lang, exemplar in self.exemplars.items()}
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         plain = _plain(texts)
@@ -124,7 +131,7 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, *, language_chars: int = 50_000, total_chars: int = 400_000) -> LanguageModel:
-    """Build the automata from rows of ``text, lang``; those without a language or a letter teach nothing.
+    """Learn from rows of ``text, lang``; those without a language or a letter teach nothing.
 
     A language's exemplar is a sample of distinct passages from anywhere in its texts, of at most
     ``language_chars`` characters. When languages are many they share ``total_chars``, which bounds the model.
@@ -144,7 +151,7 @@ def learn_languages(labelled: DataFrame, *, language_chars: int = 50_000, total_
         if len(exemplars[lang]) < chars:
             exemplars[lang] += f"{passage} "
     plain = _plain(pa.array([exemplar[:chars] for exemplar in exemplars.values()], pa.string()))
-    return LanguageModel(dict(zip(exemplars, map(PhraseCounter, plain))))
+    return LanguageModel(dict(zip(exemplars, plain)))
 
 
 def _passages(labelled: DataFrame, counts: dict[str, int], chars: int) -> DataFrame:
@@ -175,17 +182,17 @@ def keep_languages(
 
     A model that has learned nothing can only reject texts without a letter.
     """
-    if not model.counters:
+    if not model.exemplars:
         return docs.where(F.col("text").rlike(_LETTER))
     name = unused_name(docs, "language")
     found = F.col(name)
-    is_wanted = found["lang_pred"].isin(list(model.counters if wanted is None else wanted))
+    is_wanted = found["lang_pred"].isin(list(model.exemplars if wanted is None else wanted))
     return docs.withColumn(name, _language(docs, model)).where(is_wanted & (found["score"] >= min_score)).drop(name)
 
 
 def _language(docs: DataFrame, model: LanguageModel) -> Column:
     undetermined = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
-    if not model.counters:
+    if not model.exemplars:
         return undetermined
     found = by_blocks(docs, model, "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE", whole_text())
     return F.when(F.col("text").rlike(_LETTER), found).otherwise(undetermined)
