@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import join_by_id, let, one_row_per_id, store, unused_name
+from eventlens.llm.frames import broadcast_if_small, join_by_id, let, one_row_per_id, store, unused_name
 from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import first_rows
 
@@ -81,12 +81,11 @@ def _repeated_lines(
 
     removed = copies.select("doc_id", F.explode("numbers").alias("line_no"))
     crowded = lookup(entries, entries.groupBy("token").count().where(f"count > {_LEADERS}"), ["token"])
-    leaders = store(first_rows(crowded, ["token"], _LINE, "place", _LEADERS), "bucket-leaders")
-    undecided = entries
-    for places in () if leaders.isEmpty() else ("place = 1", "place > 1"):
-        matched = store(_matches(undecided, leaders.where(places), texts, jaccard), "matched-lines")
-        removed, undecided = removed.union(matched), undecided.join(matched, _LINE, "left_anti")
-    return removed.union(_matches(undecided, entries, texts, jaccard))
+    crowded = store(crowded, "crowded-entries")
+    if crowded.isEmpty():
+        return removed.union(_matches(entries, entries, texts, jaccard))
+    matched = _matches_with_leaders(crowded, texts, jaccard)
+    return removed.union(matched).union(_matches(_without(entries, matched), entries, texts, jaccard))
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,7 @@ class _Jaccard:
         bitmaps = f"({differing}) * {100 + self.percent}L <= (a.size + b.size) * {100 - self.percent}L"
         extra = f"least(a.size, b.size) div {_TOKENS_PER_EXTRA}"
         positions = f"least(a.size - a.position, b.size - b.position) + {extra} >= {overlap}"
-        return f"{lengths} AND {bitmaps} AND {positions}"
+        return f"{bitmaps} AND {lengths} AND {positions}"
 
     def holds(self, shared: str, sizes: str) -> str:
         return f"{shared} * {100 + self.percent}L >= {sizes} * {self.percent}L"
@@ -195,11 +194,26 @@ def _with_possible_partner(prefixes: DataFrame, jaccard: _Jaccard, hot_level: in
 
     Entries of a very common token are not gathered for this: each is salted by its line, meets itself and passes.
     """
-    is_hot = f"shiftright(token, 56) >= {hot_level}"
-    salted = prefixes.withColumn("salt", F.expr(f"IF({is_hot}, hash(doc_id, line_no) | 1, 0)"))
+    # The salt goes into the token's low bits, where a second XOR removes it: a single key is radix-sorted.
+    salt = f"IF(shiftright(token, 56) >= {hot_level}, shiftrightunsigned(xxhash64(doc_id, line_no), 8), 0)"
+    salted = prefixes.withColumn("token", F.expr(f"token ^ {salt}"))
     is_partner = f"{jaccard.could_match} AND (a.doc_id != b.doc_id OR a.line_no != b.line_no)"
-    passes = F.expr(f"a.token = b.token AND a.salt = b.salt AND (a.salt != 0 OR {is_partner})")
-    return salted.alias("a").join(salted.hint("merge").alias("b"), passes, "left_semi").drop("salt")
+    passes = F.expr(f"a.token = b.token AND (shiftright(a.token, 56) >= {hot_level} OR {is_partner})")
+    passed = salted.alias("a").join(salted.hint("merge").alias("b"), passes, "left_semi")
+    return passed.withColumn("token", F.expr(f"token ^ {salt}"))
+
+
+def _matches_with_leaders(crowded: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The lines that match the earliest line of their buckets, or else one of the next few."""
+    texts = store(texts.join(broadcast_if_small(crowded.select(*_LINE)), _LINE, "left_semi"), "crowded-lines")
+    leaders = store(first_rows(crowded, ["token"], _LINE, "place", _LEADERS), "bucket-leaders")
+    first = store(_matches(crowded, leaders.where("place = 1"), texts, jaccard), "matched-lines")
+    others = _matches(_without(crowded, first), leaders.where("place > 1"), texts, jaccard)
+    return first.union(store(others, "matched-lines"))
+
+
+def _without(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    return entries.join(broadcast_if_small(lines), _LINE, "left_anti")
 
 
 def _matches(later: DataFrame, earlier: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
