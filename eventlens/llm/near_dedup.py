@@ -121,11 +121,11 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
 
     # A document's reach is its number of bucket mates. The one from which the others were copied reaches furthest.
     reach = postings.groupBy("doc_id").agg(F.sum(F.col("count") - 1).alias("reach"))
-    members = store(signed.drop("buckets").join(reach, "doc_id"), "candidates")
+    members = store(signed.join(reach, "doc_id"), "candidates")
     texts = join_by_id(docs, members.select("doc_id"), "left_semi").select("doc_id", whole_text().alias("text"))
     texts = store(texts, "candidate-texts")
 
-    entries = postings.drop("count").join(members.drop("full_sketch"), "doc_id")
+    entries = postings.drop("count").join(members.drop("buckets", "full_sketch"), "doc_id")
     centres = entries.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id", "n_shingles", *_SKETCH)).alias("b"))
     entries = store(lookup(entries, centres, ["bucket"]), "bucket-entries")
 
@@ -144,9 +144,11 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
     most_differing = f"(a.n_shingles + b.n_shingles) * {100 - similarity.percent} div {100 + similarity.percent}"
     possible = f"{plausible} AND {_FULL_DISTANCE} <= {most_differing}"
     # Two documents that joined the bucket's centre are connected already, so one side can be limited to the rest.
-    apart = F.expr(f"a.bucket = b.bucket AND (a.star < b.star OR b.star = b.centre) AND {possible}")
-    pairs = starred.where("star != centre").alias("a").join(starred.alias("b"), apart)
-    pairs = pairs.selectExpr("least(a.doc_id, b.doc_id) AS a", "greatest(a.doc_id, b.doc_id) AS b").distinct()
+    apart = "(a.star < b.star OR b.star = b.centre)"
+    only_once = "a.bucket = array_min(array_intersect(a.buckets, b.buckets))"
+    meets = F.expr(f"a.bucket = b.bucket AND IF({apart} AND {possible}, {only_once}, false)")
+    pairs = starred.where("star != centre").alias("a").join(starred.alias("b"), meets)
+    pairs = pairs.selectExpr("a.doc_id AS a", "b.doc_id AS b")
     return spokes.union(_confirmed(pairs, texts, similarity))
 
 
