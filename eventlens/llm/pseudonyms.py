@@ -47,12 +47,13 @@ def _in_place(name: str, pattern: str, is_secret: str, finish: str = "draft", **
     """
     first = "CASE WHEN c BETWEEN '0' AND '9' THEN 48 WHEN c BETWEEN 'A' AND 'Z' THEN 65"
     first += " WHEN c BETWEEN 'a' AND 'z' THEN 97 END"
-    cell = f"struct(c AS c, place AS place, IF({is_secret}, {first}, NULL) AS first)"
+    cell = f"struct(place AS place, c AS c, IF({is_secret}, {first}, NULL) AS first)"
     cells = f"transform(regexp_extract_all(value, '(?s).', 0), (c, place) -> {cell})"
     secret = "filter({}, cell -> cell.first IS NOT NULL)"
     digit = _digit("ascii(cell.c) - cell.first", "IF(cell.first = 48, 10, 26)")
-    changed = "IF(cell.first IS NULL, cell.c, char(cell.first + permuted[array_position(places, cell.place) - 1]))"
-    draft = _let("places", f"{secret.format('cells')}.place", f"array_join(transform(cells, cell -> {changed}), '')")
+    moved = "(cell, n) -> struct(cell.place AS place, char(cell.first + n) AS c, cell.first AS first)"
+    changed = f"zip_with({secret.format('cells')}, permuted, {moved})"
+    draft = f"array_join(sort_array({changed} || filter(cells, cell -> cell.first IS NULL)).c, '')"
     written = _let("draft", _let("cells", cells, draft), finish)
     return Format(name, pattern, f"transform({secret.format(cells)}, cell -> {digit})", written, **others)
 
@@ -86,6 +87,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 _OCTET_FLOOR, _OCTET_BASE = "array(0, 10, 100)[length(octet) - 1]", "array(10, 90, 156)[length(octet) - 1]"
 _HEX_GROUP = r"[0-9A-Fa-f]{1,4}"
 _SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]?[ ]?[=:][ ]?[\x22\x27]?"
+_LONGEST_LABEL = len('password" = "')
 _DIGITS_FROM_HERE = "regexp_count(substr(value, place + 1), '[0-9]')"
 
 # Where several formats match at one place, the first wins.
@@ -99,7 +101,8 @@ FORMATS = (
     _in_place(
         "secret",
         rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]{{0,1024}}[0-9])[0-9A-Za-z_+/-]{{8,}}+",
-        is_secret=f"place >= length(regexp_substr(value, r'{_SECRET_LABEL}'))",
+        # A secret has no greatest length, so the whole value is not searched again for each of its characters.
+        is_secret=f"place >= {_LONGEST_LABEL} OR place >= length(regexp_substr(value, r'{_SECRET_LABEL}'))",
     ),
     _in_place(
         "access_key",
