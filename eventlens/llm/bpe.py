@@ -27,8 +27,9 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# How many distinct space-separated chunks a task remembers the ids of.
+# How many distinct chunks a task remembers, and how many ids in all: in scripts without spaces, chunks are long.
 _REMEMBERED_CHUNKS = 400_000
+_REMEMBERED_IDS = 4_000_000
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -139,7 +140,7 @@ class Encoder:
         self._forget()
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        if len(self._known) > _REMEMBERED_CHUNKS:
+        if len(self._known) > _REMEMBERED_CHUNKS or len(self._known.values) > _REMEMBERED_IDS:
             self._forget()
         chunks, vocabulary = split_words(texts)
         spellings = vocabulary.to_numpy(zero_copy_only=False)

@@ -55,6 +55,16 @@ def test_forgetting_chunks_changes_nothing(library, encoder, monkeypatch):
         assert encoder(pa.array([text])).values.tolist() == library_ids(library, [text])[0]
 
 
+def test_long_chunks_are_not_all_remembered(library, encoder, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_IDS", 1000)
+    for number in range(20):
+        text = f"{number}{'漢字' * 200}"
+        [ids] = library_ids(library, [text])
+
+        assert encoder(pa.array([text])).values.tolist() == ids
+        assert len(encoder._known.values) <= 1000 + len(ids)
+
+
 def test_odd_and_repeated_rows_encode_and_decode(spark, library):
     texts, ids = [*ODD_TEXTS, "twice", "twice", "no id"], [*range(len(ODD_TEXTS)), 99, 99, None]
     docs = with_clashing_columns(documents(spark, texts, ids))
