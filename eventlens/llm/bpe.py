@@ -1,5 +1,8 @@
 """Byte-pair encoding and decoding, with the merges of many words done together in NumPy.
 
+Two kinds of byte-level ``tokenizers`` files are supported. One with word ends lower-cases and drops white space.
+A lossless one keeps every byte, so that decoding gives the text back.
+
 Token ids travel as BINARY: little-endian unsigned 32-bit integers, the layout that training loaders map into memory.
 """
 
@@ -21,26 +24,28 @@ from eventlens.llm.ragged import Ragged, offsets_of
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-# The normalisation of the supported tokenizers.
+# The normalisation of tokenizers with word ends.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+# How lossless tokenizers split a text into words; their files imply this pattern without stating it.
+_LOSSLESS_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # How many distinct chunks a task remembers, and how many ids in all: in scripts without spaces, chunks are long.
 _REMEMBERED_CHUNKS = 400_000
 _REMEMBERED_IDS = 4_000_000
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id, ids`` for every row, repeated ones too. A null or blank text has no ids; none are added or cut."""
+    """``doc_id, ids`` for every row, repeated ones too. A null or empty text has no ids; none are added or cut."""
     encoder = Encoder(tokenizer_file)
     ids = by_blocks(docs, lambda texts: binary_of(encoder(texts)), "BINARY", whole_text())
     return docs.select("doc_id", ids.alias("ids"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The rows with ``decoded``, the tokens of ``ids`` joined by spaces. Null is empty; unknown ids are skipped."""
+    """The rows with ``decoded``, which ``Decoder`` makes of ``ids``. Null is empty; unknown ids are skipped."""
     decoder = Decoder(tokenizer_file)
     text = by_blocks(encoded, lambda ids: decoder(unpacked(ids, ID_TYPE)), "STRING", F.coalesce("ids", F.lit(b"")))
     return encoded.withColumn("decoded", text)
@@ -118,22 +123,24 @@ def _without_overlaps(sites: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes as a ``tokenizers`` file prescribes, for lower-casing byte-level BPE with word ends.
+    """Encodes as a ``tokenizers`` file prescribes.
 
-    Such a tokenizer drops white space, so a text's ids are those of its space-separated chunks in turn, and each
-    distinct chunk is encoded once.
+    No word reaches from a visible character into a space. So a text's ids are those of its space-separated chunks
+    in turn, and each distinct chunk is encoded once.
     """
 
     def __init__(self, tokenizer_file: str):
         spec = _read_spec(tokenizer_file)
-        ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
+        self._is_lossless = _is_lossless(spec)
         self._merges = Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in spec["model"]["merges"]]))
         self._inner_bytes = np.array([ids[letter] for letter in _byte_letters()])
         self._last_bytes = np.array([ids[letter + word_end] for letter in _byte_letters()])
 
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._special = regex.compile(r"(\L<tokens>)", tokens=list(self._special_ids))
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        splitter = spec["pre_tokenizer"]
+        pattern = _LOSSLESS_WORD if self._is_lossless else splitter["pretokenizers"][0]["pattern"]["Regex"]
         self._word = regex.compile(pattern)
         self._normalizer = Tokenizer.from_file(tokenizer_file).normalizer
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
@@ -142,7 +149,7 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> Ragged:
         if len(self._known) > _REMEMBERED_CHUNKS or len(self._known.values) > _REMEMBERED_IDS:
             self._forget()
-        chunks, vocabulary = split_words(texts)
+        chunks, vocabulary = _split_before_spaces(texts) if self._is_lossless else split_words(texts)
         spellings = vocabulary.to_numpy(zero_copy_only=False)
         places = np.fromiter(map(self._places.get, spellings, repeat(-1)), np.int64, len(spellings))
         new = np.flatnonzero(places < 0)
@@ -159,8 +166,9 @@ class Encoder:
         # Latin-1 is already composed, and has the same classes and cases in every version of Unicode.
         unusual = "|".join([r"[^\x00-\xff]", *(rf"\Q{token}\E" for token in self._special_ids)])
         needs_care = pc.match_substring_regex(chunks, unusual).to_numpy(zero_copy_only=False).tolist()
+        fold = str if self._is_lossless else str.lower
         words = [
-            self._careful_words(chunk) if careful else self._word.findall(chunk.lower())
+            self._careful_words(chunk) if careful else self._word.findall(fold(chunk))
             for chunk, careful in zip(chunks.to_numpy(zero_copy_only=False), needs_care)
         ]
         counts = np.fromiter(map(len, words), np.int64, len(words))
@@ -174,7 +182,8 @@ class Encoder:
             if part in self._special_ids:
                 words.append(part)
             else:
-                words += (word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part)))
+                normal = part if self._is_lossless else self._normalizer.normalize_str(part)
+                words += (word for word, _ in self._splitter.pre_tokenize_str(normal))
         return words
 
     def _encode_words(self, words: pa.Array) -> Ragged:
@@ -188,29 +197,60 @@ class Encoder:
         return Ragged(ids.values.astype(ID_TYPE), ids.offsets)
 
 
+def _split_before_spaces(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Each text cut where a space follows visible ASCII, as indexes into the block's distinct chunks."""
+    raw = unpacked(texts)
+    is_visible = (raw.values >= ord("!")) & (raw.values <= ord("~"))
+    cuts = np.union1d(np.flatnonzero(is_visible[:-1] & (raw.values[1:] == ord(" "))) + 1, raw.offsets)
+    encoded = binary_of(Ragged(raw.values, cuts)).cast(pa.string()).dictionary_encode()
+    return Ragged(encoded.indices.to_numpy(), np.searchsorted(cuts, raw.offsets)), encoded.dictionary
+
+
 class Decoder:
-    """Decodes as a ``tokenizers`` file without a decoder prescribes: the tokens, joined by spaces."""
+    """Decodes as a ``tokenizers`` file prescribes.
+
+    Tokens with word ends are joined by spaces as they are spelled. Lossless ones give their bytes, with U+FFFD for
+    a character of which the ids hold only a part.
+    """
 
     def __init__(self, tokenizer_file: str):
         spec = _read_spec(tokenizer_file)
-        tokens = {number: token for token, number in spec["model"]["vocab"].items()}
-        tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-        self._tokens = pa.array([tokens[number] for number in range(len(tokens))], pa.string())
+        self._is_lossless = _is_lossless(spec)
+        byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+        tokens = {
+            number: bytes(map(byte_of.get, token)) if self._is_lossless else token.encode()
+            for token, number in spec["model"]["vocab"].items()
+        }
+        tokens |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        self._tokens = pa.array([tokens[number] for number in range(len(tokens))], pa.binary())
 
     def __call__(self, ids: Ragged) -> pa.Array:
         is_known = ids.values < len(self._tokens)
         offsets = pa.array(offsets_of(is_known)[ids.offsets], pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids.values[is_known])), " ")
+        tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(ids.values[is_known]))
+        if not self._is_lossless:
+            return pc.binary_join(tokens, b" ").view(pa.string())
+        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").tolist()], pa.string())
 
 
 def _read_spec(tokenizer_file: str) -> dict:
     spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    has_word_ends = spec["model"].get("type") == "BPE" and spec["model"].get("end_of_word_suffix")
-    if not has_word_ends or spec["decoder"] or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
-        raise ValueError(f"{tokenizer_file} is not a lower-casing byte-level BPE with word ends")
+    if spec["model"].get("type") != "BPE" or not (_has_word_ends(spec) or _is_lossless(spec)):
+        raise ValueError(f"{tokenizer_file} is neither a lossless byte-level BPE nor a lower-casing one with word ends")
     return spec
 
 
+def _has_word_ends(spec: dict) -> bool:
+    normalizers = (spec["normalizer"] or {}).get("normalizers")
+    return bool(spec["model"].get("end_of_word_suffix")) and not spec["decoder"] and normalizers == _NORMALIZERS
+
+
+def _is_lossless(spec: dict) -> bool:
+    splitter, decoder = spec["pre_tokenizer"] or {}, spec["decoder"] or {}
+    alters_text = spec["normalizer"] or splitter.get("add_prefix_space") or spec["model"].get("end_of_word_suffix")
+    return splitter.get("type") == decoder.get("type") == "ByteLevel" and splitter["use_regex"] and not alters_text
+
+
 def _byte_letters() -> list[str]:
     """How byte-level vocabularies spell each byte: visible Latin-1 as itself, the others from U+0100 on."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]

@@ -4,12 +4,13 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from eventlens.llm import bpe
 from eventlens.llm.queries import token_digests
+from eventlens.llm.ragged import Ragged
 from eventlens.llm.stages import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, with_clashing_columns
 from tests.support import rows_of
@@ -29,6 +30,16 @@ def encoder() -> bpe.Encoder:
     return bpe.Encoder(tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def lossless_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def lossless(lossless_file) -> tuple[Tokenizer, bpe.Encoder, bpe.Decoder]:
+    return Tokenizer.from_file(lossless_file), bpe.Encoder(lossless_file), bpe.Decoder(lossless_file)
+
+
 def library_ids(library: Tokenizer, texts) -> list[list[int]]:
     return [encoding.ids for encoding in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
@@ -88,9 +99,42 @@ def test_decoding_skips_unknown_ids(spark, library):
     assert decoded == [library.decode([320, 10**6, 49407], skip_special_tokens=False), ""]
 
 
-def test_another_kind_of_tokenizer_is_refused():
+@settings(deadline=None, max_examples=300, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6)).map("".join), min_size=1))
+@example([f"a{c}b {c}{c} 1{c}! '{c}  A{c} {c} " for c in map(chr, range(0x250))])
+def test_a_lossless_tokenizer_gives_the_library_s_ids_and_the_text_back(lossless, texts):
+    library, encoder, decoder = lossless
+
+    encoded = encoder(pa.array(texts))
+
+    assert [ids.tolist() for ids in encoded] == library_ids(library, texts)
+    assert decoder(encoded).tolist() == texts
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(0, 400)))
+def test_ids_that_cut_characters_decode_as_in_the_library(lossless, ids):
+    library, _, decoder = lossless
+
+    assert decoder(Ragged(np.array(ids, "<u4"), np.array([0, len(ids)]))).tolist() == [library.decode(ids)]
+
+
+def test_odd_texts_survive_a_lossless_round_trip(spark, lossless_file):
+    decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, ODD_TEXTS), lossless_file), lossless_file)
+
+    assert [row.decoded for row in decoded.collect()] == [text or "" for text in ODD_TEXTS]
+
+
+@pytest.mark.parametrize(
+    ("part", "other"), [("normalizer", normalizers.NFKC()), ("pre_tokenizer", pre_tokenizers.Whitespace())]
+)
+def test_another_kind_of_tokenizer_is_refused(lossless_file, tmp_path, part, other):
+    tokenizer, path = Tokenizer.from_file(lossless_file), str(tmp_path / "other.json")
+    setattr(tokenizer, part, other)
+    tokenizer.save(path)
+
     with pytest.raises(ValueError, match="word ends"):
-        bpe.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        bpe.Encoder(path)
 
 
 def test_stored_documents(spark, sample_data, library):
