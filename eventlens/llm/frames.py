@@ -10,6 +10,10 @@ from eventlens.session import default_settings, materialize
 # The session setting for the largest table of ids and numbers that is sent to the texts; larger ones are shuffled.
 BROADCAST_BYTES = "spark.eventlens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
+# A bitmap with this many bits per id lets 3% of all other ids through.
+_BITS_PER_ID = 32
+# The size of the bitmaps that Spark aggregates.
+_BLOCK_BITS = 1 << 15
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -20,10 +24,8 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a table of numbers and arrays of numbers, and mark it for broadcasting if it is within the bound."""
-    cells = [f"2 + coalesce(size(`{name}`), 0)" if kind.startswith("array") else "1" for name, kind in table.dtypes]
-    size = table.selectExpr(f"8 * sum(2L + {' + '.join(cells)})").first()[0] or 0
-    bound = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(table) if size <= bound else table
+    _, size = _measure(table)
+    return F.broadcast(table) if size <= _broadcast_bound(table) else table
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -35,10 +37,24 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def join_by_id(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Join a table of numbers on ``doc_id``. The texts are shuffled only if the table is too large to broadcast."""
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with a table of numbers on ``doc_id``.
+
+    A table within the bound is broadcast. For a larger one, a bitmap of its hashed ids is sent instead, and only
+    the documents that it lets through are shuffled. If the bound leaves no bit per id, all with an id are.
+    """
     key = unused_name(docs, "other_id")
-    table = broadcast_if_small(table.withColumnRenamed("doc_id", key))
-    return docs.join(table, F.col("doc_id") == F.col(key), how).drop(key)
+    renamed, same_id = table.withColumnRenamed("doc_id", key), F.col("doc_id") == F.col(key)
+    (ids, size), bound = _measure(table), _broadcast_bound(table)
+    if size <= bound:
+        return docs.join(F.broadcast(renamed), same_id, how).drop(key)
+
+    may_match = F.col("doc_id").isNotNull()
+    blocks = min(ids * _BITS_PER_ID + _BLOCK_BITS, 8 * bound) // _BLOCK_BITS
+    if blocks * _BLOCK_BITS > ids:
+        may_match &= _in_bitmap(table, blocks)
+    joined = docs.where(may_match).join(renamed, same_id, how)
+    # Spark plans a join with no rows as a projection, or as nothing at all.
+    return joined.union(docs.where(~may_match).join(renamed.limit(0), same_id, how)).drop(key)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -55,3 +71,25 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often a lambda in the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The rows of a table of numbers and arrays of numbers, and the bytes that they take in a join."""
+    cells = [f"2 + coalesce(size(`{name}`), 0)" if kind.startswith("array") else "1" for name, kind in table.dtypes]
+    return tuple(table.selectExpr("count(*)", f"coalesce(8 * sum(2L + {' + '.join(cells)}), 0)").first())
+
+
+def _broadcast_bound(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _in_bitmap(table: DataFrame, blocks: int) -> Column:
+    """Whether a row's ``doc_id`` hashes to the same bit as one of the table's, in a bitmap of so many blocks."""
+    place = f"pmod(xxhash64(bigint(doc_id)), {blocks * _BLOCK_BITS})"
+    block, bit = f"({place} div {_BLOCK_BITS})", f"({place} % {_BLOCK_BITS})"
+    every_block = table.sparkSession.range(blocks).selectExpr("id", "NULL")
+    bits = table.selectExpr(f"{block} AS block", f"{bit} AS bit").union(every_block)
+    filled = bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bitmap = store(filled.selectExpr("sort_array(collect_list(struct(block, bits))).bits AS blocks"), "id-bitmap")
+    byte = F.substring(F.get(bitmap.scalar(), F.expr(f"int({block})")), F.expr(f"int({bit} div 8) + 1"), F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.expr(f"int({bit} % 8)")) == 1
