@@ -213,7 +213,8 @@ def _search(tables: HashTables, vectors: DataFrame, queries: DataFrame, k: int,
             elif part == held_part:
                 yield from (stored.search(_Buckets(run, tables.dimensions), k) for run in runs)
 
-    arranged = dealt(vectors, False).union(dealt(queries, True)).repartition(parts, "part")
+    # Hashing the numbers of the parts would leave some tasks several parts and others none.
+    arranged = dealt(vectors, False).union(dealt(queries, True)).repartitionById(parts, F.col("part").cast("int"))
     return _ranked(arranged.sortWithinPartitions("part", "is_query").mapInArrow(score, _FOUND), k)
 
 
