@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens import catalog
-from eventlens.operators.joins import lookup
+from eventlens.operators.joins import Interval, interval_join, lookup
 from eventlens.operators.ordered import MIN_SLICE_ROWS
 from eventlens.session import scratch_path
 from eventlens.sources.feeds import BEHAVIOR
@@ -98,6 +98,20 @@ def test_a_lookup_splits_a_hot_key(spark, plan_of):
     assert "skew=true" in plan_of(tasks, "simple")
 
 
+def test_an_interval_join_splits_a_key_that_is_busy_within_one_second(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "64k")
+    left = session.range(300_000, numPartitions=8).selectExpr("id AS seq", "IF(id % 10 = 0, id, 0) AS key", "9L AS ts")
+    right = session.range(100).selectExpr("id AS seq", "id AS key", "9 + id % 2 AS ts")
+
+    pairs = interval_join(left, right, "key", Interval(3, 5)).withColumn("task", F.spark_partition_id())
+    sizes = [task.pairs for task in pairs.groupBy("task").agg(F.expr("count_if(left.seq >= 0) AS pairs")).collect()]
+
+    assert sum(sizes) == 270_010 and max(sizes) < 100_000
+
+
 def test_a_line_is_split_once(spark, sample_data, plan_of):
     events = BEHAVIOR.events(LOG_LINES.read(spark, sample_data)).where("behavior = 'pv'")
 
