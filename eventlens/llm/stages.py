@@ -1,6 +1,6 @@
 """The operators as stages of a corpus pipeline, with the settings used in production.
 
-Each takes ``(spark, docs, data_dir)``. All but ``pack_documents`` return documents with the columns of ``docs``,
+Each takes ``(spark, docs, data_dir)``. All but the two that pack return documents with the columns of ``docs``,
 whatever those are named. No documents give no rows.
 """
 
@@ -14,7 +14,7 @@ from eventlens.llm.bpe import encode_texts
 from eventlens.llm.language import keep_languages, learn_languages
 from eventlens.llm.line_dedup import remove_repeated_lines
 from eventlens.llm.near_dedup import drop_near_duplicates
-from eventlens.llm.packing import cut_pieces, pack_pieces
+from eventlens.llm.packing import cut_pieces, join_sequences, pack_pieces
 from eventlens.llm.pseudonyms import pseudonymise
 
 # The session setting that holds the key of the pseudonyms. Spark hides the values of settings named "secret".
@@ -68,5 +68,13 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Every row is packed, repeated ones and those without an id too. A null or blank text is just its end mark.
     """
-    pieces = cut_pieces(encode_texts(docs, tokenizer_file()), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack as ``pack_documents`` does, but move the tokens too: ``sequence_id, ids, doc_ids, offsets`` per sequence."""
+    return join_sequences(pack_pieces(_pieces(docs), capacity=SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(encode_texts(docs, tokenizer_file()), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
