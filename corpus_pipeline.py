@@ -17,14 +17,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, *, sequences: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packing plan.
 
     Each stage's result is written as Parquet to its own subfolder of ``output``, by default in the shared scratch
-    space, and read from there by the next. The plan refers to the documents in ``pii``.
+    space, and read from there by the next. The plan refers to the documents in ``pii``. With ``sequences``, the
+    last stage gives the token sequences themselves, ready for a training loader.
     """
     docs, output = read_table(spark, sf_dir), output or scratch_path(spark, "pipeline")
-    for name, stage in STAGES:
+    chosen = [*STAGES[:-1], ("sequences", stages.pack_sequences)] if sequences else STAGES
+    for name, stage in chosen:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
@@ -34,6 +36,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="a new folder, which gets one subfolder per stage")
+    parser.add_argument("--sequences", action="store_true", help="write the token sequences instead of their plan")
     arguments = parser.parse_args()
     with temporary_scratch():
-        run(build_session(), arguments.data, arguments.output)
+        run(build_session(), arguments.data, arguments.output, sequences=arguments.sequences)
