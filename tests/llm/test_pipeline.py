@@ -1,11 +1,14 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from eventlens.llm.stages import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -60,6 +63,20 @@ def test_odd_rows_pass_through_the_whole_pipeline(spark, tmp_path):
     assert [packed.count(doc_id) for doc_id in (100, 101, None, 0, 1)] == [1, 1, 1, 0, 0]
 
 
+def test_the_sequences_hold_the_tokens_of_every_document(spark, tmp_path):
+    texts = [prose(seed) for seed in range(60)]
+    pq.write_table(table([(n, text, "xx") for n, text in enumerate(texts)]), tmp_path / "documents.parquet")
+    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+
+    found = []
+    for row in corpus_pipeline.run(spark, str(tmp_path), sequences=True).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) <= SEQUENCE_TOKENS
+        found += zip(row.doc_ids, (piece.tolist() for piece in np.split(ids, row.offsets[1:])))
+
+    assert sorted(found) == [(n, [*tokens.ids, END_OF_DOCUMENT_ID]) for n, tokens in enumerate(encoded)]
+
+
 def test_no_documents(spark, tmp_path):
     pq.write_table(table([]), tmp_path / "documents.parquet")
 
