@@ -18,6 +18,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The session setting for how many rows one task should sort or aggregate, in steps that size themselves.
+ROWS_PER_TASK = "spark.eventlens.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 1_000_000
+
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 _settings_lock = threading.RLock()
 
@@ -32,6 +36,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task should hold in memory."""
+    rows = int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    if rows < 1:
+        raise ValueError(f"{ROWS_PER_TASK} must be positive, not {rows}")
+    return rows
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can read.
 

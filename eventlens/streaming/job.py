@@ -6,6 +6,7 @@ from enum import StrEnum
 from functools import cached_property, partial
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -125,8 +126,14 @@ class Job:
         self._side_writers[name] = stream.writeStream.foreachBatch(write)
         return table
 
-    def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Pass each micro-batch of ``stream`` to ``handle``, for as long as the mode says."""
+    def run(
+        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append", *, rows_per_event: int | None = None
+    ) -> None:
+        """Pass each micro-batch of ``stream`` to ``handle``, for as long as the mode says.
+
+        A stream that aggregates by many keys says in ``rows_per_event`` how many rows it makes of each event. Its
+        first run then takes more partitions than the session has, if the input that is waiting needs them.
+        """
         writers = {"main": _for_each_batch(stream, handle).outputMode(output_mode), **self._side_writers}
         if self._feeds:
             quarantine = self.table(AppendTable, "quarantine", REJECTED_SCHEMA)
@@ -136,8 +143,9 @@ class Job:
         elif self.text_input:
             self.collect_lines(self._landed_lines)
 
+        batch_rows = None if rows_per_event is None else rows_per_event * self._first_batch_size()
         # In update mode a batch without input has nothing to write.
-        run_queries = partial(self._run_queries, writers, closes_windows=output_mode == "append")
+        run_queries = partial(self._run_queries, writers, closes_windows=output_mode == "append", batch_rows=batch_rows)
         if self.mode is Mode.FINISH:
             # The end mark may share a batch with the last input, but must not overtake any.
             if self.files_per_batch or isinstance(self.source, DataFrame):
@@ -169,6 +177,23 @@ class Job:
     def _landed_lines(self) -> AppendTable:
         return self.state(AppendTable, "lines", LOG_LINES.schema)
 
+    def _first_batch_size(self) -> int:
+        """About how many rows the job's first batch reads; 0 if it has begun before, or the source cannot tell."""
+        if isinstance(self.source, DataFrame) or self.checkpoint.count("queries/main/offsets/[0-9]*"):
+            return 0
+        try:
+            reader = self.spark.read.schema("feed STRING")
+            waiting = self._landed_lines.read() if self.text_input else reader.parquet(self.source)
+        except AnalysisException as error:
+            # A stream may follow a pattern that no file matches yet.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        batches = max(1, len(waiting.inputFiles()) // self.files_per_batch) if self.files_per_batch else 1
+        if self._feeds:
+            waiting = waiting.where(waiting.feed.isin([feed.name for feed in self._feeds]))
+        return waiting.count() // batches
+
     def _table(self, kind: type[AnyTable], path: str, schema: StructType | str, **options) -> AnyTable:
         if path not in self._tables:
             self._tables[path] = kind(self.spark, path, schema, **options)
@@ -178,7 +203,9 @@ class Job:
         landed = stream_landed_lines(self.spark, self.source, self.files_per_batch)
         return _for_each_batch(landed, lambda batch, batch_id: append_in_order(batch, lines, batch_id))
 
-    def _run_queries(self, writers: Mapping[str, DataStreamWriter], closes_windows: bool = False) -> None:
+    def _run_queries(
+        self, writers: Mapping[str, DataStreamWriter], closes_windows: bool = False, batch_rows: int | None = None
+    ) -> None:
         # A new checkpoint numbers its batches from 0, and the outputs would ignore them as repeats.
         if not self.checkpoint.has("queries") and self.output.count("*/batch=*"):
             raise ValueError(f"{self.output.path} holds results that {self.checkpoint.path} knows nothing of")
@@ -191,7 +218,7 @@ class Job:
             .trigger(**trigger)
             for name, writer in writers.items()
         ]
-        run_together(self.spark, prepared, self._stop, closes_windows)
+        run_together(self.spark, prepared, self._stop, closes_windows, batch_rows)
 
 
 def _for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:

@@ -1,13 +1,16 @@
 """Start a job's streaming queries with suitable settings, and see them to their end."""
 
+import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.session import default_settings, is_local
+from eventlens.session import default_settings, is_local, rows_per_task
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,24 +25,33 @@ _DEFAULTS = {
     # A backfill holds a sketch for each of thousands of windows; Spark would sort instead beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
+# Every state partition keeps a write buffer outside the heap, also between its tasks. By default that is 64 MB.
+_FOR_MANY_PARTITIONS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8"}
 
 
 def run_together(
-    spark: SparkSession, writers: Sequence[DataStreamWriter], stop: threading.Event, closes_windows: bool
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    stop: threading.Event,
+    closes_windows: bool,
+    batch_rows: int | None = None,
 ) -> None:
     """Run queries until all have ended, one fails or ``stop`` is set. None is left running.
 
-    With ``closes_windows``, a watermark that has moved triggers one more batch even without input.
+    With ``closes_windows``, a watermark that has moved triggers one more batch even without input. With
+    ``batch_rows``, new checkpoints get enough partitions to aggregate that many rows in one batch.
     """
     settings = _DEFAULTS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(closes_windows)}
     if is_local(spark):
         # Stateful streams cannot merge small partitions, and Spark's default of 200 swamps one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    if batch_rows is not None:
+        settings |= _FOR_MANY_PARTITIONS
 
     running: list[StreamingQuery] = []
     try:
         # A query copies the session's settings when it starts.
-        with default_settings(spark, settings):
+        with default_settings(spark, settings), _enough_partitions(spark, batch_rows or 0):
             for writer in writers:
                 running.append(writer.start())
         while running and not stop.is_set():
@@ -47,3 +59,17 @@ def run_together(
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _enough_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Raise the number of shuffle partitions inside the block, if it is too low for so many rows."""
+    chosen = spark.conf.get(_PARTITIONS, None)
+    spark.conf.set(_PARTITIONS, max(int(spark.conf.get(_PARTITIONS)), math.ceil(rows / rows_per_task(spark))))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_PARTITIONS)
+        else:
+            spark.conf.set(_PARTITIONS, chosen)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import DAY, Windows
+from eventlens.functions.times import DAY, Windows, hour_end
 from eventlens.operators.sequences import merge_sessions
 from eventlens.operators.windows import per_window
 from eventlens.session import cached
@@ -33,6 +33,15 @@ def watermarked(job: Job, events: DataFrame, wait: int) -> DataFrame:
     return _watermarked(job, events, wait, origin=0)
 
 
+def spread(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal events out over the stream's partitions by key and hour, ahead of an aggregate by many keys.
+
+    Spark aggregates or sorts each input partition in memory before it shuffles, however large the source made it.
+    After this step they are of one size. Events that merge are still together, and a busy key's hours are apart.
+    """
+    return events.repartition(*keys, hour_end())
+
+
 def time_window(windows: Windows, origin: int = 0) -> Column:
     """The grouping column ``window`` over an ``event_time`` that counts from ``origin``."""
     size, step, start = (f"{seconds} seconds" for seconds in (windows.size, windows.step, -origin % windows.step))
@@ -86,7 +95,7 @@ def run_sessions(
     """Write ``keys..., first_ts, last_ts`` and the additive SQL ``counts`` of each session, whatever its times."""
     aggregates = [F.expr(sql) for sql in ("min(ts) AS first_ts", "max(ts) AS last_ts", *counts)]
     strays = job.set_aside(records.where(f"NOT {_is_usual('ts')}"), "strays")
-    timed = _watermarked(job, records.where(_is_usual("ts")), wait, _ORIGIN)
+    timed = spread(_watermarked(job, records.where(_is_usual("ts")), wait, _ORIGIN), keys)
     closed = timed.groupBy(*keys, F.session_window("event_time", f"{gap} seconds")).agg(*aggregates)
 
     # A session that comes close to the limit of ten digits may go on among the strays.
@@ -99,7 +108,7 @@ def run_sessions(
             if not sessions.where(~is_finished).isEmpty():
                 unfinished.write(sessions.where(~is_finished), batch_id)
 
-    job.run(closed, publish)
+    job.run(closed, publish, rows_per_event=1)
     if job.has_ended:
         pieces = strays.read().groupBy(*keys, "ts").agg(*aggregates).drop("ts").unionByName(unfinished.read())
         if not pieces.isEmpty():
