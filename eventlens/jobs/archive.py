@@ -1,18 +1,25 @@
 """The long-term archive of all six logs: one table per feed, filed by day, with repeated events marked."""
 
+import math
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import SHOP_UTC_OFFSET, day_start
-from eventlens.operators.joins import lookup
-from eventlens.session import cached
+from eventlens.session import cached, rows_per_task
 from eventlens.sinks.tables import COMPACT_EVERY, AppendTable, DailyTable
 from eventlens.sources.feeds import FEEDS, REJECTED_SCHEMA, Feed, feed_named, verdicts
 
+# A load is shared among all cores only as far as each gets this many rows, so that small loads make few files.
+_MIN_FILE_ROWS = 50_000
+# An event with enough copies to fill a task shows about this often in the sample that looks for such floods.
+_SAMPLES_PER_TASK = 100
+
 
 def archive_events(
     events: DataFrame, output: str, *, feed: str, utc_offset: int = SHOP_UTC_OFFSET, max_loads: int = COMPACT_EVERY
@@ -34,7 +41,8 @@ def archive_lines(
     spark = lines.sparkSession
 
     def add_feed(feed: Feed) -> None:
-        _add(feed.events(lines), output, feed, "lines", utc_offset, max_loads)
+        with cached(feed.events(lines)) as events:
+            _add(events, output, feed, "lines", utc_offset, max_loads)
 
     with ThreadPoolExecutor(len(FEEDS)) as pool:
         list(pool.map(add_feed, FEEDS.values()))
@@ -51,19 +59,51 @@ def _table(spark: SparkSession, output: str, feed: Feed) -> DailyTable:
 
 def _add(events: DataFrame, output: str, feed: Feed, source: str, utc_offset: int, max_loads: int) -> None:
     table = _table(events.sparkSession, output, feed)
-    event = F.struct(*(name for name in feed.table.columns if name != "seq")).alias("event")
-    with cached(events.select("seq", event, day_start("ts", utc_offset))) as loaded:
-        days = [row.day_start for row in loaded.select("day_start").distinct().collect()]
-        stored = table.read(days)
-        new = loaded.join(stored.where(F.col("source") == source), "seq", "left_anti")
-
-        copies = new.select("event", "seq").unionByName(stored.select(event), allowMissingColumns=True)
-        originals = copies.groupBy("event").agg(F.expr("IF(count(seq) = count(*), min(seq), NULL) AS original_seq"))
-        marked = lookup(new, originals.where("original_seq IS NOT NULL"), ["event"], "left").selectExpr(
-            "seq", "event.*", f"'{source}' AS source", "NOT seq <=> original_seq AS is_repeat", "day_start"
-        )
-        table.write(marked, f"load-{uuid.uuid4().hex}")
-    table.merge_files(days, max_loads)
+    event = ["day_start", "ts", *(name for name in feed.table.columns if name not in ("seq", "ts"))]
+    loaded = events.select(*feed.table.columns, day_start("ts", utc_offset))
+    loaded_days = _rows_per_day(loaded)
+    known = table.read(list(loaded_days)).where(F.col("source") == source)
+    with nullcontext(loaded) if known.isEmpty() else cached(loaded.join(known, "seq", "left_anti")) as new:
+        new_days = loaded_days if new is loaded else _rows_per_day(new)
+        stored = table.read(list(new_days)).select(*event)
+        copies = new.withColumn("source", F.lit(source)).unionByName(stored, allowMissingColumns=True)
+        marked = _with_original(copies, event, sum(new_days.values()) + stored.count()).where("source IS NOT NULL")
+        marked = marked.withColumn("is_repeat", F.expr("NOT seq <=> original_seq"))
+        table.write(marked, f"load-{uuid.uuid4().hex}", is_sorted=True)
+    table.merge_files(list(loaded_days), max_loads)
+
+
+def _rows_per_day(events: DataFrame) -> dict[int | None, int]:
+    return dict(events.groupBy("day_start").count().collect())
+
+
+def _with_original(copies: DataFrame, event: Sequence[str], rows: int) -> DataFrame:
+    """Add ``original_seq``, the least ``seq`` of an event's copies. It is null if one has none, as stored ones do.
+
+    One shuffle by ranges of time brings an event's copies together and also arranges the rows for their files.
+    Floods, events with more copies than suit one task, are left out of it and look their original up.
+    """
+    spark = copies.sparkSession
+    share = rows_per_task(spark)
+    tasks = max(1, math.ceil(rows / share), min(spark.sparkContext.defaultParallelism, rows // _MIN_FILE_ROWS))
+    floods = _flood_hashes(copies, event, share) if rows > share else []
+    in_flood = F.xxhash64(*event).isin(floods)
+
+    by_seq = Window.partitionBy(*event).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    usual = copies.where(~in_flood).repartitionByRange(tasks, *event)
+    usual = usual.withColumn("original_seq", F.first("seq").over(by_seq))
+    if not floods:
+        return usual
+    flooding = copies.where(in_flood).withColumn("event", F.struct(*event))
+    originals = flooding.groupBy("event").agg(F.expr("IF(count(seq) = count(*), min(seq), NULL) AS original_seq"))
+    return usual.unionByName(flooding.join(F.broadcast(originals), "event").drop("event"))
+
+
+def _flood_hashes(copies: DataFrame, event: Sequence[str], share: int) -> list[int]:
+    """The hashes of the events that seem to fill half a task or more. They decide how a row is marked, not its mark."""
+    fraction = min(1.0, _SAMPLES_PER_TASK / share)
+    counts = copies.sample(fraction, seed=0).groupBy(F.xxhash64(*event).alias("digest")).count()
+    return [row.digest for row in counts.where(f"count >= {fraction * share / 2}").collect()]
 
 
 def _summary(spark: SparkSession, output: str) -> DataFrame:

@@ -41,7 +41,7 @@ class BatchTable:
         """What a reader needs to know besides the kind of table and its schema."""
         return {}
 
-    def _stage(self, rows: DataFrame, **partitions: str) -> str:
+    def _stage(self, rows: DataFrame, is_sorted: bool = False, /, **partitions: str) -> str:
         if not self.folder.has(_DESCRIPTION):
             description = {"kind": type(self).__name__, "schema": self.schema.jsonValue(), **self._read_options()}
             self.folder.publish_text(_DESCRIPTION, json.dumps(description))
@@ -49,8 +49,9 @@ class BatchTable:
         staged = self.folder.stage()
         rows = self._shaped(rows)
         if partitions:
-            # Otherwise every task would write a small file into every partition.
             rows = rows.withColumns({name: F.expr(sql) for name, sql in partitions.items()})
+        if partitions and not is_sorted:
+            # Otherwise every task would write a small file into every partition.
             rows = rows.hint("rebalance", *partitions)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*partitions).parquet(self.folder.child(staged))
@@ -214,9 +215,12 @@ def _newest_tier(batches: list[int], batch_id: int) -> list[int]:
 class DailyTable(BatchTable):
     """All batches together, filed by ``day_start`` so that a few days can be read without listing the rest."""
 
-    def write(self, rows: DataFrame, batch_id: int | str) -> DataFrame:
-        """Append a batch, and return all stored rows of the days that it touches."""
-        staged = self._stage(rows, day_start="day_start")
+    def write(self, rows: DataFrame, batch_id: int | str, *, is_sorted: bool = False) -> DataFrame:
+        """Append a batch, and return all stored rows of the days that it touches.
+
+        A batch that ``is_sorted`` by day already is written as it is, without a shuffle.
+        """
+        staged = self._stage(rows, is_sorted, day_start="day_start")
         days = self._days_in(f"{staged}/")
         self._publish_days(staged, days, batch_id)
         return self.read(days)

@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from eventlens.jobs import traffic
+from eventlens.jobs import archive, traffic
 from eventlens.session import ROWS_PER_TASK
-from eventlens.sources.tables import BEHAVIOR_EVENTS
+from eventlens.sinks.tables import read_output
+from eventlens.sources.tables import BEHAVIOR_EVENTS, RECEIPT_EVENTS
 from eventlens.streaming.job import Job, Mode
 from eventlens.streaming.watermarks import spread
-from tests.support import deliver, rows_of
+from tests.support import deliver, frame, ordered, rows_of
 
 
 @pytest.fixture
@@ -51,3 +53,34 @@ def test_one_input_partition_with_a_busy_key_is_spread_evenly(spark):
     tasks = spread(events, ["user_id"]).withColumn("task", F.spark_partition_id()).groupBy("task").count()
 
     assert max(size for _, size in tasks.collect()) < 12_000
+
+
+def test_the_archive_shuffles_a_load_once(spark, tmp_path, monkeypatch, capsys):
+    start_writing = DataFrameWriter.__init__
+
+    def explain_first(writer, rows):
+        rows.explain()
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_first)
+    receipts = frame(spark, [(seq, f"t{seq % 5}", "card", 10) for seq in range(9)], RECEIPT_EVENTS.schema)
+
+    days = archive.archive_events(receipts, str(tmp_path), feed="receipt", utc_offset=0)
+
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(days) == [("receipt", 0, 9, 0, 4)]
+
+
+def test_the_archive_marks_a_flood_of_copies_without_gathering_it(small_tasks, tmp_path):
+    floods = [(None, None, None), ("probe", "card", 10)]
+    rows = [(seq, *(floods[seq % 2] if seq % 3 else (f"t{seq % 50}", None, seq % 50 * 9000))) for seq in range(600)]
+
+    for load in (rows[200:], rows):
+        receipts = small_tasks.createDataFrame(load, RECEIPT_EVENTS.schema)
+        archive.archive_events(receipts, str(tmp_path), feed="receipt")
+
+    stored = read_output(small_tasks, f"{tmp_path}/receipt")
+    originals = {row[1:]: row for row in reversed(rows[200:] + rows[:200])}
+    expected = ordered((*row, row != originals[row[1:]]) for row in rows)
+    assert rows_of(stored.drop("source", "day_start")) == expected
+    assert max(size for _, size in stored.groupBy(F.input_file_name()).count().collect()) < 100
