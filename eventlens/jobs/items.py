@@ -1,10 +1,12 @@
 """Live rankings of the most viewed items."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import Windows
-from eventlens.operators.ranking import changes, net_rows, top_per_window
+from eventlens.operators.ranking import changes, net_rows, top_n, top_per_window
 from eventlens.plans.items import ITEM_RANKING_QUERY, ITEM_WINDOWS, TOP, item_leaderboards
 from eventlens.session import cached
 from eventlens.sinks.tables import AppendTable, SnapshotTable, UpsertTable
@@ -12,7 +14,7 @@ from eventlens.sources.events import IS_VIEW
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import run_window_counts
-from eventlens.streaming.watermarks import watermarked
+from eventlens.streaming.watermarks import spread, watermarked
 
 RANKING_SCHEMA = "window_end BIGINT, rank BIGINT, item_id BIGINT, cnt BIGINT"
 
@@ -51,7 +53,8 @@ def rank_items_in_sql(
     every window's ranking as of the latest batch. Returns what remains of the adds after the retracts.
     """
     spark = job.spark
-    watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait).createOrReplaceTempView("item_events")
+    views = watermarked(job, job.events(BEHAVIOR).where(IS_VIEW), wait)
+    spread(views, ["item_id"]).createOrReplaceTempView("item_events")
     counts = spark.sql(_LIVE_COUNTS_QUERY.format(windows=windows))
     counts.createOrReplaceTempView("item_counts")
     changelog = job.table(AppendTable, "changelog", f"{RANKING_SCHEMA}, is_add BOOLEAN")
@@ -61,8 +64,9 @@ def rank_items_in_sql(
 
     def publish(changed_counts: DataFrame, batch_id: int) -> None:
         old = open_rankings.read(before=batch_id)
-        # Counts only grow, so a window's new leaders are among its old ones and the counts that changed.
-        candidates = changed_counts.unionByName(old.drop("rank")).groupBy("window_end", "item_id")
+        # Counts only grow, so a window's new leaders are among its old ones and the best counts that changed.
+        risers = top_n(changed_counts, ["window_end"], "cnt", "item_id", top)
+        candidates = risers.unionByName(old).groupBy("window_end", "item_id")
         candidates.agg(F.expr("max(cnt) AS cnt")).createOrReplaceTempView("item_counts")
         with cached(changed_counts.sparkSession.sql(ITEM_RANKING_QUERY.format(top=top))) as new:
             changelog.write(changes(old, new), batch_id)
@@ -72,7 +76,7 @@ def rank_items_in_sql(
             open_rankings.write(new.where(f"window_end >= {latest_end - windows.size - wait}"), batch_id)
         rankings.read().createOrReplaceTempView("item_ranking")
 
-    job.run(counts, publish, output_mode="update")
+    job.run(counts, publish, output_mode="update", rows_per_event=math.ceil(windows.size / windows.step))
     return net_rows(changelog.read())
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from eventlens.jobs import archive, traffic
+from eventlens.functions.times import Windows
+from eventlens.jobs import archive, items, traffic
 from eventlens.session import ROWS_PER_TASK
 from eventlens.sinks.tables import read_output
 from eventlens.sources.tables import BEHAVIOR_EVENTS, RECEIPT_EVENTS
@@ -84,3 +85,19 @@ def test_the_archive_marks_a_flood_of_copies_without_gathering_it(small_tasks, t
     expected = ordered((*row, row != originals[row[1:]]) for row in rows)
     assert rows_of(stored.drop("source", "day_start")) == expected
     assert max(size for _, size in stored.groupBy(F.input_file_name()).count().collect()) < 100
+
+
+def test_the_sql_ranking_takes_partitions_for_every_window_of_its_backlog(small_tasks, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+
+    def rank(first_seq, viewed):
+        lines = [("behavior", f"1,{item},1,pv,100") for item in viewed] + [("receipt", "a,card,100")] * 50
+        deliver(source, [(seq, *line) for seq, line in enumerate(lines, first_seq)])
+        job = Job(small_tasks, str(source), str(output))
+        return rows_of(items.rank_items_in_sql(job, windows=Windows(120, 60), top=2))
+
+    assert rank(0, [*range(58), 7, 7]) == [(end, *row) for end in (120, 180) for row in [(1, 7, 3), (2, 0, 1)]]
+    # Item 0 gains a view but is overtaken, and item 7 stays among the leaders without any.
+    later = [0, 8, 8, 8, 9, 9]
+    assert rank(1000, later) == [(end, *row) for end in (120, 180) for row in [(1, 8, 4), (2, 7, 3)]]
+    assert state_partitions(output) == 6
