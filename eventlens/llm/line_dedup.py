@@ -72,7 +72,8 @@ def _repeated_lines(
     copies = _by_document(_later_copies(digests), "numbers")
     originals = _lines(join_by_id(docs, copies, "left"), lambda lines: _other_numbers(lines, F.col("numbers")))
 
-    buckets = min(rarity_buckets, 16 * digests.count() + 1)
+    # A power of two, so that a mask finds a token's bucket.
+    buckets = 1 << (min(rarity_buckets, 32 * digests.count() + 1).bit_length() - 1)
     rarity = _rarity_levels(docs, buckets, hot_lines)
     prefixes = _prefixes(originals, rarity.select("levels").scalar(), buckets, jaccard)
     entries = store(_with_possible_partner(prefixes, jaccard, rarity.select("hot_level").first()[0]), "prefix-entries")
@@ -152,7 +153,8 @@ def _by_document(lines: DataFrame, name: str) -> DataFrame:
 
 def _later_copies(digests: DataFrame) -> DataFrame:
     groups = digests.groupBy("high", "low").agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
-    return lookup(digests, groups.where("copies > 1"), ["high", "low"]).where(F.struct(*_LINE) != F.col("first"))
+    repeated = groups.where("copies > 1").hint("shuffle_hash")
+    return lookup(digests, repeated, ["high", "low"]).where(F.struct(*_LINE) != F.col("first"))
 
 
 def _rarity_levels(docs: DataFrame, buckets: int, hot_lines: int) -> DataFrame:
@@ -161,8 +163,10 @@ def _rarity_levels(docs: DataFrame, buckets: int, hot_lines: int) -> DataFrame:
     The join is exact under any one order of the tokens, so counters of a fixed size serve in place of a vocabulary.
     """
     words = docs.selectExpr(r"replace(text, '\n', ' ') AS text").select(F.explode(_parts("text")).alias("word"))
-    tokens = words.selectExpr(f"pmod(xxhash64(word), {buckets}) AS id")
-    counts = tokens.union(docs.sparkSession.range(buckets)).groupBy("id").count()
+    # The empty buckets are added afterwards, so that splitting and counting compile into one loop.
+    seen = words.selectExpr(f"xxhash64(word) & {buckets - 1} AS id").groupBy("id").count()
+    counts = docs.sparkSession.range(buckets).join(seen.hint("shuffle_hash"), "id", "left")
+    counts = counts.selectExpr("id", "coalesce(count, 0) + 1 AS count")
     level = f"least(127, int({_LEVELS_PER_DOUBLING} * log2({{}})))"
     levels = f"transform(sort_array(collect_list(id * 128 + {level.format('count')})), cell -> tinyint(cell % 128))"
     hot_level = level.format(f"{hot_lines} + 2 * avg(count)")
@@ -171,21 +175,23 @@ def _rarity_levels(docs: DataFrame, buckets: int, hot_lines: int) -> DataFrame:
 
 def _prefixes(lines: DataFrame, levels: Column, buckets: int, jaccard: _Jaccard) -> DataFrame:
     """One entry per token of each line's prefix. A token is its frequency level followed by 56 bits of its hash."""
-    # Lambdas are interpreted, so they do as little as they can, and the set operations follow them in compiled code.
-    token = f"coalesce(shiftleft(bigint(levels[pmod(hash, {buckets})]), 56) | shiftrightunsigned(hash, 8), 0)"
-    ranked = f"transform(hashes, hash -> IF(hash = xxhash64(''), -1, {token}))"
-    hashed = lines.withColumns({"levels": levels, "hashes": F.transform(_parts("line"), lambda word: F.xxhash64(word))})
-    tokens = hashed.selectExpr(*_LINE, f"array_remove(array_distinct({ranked}), -1) AS tokens")
-
-    parity = "aggregate({}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
-    half = parity.format("filter(tokens, token -> token & 64 = 0)")
-    described = tokens.selectExpr(
-        "*",
-        "size(tokens) AS size",
-        f"{parity.format('tokens')} AS bits",
-        f"IF(size(tokens) < {_WIDE_BITMAP_TOKENS}, NULL, {half}) AS half_bits",
+    # Lambdas are interpreted, so they do as little as they can, and all but the first see only distinct words.
+    hashes = F.array_distinct(F.transform(_parts("line"), lambda word: F.xxhash64(word)))
+    hashed = lines.select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+    # Behind this one-row generator, Spark reads the levels in the lambda that uses them, and copies them into no row.
+    hashed = hashed.selectExpr(*_LINE, "explode(array(hashes)) AS hashes")
+
+    parity = "aggregate({}, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))"
+    half = parity.format("filter(hashes, hash -> hash < 0)")
+    token = f"coalesce(shiftleft(bigint(levels[hash & {buckets - 1}]), 56) | shiftrightunsigned(hash, 8), 0)"
+    described = hashed.withColumn("levels", levels).selectExpr(
+        *_LINE,
+        "size(hashes) AS size",
+        f"{parity.format('hashes')} AS bits",
+        f"IF(size(hashes) < {_WIDE_BITMAP_TOKENS}, NULL, {half}) AS half_bits",
+        f"sort_array(transform(hashes, hash -> {token})) AS tokens",
     )
-    prefix = f"posexplode(slice(sort_array(tokens), 1, {jaccard.prefix_length})) AS (position, token)"
+    prefix = f"posexplode(slice(tokens, 1, {jaccard.prefix_length})) AS (position, token)"
     return described.selectExpr(*_LINE, "size", "bits", "half_bits", prefix)
 
 

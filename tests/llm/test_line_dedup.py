@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from eventlens.llm import line_dedup
 from eventlens.llm.definitions import DEDUPLICATED_LINES_SQL
+from eventlens.llm.frames import store
 from eventlens.llm.line_dedup import remove_repeated_lines, repeated_lines
 from eventlens.llm.queries import deduplicated_lines
 from tests.llm.corpus import (
@@ -75,6 +77,21 @@ def test_a_huge_group_of_similar_lines_is_not_paired_up(spark):
     assert repeated_lines(docs).selectExpr("count(*)", "min(doc_id)").first() == (39_999, 1)
 
 
+def test_words_are_counted_as_they_are_split_and_ranked_once_per_line(spark, monkeypatch, capsys):
+    plans = {}
+
+    def explain_and_store(rows, label):
+        rows.explain()
+        plans[label] = capsys.readouterr().out
+        return store(rows, label)
+
+    monkeypatch.setattr(line_dedup, "store", explain_and_store)
+
+    assert rows_of(repeated_lines(documents(spark, ["a b  b", "B a"]))) == [(1, 0)]
+    assert "Union" not in plans["rarity"]
+    assert "transform(hashes" in plans["prefix-entries"] and "AS levels" not in plans["prefix-entries"]
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
